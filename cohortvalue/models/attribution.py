@@ -67,4 +67,5 @@ def attribution_summary(explained: DataFrame) -> DataFrame:
 
 def top_features(summary: DataFrame, count: int = TOP_FEATURES) -> DataFrame:
     """The strongest features of an ``attribution_summary``, ranked; ties go by name."""
-    return first_rows(summary.select("feature", IMPORTANCE), [-F.col(IMPORTANCE), F.col("feature")], count, "feature_rank")
+    ranked = first_rows(summary.select("feature", IMPORTANCE), [-F.col(IMPORTANCE), F.col("feature")], count, "rank")
+    return ranked.select(F.col("rank").cast("int").alias("feature_rank"), "feature", IMPORTANCE)

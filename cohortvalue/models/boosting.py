@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortvalue.columns import CLASS_WEIGHT, IS_PAYER, TARGET
-from cohortvalue.functions.identity import row_digest
 from cohortvalue.functions.numeric import array_literal
 from cohortvalue.models.trees import BoostedTrees, first_trees, leaf_outputs
 from cohortvalue.models.vectors import FEATURES, OUTCOME, WEIGHT, feature_vector, training_set
@@ -134,14 +133,17 @@ def rmse_by_round(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
 
 
 def auc_by_round(model: GBTClassificationModel, users: DataFrame, features: Sequence[str]) -> list[float]:
-    """The exact ROC area of every prefix of the ensemble. Users with equal features walk the trees once."""
-    alike = users.groupBy(*features).agg(F.count("*").alias("users"), F.sum(IS_PAYER).alias("payers"))
-    identity = row_digest(alike.schema[name] for name in features)
-    profiles = alike.select(identity.alias("profile"), feature_vector(features), "users", "payers")
-    tasks = users.sparkSession.sparkContext.defaultParallelism
-    leaves = model.transform(profiles.repartition(tasks, "profile"), {model.leafCol: "leaves"})
-    steps = leaves.select("profile", "users", "payers", F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
-    output = array_literal(leaf_outputs(model), "array<double>")[F.col("tree")][F.col("leaf").cast("int")]
-    scores = steps.withColumn(SCORE, F.sum(output).over(Window.partitionBy("profile").orderBy("tree")))
+    """The exact ROC area of every prefix of the ensemble, from one walk through the trees.
+
+    Users who reach the same leaves are counted together before their score is unfolded tree by tree.
+    """
+    routed = model.transform(users.select(feature_vector(features), IS_PAYER), {model.leafCol: "leaves"})
+    alike = routed.groupBy(vector_to_array("leaves").cast("array<int>").alias("leaves"))
+    routes = alike.agg(F.count("*").alias("users"), F.sum(IS_PAYER).alias("payers"))
+    routes = routes.withColumn("route", F.sha2(F.col("leaves").cast("string"), 256))
+    spread = routes.repartition(users.sparkSession.sparkContext.defaultParallelism, "route")
+    steps = spread.select("route", "users", "payers", F.posexplode("leaves").alias("tree", "leaf"))
+    output = array_literal(leaf_outputs(model), "array<double>")[F.col("tree")][F.col("leaf")]
+    scores = steps.withColumn(SCORE, F.sum(output).over(Window.partitionBy("route").orderBy("tree")))
     tallies = scores.groupBy("tree", SCORE).agg(F.sum("users").alias("users"), F.sum("payers").alias("payers"))
     return [row.clf_auc for row in sorted(ranking_from_tallies(tallies, ["tree"]).collect())]

@@ -43,7 +43,7 @@ def first_trees(spark: SparkSession, model: BoostedTrees, count: int) -> Boosted
     """The model as it was after ``count`` trees."""
     if count == model.getNumTrees:
         return model
-    jvm, full = spark._jvm, model._java_obj
-    trees, weights = (jvm.java.util.Arrays.copyOf(array, count) for array in (full.trees(), full.treeWeights()))
-    shortened = getattr(jvm, full.getClass().getName())(full.uid(), trees, weights)
+    full = model._java_obj
+    constructor = getattr(spark._jvm, full.getClass().getName())
+    shortened = constructor(full.uid(), full.trees()[:count], full.treeWeights()[:count])
     return model._copyValues(type(model)(shortened))

@@ -9,26 +9,25 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortvalue.functions.numeric import nan_to_null
-from cohortvalue.sources.workspace import materialize
+from cohortvalue.columns import USER
+from cohortvalue.sources.workspace import materialize, stage_table
 
 FEATURES = "_features"
 OUTCOME = "_outcome"
 WEIGHT = "_weight"
 
-# A training row never stands for more than this share of the users, inverted.
+# Up to this many users, each is a training row. Beyond, no row stands for more than one such part of them.
 SAMPLING_UNITS = 200_000
-MIN_ROWS_PER_TASK = 25_000
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
-
-def feature_value(name: str) -> Column:
-    """A feature as the trees see it. Features record activity, so a missing one reads as none: 0."""
-    return F.coalesce(nan_to_null(F.col(name).cast("double")), F.lit(0.0))
+_KEY = "_key"
 
 
 def feature_array(features: Sequence[str]) -> Column:
-    return F.array(*map(feature_value, features))
+    """The features as the trees see them. They record activity, so a null or NaN one reads as none: 0."""
+    values = ", ".join(f"nanvl(coalesce(double(`{name}`), 0D), 0D)" for name in features)
+    return F.expr(f"array({values})")
 
 
 def feature_vector(features: Sequence[str]) -> Column:
@@ -40,25 +39,31 @@ def feature_vector(features: Sequence[str]) -> Column:
 def training_set(
     users: DataFrame, features: Sequence[str], outcome: Column, weight: Column, size: int, units: int = SAMPLING_UNITS
 ) -> DataFrame:
-    """``size`` users as a materialized, weighted training set whose layout does not depend on how they were stored.
+    """``size`` users as a materialized, weighted training set.
 
-    Most users do next to nothing, so many have equal features and outcome. These merge into weighted rows, which
-    give trees the same statistics for a fraction of the work in each of their thousands of passes. Merged rows are
-    kept light enough for row sampling to stay fine-grained; up to ``units`` users, each keeps a row.
+    Its layout does not depend on how the users were stored, so a seeded fit samples the same rows every time.
     """
-    alike = users.groupBy(*features, outcome.cast("double").alias(OUTCOME))
-    merged = alike.agg(F.ceil(F.count("*") / max(1.0, size / units)).alias("_parts"), F.sum(weight).alias(WEIGHT))
-    parts = merged.select(
-        *features, OUTCOME, (F.col(WEIGHT) / F.col("_parts")).alias(WEIGHT), F.explode(F.sequence(F.lit(1), "_parts"))
-    )
+    rows = users.select(F.col(USER).alias(_KEY), *features, outcome.cast("double").alias(OUTCOME), weight.alias(WEIGHT))
     if size > units:
-        parts = materialize(parts)
-        size = parts.count()
-    identity = [*features, OUTCOME, "col"]
-    spread = parts.repartition(_task_count(users, size), *identity).sortWithinPartitions(*identity)
+        rows = stage_table(_merge_alike(rows, features, size / units), "training-rows")
+        size = rows.count()
+    spread = rows.repartition(_task_count(users, size), _KEY).sortWithinPartitions(_KEY)
     return materialize(spread.select(feature_vector(features), OUTCOME, WEIGHT))
 
 
+def _merge_alike(rows: DataFrame, features: Sequence[str], max_users: float) -> DataFrame:
+    """Merge users with equal features and outcome into weighted rows of at most ``max_users`` each.
+
+    Most users do next to nothing, so few distinct rows remain. They give trees the same statistics for a fraction
+    of the work in each of their thousands of passes, and the limit keeps row sampling fine-grained.
+    """
+    alike = rows.groupBy(*features, OUTCOME)
+    merged = alike.agg(F.ceil(F.count("*") / max_users).alias("_parts"), F.sum(WEIGHT).alias(WEIGHT))
+    parts = merged.withColumn("_part", F.explode(F.sequence(F.lit(1), "_parts")))
+    key = F.xxhash64(*features, OUTCOME, "_part")
+    return parts.select(key.alias(_KEY), *features, OUTCOME, (F.col(WEIGHT) / F.col("_parts")).alias(WEIGHT))
+
+
 def _task_count(users: DataFrame, rows: int) -> int:
     """Use the cluster's cores where each gets enough rows to be worth a task, and more tasks if they get too many."""
     cores = users.sparkSession.sparkContext.defaultParallelism

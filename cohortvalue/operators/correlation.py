@@ -28,8 +28,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     matrix products, where SQL would need thousands of aggregates; Spark adds the sums up.
     """
     values = rows.select(*(F.col(name).cast("double") for name in columns))
-    # Measuring from an actual row avoids cancellation, and makes a constant column exactly 0.
-    origin = np.nan_to_num(np.array(values.first() or [0.0] * len(columns), dtype=float))
+    origin = _some_values(values)
     later, earlier = np.tril_indices(len(columns), -1)
 
     def pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,3 +60,11 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         names[F.col("earlier")].alias("column_b"),
         F.when(both_vary, clip(ratio, -1.0, 1.0)).alias("pearson_r"),
     )
+
+
+def _some_values(values: DataFrame) -> np.ndarray:
+    """An actual value of each column. Measuring from it avoids cancellation and makes a constant exactly 0."""
+    first = np.array(values.first(), dtype=float)
+    if np.isnan(first).any():
+        first = np.array(values.agg(*map(F.min, values.columns)).first(), dtype=float)
+    return np.nan_to_num(first)

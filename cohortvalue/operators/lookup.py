@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.sources.workspace import materialize
 
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 16 * 2**20
 MAX_BROADCAST_TEXT_BYTES = 2048
 HOT_KEYS = 1000
 SALTS = 512

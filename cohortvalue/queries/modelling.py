@@ -1,4 +1,7 @@
-"""Fitting, explaining and comparing models on the stored feature table."""
+"""Fitting, explaining and comparing models on the stored feature table.
+
+Each query takes optional ``settings``; pass ``PRODUCTION`` or ``EXPERIMENT`` for ensembles of full length.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,98 +17,104 @@ from cohortvalue.plans.experiments import Experiment
 from cohortvalue.plans.study import run_study
 from cohortvalue.queries.inputs import labelled_users, table_path
 from cohortvalue.queries.production import QUICK_PRODUCTION, QUICK_TREES
-from cohortvalue.settings import EXPERIMENT
+from cohortvalue.settings import EXPERIMENT, ModelSettings
 from cohortvalue.sources.workspace import fresh_folder
 
 QUICK_EXPERIMENT = EXPERIMENT.with_tree_limit(QUICK_TREES)
 
 
-def payer_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def payer_classifier(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_PRODUCTION) -> DataFrame:
     """The production classifier alone: every user's own and calibrated probability of paying."""
-    data = prepare_training(labelled_users(spark, data_dir), QUICK_PRODUCTION)
+    data = prepare_training(labelled_users(spark, data_dir), settings)
     data.require(users=SPLITS)
-    classifier = fit_classifier(data, QUICK_PRODUCTION).model
-    calibrator = hurdle.calibrate(data, classifier, QUICK_PRODUCTION)
-    scored = calibrator.transform(hurdle.with_raw_score(data.rows, classifier, QUICK_PRODUCTION))
+    classifier = fit_classifier(data, settings).model
+    calibrator = hurdle.calibrate(data, classifier, settings)
+    scored = calibrator.transform(hurdle.with_raw_score(data.rows, classifier, settings))
     return scored.select(USER, SPLIT, IS_PAYER, RAW_SCORE, PAYER_PROBABILITY)
 
 
-def revenue_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_regressor(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_PRODUCTION) -> DataFrame:
     """The production regressor alone, fitted on payers: what every user would spend if they paid."""
-    data = prepare_training(labelled_users(spark, data_dir), QUICK_PRODUCTION)
-    regressor = fit_regressor(data, QUICK_PRODUCTION).model
-    scored = hurdle.with_conditional_revenue(data.rows, regressor, QUICK_PRODUCTION)
+    data = prepare_training(labelled_users(spark, data_dir), settings)
+    regressor = fit_regressor(data, settings).model
+    scored = hurdle.with_conditional_revenue(data.rows, regressor, settings)
     return scored.select(USER, SPLIT, TARGET, CONDITIONAL_REVENUE)
 
 
-def hurdle_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def hurdle_experiment(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
     """Fit the final experimental setup and predict the test users; metrics, capture and gain curve are written."""
     users, output = table_path(data_dir, "labelled_users"), fresh_folder(spark, "experiment")
-    return experiments.run_experiment(spark, users, output, QUICK_EXPERIMENT)
+    return experiments.run_experiment(spark, users, output, settings)
 
 
-def classifier_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_early_stopping(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT
+) -> DataFrame:
     """The classifier's validation ROC area after each tree; the model as of the best one is saved."""
-    stage = fit_classifier(prepare_training(labelled_users(spark, data_dir), QUICK_EXPERIMENT), QUICK_EXPERIMENT)
+    stage = fit_classifier(prepare_training(labelled_users(spark, data_dir), settings), settings)
     stage.model.save(fresh_folder(spark, "classifier"))
-    return experiments.learning_curve(spark, stage, "val_auc", QUICK_EXPERIMENT.classifier.trees)
+    return experiments.learning_curve(spark, stage, "val_auc", settings.classifier.trees)
 
 
-def regressor_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+def regressor_early_stopping(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT
+) -> DataFrame:
     """The regressor's error on validation payers after each tree; the model as of the best one is saved."""
-    stage = fit_regressor(prepare_training(labelled_users(spark, data_dir), QUICK_EXPERIMENT), QUICK_EXPERIMENT)
+    stage = fit_regressor(prepare_training(labelled_users(spark, data_dir), settings), settings)
     stage.model.save(fresh_folder(spark, "regressor"))
-    return experiments.learning_curve(spark, stage, "val_rmse", QUICK_EXPERIMENT.regressor.trees)
+    return experiments.learning_curve(spark, stage, "val_rmse", settings.regressor.trees)
 
 
-def classifier_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_attributions(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT
+) -> DataFrame:
     """What each feature contributes to every validation user's log-odds of paying."""
-    data = prepare_training(labelled_users(spark, data_dir), QUICK_EXPERIMENT)
-    return attributions(fit_classifier(data, QUICK_EXPERIMENT).model, data.split(VAL), QUICK_EXPERIMENT.inputs)
+    data = prepare_training(labelled_users(spark, data_dir), settings)
+    return attributions(fit_classifier(data, settings).model, data.split(VAL), settings.inputs)
 
 
-def regressor_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def regressor_attributions(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
     """What each feature contributes to every validation payer's estimated revenue, in dollars."""
-    data = prepare_training(labelled_users(spark, data_dir), QUICK_EXPERIMENT)
-    return attributions(fit_regressor(data, QUICK_EXPERIMENT).model, data.payers(VAL), QUICK_EXPERIMENT.inputs)
+    data = prepare_training(labelled_users(spark, data_dir), settings)
+    return attributions(fit_regressor(data, settings).model, data.payers(VAL), settings.inputs)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
     """The 20 features that most drive who pays, and the 20 that most drive how much."""
-    summaries = Experiment.fit(labelled_users(spark, data_dir), QUICK_EXPERIMENT).attribution_summaries()
+    summaries = Experiment.fit(labelled_users(spark, data_dir), settings).attribution_summaries()
     return experiments.stack({stage: top_features(summary) for stage, summary in summaries.items()}, "stage")
 
 
-def tune_tree_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_tree_settings(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
     """Both stages at depths 4, 5 and 6, judged on validation users."""
-    return experiments.tune_trees(labelled_users(spark, data_dir), QUICK_EXPERIMENT)
+    return experiments.tune_trees(labelled_users(spark, data_dir), settings)
 
 
-def scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_comparison(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
     """Test metrics on three growing feature sets, to see what early revenue and the country prior add."""
-    scenarios = experiments.feature_scenarios(QUICK_EXPERIMENT)
+    scenarios = experiments.feature_scenarios(settings)
     return experiments.compare_scenarios(labelled_users(spark, data_dir), scenarios)
 
 
-def target_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_comparison(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
     """Test metrics in dollars when the model learns raw, capped or logged capped revenue."""
-    return experiments.compare_targets(labelled_users(spark, data_dir), experiments.target_variants(QUICK_EXPERIMENT))
+    return experiments.compare_targets(labelled_users(spark, data_dir), experiments.target_variants(settings))
 
 
-def calibration_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibration_comparison(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
     """Test metrics of one fitted model without calibration and with the isotonic and sigmoid ones."""
-    return experiments.compare_calibrations(labelled_users(spark, data_dir), QUICK_EXPERIMENT)
+    return experiments.compare_calibrations(labelled_users(spark, data_dir), settings)
 
 
-def fitted_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def fitted_threshold_sweep(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
     """The coarse and fine series of gates on the test scores of a single fit."""
-    scores = Experiment.fit(labelled_users(spark, data_dir), QUICK_EXPERIMENT).scores(TEST)
+    scores = Experiment.fit(labelled_users(spark, data_dir), settings).scores(TEST)
     swept = sweep_gates(scores, TARGET, (*COARSE_GATES, *FINE_GATES), ("users", "true_total_revenue", *SWEEP_METRICS))
     renamed = swept.withColumnRenamed("users", "test_users")
     return renamed.select("gate", "test_users", "true_total_revenue", "gated_users", *SWEEP_METRICS)
 
 
-def model_selection_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_selection_study(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
     """Choose features, gate and target, explain both stages and report on the final model, as one long table."""
     users, output = table_path(data_dir, "labelled_users"), fresh_folder(spark, "study")
-    return run_study(spark, users, output, QUICK_EXPERIMENT).findings
+    return run_study(spark, users, output, settings).findings

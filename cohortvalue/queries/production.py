@@ -13,8 +13,9 @@ from cohortvalue.settings import PRODUCTION
 from cohortvalue.sources import files
 from cohortvalue.sources.workspace import application_folder, fresh_folder
 
-# Ready-made queries answer in seconds with short ensembles. The jobs in ``cohortvalue.plans`` default to full ones.
-QUICK_TREES = 20
+# Every level of every tree is a Spark job, so ready-made queries fit short ensembles. These already rank well, as
+# Spark gives the first tree full weight. The jobs in ``cohortvalue.plans`` default to the full tree counts.
+QUICK_TREES = 10
 QUICK_PRODUCTION = PRODUCTION.with_tree_limit(QUICK_TREES)
 
 BACKTEST_FIGURES = (

@@ -4,6 +4,8 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 TABLES = ("app_events", "scoring_events", "settled_labels", "labelled_users", "ready_users", "model_scores")
@@ -47,3 +49,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert result.columns == columns
     assert_same_rows(result, rows)
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def roc_area(scores: pd.Series, pays: pd.Series) -> float:
+    """The share of payer and non-payer pairs that the scores order correctly, by trying every pair."""
+    gaps = scores[pays].to_numpy()[:, None] - scores[~pays].to_numpy()
+    return float((np.sign(gaps).mean() + 1) / 2)
