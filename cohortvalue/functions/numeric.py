@@ -44,4 +44,4 @@ def pearson(left: Column, right: Column) -> Column:
 
 def array_literal(values: Sequence, element_type: str) -> Column:
     """A constant array, sent to the JVM in one call however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")

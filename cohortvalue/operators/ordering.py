@@ -1,106 +1,135 @@
 """Running totals over a global order, without moving the rows, or any one group of them, to a single task.
 
 The order is cut into slices at sampled keys. Each slice is summed by a window of its own, and what precedes it is
-added from a small table of slice totals. A row's slice depends on nothing but its key, so recomputing a lost
+added from a short list of slice totals. A row's slice depends on nothing but its key, so recomputing a lost
 partition gives the same answer.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from cohortvalue.functions.numeric import array_literal
-from cohortvalue.sources.tables import small_table
 
 ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 8192
 SAMPLES_PER_SLICE = 50
 
 _SLICE = "_slice"
-_GROUP = "_group"
+_PART = "_part"
+_ROWS = "_rows"
 
 
-def with_range_index(rows: DataFrame, key: Column, cuts: Column, cut_count: int, name: str) -> DataFrame:
-    """Add how many of the sorted ``cuts`` lie at or below ``key``, by a binary search in generated code.
+def with_range_index(
+    rows: DataFrame, keys: Sequence[Column], cuts: Sequence[Column], cut_count: int, name: str
+) -> DataFrame:
+    """Add how many sorted cuts lie at or below a row's keys, by a binary search in generated code.
 
-    Group or join on the result; a filter on it would be pushed down through every step of the search.
+    ``cuts`` holds one constant array per key.
     """
     index = F.col(name)
     rows = rows.withColumn(name, F.lit(0))
-    for power in reversed(range(cut_count.bit_length())):
-        step = 2**power
-        rows = rows.withColumn(name, index + F.when(key >= F.get(cuts, index + (step - 1)), step).otherwise(0))
-    return rows
+    for step in (2**power for power in reversed(range(cut_count.bit_length()))):
+        reached = F.lit(True)
+        for key, values in zip(reversed(keys), reversed(cuts), strict=True):
+            cut = F.get(values, index + (step - 1))
+            reached = F.when(key.eqNullSafe(cut), reached).otherwise(cut.isNull() | (key > cut))
+        rows = rows.withColumn(name, index + F.when((index + step <= cut_count) & reached, step).otherwise(0))
+    # The generator keeps Catalyst from copying a later filter into every step of the search.
+    return rows.withColumn(name, F.explode(F.array(index)))
 
 
 def running_totals(
-    rows: DataFrame, order_by: Sequence[Column], amounts: Mapping[str, Column], group_by: Sequence[str] = ()
+    rows: DataFrame,
+    order_by: Sequence[Column],
+    amounts: Mapping[str, Column],
+    group_by: Sequence[str] = (),
+    leading_share: float = 1.0,
 ) -> DataFrame:
     """Add ``cum_<name>``, an amount summed up to and including the row, and ``total_<name>``, its group's sum.
 
     ``order_by`` is ascending (negate a number to reverse it) and should tell the rows of a group apart, as equal
-    keys share a slice. ``rows`` is read four times, so it should be a stored or materialized table.
+    keys share a slice. A caller that looks only at the ``leading_share`` of each group is spared sorting the slices
+    beyond it; totals still cover them. ``rows`` is read four times, so it should be stored or materialized.
     """
-    group = F.struct(*group_by) if group_by else F.lit(0)
-    key = F.struct(group.alias(_GROUP), *(column.alias(f"_{place}") for place, column in enumerate(order_by)))
-    cuts, cut_count = _sampled_cuts(rows, key)
-    sliced = with_range_index(rows, key, cuts, cut_count, _SLICE)
+    keys = [*map(F.col, group_by), *order_by]
+    keyed = rows.select(*(key.alias(f"key_{place}") for place, key in enumerate(keys)))
+    cuts = _sampled_cuts(keyed)
+    arrays = [array_literal([cut[name] for cut in cuts], kind) for name, kind in keyed.dtypes]
+    sliced = with_range_index(rows, keys, arrays, len(cuts), _SLICE).withColumn(_PART, _part(group_by, arrays))
 
-    # Only a group that holds one of a slice's two cuts continues in another slice.
-    is_cut = [F.get(cuts, F.col(_SLICE) - side)[_GROUP] == group for side in (0, 1)]
-    parts = sliced.groupBy(_SLICE, F.when(is_cut[0] | is_cut[1], group).alias(_GROUP))
-    offsets = _offsets(parts.agg(*(F.sum(amount).alias(name) for name, amount in amounts.items())), list(amounts))
+    sums = sliced.groupBy(_PART).agg(F.count("*").alias(_ROWS), *(F.sum(a).alias(name) for name, a in amounts.items()))
+    groups = _parts_by_group(sums.collect(), [cut[: len(group_by)] for cut in cuts])
+    if leading_share < 1:
+        sliced = sliced.where(~F.col(_PART).isin(_parts_beyond(groups, leading_share)))
 
     ordered = Window.partitionBy(_SLICE, *group_by).orderBy(*order_by)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within_slice, overall = {_GROUP: group}, {}
+    totals = {}
     for name, amount in amounts.items():
-        before, after = (F.zeroifnull(f"_{side}_{name}") for side in ("before", "after"))
-        within_slice |= {f"cum_{name}": F.sum(amount).over(so_far), f"total_{name}": F.sum(amount).over(whole)}
-        overall[f"cum_{name}"] = before + F.col(f"cum_{name}")
-        overall[f"total_{name}"] = before + F.col(f"total_{name}") + after
-    summed = sliced.repartitionById(cut_count + 1, F.col(_SLICE)).withColumns(within_slice)
-    # The offsets hold at most two rows per slice.
-    return summed.join(F.broadcast(offsets), [_SLICE, _GROUP], "left").withColumns(overall).drop(*offsets.columns)
-
-
-def _sampled_cuts(rows: DataFrame, key: Column) -> tuple[Column, int]:
-    """Keys that divide the rows into slices of about equal size, as a constant array, and their number."""
-    size = rows.count()
-    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / ROWS_PER_SLICE))
+        before, after = (_offset(groups, name, dict(sums.dtypes)[name], direction) for direction in (1, -1))
+        totals[f"cum_{name}"] = before + F.sum(amount).over(so_far)
+        totals[f"total_{name}"] = before + F.sum(amount).over(whole) + after
+    return sliced.repartitionById(len(cuts) + 1, F.col(_SLICE)).withColumns(totals).drop(_SLICE, _PART)
+
+
+def _sampled_cuts(keyed: DataFrame) -> list[Row]:
+    """Keys that divide the rows into slices of about equal size, from a sample of bounded size."""
+    size = keyed.count()
+    wanted = max(keyed.sparkSession.sparkContext.defaultParallelism, math.ceil(size / ROWS_PER_SLICE))
     slices = min(max(wanted, 2), MAX_SLICES)
     sample_size = slices * SAMPLES_PER_SLICE
-    keys = rows.select(key.alias("key"))
-    drawn = keys.sample(min(1.0, sample_size / max(size, 1)), seed=0).orderBy("key").limit(2 * sample_size)
-    sample = [row[0] for row in drawn.select(F.to_json("key")).collect()]
-    picked = dict.fromkeys(sample[len(sample) * place // slices] for place in range(1, slices) if sample)
-    return array_literal([json.loads(cut) for cut in picked], keys.dtypes[0][1]), len(picked)
-
-
-def _offsets(parts: DataFrame, names: Sequence[str]) -> DataFrame:
-    """For each part of a group that spans slices, the group's sums in the earlier and in the later slices."""
-    by_group = defaultdict(list)
-    for part in sorted(parts.collect(), key=lambda part: part[_SLICE]):
-        if part[_GROUP] is not None:
-            by_group[part[_GROUP]].append(part.asDict(recursive=True))
-    fields = [parts.schema[_SLICE], parts.schema[_GROUP]]
-    for name in names:
-        for side, direction in (("before", 1), ("after", -1)):
-            fields.append(StructField(f"_{side}_{name}", parts.schema[name].dataType))
-            for group_parts in by_group.values():
-                walk = group_parts[::direction]
-                for part, passed in zip(walk, accumulate((part[name] or 0 for part in walk), initial=0)):
-                    part[f"_{side}_{name}"] = passed
-    return small_table(parts.sparkSession, (part for group in by_group.values() for part in group), StructType(fields))
+    drawn = keyed.sample(min(1.0, sample_size / max(size, 1)), seed=0)
+    sample = drawn.orderBy(*keyed.columns).take(2 * sample_size)
+    return list(dict.fromkeys(sample[len(sample) * place // slices] for place in range(1, slices) if sample))
+
+
+def _part(group_by: Sequence[str], cuts: Sequence[Column]) -> Column:
+    """Only a group that holds one of a slice's two cuts can continue in another slice.
+
+    Its rows just before cut ``i`` are part ``2i``, and those from the cut on are part ``2i + 1``. Other rows get -1.
+    """
+
+    def holds(cut: Column) -> Column:
+        same_group = cut >= 0
+        for name, values in zip(group_by, cuts):
+            same_group &= F.col(name).eqNullSafe(F.get(values, cut))
+        return same_group & (cut < F.size(cuts[0]))
+
+    index = F.col(_SLICE)
+    return F.when(holds(index - 1), 2 * index - 1).when(holds(index), 2 * index).otherwise(-1)
+
+
+def _parts_by_group(sums: Sequence[Row], group_of_cut: Sequence[tuple]) -> list[list[Row]]:
+    groups = defaultdict(list)
+    for part in sorted(part for part in sums if part[_PART] >= 0):
+        groups[group_of_cut[part[_PART] // 2]].append(part)
+    return list(groups.values())
+
+
+def _parts_beyond(groups: Sequence[Sequence[Row]], share: float) -> list[int]:
+    beyond = []
+    for parts in groups:
+        *starts, size = accumulate((part[_ROWS] for part in parts), initial=0)
+        beyond += [part[_PART] for part, start in zip(parts, starts) if start > share * size]
+    return beyond
+
+
+def _offset(groups: Sequence[Sequence[Row]], name: str, kind: str, direction: int) -> Column:
+    """A sum over the row's group in the earlier (``direction`` 1) or the later (-1) slices."""
+    passed = {}
+    for parts in groups:
+        walk = parts[::direction]
+        passed.update(zip((part[_PART] for part in walk), accumulate((part[name] or 0 for part in walk), initial=0)))
+    by_part = array_literal([passed.get(part) for part in range(max(passed, default=0) + 1)], kind)
+    return F.zeroifnull(F.get(by_part, _PART))
 
 
 def first_rows(rows: DataFrame, order_by: Sequence[Column], count: int, rank: str) -> DataFrame:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortvalue.columns import COUNTRY, EVENT_DATE, LABEL, SIGNUP, USER
+from cohortvalue.columns import COUNTRY, DAY, LABEL, SIGNUP, USER
 from cohortvalue.functions.numeric import nan_to_null, sample_std, varies
 from cohortvalue.functions.value import TINY_LABEL, is_usable_label
 from cohortvalue.operators import cleaning, window
@@ -18,6 +17,7 @@ from cohortvalue.sources.tables import small_table
 
 OUTCOME = "outcome"
 COPIES = "copies"
+REMOVED = "removed"
 # What can become of a raw row, in the order in which the rules apply.
 OUTCOMES = ("repeat", "no_country", "bad_label", "bad_date", "immature", "outside_window", "kept")
 
@@ -62,33 +62,40 @@ def one_row_each(report: DataFrame, column: str, names: Sequence[str]) -> DataFr
     return declared.join(F.broadcast(report), column, "left")
 
 
-def removed_events(raw: DataFrame, as_of: date | None, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """The rows of a labelled log that never reach the features, each with the first rule that removes it.
+def trace_events(raw: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every row of a labelled log with its outcome: the first rule that removes it, or ``kept``.
 
-    Identical rows with the same outcome are listed once, with their number in ``copies``.
+    Identical rows with the same outcome are listed once, with their number in ``copies``. Removed rows are carried
+    whole in the struct ``removed``; of kept rows only the user remains.
     """
+    as_of = window.latest_event_date(cleaning.clean_events_with_repeats(raw, labelled=True))
     distinct = cleaning.without_nan(raw).groupBy(*raw.columns).agg(F.count("*").alias(COPIES))
-    typed = cleaning.with_parsed_dates(distinct.withColumn("_raw", F.struct(*raw.columns)))
+    typed = window.with_day(cleaning.with_parsed_dates(distinct.withColumn(REMOVED, F.struct(*raw.columns))))
     outcome = (
         F.when(F.col(COUNTRY).isNull(), "no_country")
         .when(~is_usable_label(F.col(LABEL)), "bad_label")
-        .when(F.col(EVENT_DATE).isNull() | F.col(SIGNUP).isNull(), "bad_date")
+        .when(F.col(DAY).isNull(), "bad_date")
         .when(~window.is_mature(as_of, spec), "immature")
-        .when(~window.in_window(window.day_of_event(typed), spec), "outside_window")
+        .when(~window.in_window(spec), "outside_window")
+        .otherwise("kept")
     )
-    fates = F.array(_fate(outcome, F.lit(1)), _fate(F.when(F.col(COPIES) > 1, "repeat"), F.col(COPIES) - 1))
-    return typed.select("_raw.*", F.inline(fates)).where(F.col(OUTCOME).isNotNull())
+    fates = F.array(_fate(outcome, F.lit(1)), _fate(F.lit("repeat"), F.col(COPIES) - 1))
+    traced = typed.select(USER, REMOVED, F.inline(fates)).where(F.col(COPIES) > 0)
+    return traced.withColumn(REMOVED, F.when(F.col(OUTCOME) != "kept", F.col(REMOVED)))
 
 
 def _fate(outcome: Column, copies: Column) -> Column:
     return F.struct(outcome.alias(OUTCOME), copies.cast("long").alias(COPIES))
 
 
-def funnel(removed: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows and users under every outcome, from ``removed_events`` and the observation window."""
-    survivors = kept.select(USER, F.lit("kept").alias(OUTCOME), F.lit(1).alias(COPIES))
-    rows = removed.select(USER, OUTCOME, COPIES).unionByName(survivors)
-    totals = rows.groupBy(OUTCOME).agg(F.sum(COPIES).alias("row_count"), F.count_distinct(USER).alias("users"))
+def removed_events(traced: DataFrame) -> DataFrame:
+    """The raw rows of ``trace_events`` that never reach the features, with their outcome and number of copies."""
+    return traced.where(F.col(OUTCOME) != "kept").select(f"{REMOVED}.*", OUTCOME, COPIES)
+
+
+def funnel(traced: DataFrame) -> DataFrame:
+    """Rows and users under every outcome of ``trace_events``."""
+    totals = traced.groupBy(OUTCOME).agg(F.sum(COPIES).alias("row_count"), F.count_distinct(USER).alias("users"))
     return one_row_each(totals, OUTCOME, OUTCOMES).fillna(0)
 
 

@@ -6,7 +6,9 @@ Spark's ``percentile`` gathers every distinct value of a group in one task. Thes
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Collection, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -32,9 +34,9 @@ def exact_quantiles(
 ) -> list[float | None]:
     """Quantiles of one column, ignoring null and NaN; ``None`` without values.
 
-    A sketch brackets each wanted position, and only the values inside the bracket are sorted. While a bracket may
-    hold more than ``max_sorted`` values it is sketched again. No row is shuffled: two scans of the column do for
-    fifty million rows, and two more per bracket for five hundred times as many.
+    A sketch brackets each wanted position, and only the values inside the brackets are shuffled and sorted. While
+    those may be more than ``max_sorted``, they are sketched again. For one quantile, two scans of the column do for
+    fifty million rows, and two more for five hundred times as many.
     """
     if not all(0 <= quantile <= 1 for quantile in quantiles):
         raise ValueError(f"Quantiles must lie between 0 and 1, got {list(quantiles)}")
@@ -59,38 +61,32 @@ def _values_at(
     values: DataFrame, ranks: Collection[int], size: int, marks: Sequence[float], max_sorted: int
 ) -> dict[int, float]:
     """The values at the given places, counted from 0, of the sorted order."""
-    brackets: dict[tuple[float, float], list[int]] = {}
-    for rank in ranks:
-        first, last = rank * SKETCH_STEPS // size - 1, rank * SKETCH_STEPS // size + 2
-        brackets.setdefault((marks[max(first, 0)], marks[min(last, SKETCH_STEPS)]), []).append(rank)
-    sortable = size * _MAX_BRACKET_STEPS / SKETCH_STEPS <= max_sorted
-    tallies = values.agg(*(_bracket_tally(low, high, sortable) for low, high in brackets)).first()
-
-    found = {}
-    for ((low, high), wanted), tally in zip(brackets.items(), tallies):
-        found |= {rank: low if rank < tally.start else high for rank in wanted}
-        inner = [rank - tally.start for rank in wanted if tally.start <= rank < tally.end]
-        inside = tally.inside
-        if inner and not sortable:
-            narrowed = values.where(_strictly_between(low, high))
-            inside = _values_at(narrowed, inner, *_sketch(narrowed), max_sorted)
-        found |= {tally.start + rank: inside[rank] for rank in inner}
+    value, region = F.col(VALUE), F.col("region")
+    steps = {rank * SKETCH_STEPS // size for rank in ranks}
+    brackets = {(marks[max(step - 1, 0)], marks[min(step + 2, SKETCH_STEPS)]) for step in steps}
+    edges = sorted({edge for bracket in brackets for edge in bracket})
+    # Odd regions are the edges themselves, so ties with them are only counted. Even regions lie between edges.
+    regions = values.withColumn("region", sum((value > e).cast("int") + (value >= e).cast("int") for e in edges))
+    listed = region % 2 == 1
+    if size * min(1, len(brackets) * _MAX_BRACKET_STEPS / SKETCH_STEPS) <= max_sorted:
+        for low, high in brackets:
+            listed |= value.between(low, high)
+    counted = regions.groupBy(region, F.when(listed, value).alias(VALUE)).count().toArrow()
+    cells = counted.sort_by([("region", "ascending"), (VALUE, "ascending")]).to_pydict()
+    starts = list(accumulate(cells["count"], initial=0))
+    cell_of = {rank: bisect_right(starts, rank) - 1 for rank in ranks}
+    found = {rank: cells[VALUE][cell] for rank, cell in cell_of.items()}
+
+    unlisted = sorted({cell for rank, cell in cell_of.items() if found[rank] is None})
+    if unlisted:
+        narrowed = regions.where(region.isin([cells["region"][cell] for cell in unlisted])).select(VALUE)
+        new_starts = dict(zip(unlisted, accumulate((cells["count"][cell] for cell in unlisted), initial=0)))
+        places = {rank: rank - starts[cell] + new_starts[cell] for rank, cell in cell_of.items() if cell in unlisted}
+        inner = _values_at(narrowed, places.values(), *_sketch(narrowed), max_sorted)
+        found |= {rank: inner[place] for rank, place in places.items()}
     return found
 
 
-def _strictly_between(low: float, high: float) -> Column:
-    return (F.col(VALUE) > low) & (F.col(VALUE) < high)
-
-
-def _bracket_tally(low: float, high: float, sortable: bool) -> Column:
-    """Where the values strictly inside a bracket start and end. Ties with its ends are only counted."""
-    value = F.col(VALUE)
-    inside = F.sort_array(F.collect_list(F.when(_strictly_between(low, high), value))) if sortable else F.lit(None)
-    return F.struct(
-        F.count_if(value <= low).alias("start"), F.count_if(value < high).alias("end"), inside.alias("inside")
-    )
-
-
 def value_counts(rows: DataFrame, column: str, group_by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """How often (``n``) each known ``value`` occurs per group, materialized. Ties collapse before the shuffle."""
     known = rows.where(is_known(F.col(column)))

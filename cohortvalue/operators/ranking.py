@@ -48,15 +48,15 @@ def _by_prediction() -> list[Column]:
     return [-F.col(PREDICTION), F.col(USER)]
 
 
-def rank_by_prediction(rows: DataFrame, actual: str, group_by: Sequence[str] = ()) -> DataFrame:
+def _running_revenue(rows: DataFrame, actual: str, group_by: Sequence[str] = (), top_share: float = 1.0) -> DataFrame:
     """Running numbers of users and of realised revenue, from the best prediction down."""
     narrow = rows.select(*group_by, USER, PREDICTION, actual)
-    return running_totals(narrow, _by_prediction(), {"users": F.lit(1), "revenue": F.col(actual)}, group_by)
+    return running_totals(narrow, _by_prediction(), {"users": F.lit(1), "revenue": F.col(actual)}, group_by, top_share)
 
 
-def cumulative_gain(ranked: DataFrame) -> DataFrame:
-    """The share of realised revenue against the share of users targeted, from ``rank_by_prediction``."""
-    return ranked.select(
+def cumulative_gain(rows: DataFrame, actual: str) -> DataFrame:
+    """The share of realised revenue against the share of users targeted in order of prediction."""
+    return _running_revenue(rows, actual).select(
         F.col("cum_users").alias("user_rank"),
         USER,
         PREDICTION,
@@ -66,9 +66,10 @@ def cumulative_gain(ranked: DataFrame) -> DataFrame:
 
 
 def revenue_capture(
-    ranked: DataFrame, percents: Sequence[float] = TOP_PERCENTS, group_by: Sequence[str] = ()
+    rows: DataFrame, actual: str, percents: Sequence[float] = TOP_PERCENTS, group_by: Sequence[str] = ()
 ) -> DataFrame:
-    """The share of revenue in each top percent of ``rank_by_prediction``, and its lift over a random choice."""
+    """The share of realised revenue in each top percent of predictions, and its lift over a random choice."""
+    ranked = _running_revenue(rows, actual, group_by, max(percents) / 100)
     percent = F.col("top_pct")
     cuts = ranked.withColumn("top_pct", F.explode(F.lit(list(percents))))
     capture = F.try_divide("cum_revenue", F.col("total_revenue") + EPSILON)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.columns import COUNTRY, PAYER_PROBABILITY, PREDICTION, SIGNUP
 from cohortvalue.operators.errors import ERROR_METRICS, REPORT_METRICS, error_aggregates
-from cohortvalue.operators.ranking import RANKING_METRICS, payer_ranking, rank_by_prediction, revenue_capture
+from cohortvalue.operators.ranking import RANKING_METRICS, payer_ranking, revenue_capture
 from cohortvalue.session import run_together
 from cohortvalue.settings import TOP_PERCENTS
 
@@ -26,7 +26,7 @@ def overall_metrics(scored: DataFrame, actual: str, percents: Sequence[int] = TO
         return payer_ranking(scored, PAYER_PROBABILITY, actual).select(*RANKING_METRICS).first().asDict()
 
     def capture() -> dict:
-        cuts = sorted(revenue_capture(rank_by_prediction(scored, actual), percents).collect()) if percents else []
+        cuts = sorted(revenue_capture(scored, actual, percents).collect()) if percents else []
         return {f"{name}_top_{cut.top_pct}pct": cut[name] for cut in cuts for name in ("capture", "lift")}
 
     parts = run_together(scored.sparkSession, [errors, ranking, capture])
@@ -45,14 +45,13 @@ def country_scorecard(scored: DataFrame, actual: str, percent: int = 10) -> Data
     scored = scored.where(F.col(COUNTRY).isNotNull())
     names = ("users", "payers", "mae", "revenue_ratio")
     errors = scored.groupBy(COUNTRY).agg(*error_aggregates(F.col(actual), F.col(PREDICTION), names))
-    ranking, ranked = run_together(
+    ranking, capture = run_together(
         scored.sparkSession,
         [
             partial(payer_ranking, scored, PAYER_PROBABILITY, actual, [COUNTRY]),
-            partial(rank_by_prediction, scored, actual, [COUNTRY]),
+            partial(revenue_capture, scored, actual, [percent], [COUNTRY]),
         ],
     )
-    capture = revenue_capture(ranked, [percent], [COUNTRY])
     capture = capture.select(COUNTRY, F.col("capture").alias(f"capture_top_{percent}pct"))
     return errors.join(ranking.select(COUNTRY, "clf_auc"), COUNTRY).join(capture, COUNTRY)
 

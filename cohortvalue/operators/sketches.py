@@ -65,7 +65,7 @@ def approx_payer_ranking(rows: DataFrame, score: str, actual: str, bins: int = P
     payers = rows.where(is_payer(F.col(actual)))
     edges = sorted(set(payers.agg(F.percentile_approx(value, steps, QUANTILE_ACCURACY)).first()[0] or []))
     cuts, index = F.lit(np.array(edges, dtype=float)), F.col("edges_passed")
-    binned = with_range_index(rows.select(score, actual), value, cuts, len(edges), "edges_passed")
+    binned = with_range_index(rows.select(score, actual), [value], [cuts], len(edges), "edges_passed")
     place = 2 * index - value.eqNullSafe(F.get(cuts, index - 1)).cast("int")
     return ranking_from_tallies(score_tallies(binned, place, actual))
 

@@ -13,17 +13,23 @@ from cohortvalue.operators.cleaning import drop_repeats, usable_events, with_fil
 from cohortvalue.settings import DEFAULT_SPEC, FeatureSpec
 
 
-def day_of_event(events: DataFrame) -> Column:
-    """Days since signup: calendar days for dates, elapsed 24-hour periods if the log has times of day."""
+def with_day(events: DataFrame) -> DataFrame:
+    """Add the days since signup: calendar days for dates, elapsed 24-hour periods if the log has times of day."""
     types = dict(events.dtypes)
     if types[SIGNUP] == types[EVENT_DATE] == "date":
-        return F.datediff(EVENT_DATE, SIGNUP)
-    return elapsed_days(F.col(SIGNUP), F.col(EVENT_DATE))
+        day = F.datediff(EVENT_DATE, SIGNUP)
+    else:
+        day = elapsed_days(F.col(SIGNUP), F.col(EVENT_DATE))
+    # Catalyst would copy the date parsing into every later filter. It pushes no filter through a generator, so
+    # passing the dates through one keeps it to a single parse, which nearly halves the cost of the scan.
+    others = events.drop(EVENT_DATE, SIGNUP).columns
+    parsed_once = events.select(*others, F.inline(F.array(F.struct(EVENT_DATE, SIGNUP))))
+    return parsed_once.select(*events.columns, day.alias(DAY))
 
 
-def in_window(day: Column, spec: FeatureSpec) -> Column:
-    """Whether a day is observed. A membership test evaluates ``day`` once, a range test twice."""
-    return day.isin(*range(spec.window_days))
+def in_window(spec: FeatureSpec) -> Column:
+    """Whether a row's day is observed."""
+    return F.col(DAY).between(0, spec.last_day)
 
 
 def is_mature(as_of: Column | date | None, spec: FeatureSpec) -> Column:
@@ -38,8 +44,7 @@ def latest_event_date(events: DataFrame) -> Column:
 
 def observation_window(events: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, as_of: date | None = None) -> DataFrame:
     """The observed rows of a typed log, with their day. Maturity is judged at ``as_of`` or the log's latest day."""
-    mature = events.where(is_mature(as_of or latest_event_date(events), spec))
-    return mature.withColumn(DAY, day_of_event(events)).where(in_window(F.col(DAY), spec))
+    return with_day(events).where(in_window(spec) & is_mature(as_of or latest_event_date(events), spec))
 
 
 def early_events(

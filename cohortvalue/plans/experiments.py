@@ -9,18 +9,18 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortvalue.columns import CONDITIONAL_REVENUE, EARLY_REVENUE, PAYER_PROBABILITY, PREDICTION, TARGET, USER
+from cohortvalue.columns import CONDITIONAL_REVENUE, EARLY_REVENUE, PAYER_PROBABILITY, PREDICTION, SPLIT, TARGET, USER
 from cohortvalue.models.attribution import attribution_summary, attributions
 from cohortvalue.models.boosting import FittedStage, fit_classifier, fit_regressor
 from cohortvalue.models.hurdle import ValueEstimator, ValueModel, calibrate
 from cohortvalue.operators.errors import REPORT_METRICS
 from cohortvalue.operators.matrix import TrainingData, prepare_training
-from cohortvalue.operators.ranking import RANKING_METRICS, cumulative_gain, rank_by_prediction, revenue_capture
+from cohortvalue.operators.ranking import RANKING_METRICS, cumulative_gain, revenue_capture
 from cohortvalue.operators.scorecards import model_scorecard
 from cohortvalue.operators.splits import TEST, TRAIN, VAL
 from cohortvalue.session import run_together
 from cohortvalue.settings import CALIBRATION_METHODS, EXPERIMENT, ModelSettings, TargetSettings
-from cohortvalue.sources.tables import read_users, small_table, write_table
+from cohortvalue.sources.tables import read_users, small_table, write_reports, write_table
 from cohortvalue.sources.workspace import materialize
 
 CLASSIFIER, REGRESSOR = "classifier", "regressor"
@@ -117,17 +117,12 @@ def run_experiment(
 def write_test_reports(scores: DataFrame, output_folder: str) -> dict[str, DataFrame]:
     """Write test scores with their metrics, revenue capture and gain curve, and return all four as read back."""
     predictions = write_table(scores, f"{output_folder}/predictions")
-    spark = predictions.sparkSession
-    metrics, ranked = run_together(
-        spark,
-        [
-            partial(model_scorecard, stack({TEST: predictions}, "split"), TARGET, ["split"]),
-            partial(rank_by_prediction, predictions, TARGET),
-        ],
-    )
-    reports = {"metrics": metrics, "capture": revenue_capture(ranked), "cumulative_gain": cumulative_gain(ranked)}
-    writes = [partial(write_table, report, f"{output_folder}/{name}") for name, report in reports.items()]
-    return {"predictions": predictions, **dict(zip(reports, run_together(spark, writes)))}
+    reports = {
+        "metrics": partial(model_scorecard, stack({TEST: predictions}, SPLIT), TARGET, [SPLIT]),
+        "capture": partial(revenue_capture, predictions, TARGET),
+        "cumulative_gain": partial(cumulative_gain, predictions, TARGET),
+    }
+    return {"predictions": predictions} | write_reports(predictions.sparkSession, reports, output_folder)
 
 
 def feature_scenarios(base: ModelSettings = EXPERIMENT) -> dict[str, ModelSettings]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from cohortvalue.operators.cleaning import clean_events
 from cohortvalue.operators.window import observation_window
 from cohortvalue.session import run_together
 from cohortvalue.settings import DEFAULT_SPEC, FeatureSpec
-from cohortvalue.sources.tables import read_event_log, write_table
+from cohortvalue.sources.tables import read_event_log, write_reports, write_table
 from cohortvalue.sources.workspace import stage_table
 
 FEATURE_TABLE = "user_features"
@@ -42,9 +41,6 @@ def explore(spark: SparkSession, log_path: str, output_folder: str, spec: Featur
     caps = targets.study_caps(plain_users)
     users = targets.with_study_targets(plain_users, caps)
 
-    def publish(name: str, report: Callable[[], DataFrame]) -> DataFrame:
-        return write_table(report(), f"{output_folder}/{name}")
-
     reports = {
         "revenue_box_by_country": lambda: distributions.payer_boxes_by_country(people),
         "revenue_box_by_os": lambda: distributions.payer_boxes_by_system(people),
@@ -60,7 +56,7 @@ def explore(spark: SparkSession, log_path: str, output_folder: str, spec: Featur
         "category_shares": lambda: profiles.category_shares(events, people),
         "event_revenue": lambda: profiles.event_revenue(events),
         "retention_curve": lambda: cohorts.retention_curve(
-            publish("cohort_retention", lambda: cohorts.retention(window, spec))
+            write_table(cohorts.retention(window, spec), f"{output_folder}/cohort_retention")
         ),
         "early_revenue_correlation": lambda: correlation.pair_correlation(
             features.revenue_pairs(activity), EARLY_REVENUE, LABEL
@@ -70,7 +66,7 @@ def explore(spark: SparkSession, log_path: str, output_folder: str, spec: Featur
         ),
         FEATURE_TABLE: lambda: users,
     }
-    run_together(spark, [partial(publish, name, report) for name, report in reports.items()])
+    write_reports(spark, reports, output_folder)
 
     row_counts = {"raw_rows": raw, "clean_rows": events, "window_rows": window}
     totals = users.agg(

@@ -5,14 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortvalue.columns import EVENT_DATE
 from cohortvalue.operators import cleaning, quality
 from cohortvalue.operators.features import user_features
 from cohortvalue.operators.labels import USABLE, attach_labels
 from cohortvalue.operators.targets import with_training_targets
-from cohortvalue.operators.window import early_events
 from cohortvalue.settings import CAP_QUANTILE, DEFAULT_SPEC, FeatureSpec
 from cohortvalue.sources.schemas import LABEL_REPORTS
 from cohortvalue.sources.tables import read_event_log, read_table, write_table
@@ -29,10 +26,9 @@ def audit_cleaning(
     spark: SparkSession, log_path: str, removed_path: str, spec: FeatureSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Set aside the rows that cleaning and windowing remove from a labelled log, and count every outcome."""
-    raw = read_event_log(spark, log_path, labelled=True)
-    as_of = cleaning.clean_events_with_repeats(raw, labelled=True).agg(F.max(EVENT_DATE)).first()[0]
-    removed = write_table(quality.removed_events(raw, as_of, spec), removed_path)
-    return quality.funnel(removed, early_events(raw, labelled=True, spec=spec, as_of=as_of))
+    traced = stage_table(quality.trace_events(read_event_log(spark, log_path, labelled=True), spec), "traced-events")
+    write_table(quality.removed_events(traced), removed_path)
+    return quality.funnel(traced)
 
 
 def write_training_features(

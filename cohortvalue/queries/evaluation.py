@@ -153,7 +153,7 @@ FROM (SELECT y, (rank() OVER (ORDER BY payer_score) + count(*) OVER (ORDER BY pa
 
 def cumulative_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How true revenue accumulates as users are targeted in order of predicted value."""
-    return ranking.cumulative_gain(ranking.rank_by_prediction(labelled_predictions(spark, data_dir), LABEL))
+    return ranking.cumulative_gain(labelled_predictions(spark, data_dir), LABEL)
 
 
 CUMULATIVE_GAIN_SQL = f"""
@@ -167,7 +167,7 @@ FROM labelled WINDOW so_far AS (ORDER BY predicted_ltv DESC, user_id)
 
 def capture_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of true revenue in the top 1, 5, 10 and 20 percent of predictions, and the lift over chance."""
-    return ranking.revenue_capture(ranking.rank_by_prediction(labelled_predictions(spark, data_dir), LABEL))
+    return ranking.revenue_capture(labelled_predictions(spark, data_dir), LABEL)
 
 
 CAPTURE_LIFT_SQL = f"""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql.types import (
 )
 
 from cohortvalue.columns import EVENT_DATE, RECEIVED_AT, SETTLED_AT, SIGNUP, USER
+from cohortvalue.session import run_together
 from cohortvalue.settings import PRODUCTION, ModelSettings
 from cohortvalue.sources import schemas
 
@@ -110,6 +112,17 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def write_reports(
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """Compute independent reports side by side, write each under its name, and return them as read back."""
+
+    def write(name: str) -> DataFrame:
+        return write_table(reports[name](), f"{folder}/{name}")
+
+    return dict(zip(reports, run_together(spark, [partial(write, name) for name in reports])))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A few figures as a DataFrame. Going through Arrow makes it a constant of the plan, with no Python tasks."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

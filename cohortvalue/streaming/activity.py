@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortvalue.columns import DAY, EVENT_DATE, SIGNUP, USER
+from cohortvalue.columns import EVENT_DATE, SIGNUP, USER
 from cohortvalue.operators.features import activity_aggregates, features_from_activity, merging_aggregates
-from cohortvalue.operators.window import day_of_event, in_window, is_mature
+from cohortvalue.operators.window import in_window, is_mature, with_day
 from cohortvalue.settings import DEFAULT_SPEC, FeatureSpec
 from cohortvalue.sources.batches import BATCH, COMPACT_EVERY, BatchTable
 
@@ -36,10 +36,9 @@ class ActivityLedger:
 
     def add(self, events: DataFrame, batch: int) -> DataFrame:
         """Record clean events not seen before, and return the features of the users they change or make mature."""
-        days = events.withColumn(DAY, day_of_event(events))
-        keys = [F.when(in_window(F.col(DAY), self.spec), F.col(name)).alias(name) for name in (USER, SIGNUP)]
+        keys = [F.when(in_window(self.spec), F.col(name)).alias(name) for name in (USER, SIGNUP)]
         aggregates = activity_aggregates(self.spec, labelled=self.labelled)
-        self.table.write(days.groupBy(*keys).agg(F.max(EVENT_DATE).alias(_LATEST), *aggregates), batch)
+        self.table.write(with_day(events).groupBy(*keys).agg(F.max(EVENT_DATE).alias(_LATEST), *aggregates), batch)
 
         entries, is_new = self.table.entries(), F.col(BATCH) == batch
         earlier, latest = entries.agg(F.max(F.when(~is_new, F.col(_LATEST))), F.max(_LATEST)).first()

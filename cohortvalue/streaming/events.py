@@ -12,7 +12,7 @@ from cohortvalue.columns import COUNTRY, DAY, EVENT_DATE, EVENT_NAME, REVENUE, S
 from cohortvalue.functions.identity import row_digest
 from cohortvalue.operators.cleaning import clean_events_with_repeats
 from cohortvalue.operators.cohorts import ACTIVE_BY_DAY, COHORT_SIZE, retention_grid
-from cohortvalue.operators.window import day_of_event, in_window, is_mature, latest_event_date
+from cohortvalue.operators.window import in_window, is_mature, latest_event_date, with_day
 from cohortvalue.settings import DEFAULT_SPEC, FeatureSpec
 from cohortvalue.sources.batches import KeyedTable
 from cohortvalue.streaming.activity import ActivityLedger
@@ -107,14 +107,14 @@ class LiveRetention(EventJob):
 
     def writers(self, rows: DataFrame) -> Mapping[str, DataStreamWriter]:
         events = clean_events_with_repeats(rows, labelled=False)
-        names, observed = [USER, SIGNUP, DAY, EVENT_DATE], in_window(F.col(DAY), self.spec)
+        names = [USER, SIGNUP, DAY, EVENT_DATE]
 
         def fact(*stated: str) -> Column:
             return F.struct(*(F.when(F.lit(name in stated), F.col(name)).alias(name) for name in names))
 
         in_cohort = F.array(fact(EVENT_DATE), fact(USER, SIGNUP), fact(USER, SIGNUP, DAY))
-        stated = F.when(observed, in_cohort).otherwise(F.array(fact(EVENT_DATE)))
-        facts = events.withColumn(DAY, day_of_event(events)).select(F.inline(stated))
+        stated = F.when(in_window(self.spec), in_cohort).otherwise(F.array(fact(EVENT_DATE)))
+        facts = with_day(events).select(F.inline(stated))
         counts = (
             first_arrivals(facts, names, self.remember)
             .groupBy(SIGNUP)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cohortvalue.columns import DAY, EARLY_REVENUE, EVENT_NAME, RECEIVED_AT, REVENUE, SIGNUP, USER
 from cohortvalue.functions.activity import active_days, day_bit
-from cohortvalue.operators.window import day_of_event, in_window
+from cohortvalue.operators.window import in_window, with_day
 from cohortvalue.settings import DEFAULT_SPEC, FeatureSpec
 from cohortvalue.streaming.arrivals import DIGEST, drop_nearby_copies, first_arrivals, identified_events
 from cohortvalue.streaming.job import STATE_DEFAULTS, StreamJob
@@ -37,8 +37,7 @@ class ClosedWindows(StreamJob):
         self.disorder_days = disorder_days
 
     def writers(self, rows: DataFrame) -> Mapping[str, DataStreamWriter]:
-        events = identified_events(rows)
-        observed = events.withColumn(DAY, day_of_event(events)).where(in_window(F.col(DAY), self.spec))
+        observed = with_day(identified_events(rows)).where(in_window(self.spec))
         days_left = self.spec.window_days - F.datediff(RECEIVED_AT, SIGNUP)
         tables = {
             "windows": self._windows(observed, days_left),

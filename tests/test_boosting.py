@@ -64,7 +64,17 @@ def test_the_error_curve_is_in_dollars_on_validation_payers(data, regressor):
     assert regressor.best_metric == pytest.approx(np.sqrt(((payers.conditional_revenue - payers.target) ** 2).mean()))
 
 
-def test_a_stalled_fit_stops_long_before_the_limit_where_one_long_fit_would(data, monkeypatch):
+def test_a_stalled_fit_stops_long_before_the_limit_where_one_long_fit_would(spark, monkeypatch):
+    """Each stump learns one of a, b, c and d. The last works the other way round for validation users."""
+    users = spark.range(16 * 21).selectExpr(
+        "id AS user_id",
+        "date_add(DATE '2024-01-01', int(id DIV 16)) AS first_event_date",
+        "'US' AS country",
+        *(f"getbit(id, {bit}) AS {name}" for bit, name in enumerate("abcd")),
+        "20D + 8 * a + 4 * b + 2 * c + if(id DIV 16 < 14, d, -d) AS first_year_revenue",
+    )
+    trees = TreeSettings(trees=500, max_depth=1, learning_rate=0.5, row_sample=1, column_sample=1, patience=1)
+    settings = replace(SETTINGS, features=tuple("abcd"), country_prior=None, regressor=trees)
     curves, judge = [], boosting.rmse_by_round
 
     def recording(model, rows):
@@ -73,12 +83,11 @@ def test_a_stalled_fit_stops_long_before_the_limit_where_one_long_fit_would(data
 
     monkeypatch.setattr(boosting, "rmse_by_round", recording)
     monkeypatch.setattr(boosting, "GROWTH", 2)
-    trees = TreeSettings(trees=500, max_depth=1, learning_rate=0.5, patience=1)
-    stage = boosting.fit_regressor(data, replace(SETTINGS, regressor=trees))
-    assert len(curves) > 1 and len(curves[-1]) <= 16
-    assert all(curve == pytest.approx(curves[-1][: len(curve)]) for curve in curves)
-    assert stage.curve == tuple(curves[-1][: stage.best_round + 1]) and stage.curve[-1] >= stage.best_metric
-    assert stage.model.getNumTrees == stage.best_round
+    stage = boosting.fit_regressor(prepare_training(users, settings), settings)
+    shorter, longer = curves
+    assert shorter == pytest.approx(longer[:2])
+    assert np.square(stage.curve) == pytest.approx([6.25, 2.25, 1.25, 2.0])
+    assert stage.model.getNumTrees == stage.best_round == 3
 
 
 @pytest.mark.parametrize("name", ["classifier", "regressor"])

@@ -63,7 +63,7 @@ def test_without_labelled_users_errors_fail_and_the_rest_is_empty(spark):
     with pytest.raises(InputError, match="is empty"):
         errors.error_metrics(nobody, "y", "predicted_ltv")
     assert gates.sweep_gates(nobody, "y").isEmpty() and gates.revenue_matching_gate(nobody, "y").isEmpty()
-    assert ranking.revenue_capture(ranking.rank_by_prediction(nobody, "y")).isEmpty()
+    assert ranking.revenue_capture(nobody, "y").isEmpty()
     assert_same_rows(ranking.payer_ranking(nobody, "payer_probability", "y"), [(0, 0, None, None)])
 
 
