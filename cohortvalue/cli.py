@@ -87,7 +87,7 @@ ARGUMENTS = {
     "--unlabelled": {"action": "store_true", "help": "the log has no first-year revenue"},
     "--raw-events": {"action": "store_true", "help": "build the features from an event log"},
     "--carry": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "further columns for the user table"},
-    "--as-of": {"type": date.fromisoformat, "help": "judge maturity on this day, not on the log's latest"},
+    "--as-of": {"type": date.fromisoformat, "help": "take maturity as of this day, not the log's latest"},
 }
 COMMANDS = {
     clean: ("log", "output", "--unlabelled"),
@@ -121,6 +121,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("cohortvalue").setLevel(logging.INFO)
     try:
         result = args.job(build_session(), args)
-    except (InputError, FileNotFoundError) as error:
+    except (InputError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"cohortvalue: {error}") from None
     result.show(PREVIEW_ROWS, vertical=args.job in (explore, train, backtest))

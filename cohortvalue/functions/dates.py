@@ -8,7 +8,7 @@ _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
 def parse_date(text: Column) -> Column:
-    """The date that ``text`` spells as yyyy-MM-dd, else null. A bare cast would also accept ``2024`` or ``2024-1-5``."""
+    """The date that ``text`` spells as yyyy-MM-dd, else null. A bare cast would also accept ``2024-1-5``."""
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 

@@ -55,8 +55,8 @@ def fit_classifier(data: TrainingData, settings: ModelSettings, estimator: Estim
     estimator = _on_training_set(estimator or GBTClassifier(**_tree_params(trees)))
     if not stops_early:
         return FittedStage(estimator.fit(train))
-    judge = partial(auc_by_round, users=data.split(VAL), features=settings.inputs)
-    return _fit_until_stall(estimator, train, trees, judge, higher_is_better=True)
+    measure = partial(auc_by_round, users=data.split(VAL), features=settings.inputs)
+    return _fit_until_stall(estimator, train, trees, measure, higher_is_better=True)
 
 
 def fit_regressor(data: TrainingData, settings: ModelSettings, estimator: Estimator | None = None) -> FittedStage:
@@ -72,8 +72,8 @@ def fit_regressor(data: TrainingData, settings: ModelSettings, estimator: Estima
     estimator = _on_training_set(estimator or GBTRegressor(**_tree_params(trees)))
     if not stops_early:
         return FittedStage(estimator.fit(train))
-    judge = partial(rmse_by_round, rows=data.payers(VAL).select(feature_vector(settings.inputs), outcome.alias(OUTCOME)))
-    return _fit_until_stall(estimator, train, trees, judge, higher_is_better=False)
+    val = data.payers(VAL).select(feature_vector(settings.inputs), outcome.alias(OUTCOME))
+    return _fit_until_stall(estimator, train, trees, partial(rmse_by_round, rows=val), higher_is_better=False)
 
 
 def _tree_params(trees: TreeSettings) -> dict:
@@ -97,7 +97,7 @@ def _fit_until_stall(
     estimator: Estimator,
     train: DataFrame,
     trees: TreeSettings,
-    judge: Callable[[BoostedTrees], list[float]],
+    measure: Callable[[BoostedTrees], list[float]],
     *,
     higher_is_better: bool,
 ) -> FittedStage:
@@ -110,10 +110,11 @@ def _fit_until_stall(
     while True:
         length = min(length * GROWTH, trees.trees)
         model = estimator.fit(train, {estimator.maxIter: length})
-        curve = judge(model)
+        curve = measure(model)
         best = best_round(curve if higher_is_better else [-metric for metric in curve], trees.patience)
-        if best + trees.patience <= length or length == trees.trees:
-            return FittedStage(first_trees(train.sparkSession, model, best), tuple(curve[: best + trees.patience]), best)
+        stop = best + trees.patience
+        if stop <= length or length == trees.trees:
+            return FittedStage(first_trees(train.sparkSession, model, best), tuple(curve[:stop]), best)
 
 
 def best_round(scores: Sequence[float], patience: int) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.ml import Estimator, Model, Transformer
@@ -69,6 +70,11 @@ class ValueModel(Model):
         self.calibrator = calibrator
         self.regressor = regressor
 
+    def adjusted(self, calibrator: Transformer | None = None, **changes: object) -> ValueModel:
+        """The same trees and prior under another calibrator, or under settings that need no refit, such as the gate."""
+        settings = replace(self.settings, **changes)
+        return ValueModel(settings, self.prior, self.classifier, calibrator or self.calibrator, self.regressor)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         users = dataset.drop(RAW_SCORE, PAYER_PROBABILITY, CONDITIONAL_REVENUE, PREDICTION)
         return self.score_prepared(prepare_scoring(users, self.settings.stored_features, self.prior))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortvalue.columns import COHORT_PREDICTION, DAY, EARLY_REVENUE, LABEL, PREDICTION, SIGNUP, USER
+from cohortvalue.columns import COHORT_PREDICTION, DAY, EARLY_REVENUE, LABEL, PREDICTION, REVENUE, SIGNUP, USER
 from cohortvalue.functions.activity import active_on, day_bit
 from cohortvalue.functions.value import is_payer
 from cohortvalue.settings import DEFAULT_SPEC, FeatureSpec
@@ -37,6 +37,17 @@ def retention_curve(grid: DataFrame) -> DataFrame:
     return grid.groupBy(DAY).agg(F.count("*").alias("cohorts"), F.avg("retention_rate").alias("avg_retention"))
 
 
+def revenue_curves(window: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """What each cohort has brought, in all and per member, by the end of each observed day."""
+    members = window.groupBy(F.col(SIGNUP).cast("date").alias(SIGNUP), USER)
+    so_far = {f"by_day_{day}": F.when(F.col(DAY) <= day, F.col(REVENUE)) for day in range(spec.window_days)}
+    spent = members.agg(*(F.sum(revenue).alias(name) for name, revenue in so_far.items()))
+    totals = F.array(*(F.zeroifnull(F.sum(name)) for name in so_far))
+    cohorts = spent.groupBy(SIGNUP).agg(F.count("*").alias(COHORT_SIZE), totals.alias("totals"))
+    cells = cohorts.select(SIGNUP, F.posexplode("totals").alias(DAY, "cum_revenue"), COHORT_SIZE)
+    return cells.withColumn("cum_revenue_per_user", F.col("cum_revenue") / F.col(COHORT_SIZE))
+
+
 def cohort_summary(users: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Size, payers, engagement and spending of every cohort in a labelled feature table."""
     return users.groupBy(SIGNUP).agg(

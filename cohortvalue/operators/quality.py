@@ -14,6 +14,7 @@ from cohortvalue.operators import cleaning, window
 from cohortvalue.operators.lookup import Lookup
 from cohortvalue.settings import DEFAULT_SPEC, FeatureSpec
 from cohortvalue.sources.tables import small_table
+from cohortvalue.sources.workspace import materialize
 
 OUTCOME = "outcome"
 COPIES = "copies"
@@ -107,8 +108,10 @@ def attribute_conflicts(raw: DataFrame) -> DataFrame:
     attributes = {"signup_dates": SIGNUP, "countries": COUNTRY, "labels": LABEL}
     disagree = varies(F.col(SIGNUP)) | varies(F.col(COUNTRY)) | varies(F.col(LABEL))
     users = cleaning.clean_events_with_repeats(raw, labelled=True).groupBy(USER).agg(disagree.alias("disagree"))
-    suspects = Lookup.of(users.where("disagree").select(USER), [USER])
-    events = cleaning.clean_events(suspects.join(raw, "inner"), labelled=True, columns=[USER, *attributes.values()])
+    suspects = Lookup.of(materialize(users.where("disagree").select(USER)), [USER])
+    usable, columns = cleaning.usable_events(raw, labelled=True), [USER, *attributes.values()]
+    their_rows = suspects.join(usable.select(*cleaning.identity_columns(usable, columns)), "inner")
+    events = cleaning.with_parsed_dates(cleaning.drop_repeats(their_rows, columns))
     return events.groupBy(USER).agg(
         *(F.count_distinct(column).alias(name) for name, column in attributes.items()), F.count("*").alias("row_count")
     )

@@ -18,7 +18,7 @@ RANKING_METRICS = ("clf_auc", "clf_prauc")
 
 
 def score_tallies(rows: DataFrame, score: Column, actual: str, group_by: Sequence[str] = ()) -> DataFrame:
-    """``users`` and ``payers`` per distinct ``score``. However many users share a score, they leave a task as one row."""
+    """``users`` and ``payers`` per distinct ``score``. Ties collapse before the shuffle."""
     scores = rows.groupBy(*group_by, score.alias(SCORE))
     return scores.agg(F.count("*").alias("users"), F.count_if(is_payer(F.col(actual))).alias("payers"))
 
@@ -89,3 +89,25 @@ def value_segments(rows: DataFrame, percents: Sequence[int] = TOP_PERCENTS) -> D
     segments = [F.when(rank <= top_count(users, percent), f"top_{percent}") for percent in sorted(percents)]
     segment = F.coalesce(*segments, F.lit("rest"))
     return ranked.select(USER, PREDICTION, rank.alias("user_rank"), segment.alias("segment"))
+
+
+def value_bands(rows: DataFrame, actual: str, bands: int = 10) -> DataFrame:
+    """Predicted against realised value in bands of equally many users; band 1 has the best predictions."""
+    ranked = running_totals(rows.select(USER, PREDICTION, actual), _by_prediction(), {"users": F.lit(1)})
+    band = F.expr(f"int((cum_users - 1) * {bands:d} DIV total_users + 1)")
+    return ranked.groupBy(band.alias("band")).agg(
+        F.count("*").alias("users"),
+        F.avg(is_payer(F.col(actual)).cast("double")).alias("payer_rate"),
+        F.avg(PREDICTION).alias("avg_predicted"),
+        F.avg(actual).alias("avg_actual"),
+    )
+
+
+def reliability(rows: DataFrame, score: str, actual: str, bins: int = 10) -> DataFrame:
+    """Mean probability against observed payer rate in each occupied, equally wide bin from 0 to 1."""
+    place = F.least(F.floor(F.col(score) * bins) + 1, F.lit(bins)).cast("int")
+    return rows.groupBy(place.alias("bin")).agg(
+        F.count("*").alias("users"),
+        F.avg(score).alias("mean_probability"),
+        F.avg(is_payer(F.col(actual)).cast("double")).alias("payer_rate"),
+    )

@@ -53,18 +53,12 @@ class Experiment:
 
     def regated(self, gate: float | None) -> Experiment:
         """The same fitted stages under another gate."""
-        model = self.model
-        settings = replace(model.settings, gate=gate)
-        return replace(self, model=ValueModel(settings, model.prior, model.classifier, model.calibrator, model.regressor))
+        return Experiment(self.data, self.model.adjusted(gate=gate))
 
     def recalibrated(self, method: str) -> Experiment:
         """The same trees under another calibration method."""
-        model = self.model
-        if method == model.settings.calibration:
-            return self
-        settings = replace(model.settings, calibration=method)
-        calibrator = calibrate(self.data, model.classifier, settings)
-        return Experiment(self.data, ValueModel(settings, model.prior, model.classifier, calibrator, model.regressor))
+        calibrator = calibrate(self.data, self.model.classifier, replace(self.model.settings, calibration=method))
+        return Experiment(self.data, self.model.adjusted(calibrator, calibration=method))
 
     def attribution_summaries(self) -> dict[str, DataFrame]:
         """What drives each stage: the classifier over validation users, the regressor over validation payers."""
@@ -177,7 +171,7 @@ def learning_curve(spark: SparkSession, stage: FittedStage, metric: str, max_rou
 def tune_trees(
     users: DataFrame, settings: ModelSettings = EXPERIMENT, candidates: Sequence[Mapping[str, float]] = DEPTH_CANDIDATES
 ) -> DataFrame:
-    """Try each candidate change of tree settings on both stages and judge it on validation users.
+    """Try each candidate change of tree settings on both stages and measure it on validation users.
 
     The classifier with the highest ROC area and the regressor with the lowest error are marked; of equally good
     candidates, the first. Test users play no part.

@@ -1,7 +1,8 @@
 """Incremental jobs that merge a growing event log into stored tables one delivery at a time.
 
 A delivery is a calendar month of ``received_at``. Copies of an event share that time, so each delivery can be
-deduplicated on its own, and nothing has to be remembered about single events.
+deduplicated on its own, and nothing has to be remembered about single events. The log may be the whole history or
+just the latest deliveries, as long as it holds each of its months in full.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ from cohortvalue.settings import DEFAULT_SPEC, FeatureSpec
 from cohortvalue.sources import files
 from cohortvalue.sources.batches import KeyedTable
 from cohortvalue.sources.tables import read_event_log
+from cohortvalue.sources.workspace import stage_table
 from cohortvalue.streaming.activity import ActivityLedger
 
 FEATURE_TABLE = "user_features"
 
+_MONTH = "delivery_month"
+
 logger = logging.getLogger(__name__)
 
 
@@ -49,7 +53,8 @@ def refresh_predictions(spark: SparkSession, model_path: str, log_path: str, sto
     predictions = KeyedTable(spark, f"{store}/{USER_TABLE}", [USER])
 
     def merge(events: DataFrame, delivery: int) -> None:
-        predictions.write(model.transform(ledger.add(events, delivery)).select(USER, COUNTRY, SIGNUP, PREDICTION), delivery)
+        scored = model.transform(ledger.add(events, delivery))
+        predictions.write(scored.select(USER, COUNTRY, SIGNUP, PREDICTION), delivery)
         write_cohort_predictions(predictions.read(), f"{store}/{COHORT_TABLE}")
 
     apply_deliveries(read_event_log(spark, log_path, labelled=False, needs=[RECEIVED_AT]), store, merge, False)
@@ -60,17 +65,18 @@ def apply_deliveries(raw: DataFrame, store: str, merge: Callable[[DataFrame, int
     """Hand the clean events of every unfinished delivery to ``merge``, oldest first, numbered as yyyymm.
 
     A receipt with the delivery's size is stored once ``merge`` returns. The newest month may still be filling, so
-    it is merged again whenever its size has changed. Earlier months are closed and are not read again.
+    it is merged again whenever its size has changed. Earlier months are closed and are passed over.
     """
-    spark, received = raw.sparkSession, F.col(RECEIVED_AT)
+    spark = raw.sparkSession
     newest = next(files.finished_folders(spark, f"{store}/receipts", "done"), None)
-    open_rows = raw.where(received >= date.fromisoformat(newest.split("_")[0])) if newest else raw
-    columns = [USER, EVENT_DATE, SIGNUP, EVENT_NAME, COUNTRY, REVENUE] + ([LABEL] if labelled else [])
-    for month, size in sorted(open_rows.groupBy(F.trunc(received, "month")).count().collect()):
+    open_rows = raw.where(F.col(RECEIVED_AT) >= date.fromisoformat(newest.split("_")[0])) if newest else raw
+    columns = [USER, EVENT_DATE, SIGNUP, EVENT_NAME, COUNTRY, REVENUE, _MONTH] + ([LABEL] if labelled else [])
+    # However many deliveries are waiting, the log is scanned once and each of them is then a folder of its own.
+    dated = open_rows.withColumn(_MONTH, F.trunc(RECEIVED_AT, "month"))
+    waiting = stage_table(clean_events(dated, labelled=labelled, columns=columns), "deliveries", [_MONTH])
+    for month, size in sorted(waiting.groupBy(_MONTH).count().collect()):
         receipt = f"{store}/receipts/{month}_{size}/done"
-        if files.exists(spark, receipt):
-            continue
-        delivery = raw.where((received >= month) & (received < F.add_months(F.lit(month), 1)))
-        merge(clean_events(delivery, labelled=labelled, columns=columns), month.year * 100 + month.month)
-        files.write_text(spark, receipt, "")
-        logger.info("Merged the %d rows received in the month from %s", size, month)
+        if not files.exists(spark, receipt):
+            merge(waiting.where(F.col(_MONTH) == month), month.year * 100 + month.month)
+            files.write_text(spark, receipt, "")
+            logger.info("Merged the %d events received in the month from %s", size, month)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortvalue.operators import cohorts
 from cohortvalue.operators.cleaning import clean_events_with_repeats
 from cohortvalue.operators.features import user_features
-from cohortvalue.operators.window import observation_window
+from cohortvalue.operators.window import early_events, observation_window
 from cohortvalue.queries.common_sql import APP_EVENTS, RETENTION
 from cohortvalue.queries.inputs import app_events
 
@@ -41,3 +41,18 @@ RETENTION_CURVE_SQL = f"""
 WITH {APP_EVENTS}, {RETENTION}
 SELECT days_since_signup, count(*) AS cohorts, avg(retention_rate) AS avg_retention FROM retention GROUP BY 1
 """
+
+
+def cohort_revenue_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each signup cohort's revenue builds up over its first 15 days: the money side of the retention grid."""
+    return cohorts.revenue_curves(early_events(app_events(spark, data_dir), labelled=True))
+
+
+COHORT_REVENUE_CURVES_SQL = f"""
+WITH {APP_EVENTS}, {RETENTION},
+daily AS (SELECT first_event_date, days_since_signup, sum(revenue) AS revenue FROM window_rows GROUP BY ALL)
+SELECT first_event_date, days_since_signup,
+       sum(coalesce(revenue, 0)) OVER (PARTITION BY first_event_date ORDER BY days_since_signup) AS cum_revenue,
+       cohort_size, cum_revenue / cohort_size AS cum_revenue_per_user
+FROM retention LEFT JOIN daily USING (first_event_date, days_since_signup)
+"""

@@ -60,7 +60,8 @@ active AS (
 engagement AS (
     SELECT user_id,
            {", ".join(f"(count(day) FILTER (day = {day}))::INT AS day_{day}" for day in range(1, 15))},
-           {", ".join(f"(count(day) FILTER (day BETWEEN {a} AND {b}))::INT AS active_days_{a}_{b}" for a, b in INTERVALS)},
+           {", ".join(f"(count(day) FILTER (day BETWEEN {a} AND {b}))::INT AS active_days_{a}_{b}"
+                      for a, b in INTERVALS)},
            count(day)::INT AS total_active_days_14, coalesce(max(run), 0)::INT AS max_consecutive_active_days_14
     FROM first_rows LEFT JOIN active USING (user_id) GROUP BY user_id
 ),

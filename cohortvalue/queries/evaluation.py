@@ -54,6 +54,19 @@ def sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.with_sigmoid_probability(everyone, with_known_label(scores), PAYER_SCORE, LABEL)
 
 
+def payer_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payer score against the observed payer rate in ten bins, which shows whether it needs calibrating."""
+    return ranking.reliability(labelled_predictions(spark, data_dir), PAYER_SCORE, LABEL)
+
+
+PAYER_RELIABILITY_SQL = f"""
+WITH {PREDICTIONS}
+SELECT if(payer_score = 1, 10, floor(payer_score * 10) + 1)::INT AS bin, count(*) AS users,
+       avg(payer_score) AS mean_probability, avg((y > 0)::INT) AS payer_rate
+FROM labelled GROUP BY bin
+"""
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each probability gate trades error against total revenue and revenue wrongly given to non-payers."""
     return gates.sweep_gates(labelled_predictions(spark, data_dir), LABEL)
@@ -185,6 +198,21 @@ FROM cuts GROUP BY top_pct, top_users
 """
 
 
+def value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against realised value by tenth of the ranking, which shows where a right total hides wrong parts."""
+    return ranking.value_bands(labelled_predictions(spark, data_dir), LABEL)
+
+
+VALUE_DECILES_SQL = f"""
+WITH {PREDICTIONS}
+SELECT (place * 10 // n + 1)::INT AS band, count(*) AS users, avg((y > 0)::INT) AS payer_rate,
+       avg(predicted_ltv) AS avg_predicted, avg(y) AS avg_actual
+FROM (SELECT *, row_number() OVER (ORDER BY predicted_ltv DESC, user_id) - 1 AS place, count(*) OVER () AS n
+      FROM labelled)
+GROUP BY band
+"""
+
+
 def cohort_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against realised revenue for each signup cohort, to see where forecasts drift."""
     return scorecards.cohort_backtest(labelled_predictions(spark, data_dir), LABEL)

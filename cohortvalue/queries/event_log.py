@@ -65,7 +65,8 @@ def event_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_LOG_PROFILE_SQL = f"WITH {APP_EVENTS} " + " UNION ALL ".join(
     f"""
     SELECT '{field.name}' AS column_name, '{field.dataType.simpleString()}' AS data_type,
-           count(*) FILTER ({field.name} IS NULL OR (typeof({field.name}) = 'DOUBLE' AND {field.name}::VARCHAR LIKE '%nan'))
+           count(*) FILTER ({field.name} IS NULL
+                            OR (typeof({field.name}) = 'DOUBLE' AND {field.name}::VARCHAR LIKE '%nan'))
                AS missing_count,
            count(*) AS row_count, count(*) - (SELECT count(*) FROM distinct_rows) AS repeated_rows
     FROM app_events

@@ -85,6 +85,11 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: ModelSettin
     return experiments.stack({stage: top_features(summary) for stage, summary in summaries.items()}, "stage")
 
 
+def feature_effects(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
+    """For both stages and every feature: the range of its contributions, and whether high values raise the output."""
+    return experiments.stack(Experiment.fit(labelled_users(spark, data_dir), settings).attribution_summaries(), "stage")
+
+
 def tune_tree_settings(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
     """Both stages at depths 4, 5 and 6, judged on validation users."""
     return experiments.tune_trees(labelled_users(spark, data_dir), settings)

@@ -7,12 +7,13 @@ costs as much as the batch, not as the table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortvalue.sources import files
+from cohortvalue.sources.tables import SUCCESS_MARKER, replace_table
 
 BATCH = "_batch"
 COMPACT_EVERY = 16
@@ -68,12 +69,11 @@ class BatchTable:
         return [f"{self.path}/{name}" for name in self._finished_folders() if name < current[-1]]
 
     def _write_folder(self, rows: DataFrame, batch: int, kind: str) -> None:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{batch:012d}-{kind}")
+        replace_table(rows, f"{self.path}/{batch:012d}-{kind}")
         self._schema = rows.schema
 
-    def _finished_folders(self):
-        return files.finished_folders(self.spark, self.path, "_SUCCESS")
+    def _finished_folders(self) -> Iterator[str]:
+        return files.finished_folders(self.spark, self.path, SUCCESS_MARKER)
 
     def _current_folders(self) -> list[str]:
         """The batches since the last snapshot, newest first, and then that snapshot."""

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file or a folder with anything in it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location) and len(file_system.listStatus(location)) > 0
+
+
 def finished_folders(spark: SparkSession, parent: str, marker: str) -> Iterator[str]:
     """Names of the folders under ``parent`` that hold the ``marker`` file, in falling order."""
     file_system, pattern = _resolve(spark, f"{parent}/*/{marker}")

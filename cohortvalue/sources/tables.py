@@ -26,7 +26,13 @@ from pyspark.sql.types import (
 from cohortvalue.columns import EVENT_DATE, RECEIVED_AT, SETTLED_AT, SIGNUP, USER
 from cohortvalue.session import run_together
 from cohortvalue.settings import PRODUCTION, ModelSettings
-from cohortvalue.sources import schemas
+from cohortvalue.sources import files, schemas
+
+SUCCESS_MARKER = "_SUCCESS"
+
+# What a finished or an interrupted write leaves in its folder.
+_SPARK_OUTPUT = (SUCCESS_MARKER, "_temporary")
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class InputError(ValueError):
@@ -106,12 +112,19 @@ def read_users(spark: SparkSession, path: str, *, labelled: bool, settings: Mode
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet, replacing an earlier table, and return the table as read back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    replace_table(rows, path, partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write Parquet over an earlier Spark output. A path that holds anything else is taken for a mistake."""
+    spark = rows.sparkSession
+    if files.has_content(spark, path) and not any(files.exists(spark, f"{path}/{name}") for name in _SPARK_OUTPUT):
+        raise FileExistsError(f"{path} holds something other than a table written by Spark, so it is not replaced")
+    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
+
+
 def write_reports(
     spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str
 ) -> dict[str, DataFrame]:

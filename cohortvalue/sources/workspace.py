@@ -6,6 +6,7 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,21 +18,23 @@ _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _setup_lock = threading.Lock()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return bool(_LOCAL_MASTER.fullmatch(spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``, made ready for ``checkpoint()``.
 
     Only a single-machine session may leave it unset; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _setup_lock:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-        if not folder:
-            if not _LOCAL_MASTER.fullmatch(context.master):
-                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="cohortvalue-")
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(folder)
-        return spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+            if not configured and not on_one_machine(spark):
+                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cohortvalue-"))
+    return configured or context.getCheckpointDir()
 
 
 def application_folder(spark: SparkSession) -> str:
@@ -50,6 +53,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage_table(rows: DataFrame, purpose: str) -> DataFrame:
+def stage_table(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a wide result once. As Parquet, it lets each later pass read only the columns and rows it needs."""
-    return write_table(rows, fresh_folder(rows.sparkSession, purpose))
+    return write_table(rows, fresh_folder(rows.sparkSession, purpose), partition_by)

@@ -1 +1 @@
-"""Structured Streaming jobs that keep tables current. Each ends equal to its batch counterpart and resumes after a stop."""
+"""Structured Streaming jobs that keep tables current, and resume after a stop without losing or doubling rows."""

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cohortvalue.sources.workspace import on_one_machine
+
 # Unless the session says otherwise, state lives on executors' disks and only its changes are checkpointed.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,8 +50,11 @@ class StreamJob(ABC):
 
     def start(self, rows: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
-        writers = self.writers(rows)
-        with _session_defaults(self.spark, self.defaults):
+        writers, defaults = self.writers(rows), dict(self.defaults)
+        if on_one_machine(self.spark):
+            # Each partition keeps a state store, and streams are not coalesced at run time.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _session_defaults(self.spark, defaults):
             return [
                 (writer.trigger(**trigger) if trigger else writer).start(
                     checkpointLocation=f"{self.folder}/checkpoints/{name}"

@@ -30,12 +30,13 @@ class LiveScoring(StreamJob):
 
     def writers(self, rows: DataFrame) -> Mapping[str, DataStreamWriter]:
         require_columns(rows.columns, self.model.settings.stored_features, "The feature stream")
-        return {"predictions": rows.withColumn(_FILE, F.col("_metadata.file_path")).writeStream.foreachBatch(self._score)}
+        traceable = rows.withColumn(_FILE, F.col("_metadata.file_path"))
+        return {"predictions": traceable.writeStream.foreachBatch(self._score)}
 
     def _score(self, users: DataFrame, batch: int) -> None:
         self._require_features(users)
-        scored = self.model.transform(users)
-        self.table.write(scored.select(USER, COUNTRY, SIGNUP, PAYER_PROBABILITY, CONDITIONAL_REVENUE, PREDICTION), batch)
+        columns = [USER, COUNTRY, SIGNUP, PAYER_PROBABILITY, CONDITIONAL_REVENUE, PREDICTION]
+        self.table.write(self.model.transform(users).select(columns), batch)
 
     def _require_features(self, users: DataFrame) -> None:
         """A stream reads a missing column as nulls, so check the footer of each file that has no complete row."""

@@ -75,10 +75,10 @@ def test_a_stalled_fit_stops_long_before_the_limit_where_one_long_fit_would(spar
     )
     trees = TreeSettings(trees=500, max_depth=1, learning_rate=0.5, row_sample=1, column_sample=1, patience=1)
     settings = replace(SETTINGS, features=tuple("abcd"), country_prior=None, regressor=trees)
-    curves, judge = [], boosting.rmse_by_round
+    curves, measure = [], boosting.rmse_by_round
 
     def recording(model, rows):
-        curves.append(judge(model, rows))
+        curves.append(measure(model, rows))
         return curves[-1]
 
     monkeypatch.setattr(boosting, "rmse_by_round", recording)
@@ -97,7 +97,8 @@ def test_attributions_add_up_and_match_the_definition(spark, request, data, name
     rows = explained.toArrow().to_pandas()
     users = rows.groupby("user_id")
     assert len(rows) == data.sizes[VAL].payers * len(features) and rows.base_value.nunique() == 1
-    np.testing.assert_allclose(users.contribution.sum() + users.base_value.first(), users.model_output.first(), atol=1e-9)
+    totals = users.contribution.sum() + users.base_value.first()
+    np.testing.assert_allclose(totals, users.model_output.first(), atol=1e-9)
 
     one = rows[rows.user_id == rows.user_id.max()].set_index("feature").loc[features]
     trees = list(zip(tree_nodes(spark, model), output_weights(model)))
@@ -111,7 +112,7 @@ def test_attributions_add_up_and_match_the_definition(spark, request, data, name
 
 
 def test_merging_alike_users_shrinks_the_training_set_but_not_the_fit(spark):
-    users = spark.range(3000).selectExpr("id AS user_id", "id % 3 AS a", "id % 2 AS b", "(id % 3) * (id % 4 DIV 3) AS y")
+    users = spark.range(3000).selectExpr("id AS user_id", "id % 3 AS a", "id % 2 AS b", "id % 3 * (id % 4 DIV 3) AS y")
     full, merged = (training_set(users, ["a", "b"], F.col("y"), F.lit(2.0), 3000, units) for units in (3000, 50))
     size, total, heaviest = merged.agg(F.count("*"), F.sum(WEIGHT), F.max(WEIGHT)).first()
     assert size < 70 and total == pytest.approx(6000) and heaviest <= 6000 / 50

@@ -36,7 +36,8 @@ def test_isotonic_equals_the_max_min_formula(spark, awkward_dir, labelled):
     ]
     found = evaluation.isotonic_calibration(spark, awkward_dir).toArrow().to_pandas()
     assert len(found) == 590
-    np.testing.assert_allclose(found.calibrated_probability, np.interp(found.payer_score, groups.index, fit), atol=1e-12)
+    expected = np.interp(found.payer_score, groups.index, fit)
+    np.testing.assert_allclose(found.calibrated_probability, expected, atol=1e-12)
 
 
 def test_sigmoid_equals_newtons_method_on_softened_outcomes(spark, awkward_dir, labelled):

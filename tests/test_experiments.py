@@ -71,19 +71,21 @@ def test_the_gate_sweep_reuses_the_experiments_scores(results, reports):
     sweep = results[modelling.fitted_threshold_sweep]
     assert len(sweep) == 12
     for gate in sweep.gate:
-        assert errors_of(sweep, "gate", gate) == errors_under(reports["predictions"], 0 if gate == "none" else float(gate))
+        level = 0 if gate == "none" else float(gate)
+        assert errors_of(sweep, "gate", gate) == errors_under(reports["predictions"], level)
 
 
 def test_scenarios_grow_to_the_final_feature_set(results, reports):
     scenarios = results[modelling.scenario_comparison]
-    assert list(scenarios.sort_values("scenario").feature_count) == [27, 28, 29] and scenarios.mae.is_monotonic_increasing
+    assert list(scenarios.sort_values("scenario").feature_count) == [27, 28, 29]
+    assert scenarios.mae.is_monotonic_increasing
     assert errors_of(scenarios, "scenario", "C_with_country_prior") == errors_under(reports["predictions"], 0.05)
 
 
 def test_each_target_is_judged_in_its_own_dollars(results, reports):
     table = results[modelling.target_comparison]
     assert errors_of(table, "target", "capped_99") == errors_under(reports["predictions"], 0.007)
-    raw, capped, logged = (table.set_index("target").loc[name] for name in ("raw_revenue", "capped_99", "capped_99_log"))
+    capped, logged, raw = table.sort_values("target").itertuples()
     assert raw.true_total_revenue > capped.true_total_revenue == pytest.approx(logged.true_total_revenue)
     assert 0.5 < logged.revenue_ratio < capped.revenue_ratio
 

@@ -76,12 +76,14 @@ def test_splits_weights_and_priors_of_the_worked_example(users, smoothing):
     rows = prepare_training(users, replace(PRODUCTION, country_prior=PriorSettings(smoothing))).rows
     assert_same_rows(
         rows.select("user_id", "split", "class_weight", "country_avg_revenue"),
-        [(1, "train", 2.0, us), (2, "train", 1.0, us), (3, "train", 1.0, de), (4, "val", 1.0, de), (5, "test", 1.0, overall)],
+        [(1, "train", 2.0, us), (2, "train", 1.0, us), (3, "train", 1.0, de)]
+        + [(4, "val", 1.0, de), (5, "test", 1.0, overall)],
     )
 
 
 def test_every_row_of_the_worked_example_is_accounted_for(spark, log_path, tmp_path):
-    counts = {row.outcome: row.row_count for row in preparation.audit_cleaning(spark, log_path, str(tmp_path)).collect()}
+    funnel = preparation.audit_cleaning(spark, log_path, str(tmp_path))
+    counts = {row.outcome: row.row_count for row in funnel.collect()}
     assert counts == dict(repeat=1, no_country=1, bad_label=2, bad_date=0, immature=1, outside_window=2, kept=11)
     assert_same_rows(
         spark.read.parquet(str(tmp_path)).select("user_id", "outcome"),
@@ -108,8 +110,8 @@ def test_repeats_are_judged_on_all_columns_before_filling(spark):
 
 
 def test_unnamed_events_bring_revenue_but_no_activity(spark):
-    rows = [event(1, "01-01", "01-02", None, revenue=3.0), event(1, "01-01", "01-03", "other"), event(2, "01-01", "01-02", None)]
-    found = features_of(spark, rows)
+    rows = [event(1, "01-01", "01-02", None, revenue=3.0), event(1, "01-01", "01-03", "other")]
+    found = features_of(spark, [*rows, event(2, "01-01", "01-02", None)])
     assert list(found) == [1]
     assert (found[1].two_week_revenue, found[1].day_1, found[1].day_2) == (3.0, 0, 1)
 
@@ -135,9 +137,10 @@ def test_another_window_vocabulary_and_as_of_date(spark):
 def test_a_log_with_text_ids_and_times_of_day_counts_elapsed_days(spark, tmp_path):
     signup = datetime(2024, 1, 1, 22)
     times = [datetime(2024, 1, 1, 21), datetime(2024, 1, 2, 1), datetime(2024, 1, 2, 2), datetime(2024, 1, 3, 23)]
-    rows = [event("u1", "01-01", "01-01", event_date=time, first_event_date=signup) for time in [*times, datetime(2024, 3, 1)]]
-    layout = "user_id string, event_date timestamp_ntz, first_event_date timestamp_ntz, event_name string, country string"
-    path = write_rows(tmp_path / "log", rows, StructType.fromDDL(f"{layout}, revenue float"))
+    times.append(datetime(2024, 3, 1))
+    rows = [event("u1", "01-01", "01-01", event_date=time, first_event_date=signup) for time in times]
+    layout = "user_id string, event_date timestamp_ntz, first_event_date timestamp_ntz, event_name string"
+    path = write_rows(tmp_path / "log", rows, StructType.fromDDL(f"{layout}, country string, revenue float"))
     (user,) = preparation.write_scoring_features(spark, path, str(tmp_path / "users")).collect()
     assert (user.user_id, user.first_event_date) == ("u1", date(2024, 1, 1))
     assert (user.paywall_freq, user.day_1, user.day_2) == (3, 0, 1)

@@ -16,7 +16,9 @@ def apply(spark, function, inputs, kind):
 
 
 def test_only_real_dates_in_the_exact_format_parse(spark):
-    bad = [None, "", "unknown", "2023-02-29", "0000-01-01", "2024-1-05", "2024", " 2024-01-05", "2024-01-05\n", "٢٠٢٤-01-05"]
+    # Garbled dates made up for this test.
+    bad = [None, "", "unknown", "2023-02-29", "0000-01-01", "2024-1-05", "2024"]
+    bad += [" 2024-01-05", "2024-01-05\n", "٢٠٢٤-01-05"]
     assert apply(spark, parse_date, ["2024-02-29", *bad], "string") == [date(2024, 2, 29)] + [None] * len(bad)
 
 
@@ -73,6 +75,7 @@ def test_compact_text_tells_long_texts_apart_by_their_last_character(spark):
 
 def test_row_digest_separates_exactly_the_rows_that_differ(spark):
     cells = [("a|1:b", "c", 0.0), ("a", "b|1:c", 0.0), ("", None, 0.0), (None, "", 0.0), ("", "", None), ("", "", 0.0)]
-    rows = small_table(spark, (dict(zip("abc", row)) for row in [*cells, ("", "", -0.0)]), "a string, b string, c double")
+    named = (dict(zip("abc", row)) for row in [*cells, ("", "", -0.0)])
+    rows = small_table(spark, named, "a string, b string, c double")
     digests = [bytes(row[0]) for row in rows.select(row_digest(rows.schema)).collect()]
     assert len(set(digests)) == len(cells) and digests[-1] == digests[-2]

@@ -20,7 +20,7 @@ def skewed_rows(count):
     rng = random.Random(count)
     groups = ["hot"] * 4 + [None, "", '"é\\', "\U0001f30d"]
     return [
-        {"group": rng.choice(groups), "score": rng.choice([0.0, rng.random()]), "id": 2**60 + place, "amount": rng.random()}
+        dict(group=rng.choice(groups), score=rng.choice([0.0, rng.random()]), id=2**60 + place, amount=rng.random())
         for place in range(count)
     ]
 
@@ -81,10 +81,13 @@ def test_group_descriptions_equal_numpy(spark):
     assert_same_rows(describe_groups(counts, ["group"], QUARTILES), expected)
 
 
-@pytest.mark.parametrize("budget, extra_key, broadcast", [(2**20, "", True), (5000, "", False), (2**20, "x" * 3000, False)])
+@pytest.mark.parametrize(
+    "budget, extra_key, broadcast", [(2**20, "", True), (5000, "", False), (2**20, "x" * 3000, False)]
+)
 def test_a_lookup_is_broadcast_only_within_its_budget(spark, budget, extra_key, broadcast):
     values = {"hot": 1, "\U0001f30d": 2, "unused": 3, extra_key: 4}
-    table = small_table(spark, ({"group": key, "value": value} for key, value in values.items()), "group string, value int")
+    entries = ({"group": key, "value": value} for key, value in values.items())
+    table = small_table(spark, entries, "group string, value int")
     rows = skewed_rows(200)
     joined = Lookup.of(table, ["group"], budget).join(as_table(spark, rows)).select("id", "value")
     assert_same_rows(joined, [(row["id"], values.get(row["group"])) for row in rows])

@@ -24,7 +24,9 @@ def random_tree(rng, depth):
             share = rng.uniform(0.001, 0.999)
             left, right = grow(weight * share, levels - 1), grow(weight * (1 - share), levels - 1)
         split = Row(featureIndex=int(rng.integers(WIDTH - 1)), leftCategoriesOrThreshold=[float(rng.integers(3))])
-        nodes[node] = Row(prediction=rng.normal(), impurityStats=[weight], leftChild=left, rightChild=right, split=split)
+        nodes[node] = Row(
+            prediction=rng.normal(), impurityStats=[weight], leftChild=left, rightChild=right, split=split
+        )
         return node
 
     grow(100.0, depth)
@@ -37,7 +39,8 @@ def expected_output(nodes, row, present, at=0):
         return node.prediction
     feature, children = node.split.featureIndex, (node.leftChild, node.rightChild)
     if feature in present:
-        return expected_output(nodes, row, present, children[int(row[feature] > node.split.leftCategoriesOrThreshold[0])])
+        goes_right = row[feature] > node.split.leftCategoriesOrThreshold[0]
+        return expected_output(nodes, row, present, children[int(goes_right)])
     shares = [nodes[child].impurityStats[0] / node.impurityStats[0] for child in children]
     return sum(share * expected_output(nodes, row, present, child) for share, child in zip(shares, children))
 

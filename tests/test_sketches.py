@@ -16,7 +16,8 @@ def close_count(exact):
 
 
 def test_event_users(spark, medium_dir):
-    exact = {name: close_count(users) for name, users, _ in run_sql(exploration.EVENT_REVENUE_SUMMARY_SQL, medium_dir)[1]}
+    _, summary = run_sql(exploration.EVENT_REVENUE_SUMMARY_SQL, medium_dir)
+    exact = {name: close_count(users) for name, users, _ in summary}
     assert dict(estimates.approx_event_users(spark, medium_dir).collect()) == exact
 
 

@@ -58,6 +58,13 @@ def test_writing_replaces_all_of_an_earlier_table(spark, tmp_path):
     assert_same_rows(write_table(pairs(spark, a=3), str(tmp_path / "table"), partition_by=["key"]), [("a", 3)])
 
 
+def test_a_folder_of_other_files_is_not_written_over(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_table(pairs(spark, a=1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def fake_session(master, settings):
     context = SimpleNamespace(master=master, folder=None)
     context.getCheckpointDir = lambda: context.folder

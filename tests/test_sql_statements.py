@@ -7,17 +7,18 @@ from importlib import import_module
 
 import pytest
 
-import cohortvalue.queries
+from cohortvalue import queries
 from tests.compare import assert_matches_sql, physical_plan
 
-MODULES = [import_module(f"cohortvalue.queries.{found.name}") for found in pkgutil.iter_modules(cohortvalue.queries.__path__)]
+MODULES = [import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)]
 STATED = {
     query.__name__: (query, sql)
     for module in MODULES
     for name, sql in vars(module).items()
     if name.endswith("_SQL") and (query := getattr(module, name.removesuffix("_SQL").lower()))
 }
-UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\(\w+#\d+L? (ASC|DESC)")
+UNPARTITIONED_WINDOW = r"windowspecdefinition\(\w+#\d+L? (ASC|DESC)"
+UNSCALABLE = re.compile(f"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|{UNPARTITIONED_WINDOW}")
 
 
 def check(spark, name, data_dir):

@@ -106,7 +106,7 @@ def test_the_ledger_returns_only_changed_and_newly_mature_users(spark, tmp_path)
     assert add(2, event(2, "01-01", "01-25")) == {3: 2}
 
 
-def test_a_refresh_resumes_completes_a_partial_month_and_then_has_nothing_to_do(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_refresh_resumes_completes_a_partial_month_and_then_rests(spark, awkward_dir, tmp_path, monkeypatch):
     rows, log, store = stored_rows(awkward_dir, "app_events"), tmp_path / "log", tmp_path / "store"
     cut = datetime(2024, 2, 10)
 
