@@ -26,3 +26,4 @@ PAYER_PROBABILITY = "payer_probability"
 CONDITIONAL_REVENUE = "conditional_revenue"
 PREDICTION = "predicted_ltv"
 COHORT_PREDICTION = "avg_cohort_predicted_ltv"
+SCORE_COLUMNS = (USER, COUNTRY, SIGNUP, PAYER_PROBABILITY, CONDITIONAL_REVENUE, PREDICTION)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _MICROSECONDS_PER_DAY = 86_400_000_000
+_LEAST_NANOSECONDS = 10**17
 
 
 def parse_date(text: Column) -> Column:
@@ -12,6 +13,14 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
+def from_nanoseconds(count: Column) -> Column:
+    """The time that pandas stores as nanoseconds since 1970. Numbers too small to be one, such as 20240105, fail."""
+    since_epoch = F.make_dt_interval(secs=F.floor(count.cast("decimal(19, 0)") / 10**9, 6))
+    problem = F.raise_error(F.format_string("%s is not a time in nanoseconds", count))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.when(F.abs(count) < _LEAST_NANOSECONDS, problem).otherwise(epoch + since_epoch)
+
+
 def elapsed_days(start: Column, end: Column) -> Column:
     """Whole 24-hour periods between two timestamps, rounded down: one hour before ``start`` is day -1."""
     return F.floor(F.timestamp_diff("MICROSECOND", start, end) / _MICROSECONDS_PER_DAY).cast("int")

@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Row, SparkSession
 
-from cohortvalue.sources.workspace import fresh_folder
+from cohortvalue.sources.workspace import scratch_folder
 
 BoostedTrees = GBTClassificationModel | GBTRegressionModel
 
@@ -31,7 +31,7 @@ def leaf_outputs(model: BoostedTrees) -> list[list[float]]:
 
 def tree_nodes(spark: SparkSession, model: BoostedTrees) -> list[dict[int, Row]]:
     """Every tree's nodes by id, 0 being the root. Only the saved form of a model holds their training weights."""
-    folder = fresh_folder(spark, "trees")
+    folder = f"{scratch_folder(spark, 'trees')}/model"
     model.write().session(spark).save(folder)
     trees = defaultdict(dict)
     for tree, node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from cohortvalue.columns import (
     COHORT_PREDICTION,
-    CONDITIONAL_REVENUE,
     COUNTRY,
     LABEL,
     PAYER_PROBABILITY,
     PREDICTION,
+    SCORE_COLUMNS,
     SIGNUP,
     USER,
 )
@@ -32,13 +32,13 @@ from cohortvalue.sources.workspace import materialize
 
 USER_TABLE = "user_predictions"
 COHORT_TABLE = "cohort_predictions"
-STAGE_OUTPUTS = (PAYER_PROBABILITY, CONDITIONAL_REVENUE)
 
 
 @dataclass(frozen=True)
 class Predictions:
-    """The two published tables, as read back."""
+    """One run's scores with both stages' outputs, and the two tables published from them, as read back."""
 
+    scores: DataFrame
     users: DataFrame
     cohorts: DataFrame
 
@@ -74,10 +74,14 @@ def score(
     extra_columns: Sequence[str] = (),
     as_of: date | None = None,
 ) -> Predictions:
-    """Score once and publish both tables, replacing earlier ones. The cohort means come from the written users."""
+    """Score raw events or ready features once, and only then replace the two tables of an earlier run."""
     scored = scored_users(spark, model_path, input_path, raw_events=raw_events, as_of=as_of)
-    users = write_user_predictions(scored, f"{output_folder}/{USER_TABLE}", extra_columns)
-    return Predictions(users, write_cohort_predictions(users, f"{output_folder}/{COHORT_TABLE}"))
+    scores = materialize(scored.select(*dict.fromkeys([*SCORE_COLUMNS, *extra_columns])))
+    writes = [
+        partial(write_user_predictions, scores, f"{output_folder}/{USER_TABLE}", extra_columns),
+        partial(write_cohort_predictions, scores, f"{output_folder}/{COHORT_TABLE}"),
+    ]
+    return Predictions(scores, *run_together(spark, writes))
 
 
 def backtest(spark: SparkSession, model_path: str, log_path: str, reports_path: str) -> dict[str, float | None]:

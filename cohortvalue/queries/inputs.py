@@ -19,7 +19,7 @@ from cohortvalue.functions.value import conditional_revenue
 from cohortvalue.models.hurdle import with_prediction
 from cohortvalue.settings import GATE
 from cohortvalue.sources import schemas
-from cohortvalue.sources.tables import read_event_log, read_table, read_users
+from cohortvalue.sources.tables import read_table, read_users
 
 PAYER_SCORE = "payer_score"
 
@@ -29,13 +29,11 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def app_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = table_path(data_dir, "app_events")
-    return read_event_log(spark, path, labelled=True, needs=schemas.OPTIONAL_EVENT_COLUMNS)
+    return read_table(spark, table_path(data_dir, "app_events"), schemas.LABELLED_EVENTS)
 
 
 def scoring_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = table_path(data_dir, "scoring_events")
-    return read_event_log(spark, path, labelled=False, needs=schemas.OPTIONAL_EVENT_COLUMNS)
+    return read_table(spark, table_path(data_dir, "scoring_events"), schemas.UNLABELLED_EVENTS)
 
 
 def settled_labels(spark: SparkSession, data_dir: str) -> DataFrame:

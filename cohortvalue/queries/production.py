@@ -55,22 +55,22 @@ def saved_model(spark: SparkSession, data_dir: str) -> str:
 
 def _score(spark: SparkSession, data_dir: str, table: str, *, raw_events: bool) -> scoring.Predictions:
     model, source, output = saved_model(spark, data_dir), table_path(data_dir, table), fresh_folder(spark, "scores")
-    return scoring.score(spark, model, source, output, raw_events=raw_events, extra_columns=scoring.STAGE_OUTPUTS)
+    return scoring.score(spark, model, source, output, raw_events=raw_events)
 
 
 def score_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict new users' first-year value straight from their events, and write the user and cohort tables."""
-    return _score(spark, data_dir, "scoring_events", raw_events=True).users
+    return _score(spark, data_dir, "scoring_events", raw_events=True).scores
 
 
 def score_ready_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict first-year value for every row of a supplied feature table, and write the user and cohort tables."""
-    return _score(spark, data_dir, "ready_users", raw_events=False).users
+    return _score(spark, data_dir, "ready_users", raw_events=False).scores
 
 
 def forecast_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and mean predicted value of each new signup cohort, from the user table that the run writes."""
-    return cohort_forecast(score_raw_events(spark, data_dir))
+    return cohort_forecast(_score(spark, data_dir, "scoring_events", raw_events=True).users)
 
 
 def backtest_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:

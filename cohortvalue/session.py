@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Spark otherwise refuses the nanosecond timestamps that pandas writes.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -22,7 +24,7 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session tuned for these jobs. None of them depends on it: any Spark 4.1 session gives the same results."""
+    """A session tuned for these jobs. Any other Spark 4.1 session gives the same results."""
     builder = SparkSession.builder.appName("cohortvalue").config(map={**SESSION_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -56,6 +56,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that lasts as long as the application. An existing path is refused, and so never removed."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} already exists")
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     file_system, location = _resolve(spark, source)
     if not file_system.rename(location, _resolve(spark, destination)[1]):

@@ -8,13 +8,14 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    LongType,
     NumericType,
     StringType,
     StructField,
@@ -24,12 +25,15 @@ from pyspark.sql.types import (
 )
 
 from cohortvalue.columns import EVENT_DATE, RECEIVED_AT, SETTLED_AT, SIGNUP, USER
+from cohortvalue.functions.dates import from_nanoseconds
 from cohortvalue.session import run_together
 from cohortvalue.settings import PRODUCTION, ModelSettings
 from cohortvalue.sources import files, schemas
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Row numbers that pandas stores beside the data. As a column they would make every row distinct.
+_PANDAS_INDEX = "__index_level_"
 # What a finished or an interrupted write leaves in its folder.
 _SPARK_OUTPUT = (SUCCESS_MARKER, "_temporary")
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -59,19 +63,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType, optional: Col
     Spark would fill a missing column with nulls; here it is an error unless it is ``optional``. Undeclared columns
     follow the declared ones. Text user ids, other number widths and typed dates are accepted.
     """
-    stored = {field.name: field for field in stored_schema(spark, path)}
+    stored = {field.name: field for field in stored_schema(spark, path) if not field.name.startswith(_PANDAS_INDEX)}
     require_columns(stored, [name for name in schema.names if name not in optional], path)
-    declared = [field for field in schema if field.name in stored]
-    casts = {}
-    for field in declared:
-        found = stored[field.name].dataType
-        if found != field.dataType:
-            _require_substitute(field, found, path)
-            if isinstance(field.dataType, DoubleType | DateType | TimestampNTZType):
-                casts[field.name] = F.col(field.name).cast(field.dataType)
-    layout = [stored.pop(field.name) for field in declared] + list(stored.values())
-    table = spark.read.schema(StructType(layout)).parquet(path)
-    return table.withColumns(casts) if casts else table
+    layout, conversions = [], {}
+    for declared in schema:
+        found = stored.pop(declared.name, None)
+        if found and found.dataType == declared.dataType:
+            layout.append(declared)
+        elif found:
+            layout.append(found)
+            conversions[declared.name] = _converted(declared, found.dataType, path)
+    table = spark.read.schema(StructType([*layout, *stored.values()])).parquet(path)
+    return table.withColumns(conversions) if conversions else table
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType:
@@ -86,15 +89,18 @@ def stored_schema(spark: SparkSession, path: str) -> StructType:
         raise
 
 
-def _require_substitute(field: StructField, found: DataType, path: str) -> None:
-    if field.name in (EVENT_DATE, SIGNUP, RECEIVED_AT, SETTLED_AT):
-        accepted = isinstance(found, DateType | TimestampType | TimestampNTZType)
-    elif field.name == USER:
-        accepted = isinstance(found, StringType | NumericType)
-    else:
-        accepted = isinstance(field.dataType, NumericType) and isinstance(found, NumericType)
-    if not accepted:
-        raise InputError(f"{path} stores {field.name} as {found.simpleString()}, not {field.dataType.simpleString()}")
+def _converted(declared: StructField, found: DataType, path: str) -> Column:
+    """A column stored in another type than the declared one, in a form that the jobs can use."""
+    name, wanted, value = declared.name, declared.dataType, F.col(declared.name)
+    if name in (EVENT_DATE, SIGNUP, RECEIVED_AT, SETTLED_AT):
+        if isinstance(found, DateType | TimestampType | TimestampNTZType | LongType):
+            time = from_nanoseconds(value) if isinstance(found, LongType) else value
+            return time if isinstance(wanted, StringType) else time.cast(wanted)
+    elif isinstance(found, NumericType):
+        return value.cast(wanted) if isinstance(wanted, DoubleType | StringType) else value
+    elif name == USER and isinstance(found, StringType):
+        return value
+    raise InputError(f"{path} stores {name} as {found.simpleString()}, not {wanted.simpleString()}")
 
 
 def read_event_log(spark: SparkSession, path: str, *, labelled: bool, needs: Collection[str] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortvalue.sources import files
 from cohortvalue.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -47,6 +48,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder of this application's own making, which is removed when the application ends."""
+    folder = fresh_folder(spark, purpose)
+    files.make_temporary_folder(spark, folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a narrow result once, for several passes over it."""
     shared_folder(rows.sparkSession)
@@ -55,4 +63,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage_table(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a wide result once. As Parquet, it lets each later pass read only the columns and rows it needs."""
-    return write_table(rows, fresh_folder(rows.sparkSession, purpose), partition_by)
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows", partition_by)

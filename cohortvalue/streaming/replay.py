@@ -15,6 +15,8 @@ from cohortvalue.sources import files
 from cohortvalue.streaming.job import StreamJob, read_inbox, running
 
 DELIVERIES = 3
+# Small enough for a delivery to be read by many tasks, even if one task wrote it.
+ROWS_PER_FILE = 250_000
 
 _DELIVERY = "delivery"
 
@@ -33,7 +35,8 @@ def replay(
     """
     spark, waiting, inbox = job.spark, f"{job.folder}/backfill", f"{job.folder}/inbox"
     number = _by_time(table, arrival, deliveries) if arrival else F.pmod(F.xxhash64(USER), F.lit(deliveries))
-    table.withColumn(_DELIVERY, number).write.partitionBy(_DELIVERY).parquet(waiting)
+    writer = table.withColumn(_DELIVERY, number).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.partitionBy(_DELIVERY).parquet(waiting)
     folders = [f"{waiting}/{_DELIVERY}={index}" for index in range(deliveries)]
     if not any(files.exists(spark, folder) for folder in folders):
         table.write.parquet(folders[0])

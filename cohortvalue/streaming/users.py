@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortvalue.columns import CONDITIONAL_REVENUE, COUNTRY, PAYER_PROBABILITY, PREDICTION, SIGNUP, USER
+from cohortvalue.columns import SCORE_COLUMNS, SIGNUP, USER
 from cohortvalue.models.bundle import Bundle
 from cohortvalue.operators.cohorts import cohort_forecast
 from cohortvalue.operators.labels import current_labels
@@ -35,8 +35,7 @@ class LiveScoring(StreamJob):
 
     def _score(self, users: DataFrame, batch: int) -> None:
         self._require_features(users)
-        columns = [USER, COUNTRY, SIGNUP, PAYER_PROBABILITY, CONDITIONAL_REVENUE, PREDICTION]
-        self.table.write(self.model.transform(users).select(columns), batch)
+        self.table.write(self.model.transform(users).select(*SCORE_COLUMNS), batch)
 
     def _require_features(self, users: DataFrame) -> None:
         """A stream reads a missing column as nulls, so check the footer of each file that has no complete row."""

@@ -65,7 +65,7 @@ def test_the_error_curve_is_in_dollars_on_validation_payers(data, regressor):
 
 
 def test_a_stalled_fit_stops_long_before_the_limit_where_one_long_fit_would(spark, monkeypatch):
-    """Each stump learns one of a, b, c and d. The last works the other way round for validation users."""
+    """Each stump learns one of a, b, c and d. The last has the opposite effect on validation users."""
     users = spark.range(16 * 21).selectExpr(
         "id AS user_id",
         "date_add(DATE '2024-01-01', int(id DIV 16)) AS first_event_date",

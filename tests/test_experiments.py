@@ -23,6 +23,7 @@ QUERIES = {
     modelling.tune_tree_settings: TINY,
     modelling.calibration_comparison: TINY,
     modelling.feature_importance: TINY,
+    modelling.feature_effects: TINY,
     modelling.fitted_threshold_sweep: TINY,
     modelling.classifier_attributions: TINY,
     modelling.regressor_attributions: TINY,
@@ -121,6 +122,11 @@ def test_importance_is_the_mean_absolute_attribution(results, stage, query):
     assert list(ranked.feature) == list(expected.index)
     np.testing.assert_allclose(ranked.mean_abs_contribution, expected)
 
+    top = rows[rows.feature == expected.index[0]]
+    effect = results[modelling.feature_effects].set_index(["stage", "feature"]).loc[stage, expected.index[0]]
+    spread = [top.contribution.min(), top.contribution.max(), top.contribution.corr(top.feature_value)]
+    assert list(effect) == pytest.approx([expected.iloc[0], *spread])
+
 
 def test_the_classifier_alone_is_calibrated_on_validation_users(results):
     users = results[modelling.payer_classifier].sort_values("raw_score")

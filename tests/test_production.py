@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +17,12 @@ from cohortvalue.models.hurdle import ValueEstimator
 from cohortvalue.plans import refresh, scoring
 from cohortvalue.queries import feature_tables, inputs, live, production
 from cohortvalue.settings import PRODUCTION, TargetSettings
-from cohortvalue.sources.schemas import user_schema
+from cohortvalue.sources.schemas import LABELLED_EVENTS, user_schema
 from cohortvalue.sources.tables import InputError
 from cohortvalue.streaming.job import read_inbox
 from cohortvalue.streaming.users import LiveScoring
 from tests.compare import assert_same_rows, physical_plan, roc_area, run_sql
+from tests.samples import START, awkward_events, event, write_rows
 
 
 def stated(sql, data_dir):
@@ -140,3 +142,21 @@ def test_any_spark_estimators_make_a_model_that_scores_the_same_once_loaded(spar
     pd.testing.assert_frame_equal(before, after, check_exact=True)
     assert_valid_scores(after, gate=0.3)
     assert after.conditional_revenue.max() > 10
+
+
+def test_a_planted_rule_is_learnt_from_a_dirty_log_and_survives_early_stopping_and_loading(spark, tmp_path):
+    """Among awkward rows, every fifth of 1,500 further users subscribes and pays 80 in the US, 20 elsewhere."""
+    log = awkward_events(3)
+    for user in range(1500):
+        day, country = f"{START + timedelta(user % 59):%m-%d}", ["US", "DE"][user % 2]
+        name, label = ("paywall", 0.0) if user % 5 else ("subscribe", {"US": 80.0, "DE": 20.0}[country])
+        log.append(event(user, day, day, name, country, revenue=label and 99.0, label=label))
+    path = write_rows(tmp_path / "log", log, LABELLED_EVENTS)
+    trees = {"trees": 3, "max_depth": 3, "patience": 1, "column_sample": 1}
+    cli.main(["train", path, f"{tmp_path}/model", "--settings", json.dumps({"classifier": trees, "regressor": trees})])
+
+    scores = scoring.score(spark, f"{tmp_path}/model", path, str(tmp_path), raw_events=True).scores
+    users = scores.where("user_id < 1500 AND first_event_date > '2024-02-22'").toArrow().to_pandas()
+    subscribers = users[users.user_id % 5 == 0]
+    assert subscribers.groupby("country").predicted_ltv.mean().to_dict() == pytest.approx({"US": 80, "DE": 20}, rel=0.1)
+    assert users.drop(subscribers.index).predicted_ltv.max() < 1

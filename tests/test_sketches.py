@@ -11,14 +11,19 @@ from cohortvalue.queries import cohorts, estimates, evaluation, exploration, inp
 from tests.compare import run_sql
 
 
+@pytest.fixture(params=["awkward_dir", "medium_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def close_count(exact):
     return pytest.approx(exact, rel=0.05, abs=2 if exact else 0)
 
 
-def test_event_users(spark, medium_dir):
-    _, summary = run_sql(exploration.EVENT_REVENUE_SUMMARY_SQL, medium_dir)
+def test_event_users(spark, data_dir):
+    _, summary = run_sql(exploration.EVENT_REVENUE_SUMMARY_SQL, data_dir)
     exact = {name: close_count(users) for name, users, _ in summary}
-    assert dict(estimates.approx_event_users(spark, medium_dir).collect()) == exact
+    assert dict(estimates.approx_event_users(spark, data_dir).collect()) == exact
 
 
 def test_repeats_and_layout_do_not_move_a_large_estimate(spark):
@@ -28,24 +33,22 @@ def test_repeats_and_layout_do_not_move_a_large_estimate(spark):
     assert sketches.approx_event_users(events.union(events).repartition(5)).first().approx_users == once
 
 
-def test_cohort_retention(spark, medium_dir):
-    exact = {row[:2]: tuple(map(close_count, row[2:4])) for row in run_sql(cohorts.COHORT_RETENTION_SQL, medium_dir)[1]}
-    cells = estimates.approx_cohort_retention(spark, medium_dir).collect()
+def test_cohort_retention(spark, data_dir):
+    exact = {row[:2]: tuple(map(close_count, row[2:4])) for row in run_sql(cohorts.COHORT_RETENTION_SQL, data_dir)[1]}
+    cells = estimates.approx_cohort_retention(spark, data_dir).collect()
     assert {row[:2]: row[2:4] for row in cells} == exact
     assert all(row.retention_rate == row.active_users / row.cohort_size <= 1 for row in cells)
 
 
-def test_revenue_quantiles(spark, medium_dir):
-    labels = pd.read_parquet(f"{medium_dir}/labelled_users.parquet").first_year_revenue
-    rows = estimates.approx_revenue_quantiles(spark, medium_dir).collect()
+def test_revenue_quantiles(spark, data_dir):
+    labels = pd.read_parquet(f"{data_dir}/labelled_users.parquet").first_year_revenue
+    rows = estimates.approx_revenue_quantiles(spark, data_dir).collect()
     assert [(row.pct, row.users) for row in rows] == [(percent, len(labels)) for percent in range(93, 100)]
     for percent, _, estimate in rows:
         assert (labels < estimate).mean() - 0.001 <= percent / 100 <= (labels <= estimate).mean() + 0.001
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
-def test_value_cutoffs(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_value_cutoffs(spark, data_dir):
     users = inputs.labelled_predictions(spark, data_dir).toArrow().to_pandas()
     rows = estimates.approx_value_cutoffs(spark, data_dir).collect()
     assert [row.top_pct for row in rows] == [1, 5, 10, 20]
@@ -56,9 +59,9 @@ def test_value_cutoffs(spark, request, folder):
         assert capture == pytest.approx(top.first_year_revenue.sum() / users.first_year_revenue.sum())
 
 
-def test_payer_ranking(spark, awkward_dir):
-    (exact,) = run_sql(evaluation.PAYER_RANKING_METRICS_SQL, awkward_dir)[1]
-    assert tuple(estimates.approx_payer_ranking(spark, awkward_dir).first()) == pytest.approx(exact, abs=0.002)
+def test_payer_ranking(spark, data_dir):
+    (exact,) = run_sql(evaluation.PAYER_RANKING_METRICS_SQL, data_dir)[1]
+    assert tuple(estimates.approx_payer_ranking(spark, data_dir).first()) == pytest.approx(exact, abs=0.002)
 
 
 def test_payer_ranking_when_distinct_scores_bunch_together(spark):

@@ -1,5 +1,7 @@
+from datetime import datetime
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql.types import StructType
 
@@ -53,6 +55,18 @@ def test_undeclared_columns_follow_the_declared_ones(spark, tmp_path):
     assert read_event_log(spark, path, labelled=False).columns == [*UNLABELLED_EVENTS.names, "first_year_revenue"]
 
 
+def test_tables_written_by_pandas_are_read(spark, tmp_path):
+    log = pd.DataFrame([event(1, "01-01", "01-03", revenue=1.0)] * 3, index=[9, 2, 7])
+    log["event_date"] = pd.to_datetime(log.event_date) + pd.Timedelta(hours=24, nanoseconds=-1)
+    log.to_parquet(tmp_path / "log")
+    (row,) = read_event_log(spark, str(tmp_path / "log"), labelled=True).distinct().collect()
+    assert (row.event_date, row.received_at) == (datetime(2024, 1, 3, 23, 59, 59, 999999), datetime(2024, 1, 3, 12))
+
+    log.assign(event_date=20240103).to_parquet(tmp_path / "numbers")
+    with pytest.raises(Exception, match="20240103 is not a time"):
+        read_event_log(spark, str(tmp_path / "numbers"), labelled=True).collect()
+
+
 def test_writing_replaces_all_of_an_earlier_table(spark, tmp_path):
     write_table(pairs(spark, a=1, b=2), str(tmp_path / "table"), partition_by=["key"])
     assert_same_rows(write_table(pairs(spark, a=3), str(tmp_path / "table"), partition_by=["key"]), [("a", 3)])
