@@ -23,7 +23,9 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # A sketch divides the values into this many steps, each off by at most a fifth of a step.
 SKETCH_STEPS = 2000
-MAX_SORTED_VALUES = 100_000
+MAX_SORTED_VALUES = 400_000
+# With more at a time, their brackets would cover too many of the values to narrow them down.
+MAX_QUANTILES = 101
 
 _SKETCH_ACCURACY = 5 * SKETCH_STEPS
 _MAX_BRACKET_STEPS = 4
@@ -36,10 +38,10 @@ def exact_quantiles(
 
     A sketch brackets each wanted position, and only the values inside the brackets are shuffled and sorted. While
     those may be more than ``max_sorted``, they are sketched again. For one quantile, two scans of the column do for
-    fifty million rows, and two more for five hundred times as many.
+    a hundred million rows, and two more for 250 times as many.
     """
-    if not all(0 <= quantile <= 1 for quantile in quantiles):
-        raise ValueError(f"Quantiles must lie between 0 and 1, got {list(quantiles)}")
+    if len(quantiles) > MAX_QUANTILES or not all(0 <= quantile <= 1 for quantile in quantiles):
+        raise ValueError(f"Expected at most {MAX_QUANTILES} quantiles between 0 and 1, got {list(quantiles)}")
     values = rows.select(F.col(column).cast("double").alias(VALUE)).where(is_known(F.col(VALUE)))
     size, marks = _sketch(values)
     if not size or not quantiles:

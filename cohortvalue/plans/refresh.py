@@ -8,8 +8,9 @@ just the latest deliveries, as long as it holds each of its months in full.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +22,35 @@ from cohortvalue.plans.scoring import COHORT_TABLE, USER_TABLE, write_cohort_pre
 from cohortvalue.settings import DEFAULT_SPEC, FeatureSpec
 from cohortvalue.sources import files
 from cohortvalue.sources.batches import KeyedTable
-from cohortvalue.sources.tables import read_event_log
+from cohortvalue.sources.tables import InputError, read_event_log
 from cohortvalue.sources.workspace import stage_table
 from cohortvalue.streaming.activity import ActivityLedger
 
 FEATURE_TABLE = "user_features"
 
 _MONTH = "delivery_month"
+_DONE = "done"
 
 logger = logging.getLogger(__name__)
 
 
+class Delivery(NamedTuple):
+    """A month's raw rows, numbered in the order in which months were merged."""
+
+    number: int
+    month: date
+    size: int
+
+    @property
+    def receipt(self) -> str:
+        return f"{self.number}_{self.month}_{self.size}"
+
+    @classmethod
+    def from_receipt(cls, name: str) -> Delivery:
+        number, month, size = name.split("_")
+        return cls(int(number), date.fromisoformat(month), int(size))
+
+
 def refresh_features(
     spark: SparkSession, log_path: str, store: str, *, labelled: bool = True, spec: FeatureSpec = DEFAULT_SPEC
 ) -> DataFrame:
@@ -42,7 +61,8 @@ def refresh_features(
     def merge(events: DataFrame, delivery: int) -> None:
         features.write(ledger.add(events, delivery), delivery)
 
-    apply_deliveries(read_event_log(spark, log_path, labelled=labelled, needs=[RECEIVED_AT]), store, merge, labelled)
+    raw = read_event_log(spark, log_path, labelled=labelled, needs=[RECEIVED_AT])
+    apply_deliveries(raw, store, merge, labelled=labelled)
     return features.read()
 
 
@@ -57,26 +77,50 @@ def refresh_predictions(spark: SparkSession, model_path: str, log_path: str, sto
         predictions.write(scored.select(USER, COUNTRY, SIGNUP, PREDICTION), delivery)
         write_cohort_predictions(predictions.read(), f"{store}/{COHORT_TABLE}")
 
-    apply_deliveries(read_event_log(spark, log_path, labelled=False, needs=[RECEIVED_AT]), store, merge, False)
+    raw = read_event_log(spark, log_path, labelled=False, needs=[RECEIVED_AT])
+    apply_deliveries(raw, store, merge, labelled=False)
     return predictions.read()
 
 
-def apply_deliveries(raw: DataFrame, store: str, merge: Callable[[DataFrame, int], None], labelled: bool) -> None:
-    """Hand the clean events of every unfinished delivery to ``merge``, oldest first, numbered as yyyymm.
+def apply_deliveries(raw: DataFrame, store: str, merge: Callable[[DataFrame, int], None], *, labelled: bool) -> None:
+    """Hand the clean events of every unfinished delivery to ``merge`` with its number, and file a receipt for it.
 
-    A receipt with the delivery's size is stored once ``merge`` returns. The newest month may still be filling, so
-    it is merged again whenever its size has changed. Earlier months are closed and are passed over.
+    Only the files that can hold such a delivery are read in full, and only once however many are waiting.
     """
-    spark = raw.sparkSession
-    newest = next(files.finished_folders(spark, f"{store}/receipts", "done"), None)
-    open_rows = raw.where(F.col(RECEIVED_AT) >= date.fromisoformat(newest.split("_")[0])) if newest else raw
+    spark, receipts = raw.sparkSession, f"{store}/receipts"
+    month, written_at = F.trunc(RECEIVED_AT, "month"), F.unix_micros(F.col("_metadata.file_modification_time"))
+    found = raw.groupBy(month.alias(_MONTH)).agg(F.count("*").alias("size"), F.min(written_at).alias("since")).collect()
+    finished = [Delivery.from_receipt(name) for name in files.finished_folders(spark, receipts, _DONE)]
+    pending = pending_deliveries({row[_MONTH]: row.size for row in found}, finished)
+    if not pending:
+        return
+
+    months = [delivery.month for delivery in pending]
+    since = min(row.since for row in found if row[_MONTH] in months)
+    rows = raw.where((written_at >= since) & month.isin(months)).withColumn(_MONTH, month)
     columns = [USER, EVENT_DATE, SIGNUP, EVENT_NAME, COUNTRY, REVENUE, _MONTH] + ([LABEL] if labelled else [])
-    # However many deliveries are waiting, the log is scanned once and each of them is then a folder of its own.
-    dated = open_rows.withColumn(_MONTH, F.trunc(RECEIVED_AT, "month"))
-    waiting = stage_table(clean_events(dated, labelled=labelled, columns=columns), "deliveries", [_MONTH])
-    for month, size in sorted(waiting.groupBy(_MONTH).count().collect()):
-        receipt = f"{store}/receipts/{month}_{size}/done"
-        if not files.exists(spark, receipt):
-            merge(waiting.where(F.col(_MONTH) == month), month.year * 100 + month.month)
-            files.write_text(spark, receipt, "")
-            logger.info("Merged the %d events received in the month from %s", size, month)
+    events = stage_table(clean_events(rows, labelled=labelled, columns=columns), "deliveries", [_MONTH])
+    for delivery in pending:
+        merge(events.where(F.col(_MONTH) == delivery.month), delivery.number)
+        files.write_text(spark, f"{receipts}/{delivery.receipt}/{_DONE}", "")
+        logger.info("Merged %s", delivery)
+
+
+def pending_deliveries(sizes: Mapping[date, int], finished: Sequence[Delivery]) -> list[Delivery]:
+    """What is left to merge, given the number of rows in each month of the log.
+
+    A month not seen before is a new delivery, even if later months came first. The month merged last may still be
+    filling, and is merged again in its own place if it has grown. Any other change cannot be undone and fails.
+    """
+    if None in sizes:
+        raise InputError(f"{sizes[None]} rows have no {RECEIVED_AT} and so belong to no delivery")
+    merged = {delivery.month: delivery for delivery in sorted(finished)}
+    pending = []
+    for month, size in sizes.items():
+        earlier = merged.get(month)
+        if earlier and size != earlier.size:
+            if earlier.number != len(merged) - 1 or size < earlier.size:
+                raise InputError(f"The delivery of {month:%Y-%m} was merged with {earlier.size} rows but has {size}")
+            pending.append(earlier._replace(size=size))
+    new_months = sorted(sizes.keys() - merged.keys())
+    return pending + [Delivery(number, month, sizes[month]) for number, month in enumerate(new_months, len(merged))]

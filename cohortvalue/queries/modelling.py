@@ -21,6 +21,8 @@ from cohortvalue.settings import EXPERIMENT, ModelSettings
 from cohortvalue.sources.workspace import fresh_folder
 
 QUICK_EXPERIMENT = EXPERIMENT.with_tree_limit(QUICK_TREES)
+# A learning curve has to outlast the patience to show whether the quick ensembles had stalled.
+STOPPABLE_EXPERIMENT = EXPERIMENT.with_tree_limit(QUICK_TREES + EXPERIMENT.classifier.patience)
 
 
 def payer_classifier(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_PRODUCTION) -> DataFrame:
@@ -48,7 +50,7 @@ def hurdle_experiment(spark: SparkSession, data_dir: str, settings: ModelSetting
 
 
 def classifier_early_stopping(
-    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT
+    spark: SparkSession, data_dir: str, settings: ModelSettings = STOPPABLE_EXPERIMENT
 ) -> DataFrame:
     """The classifier's validation ROC area after each tree; the model as of the best one is saved."""
     stage = fit_classifier(prepare_training(labelled_users(spark, data_dir), settings), settings)
@@ -57,7 +59,7 @@ def classifier_early_stopping(
 
 
 def regressor_early_stopping(
-    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT
+    spark: SparkSession, data_dir: str, settings: ModelSettings = STOPPABLE_EXPERIMENT
 ) -> DataFrame:
     """The regressor's error on validation payers after each tree; the model as of the best one is saved."""
     stage = fit_regressor(prepare_training(labelled_users(spark, data_dir), settings), settings)

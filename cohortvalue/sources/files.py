@@ -18,10 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def has_content(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a file or a folder with anything in it."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """What a folder holds: nothing if it does not exist, and its own name if it is a file."""
     file_system, location = _resolve(spark, path)
-    return file_system.exists(location) and len(file_system.listStatus(location)) > 0
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    return [status.getPath().getName() for status in statuses]
 
 
 def finished_folders(spark: SparkSession, parent: str, marker: str) -> Iterator[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
@@ -34,8 +35,8 @@ SUCCESS_MARKER = "_SUCCESS"
 
 # Row numbers that pandas stores beside the data. As a column they would make every row distinct.
 _PANDAS_INDEX = "__index_level_"
-# What a finished or an interrupted write leaves in its folder.
-_SPARK_OUTPUT = (SUCCESS_MARKER, "_temporary")
+# What an interrupted write can leave in its folder: data files, partitions and bookkeeping.
+_SPARK_OUTPUT = re.compile(r"\.?part-|\.?_|\.spark-|\w+=")
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -125,8 +126,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet over an earlier Spark output. A path that holds anything else is taken for a mistake."""
-    spark = rows.sparkSession
-    if files.has_content(spark, path) and not any(files.exists(spark, f"{path}/{name}") for name in _SPARK_OUTPUT):
+    finished = files.exists(rows.sparkSession, f"{path}/{SUCCESS_MARKER}")
+    if not finished and not all(map(_SPARK_OUTPUT.match, files.names_in(rows.sparkSession, path))):
         raise FileExistsError(f"{path} holds something other than a table written by Spark, so it is not replaced")
     rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
 

@@ -34,10 +34,16 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not configured and not on_one_machine(spark):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cohortvalue-"))
+            context.setCheckpointDir(configured or _local_folder(spark))
     return configured or context.getCheckpointDir()
 
 
+def _local_folder(spark: SparkSession) -> str:
+    folder = f"file:{tempfile.gettempdir()}/cohortvalue-{uuid.uuid4().hex}"
+    files.make_temporary_folder(spark, folder)
+    return folder
+
+
 def application_folder(spark: SparkSession) -> str:
     """This application's own part of the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/cohortvalue-{spark.sparkContext.applicationId}"

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql.types import StructType
 
-from cohortvalue.sources import workspace
+from cohortvalue.sources import files, workspace
 from cohortvalue.sources.batches import BatchTable, KeyedTable
 from cohortvalue.sources.schemas import LABELLED_EVENTS, UNLABELLED_EVENTS
 from cohortvalue.sources.tables import InputError, read_event_log, small_table, write_table
@@ -97,9 +97,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         workspace.shared_folder(fake_session(master, {}))
 
 
-def test_a_single_machine_keeps_one_temporary_folder():
-    session = fake_session("local[*]", {})
-    assert workspace.shared_folder(session) == workspace.shared_folder(session)
+def test_a_single_machine_keeps_one_temporary_folder(monkeypatch):
+    session, made = fake_session("local[*]", {}), []
+    monkeypatch.setattr(files, "make_temporary_folder", lambda _, folder: made.append(folder))
+    assert [workspace.shared_folder(session)] == [workspace.shared_folder(session)] == made
+
+
+def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        files.make_temporary_folder(spark, str(tmp_path))
 
 
 def test_upserts_survive_compaction_and_a_repeated_batch(spark, tmp_path):
@@ -112,8 +118,10 @@ def test_upserts_survive_compaction_and_a_repeated_batch(spark, tmp_path):
         table.write(pairs(spark, a=0), 2)
 
 
-def test_an_unfinished_batch_is_invisible(spark, tmp_path):
+def test_an_unfinished_batch_is_invisible_and_can_be_redone(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.write(pairs(spark, a=1), 0)
-    write_rows(tmp_path / f"{1:012d}-changes" / "part.parquet", [{"key": "b", "value": 2}], pairs(spark).schema)
+    write_rows(tmp_path / f"{1:012d}-changes" / "part-0.parquet", [{"key": "b", "value": 2}], pairs(spark).schema)
     assert_same_rows(table.read(), [("a", 1)])
+    table.write(pairs(spark, c=3), 1)
+    assert_same_rows(table.read(), [("a", 1), ("c", 3)])

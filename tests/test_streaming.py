@@ -1,18 +1,19 @@
 """Stopping, crashing and resuming the incremental jobs, with deliveries in awkward orders."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
+from itertools import filterfalse
 
 import pyarrow.parquet as pq
 import pytest
 
 from cohortvalue.operators.cleaning import clean_events
-from cohortvalue.plans.refresh import refresh_features
+from cohortvalue.plans.refresh import Delivery, pending_deliveries, refresh_features
 from cohortvalue.queries import live
 from cohortvalue.session import run_together
 from cohortvalue.sources.batches import KeyedTable
 from cohortvalue.sources.schemas import LABEL_REPORTS, LABELLED_EVENTS, UNLABELLED_EVENTS
-from cohortvalue.sources.tables import small_table
+from cohortvalue.sources.tables import InputError, small_table
 from cohortvalue.streaming.activity import ActivityLedger
 from cohortvalue.streaming.events import CleanLog, DailyEventRevenue, LiveFeatures, LiveRetention
 from cohortvalue.streaming.job import read_inbox
@@ -106,23 +107,31 @@ def test_the_ledger_returns_only_changed_and_newly_mature_users(spark, tmp_path)
     assert add(2, event(2, "01-01", "01-25")) == {3: 2}
 
 
-def test_a_refresh_resumes_completes_a_partial_month_and_then_rests(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_refresh_resumes_takes_late_and_grown_months_and_then_rests(spark, awkward_dir, tmp_path, monkeypatch):
     rows, log, store = stored_rows(awkward_dir, "app_events"), tmp_path / "log", tmp_path / "store"
-    cut = datetime(2024, 2, 10)
+
+    def comes_first(row):
+        return datetime(2024, 1, 1) <= row["received_at"] < datetime(2024, 2, 10)
 
     def files_of(pattern):
         return {path: path.stat().st_mtime_ns for path in store.rglob(pattern)}
 
-    write_rows(log / "early.parquet", [row for row in rows if row["received_at"] < cut], LABELLED_EVENTS)
+    write_rows(log / "first.parquet", filter(comes_first, rows), LABELLED_EVENTS)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated crash"):
-        crash_after_writing(patch, 202401)
+        crash_after_writing(patch, 1)
         refresh_features(spark, str(log), str(store))
-    december = files_of("*202312-changes/*")
+    january = files_of("*000-changes/*")
     refresh_features(spark, str(log), str(store))
 
-    write_rows(log / "late.parquet", [row for row in rows if row["received_at"] >= cut], LABELLED_EVENTS)
+    write_rows(log / "second.parquet", filterfalse(comes_first, rows), LABELLED_EVENTS)
     assert_matches_sql(refresh_features(spark, str(log), str(store)), live.REFRESH_USER_FEATURES_SQL, awkward_dir)
-    assert december and files_of("*202312-changes/*") == december
+    assert january and files_of("*000-changes/*") == january
     everything = files_of("*")
     refresh_features(spark, str(log), str(store))
     assert files_of("*") == everything
+
+
+@pytest.mark.parametrize("sizes", [{date(2024, 1, 1): 11}, {date(2024, 2, 1): 19}, {None: 1}])
+def test_a_change_that_a_refresh_cannot_merge_is_not_passed_over(sizes):
+    with pytest.raises(InputError):
+        pending_deliveries(sizes, [Delivery(0, date(2024, 1, 1), 10), Delivery(1, date(2024, 2, 1), 20)])
