@@ -40,20 +40,24 @@ class FittedStage:
         return self.curve[self.best_round - 1]
 
 
+def splits_needed(trees: TreeSettings, estimator: Estimator | None) -> list[str]:
+    """The splits that fitting a stage reads. Only boosted trees with a patience look at validation users."""
+    return [TRAIN, VAL] if estimator is None and trees.patience else [TRAIN]
+
+
 def fit_classifier(data: TrainingData, settings: ModelSettings, estimator: Estimator | None = None) -> FittedStage:
     """Fit who pays on the class-weighted training users; early stopping follows the validation ROC area.
 
     ``estimator`` replaces the boosted trees with any Spark ML classifier that takes weights and gives probabilities.
     """
     trees = settings.classifier
-    stops_early = estimator is None and trees.patience is not None
-    splits = [TRAIN, VAL] if stops_early else [TRAIN]
+    splits = splits_needed(trees, estimator)
     data.require(payers=splits, others=splits)
     train = training_set(
         data.split(TRAIN), settings.inputs, F.col(IS_PAYER), F.col(CLASS_WEIGHT), data.sizes[TRAIN].users
     )
     estimator = _on_training_set(estimator or GBTClassifier(**_tree_params(trees)))
-    if not stops_early:
+    if VAL not in splits:
         return FittedStage(estimator.fit(train))
     measure = partial(auc_by_round, users=data.split(VAL), features=settings.inputs)
     return _fit_until_stall(estimator, train, trees, measure, higher_is_better=True)
@@ -65,12 +69,12 @@ def fit_regressor(data: TrainingData, settings: ModelSettings, estimator: Estima
     ``estimator`` replaces the boosted trees with any Spark ML regressor that takes weights.
     """
     trees = settings.regressor
-    stops_early = estimator is None and trees.patience is not None
-    data.require(payers=[TRAIN, VAL] if stops_early else [TRAIN])
+    splits = splits_needed(trees, estimator)
+    data.require(payers=splits)
     outcome = F.log1p(TARGET) if settings.target.log else F.col(TARGET)
     train = training_set(data.payers(TRAIN), settings.inputs, outcome, F.lit(1.0), data.sizes[TRAIN].payers)
     estimator = _on_training_set(estimator or GBTRegressor(**_tree_params(trees)))
-    if not stops_early:
+    if VAL not in splits:
         return FittedStage(estimator.fit(train))
     val = data.payers(VAL).select(feature_vector(settings.inputs), outcome.alias(OUTCOME))
     return _fit_until_stall(estimator, train, trees, partial(rmse_by_round, rows=val), higher_is_better=False)

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from cohortvalue.columns import CONDITIONAL_REVENUE, LABEL, PAYER_PROBABILITY, PREDICTION, RAW_SCORE
 from cohortvalue.functions.value import conditional_revenue, expected_value
-from cohortvalue.models.boosting import fit_classifier, fit_regressor
+from cohortvalue.models.boosting import fit_classifier, fit_regressor, splits_needed
 from cohortvalue.models.calibration import fit_calibrator
 from cohortvalue.models.vectors import FEATURES, feature_vector
 from cohortvalue.operators.matrix import TrainingData, prepare_scoring, prepare_training
 from cohortvalue.operators.priors import CountryPrior
-from cohortvalue.operators.splits import SPLITS, TRAIN, VAL
+from cohortvalue.operators.splits import SPLITS, VAL
 from cohortvalue.session import run_together
 from cohortvalue.settings import PRODUCTION, ModelSettings
 
@@ -109,7 +109,9 @@ class ValueEstimator(Estimator):
     def fit_prepared(self, data: TrainingData) -> ValueModel:
         """Fit on users that are already split. The two stages do not depend on each other and run side by side."""
         settings = self.settings
-        data.require(users=SPLITS, payers=[TRAIN])
+        classified = splits_needed(settings.classifier, self.classifier)
+        regressed = splits_needed(settings.regressor, self.regressor)
+        data.require(users=SPLITS, payers=sorted({*classified, *regressed}), others=classified)
 
         def first_stage() -> tuple[Model, Transformer]:
             classifier = fit_classifier(data, settings, self.classifier).model

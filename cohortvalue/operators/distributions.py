@@ -17,6 +17,7 @@ from cohortvalue.operators.quality import one_row_each
 from cohortvalue.operators.quantiles import COUNT, QUARTILES, VALUE, describe_groups, exact_quantiles, value_counts
 from cohortvalue.settings import DEFAULT_SPEC, FeatureSpec
 from cohortvalue.sources.tables import small_table
+from cohortvalue.sources.workspace import materialize
 
 HISTOGRAM_BINS = 50
 # Whiskers reach at most this many interquartile ranges beyond the box.
@@ -49,10 +50,10 @@ def revenue_histogram(users: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame
 def box_statistics(rows: DataFrame, column: str, group_by: Sequence[str], weight: str | None = None) -> DataFrame:
     """Size, quartiles, whiskers and number of outliers of a column in every group with a known key."""
     counts = value_counts(rows.dropna(subset=list(group_by)), column, group_by, weight)
-    boxes = Lookup.of(describe_groups(counts, group_by, QUARTILES).select(*group_by, *QUARTILES), group_by)
+    boxes = materialize(describe_groups(counts, group_by, QUARTILES).select(*group_by, *QUARTILES))
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col(VALUE).between(F.col("q1") - reach, F.col("q3") + reach)
-    groups = boxes.join(counts).groupBy(*group_by)
+    groups = Lookup.of(boxes, group_by).join(counts).groupBy(*group_by)
     return groups.agg(
         F.sum(COUNT).alias(COUNT),
         *(F.max(name).alias(name) for name in QUARTILES),

@@ -5,25 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortvalue.sources.workspace import materialize
-
-BROADCAST_BYTES = 16 * 2**20
-MAX_BROADCAST_TEXT_BYTES = 2048
+BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 1000
 SALTS = 512
 
 _BYTES_PER_VALUE = 32
-_OVERSIZE = "_oversize"
 _SALT = "_salt"
 
 
+def fits_broadcast(table: DataFrame, budget: int = BROADCAST_BYTES) -> bool:
+    """Measure a table of scalar columns, text included, against a budget in bytes."""
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_VALUE * len(table.columns)
+    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= budget
+
+
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table of scalar columns whose size has been checked.
+    """A table whose size has been checked.
 
     Keys such as countries are few in practice, but they are free text and nothing bounds them. A table within the
     broadcast budget is broadcast; any other is joined by a shuffle in which the busiest keys are salted.
@@ -31,24 +33,16 @@ class Lookup:
 
     table: DataFrame
     keys: tuple[str, ...]
-    fits_broadcast: bool
+    is_small: bool
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str], budget: int = BROADCAST_BYTES) -> Lookup:
-        """Compute ``table`` and find out whether it fits into ``budget`` bytes, fetching no more than that."""
-        texts = [name for name, kind in table.dtypes if kind == "string"]
-        row_bytes = _BYTES_PER_VALUE * len(table.columns) + (MAX_BROADCAST_TEXT_BYTES if texts else 0)
-        max_rows = budget // row_bytes
-        oversize = F.octet_length(F.concat_ws("", *texts)) > MAX_BROADCAST_TEXT_BYTES
-        guarded = table.withColumns({_OVERSIZE: oversize} | {name: F.when(~oversize, F.col(name)) for name in texts})
-        head = guarded.limit(max_rows + 1).toArrow()
-        if head.num_rows > max_rows or pc.any(head[_OVERSIZE]).as_py():
-            return cls(materialize(table), tuple(keys), fits_broadcast=False)
-        return cls(table.sparkSession.createDataFrame(head.drop_columns(_OVERSIZE), table.schema), tuple(keys), True)
+        """Measure a stored or materialized table."""
+        return cls(table, tuple(keys), fits_broadcast(table, budget))
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the table's columns to ``rows``, by a left or an inner join."""
-        if self.fits_broadcast:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         key_hash = F.xxhash64(*self.keys)
         busiest = rows.groupBy(key_hash.alias("key")).count().orderBy(F.desc("count"), "key").take(HOT_KEYS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.columns import COUNTRY, COUNTRY_PRIOR
 from cohortvalue.operators.lookup import Lookup
+from cohortvalue.sources.workspace import materialize
 
 GLOBAL_MEAN = "global_mean"
 
@@ -24,23 +25,18 @@ class CountryPrior:
     def fit(cls, train: DataFrame, target: Column, smoothing: float = 0.0) -> CountryPrior:
         """Fit on training users. ``smoothing`` adds that many users of the overall mean to every country."""
         users, total = F.col("train_users"), F.col("total")
-        sums = train.select(COUNTRY, target.alias("amount")).rollup(COUNTRY)
-        sums = sums.agg(
-            F.count("amount").alias("train_users"), F.sum("amount").alias("total"), F.grouping(COUNTRY).alias("overall")
-        )
-        lookup = Lookup.of(sums, [COUNTRY])
-        overall = lookup.table.where(F.col("overall") == 1).select(F.try_divide(total, users)).first()
-        global_mean = overall[0] if overall else None
+        countries = train.groupBy(COUNTRY)
+        sums = materialize(countries.agg(F.count(target).alias("train_users"), F.sum(target).alias("total")))
+        global_mean = sums.agg(F.try_divide(F.sum(total), F.sum(users))).first()[0]
         mean = F.try_divide(total + F.lit(global_mean) * smoothing, users + smoothing)
-        means = lookup.table.where(F.col(COUNTRY).isNotNull()).select(COUNTRY, users, mean.alias(COUNTRY_PRIOR))
-        return cls(replace(lookup, table=means), global_mean)
+        means = sums.where(F.col(COUNTRY).isNotNull()).select(COUNTRY, users, mean.alias(COUNTRY_PRIOR))
+        return cls(Lookup.of(means, [COUNTRY]), global_mean)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> CountryPrior:
-        """Restore a prior from the rows of ``to_table``."""
-        lookup = Lookup.of(table, [COUNTRY])
-        row = lookup.table.select(GLOBAL_MEAN).first()
-        return cls(replace(lookup, table=lookup.table.drop(GLOBAL_MEAN)), row[0] if row else None)
+        """Restore a prior from the stored rows of ``to_table``."""
+        row = table.select(GLOBAL_MEAN).first()
+        return cls(Lookup.of(table.drop(GLOBAL_MEAN), [COUNTRY]), row[0] if row else None)
 
     def to_table(self) -> DataFrame:
         """One row per country seen in training, with the fallback repeated on each."""

@@ -37,10 +37,11 @@ def pool_rare(rows: DataFrame, column: str, min_share: float = RARE_SHARE, weigh
     ``weight`` names a column that says how many rows each stands for. ``rows`` is read twice.
     """
     counted = rows.where(F.col(column).isNotNull()).groupBy(column)
-    sizes = Lookup.of(counted.agg((F.sum(weight) if weight else F.count("*")).alias("_size")), [column])
-    share = F.col("_size") / F.lit(sizes.table.agg(F.sum("_size")).first()[0])
+    sizes = materialize(counted.agg((F.sum(weight) if weight else F.count("*")).alias("_size")))
+    share = F.col("_size") / F.lit(sizes.agg(F.sum("_size")).first()[0])
     pooled = F.when(share < min_share, RARE_NAME).otherwise(F.col(column))
-    return sizes.join(rows).select(*rows.columns, share.alias(f"{column}_share"), pooled.alias(f"{column}_clean"))
+    joined = Lookup.of(sizes, [column]).join(rows)
+    return joined.select(*rows.columns, share.alias(f"{column}_share"), pooled.alias(f"{column}_clean"))
 
 
 def event_revenue(events: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import math
 from bisect import bisect_right
 from collections.abc import Collection, Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ _SKETCH_ACCURACY = 5 * SKETCH_STEPS
 _MAX_BRACKET_STEPS = 4
 
 
+class _Cell(NamedTuple):
+    region: int
+    value: float | None
+    rows: int
+
+
 def exact_quantiles(
     rows: DataFrame, column: str, quantiles: Sequence[float], max_sorted: int = MAX_SORTED_VALUES
 ) -> list[float | None]:
@@ -63,32 +70,41 @@ def _values_at(
     values: DataFrame, ranks: Collection[int], size: int, marks: Sequence[float], max_sorted: int
 ) -> dict[int, float]:
     """The values at the given places, counted from 0, of the sorted order."""
-    value, region = F.col(VALUE), F.col("region")
     steps = {rank * SKETCH_STEPS // size for rank in ranks}
     brackets = {(marks[max(step - 1, 0)], marks[min(step + 2, SKETCH_STEPS)]) for step in steps}
-    edges = sorted({edge for bracket in brackets for edge in bracket})
-    # Odd regions are the edges themselves, so ties with them are only counted. Even regions lie between edges.
-    regions = values.withColumn("region", sum((value > e).cast("int") + (value >= e).cast("int") for e in edges))
-    listed = region % 2 == 1
-    if size * min(1, len(brackets) * _MAX_BRACKET_STEPS / SKETCH_STEPS) <= max_sorted:
-        for low, high in brackets:
-            listed |= value.between(low, high)
-    counted = regions.groupBy(region, F.when(listed, value).alias(VALUE)).count().toArrow()
-    cells = counted.sort_by([("region", "ascending"), (VALUE, "ascending")]).to_pydict()
-    starts = list(accumulate(cells["count"], initial=0))
+    most_inside = size * min(1, len(brackets) * _MAX_BRACKET_STEPS / SKETCH_STEPS)
+    region = _region({edge for bracket in brackets for edge in bracket})
+    cells = _count_cells(values, region, listed=brackets if most_inside <= max_sorted else ())
+    starts = list(accumulate((cell.rows for cell in cells), initial=0))
     cell_of = {rank: bisect_right(starts, rank) - 1 for rank in ranks}
-    found = {rank: cells[VALUE][cell] for rank, cell in cell_of.items()}
+    found = {rank: cells[index].value for rank, index in cell_of.items()}
 
-    unlisted = sorted({cell for rank, cell in cell_of.items() if found[rank] is None})
+    # Ranks that fell into a region that was only counted are looked for again, among those regions alone.
+    unlisted = sorted({index for index in cell_of.values() if cells[index].value is None})
     if unlisted:
-        narrowed = regions.where(region.isin([cells["region"][cell] for cell in unlisted])).select(VALUE)
-        new_starts = dict(zip(unlisted, accumulate((cells["count"][cell] for cell in unlisted), initial=0)))
-        places = {rank: rank - starts[cell] + new_starts[cell] for rank, cell in cell_of.items() if cell in unlisted}
+        narrowed = values.where(region.isin([cells[index].region for index in unlisted]))
+        new_starts = dict(zip(unlisted, accumulate((cells[index].rows for index in unlisted), initial=0)))
+        places = {rank: rank - starts[at] + new_starts[at] for rank, at in cell_of.items() if at in unlisted}
         inner = _values_at(narrowed, places.values(), *_sketch(narrowed), max_sorted)
         found |= {rank: inner[place] for rank, place in places.items()}
     return found
 
 
+def _region(edges: Collection[float]) -> Column:
+    """Numbers the edges 1, 3, 5, ... and the stretches before, between and after them 0, 2, 4, ..."""
+    value = F.col(VALUE)
+    return sum((value > edge).cast("int") + (value >= edge).cast("int") for edge in edges)
+
+
+def _count_cells(values: DataFrame, region: Column, listed: Collection[tuple[float, float]]) -> list[_Cell]:
+    """Counts in rising order: per value on the edges and within the ``listed`` brackets, else per region."""
+    value, by_value = F.col(VALUE), region % 2 == 1
+    for low, high in listed:
+        by_value |= value.between(low, high)
+    counted = values.groupBy(region.alias("region"), F.when(by_value, value).alias(VALUE)).count().toArrow()
+    return list(map(_Cell, *counted.sort_by([("region", "ascending"), (VALUE, "ascending")]).to_pydict().values()))
+
+
 def value_counts(rows: DataFrame, column: str, group_by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """How often (``n``) each known ``value`` occurs per group, materialized. Ties collapse before the shuffle."""
     known = rows.where(is_known(F.col(column)))

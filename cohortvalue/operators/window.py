@@ -33,7 +33,9 @@ def in_window(spec: FeatureSpec) -> Column:
 
 
 def is_mature(as_of: Column | date | None, spec: FeatureSpec) -> Column:
-    """Whether a row's signup lies a full window before ``as_of``."""
+    """Whether a row's signup lies a full window before ``as_of``. Without such a day, nobody is mature."""
+    if as_of is None:
+        return F.lit(False)
     return F.col(SIGNUP) <= F.lit(as_of) - days(spec.window_days)
 
 

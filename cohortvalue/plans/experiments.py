@@ -44,7 +44,9 @@ class Experiment:
 
     @classmethod
     def fit(cls, users: DataFrame, settings: ModelSettings = EXPERIMENT) -> Experiment:
-        return fit_variants(users, {"only": settings})["only"]
+        """Split a stored, labelled feature table and fit one model on it."""
+        data = prepare_training(users, settings)
+        return cls(data, ValueEstimator(settings).fit_prepared(data))
 
     def scores(self, split: str = TEST) -> DataFrame:
         """The target in dollars, both stages' outputs and the prediction for the users of a split."""

@@ -21,7 +21,8 @@ USABLE_LABEL = "coalesce(first_year_revenue = 0 OR first_year_revenue > 0.001, f
 
 
 def without_nan(column: str) -> str:
-    return f"if(isnan({column}), NULL, {column})"
+    """Goes by the text: DuckDB can answer ``isnan`` from Parquet statistics, which leave NaN out."""
+    return f"if({column}::VARCHAR LIKE '%nan', NULL, {column})"
 
 
 def as_date(column: str) -> str:
@@ -106,9 +107,11 @@ retention AS (
     GROUP BY first_event_date, days_since_signup, cohort_size
 )"""
 
-CURRENT_LABELS = """
+KNOWN_LABEL = f"{without_nan('first_year_revenue')} IS NOT NULL"
+
+CURRENT_LABELS = f"""
 current_labels AS (
-    SELECT user_id, first_year_revenue, settled_at FROM settled_labels WHERE NOT isnan(first_year_revenue)
+    SELECT user_id, first_year_revenue, settled_at FROM settled_labels WHERE {KNOWN_LABEL}
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY settled_at DESC, first_year_revenue) = 1
 )"""
 
@@ -137,9 +140,9 @@ split_users AS (
 train AS (SELECT * FROM split_users WHERE split = 'train'),
 country_sums AS (SELECT country, count(*) AS n, sum(target) AS total FROM train GROUP BY country)"""
 
-PREDICTIONS = """
+PREDICTIONS = f"""
 predictions AS (
     SELECT *, CASE WHEN payer_score < 0.007 THEN 0 ELSE ungated END AS predicted_ltv
     FROM (SELECT *, payer_score * greatest(revenue_score, 0) AS ungated FROM model_scores)
 ),
-labelled AS (SELECT *, first_year_revenue AS y FROM predictions WHERE NOT isnan(first_year_revenue))"""
+labelled AS (SELECT *, first_year_revenue AS y FROM predictions WHERE {KNOWN_LABEL})"""

@@ -6,7 +6,7 @@ from cohortvalue.operators import features, profiles, quality
 from cohortvalue.operators.cleaning import clean_events_with_repeats
 from cohortvalue.operators.window import early_events
 from cohortvalue.plans import preparation
-from cohortvalue.queries.common_sql import APP_EVENTS, PROFILES, USABLE_LABEL, as_date
+from cohortvalue.queries.common_sql import APP_EVENTS, PROFILES, USABLE_LABEL, as_date, without_nan
 from cohortvalue.queries.inputs import app_events, table_path
 from cohortvalue.sources.schemas import LABELLED_EVENTS
 from cohortvalue.sources.workspace import fresh_folder
@@ -65,9 +65,7 @@ def event_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_LOG_PROFILE_SQL = f"WITH {APP_EVENTS} " + " UNION ALL ".join(
     f"""
     SELECT '{field.name}' AS column_name, '{field.dataType.simpleString()}' AS data_type,
-           count(*) FILTER ({field.name} IS NULL
-                            OR (typeof({field.name}) = 'DOUBLE' AND {field.name}::VARCHAR LIKE '%nan'))
-               AS missing_count,
+           count(*) - count({without_nan(field.name) if "revenue" in field.name else field.name}) AS missing_count,
            count(*) AS row_count, count(*) - (SELECT count(*) FROM distinct_rows) AS repeated_rows
     FROM app_events
     """

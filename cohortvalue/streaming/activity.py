@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.columns import EVENT_DATE, SIGNUP, USER
 from cohortvalue.operators.features import activity_aggregates, features_from_activity, merging_aggregates
-from cohortvalue.operators.lookup import Lookup
+from cohortvalue.operators.lookup import fits_broadcast
 from cohortvalue.operators.window import in_window, is_mature, with_day
 from cohortvalue.settings import DEFAULT_SPEC, FeatureSpec
 from cohortvalue.sources.batches import BATCH, COMPACT_EVERY, BatchTable
@@ -46,8 +46,8 @@ class ActivityLedger:
         mature = entries.where(is_mature(latest, self.spec))
         if earlier is not None:
             # A small batch's users are broadcast, so that the other users' summaries are never shuffled.
-            due = mature.where(is_new | ~is_mature(earlier, self.spec)).select(USER).distinct()
-            mature = Lookup.of(due, [USER]).join(mature, "inner")
+            due = mature.where(is_new | ~is_mature(earlier, self.spec)).select(USER)
+            mature = mature.join(F.broadcast(due) if fits_broadcast(due) else due, USER, "left_semi")
         return features_from_activity(mature.groupBy(USER).agg(*merging_aggregates(self.spec)), self.spec)
 
     def _condense(self, entries: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def test_group_descriptions_equal_numpy(spark):
 
 
 @pytest.mark.parametrize(
-    "budget, extra_key, broadcast", [(2**20, "", True), (5000, "", False), (2**20, "x" * 3000, False)]
+    "budget, extra_key, broadcast", [(1000, "", True), (100, "", False), (1000, "x" * 3000, False)]
 )
 def test_a_lookup_is_broadcast_only_within_its_budget(spark, budget, extra_key, broadcast):
     values = {"hot": 1, "\U0001f30d": 2, "unused": 3, extra_key: 4}

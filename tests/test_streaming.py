@@ -102,9 +102,10 @@ def test_the_ledger_returns_only_changed_and_newly_mature_users(spark, tmp_path)
         events = clean_events(small_table(spark, rows, UNLABELLED_EVENTS), labelled=False)
         return dict(ledger.add(events, batch).select("user_id", "paywall_freq").collect())
 
-    assert add(0, event(1, "01-01", "01-02"), event(2, "01-01", "01-01"), event(3, "01-10", "01-16")) == {1: 1, 2: 1}
-    assert add(1, event(1, "01-01", "01-03"), event(3, "01-10", "01-17")) == {1: 2}
-    assert add(2, event(2, "01-01", "01-25")) == {3: 2}
+    assert add(0, event(9, "01-01", "01-01", event_date="unknown")) == {}
+    assert add(1, event(1, "01-01", "01-02"), event(2, "01-01", "01-01"), event(3, "01-10", "01-16")) == {1: 1, 2: 1}
+    assert add(2, event(1, "01-01", "01-03"), event(3, "01-10", "01-17")) == {1: 2}
+    assert add(3, event(2, "01-01", "01-25")) == {3: 2}
 
 
 def test_a_refresh_resumes_takes_late_and_grown_months_and_then_rests(spark, awkward_dir, tmp_path, monkeypatch):
