@@ -22,19 +22,20 @@ class SplitDates:
 
     val_start: date | None
     test_start: date | None
+    column: str = SIGNUP
 
     @classmethod
-    def of(cls, users: DataFrame, shares: SplitShares = PRODUCTION.split) -> SplitDates:
+    def of(cls, users: DataFrame, shares: SplitShares = PRODUCTION.split, column: str = SIGNUP) -> SplitDates:
         """Divide the period from the earliest to the latest signup. Each share of it is rounded down to days."""
-        earliest, span = users.agg(F.min(SIGNUP), F.datediff(F.max(SIGNUP), F.min(SIGNUP))).first()
+        earliest, span = users.agg(F.min(column), F.datediff(F.max(column), F.min(column))).first()
         if earliest is None:
-            return cls(None, None)
+            return cls(None, None, column)
         train_days, val_days = (timedelta(math.floor(span * share)) for share in (shares.train, shares.val))
-        return cls(earliest + train_days, earliest + train_days + val_days)
+        return cls(earliest + train_days, earliest + train_days + val_days, column)
 
     def holds(self, split: str) -> Column:
         """Whether a user is in a split, as comparisons that reach the Parquet scan."""
-        signup = F.col(SIGNUP)
+        signup = F.col(self.column)
         return {
             TRAIN: signup < self.val_start,
             VAL: (signup >= self.val_start) & (signup < self.test_start),
@@ -46,9 +47,9 @@ class SplitDates:
         return users.withColumn(SPLIT, F.coalesce(*(F.when(self.holds(split), split) for split in SPLITS)))
 
 
-def with_split(users: DataFrame, shares: SplitShares = PRODUCTION.split) -> DataFrame:
-    """Add each user's split."""
-    return SplitDates.of(users, shares).assign(users)
+def with_split(users: DataFrame, shares: SplitShares = PRODUCTION.split, column: str = SIGNUP) -> DataFrame:
+    """Add each user's split, by signup or by another date column."""
+    return SplitDates.of(users, shares, column).assign(users)
 
 
 def class_balance(users: DataFrame) -> DataFrame:

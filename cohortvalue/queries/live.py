@@ -1,4 +1,7 @@
-"""Tables that are kept current. Each query feeds a whole stored table through its job and returns the final state."""
+"""Tables that are kept current. Each query feeds a whole stored table through its job and returns the final state.
+
+The job keeps its tables in a new folder. Given the ``folder`` of an interrupted run, it resumes from there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,26 +17,27 @@ from cohortvalue.streaming.users import CurrentLabels, LiveCohortForecast, LiveS
 from cohortvalue.streaming.windows import ClosedWindows
 
 
-def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest the event feed into a clean, typed log that holds each event once."""
-    return replay(inputs.scoring_events(spark, data_dir), CleanLog(spark, fresh_folder(spark, "ingest")), RECEIVED_AT)
+    job = CleanLog(spark, folder or fresh_folder(spark, "ingest"))
+    return replay(inputs.scoring_events(spark, data_dir), job, RECEIVED_AT)
 
 
 STREAM_CLEAN_EVENTS_SQL = f"WITH {SCORING_EVENTS} SELECT * FROM clean"
 
 
-def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the scoring features current from the event feed, ending equal to the batch build."""
-    job = LiveFeatures(spark, fresh_folder(spark, "live-features"))
+    job = LiveFeatures(spark, folder or fresh_folder(spark, "live-features"))
     return replay(inputs.scoring_events(spark, data_dir), job, RECEIVED_AT)
 
 
 STREAM_USER_FEATURES_SQL = f"WITH {SCORING_EVENTS} SELECT * FROM users"
 
 
-def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Emit each user's early activity once their 15 days are over, and set aside events that arrive afterwards."""
-    job = ClosedWindows(spark, fresh_folder(spark, "closed-windows"))
+    job = ClosedWindows(spark, folder or fresh_folder(spark, "closed-windows"))
     return replay(inputs.scoring_events(spark, data_dir), job, RECEIVED_AT)
 
 
@@ -50,18 +54,18 @@ FROM used WHERE received_at < closes_at AND closes_at <= (SELECT max(received_at
 """
 
 
-def stream_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cohort_retention(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the retention grid of new cohorts current as their events arrive."""
-    job = LiveRetention(spark, fresh_folder(spark, "live-retention"))
+    job = LiveRetention(spark, folder or fresh_folder(spark, "live-retention"))
     return replay(inputs.scoring_events(spark, data_dir), job, RECEIVED_AT)
 
 
 STREAM_COHORT_RETENTION_SQL = f"WITH {SCORING_EVENTS}, {RETENTION} SELECT * FROM retention"
 
 
-def stream_daily_event_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_event_revenue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep events, users and revenue per day and event name current, correcting past days for late events."""
-    job = DailyEventRevenue(spark, fresh_folder(spark, "daily-revenue"))
+    job = DailyEventRevenue(spark, folder or fresh_folder(spark, "daily-revenue"))
     return replay(inputs.scoring_events(spark, data_dir), job, RECEIVED_AT)
 
 
@@ -73,15 +77,16 @@ FROM clean WHERE event_date IS NOT NULL AND event_name IS NOT NULL GROUP BY ALL
 """
 
 
-def stream_score_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_users(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Score feature files with the saved model as they arrive, appending to the prediction table."""
     users = inputs.ready_users(spark, data_dir)
-    return replay(users, LiveScoring(spark, fresh_folder(spark, "live-scores"), saved_model(spark, data_dir)))
+    job = LiveScoring(spark, folder or fresh_folder(spark, "live-scores"), saved_model(spark, data_dir))
+    return replay(users, job)
 
 
-def stream_cohort_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cohort_predictions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each cohort's mean predicted value current as user scores arrive."""
-    job = LiveCohortForecast(spark, fresh_folder(spark, "live-cohorts"))
+    job = LiveCohortForecast(spark, folder or fresh_folder(spark, "live-cohorts"))
     return replay(inputs.model_scores(spark, data_dir), job, prepare=inputs.as_predictions)
 
 
@@ -92,24 +97,25 @@ FROM predictions WHERE first_event_date IS NOT NULL GROUP BY 1
 """
 
 
-def merge_settled_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_settled_labels(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep one current label per user from billing reports that come with corrections, copies and delays."""
-    job = CurrentLabels(spark, fresh_folder(spark, "labels"))
+    job = CurrentLabels(spark, folder or fresh_folder(spark, "labels"))
     return replay(inputs.settled_labels(spark, data_dir), job, SETTLED_AT)
 
 
 MERGE_SETTLED_LABELS_SQL = f"WITH {CURRENT_LABELS} SELECT * FROM current_labels"
 
 
-def refresh_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_user_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the labelled log into stored training features month by month, ending equal to the full build."""
-    return refresh.refresh_features(spark, inputs.table_path(data_dir, "app_events"), fresh_folder(spark, "features"))
+    log, store = inputs.table_path(data_dir, "app_events"), folder or fresh_folder(spark, "features")
+    return refresh.refresh_features(spark, log, store)
 
 
 REFRESH_USER_FEATURES_SQL = f"WITH {APP_EVENTS} SELECT * FROM users"
 
 
-def refresh_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_predictions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """After each month of events, score only changed or newly mature users and merge them into the predictions."""
-    log, store = inputs.table_path(data_dir, "scoring_events"), fresh_folder(spark, "predictions")
+    log, store = inputs.table_path(data_dir, "scoring_events"), folder or fresh_folder(spark, "predictions")
     return refresh.refresh_predictions(spark, saved_model(spark, data_dir), log, store)

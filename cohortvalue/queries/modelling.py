@@ -3,6 +3,8 @@
 Each query takes optional ``settings``; pass ``PRODUCTION`` or ``EXPERIMENT`` for ensembles of full length.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortvalue.columns import CONDITIONAL_REVENUE, IS_PAYER, PAYER_PROBABILITY, RAW_SCORE, SPLIT, TARGET, USER
@@ -81,15 +83,20 @@ def regressor_attributions(spark: SparkSession, data_dir: str, settings: ModelSe
     return attributions(fit_regressor(data, settings).model, data.payers(VAL), settings.inputs)
 
 
+def _attribution_summaries(spark: SparkSession, data_dir: str, settings: ModelSettings) -> dict[str, DataFrame]:
+    uncalibrated = replace(settings, calibration="none")
+    return Experiment.fit(labelled_users(spark, data_dir), uncalibrated).attribution_summaries()
+
+
 def feature_importance(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
     """The 20 features that most drive who pays, and the 20 that most drive how much."""
-    summaries = Experiment.fit(labelled_users(spark, data_dir), settings).attribution_summaries()
+    summaries = _attribution_summaries(spark, data_dir, settings)
     return experiments.stack({stage: top_features(summary) for stage, summary in summaries.items()}, "stage")
 
 
 def feature_effects(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
     """For both stages and every feature: the range of its contributions, and whether high values raise the output."""
-    return experiments.stack(Experiment.fit(labelled_users(spark, data_dir), settings).attribution_summaries(), "stage")
+    return experiments.stack(_attribution_summaries(spark, data_dir, settings), "stage")
 
 
 def tune_tree_settings(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:

@@ -124,12 +124,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(*rows.columns) if partition_by else stored
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object) -> None:
     """Write Parquet over an earlier Spark output. A path that holds anything else is taken for a mistake."""
     finished = files.exists(rows.sparkSession, f"{path}/{SUCCESS_MARKER}")
     if not finished and not all(map(_SPARK_OUTPUT.match, files.names_in(rows.sparkSession, path))):
         raise FileExistsError(f"{path} holds something other than a table written by Spark, so it is not replaced")
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").options(**_WRITE_OPTIONS, **options).partitionBy(*partition_by).parquet(path)
 
 
 def write_reports(

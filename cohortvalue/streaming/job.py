@@ -22,12 +22,14 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark ignores a file that is a week older than the newest one, such as a delayed delivery moved in.
+_ANY_AGE = "36500d"
 _start_lock = Lock()
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere under a folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge=_ANY_AGE)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.columns import USER
 from cohortvalue.sources import files
+from cohortvalue.sources.tables import replace_table
 from cohortvalue.streaming.job import StreamJob, read_inbox, running
 
 DELIVERIES = 3
@@ -19,6 +20,7 @@ DELIVERIES = 3
 ROWS_PER_FILE = 250_000
 
 _DELIVERY = "delivery"
+_READY = "_ready"
 
 
 def replay(
@@ -28,30 +30,34 @@ def replay(
     deliveries: int = DELIVERIES,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Feed a whole table to a job in a new folder as several micro-batches, and return the job's result.
+    """Feed a whole table to a job as several micro-batches and return the job's result. Run again, it resumes.
 
     Deliveries follow the timestamp column ``arrival`` if one is named, and otherwise divide the users.
     ``prepare`` is applied to the stream before the job sees it.
     """
     spark, waiting, inbox = job.spark, f"{job.folder}/backfill", f"{job.folder}/inbox"
-    number = _by_time(table, arrival, deliveries) if arrival else F.pmod(F.xxhash64(USER), F.lit(deliveries))
-    writer = table.withColumn(_DELIVERY, number).write.option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.partitionBy(_DELIVERY).parquet(waiting)
-    folders = [f"{waiting}/{_DELIVERY}={index}" for index in range(deliveries)]
-    if not any(files.exists(spark, folder) for folder in folders):
-        table.write.parquet(folders[0])
-
+    if not files.exists(spark, f"{waiting}/{_READY}"):
+        _write_deliveries(table, waiting, arrival, deliveries)
     files.make_folder(spark, inbox)
     stream = read_inbox(spark, inbox, table.schema)
     with running(job.start(prepare(stream) if prepare else stream)) as queries:
-        for index, folder in enumerate(folders):
-            if files.exists(spark, folder):
-                files.move(spark, folder, f"{inbox}/backfill-{index}")
-                for query in queries:
-                    query.processAllAvailable()
+        for index in range(deliveries):
+            if files.exists(spark, f"{waiting}/{_DELIVERY}={index}"):
+                files.move(spark, f"{waiting}/{_DELIVERY}={index}", f"{inbox}/backfill-{index}")
+            for query in queries:
+                query.processAllAvailable()
     return job.result()
 
 
+def _write_deliveries(table: DataFrame, folder: str, arrival: str | None, deliveries: int) -> None:
+    """Lay the table out as a folder per delivery, in one pass. An empty table makes one empty delivery."""
+    number = _by_time(table, arrival, deliveries) if arrival else F.pmod(F.xxhash64(USER), F.lit(deliveries))
+    replace_table(table.withColumn(_DELIVERY, number), folder, [_DELIVERY], maxRecordsPerFile=ROWS_PER_FILE)
+    if not any(name.startswith(_DELIVERY) for name in files.names_in(table.sparkSession, folder)):
+        table.write.parquet(f"{folder}/{_DELIVERY}=0")
+    files.write_text(table.sparkSession, f"{folder}/{_READY}", "")
+
+
 def _by_time(table: DataFrame, arrival: str, deliveries: int) -> Column:
     """Numbers consecutive periods with about equally many rows."""
     time = F.col(arrival)

@@ -8,13 +8,12 @@ from tests.samples import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session(
         "local[4]",
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

@@ -1,5 +1,6 @@
 """Stopping, crashing and resuming the incremental jobs, with deliveries in awkward orders."""
 
+import os
 from datetime import date, datetime
 from functools import partial
 from itertools import filterfalse
@@ -91,6 +92,22 @@ def test_bounded_memory_drops_recent_copies_but_no_old_event(spark, tmp_path):
     assert_same_rows(deliver(job, "second", [recent, event(2, "01-01", "01-01")]).select("user_id"), [(1,), (2,)])
 
 
+def test_a_file_written_long_ago_still_counts_when_it_arrives(spark, tmp_path):
+    job = CleanLog(spark, str(tmp_path))
+    deliver(job, "first", [event(1, "06-01", "06-01")])
+    os.utime(write_rows(tmp_path / "inbox" / "old.parquet", [event(2, "01-01", "01-01")], UNLABELLED_EVENTS), (1, 1))
+    assert deliver(job, "third", [event(3, "06-01", "06-01")]).count() == 3
+
+
+def test_an_interrupted_replay_resumes_without_counting_anyone_twice(spark, awkward_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        crash_after_writing(patch, 1)
+        live.stream_cohort_predictions(spark, awkward_dir, str(tmp_path))
+    resumed = live.stream_cohort_predictions(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(resumed, live.STREAM_COHORT_PREDICTIONS_SQL, awkward_dir)
+    assert len(list((tmp_path / "cohorts").iterdir())) == 3
+
+
 def test_replaying_an_empty_table_gives_an_empty_result(spark, tmp_path):
     assert replay(small_table(spark, [], LABEL_REPORTS), CurrentLabels(spark, str(tmp_path)), "settled_at").isEmpty()
 
