@@ -156,7 +156,7 @@ def tail_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 TAIL_REVENUE_SHARE_SQL = " UNION ALL ".join(
     f"""
     SELECT {percent} AS pct, max(cutoff) AS cutoff, count(*) FILTER (y > cutoff) AS tail_users,
-           sum(if(y > cutoff, y, 0)) AS tail_revenue, sum(if(y > cutoff, y, 0)) / nullif(sum(y), 0) AS revenue_share
+           coalesce(sum(y) FILTER (y > cutoff), 0) AS tail_revenue, tail_revenue / nullif(sum(y), 0) AS revenue_share
     FROM (SELECT first_year_revenue AS y, quantile_cont(first_year_revenue, 0.{percent}) OVER () AS cutoff
           FROM labelled_users)
     """

@@ -190,5 +190,5 @@ FROM (SELECT feature, avg(value) FILTER (side = 'labelled') AS labelled_mean,
              stddev_samp(value) FILTER (side = 'labelled') AS labelled_std,
              count(*) FILTER (side = 'ready' AND value IS NULL) AS ready_missing,
              avg(value) FILTER (side = 'ready') AS ready_mean, stddev_samp(value) FILTER (side = 'ready') AS ready_std
-      FROM cells GROUP BY feature)
+      FROM (SELECT unnest({list(FEATURES)}) AS feature) LEFT JOIN cells USING (feature) GROUP BY feature)
 """
