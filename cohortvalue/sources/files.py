@@ -32,26 +32,40 @@ def finished_folders(spark: SparkSession, parent: str, marker: str) -> Iterator[
         yield status.getPath().getParent().getName()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and authority that Spark takes it to have, for readers other than Spark's."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears only once it is complete."""
     file_system, draft = _resolve(spark, f"{path}.draft")
     stream = file_system.create(draft, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, f"{path}.draft", path)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
