@@ -1,12 +1,12 @@
 """One row of early-behaviour features per user.
 
-Events reduce to a fixed-size *activity summary* in a single aggregation. Summaries merge, which lets Spark combine
-them before the shuffle and lets incremental jobs add a delivery to what they stored. Features are a projection of
-the summary.
+Events reduce to a fixed-size *activity summary*. Summaries merge, which lets Spark combine them before the shuffle and
+lets incremental jobs add a delivery to what they stored. Features are a projection of the summary.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -21,16 +21,24 @@ FIRST_EVENT = "first_event"
 ACTIVE_DAYS = "active_day_mask"
 
 
-def activity_aggregates(spec: FeatureSpec, *, labelled: bool) -> list[Column]:
-    """Aggregates that summarise observed events. Unnamed events add revenue but are not activity."""
+def partial_summaries(
+    events: DataFrame, spec: FeatureSpec, *, labelled: bool, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """A summary of observed events for each user and set of attributes. Unnamed events add revenue, not activity.
+
+    With the attributes as keys, all aggregates have a fixed width, so events are hashed and never sorted. Choosing
+    the earliest attributes takes a sort, but only of these few rows.
+    """
     name = F.col(EVENT_NAME)
     attributes = [SIGNUP, COUNTRY, LABEL] if labelled else [SIGNUP, COUNTRY]
-    return [
-        F.min(F.struct(EVENT_DATE, *attributes)).alias(FIRST_EVENT),
+    summaries = events.groupBy(USER, *attributes).agg(
+        F.min(EVENT_DATE).alias(FIRST_EVENT),
         F.bit_or(F.when(name.isNotNull(), activity.day_bit(F.col(DAY)))).alias(ACTIVE_DAYS),
         *(F.count_if(name == event).alias(column) for event, column in spec.event_counts.items()),
         F.sum(REVENUE).alias(EARLY_REVENUE),
-    ]
+        *extra,
+    )
+    return summaries.withColumn(FIRST_EVENT, F.struct(F.col(FIRST_EVENT).alias(EVENT_DATE), *attributes))
 
 
 def merging_aggregates(spec: FeatureSpec) -> list[Column]:
@@ -44,7 +52,7 @@ def merging_aggregates(spec: FeatureSpec) -> list[Column]:
 
 def user_activity(window: DataFrame, *, labelled: bool, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """The activity summary of every user in an observation window."""
-    return window.groupBy(USER).agg(*activity_aggregates(spec, labelled=labelled))
+    return partial_summaries(window, spec, labelled=labelled).groupBy(USER).agg(*merging_aggregates(spec))
 
 
 def features_from_activity(summaries: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 2**20
@@ -16,11 +16,15 @@ _BYTES_PER_VALUE = 32
 _SALT = "_salt"
 
 
-def fits_broadcast(table: DataFrame, budget: int = BROADCAST_BYTES) -> bool:
-    """Measure a table of scalar columns, text included, against a budget in bytes."""
+def row_bytes(table: DataFrame) -> Column:
+    """About what a row of scalar columns takes in a broadcast, text included."""
     texts = [name for name, kind in table.dtypes if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_VALUE * len(table.columns)
-    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= budget
+    return F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_VALUE * len(table.columns)
+
+
+def fits_broadcast(table: DataFrame, budget: int = BROADCAST_BYTES) -> bool:
+    """Measure a table of scalar columns against a budget in bytes."""
+    return table.agg(F.zeroifnull(F.sum(row_bytes(table)))).first()[0] <= budget
 
 
 @dataclass(frozen=True)

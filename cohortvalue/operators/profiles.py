@@ -17,7 +17,10 @@ RARE_NAME = "Other"
 def user_profiles(events: DataFrame) -> DataFrame:
     """One row per user, known device system and country of a typed log, with the label of its earliest event."""
     earliest = F.min(F.struct(F.col(EVENT_DATE).isNull().alias("undated"), EVENT_DATE, LABEL))
-    return events.where(F.col(SYSTEM).isNotNull()).groupBy(USER, SYSTEM, COUNTRY).agg(earliest[LABEL].alias(LABEL))
+    # A minimum of structs sorts its input, so the events are first reduced by hashing.
+    labels = events.where(F.col(SYSTEM).isNotNull()).groupBy(USER, SYSTEM, COUNTRY, LABEL)
+    dated = labels.agg(F.min(EVENT_DATE).alias(EVENT_DATE))
+    return dated.groupBy(USER, SYSTEM, COUNTRY).agg(earliest[LABEL].alias(LABEL))
 
 
 def category_shares(events: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +13,18 @@ from cohortvalue.operators.cleaning import drop_repeats, usable_events, with_fil
 from cohortvalue.settings import DEFAULT_SPEC, FeatureSpec
 
 
-def with_day(events: DataFrame) -> DataFrame:
-    """Add the days since signup: calendar days for dates, elapsed 24-hour periods if the log has times of day."""
+def with_day(events: DataFrame, *, from_text: bool = True) -> DataFrame:
+    """Add the days since signup: calendar days for dates, elapsed 24-hour periods if the log has times of day.
+
+    ``from_text=False`` says that the dates are stored as such, and lets later filters on them reach the scan.
+    """
     types = dict(events.dtypes)
     if types[SIGNUP] == types[EVENT_DATE] == "date":
         day = F.datediff(EVENT_DATE, SIGNUP)
     else:
         day = elapsed_days(F.col(SIGNUP), F.col(EVENT_DATE))
+    if not from_text:
+        return events.withColumn(DAY, day)
     # Catalyst would copy the date parsing into every later filter. It pushes no filter through a generator, so
     # passing the dates through one keeps it to a single parse, which nearly halves the cost of the scan.
     others = events.drop(EVENT_DATE, SIGNUP).columns
@@ -44,9 +49,12 @@ def latest_event_date(events: DataFrame) -> Column:
     return events.agg(F.max(EVENT_DATE)).scalar()
 
 
-def observation_window(events: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, as_of: date | None = None) -> DataFrame:
+def observation_window(
+    events: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, as_of: date | None = None, *, from_text: bool = True
+) -> DataFrame:
     """The observed rows of a typed log, with their day. Maturity is judged at ``as_of`` or the log's latest day."""
-    return with_day(events).where(in_window(spec) & is_mature(as_of or latest_event_date(events), spec))
+    mature = is_mature(as_of or latest_event_date(events), spec)
+    return with_day(events, from_text=from_text).where(in_window(spec) & mature)
 
 
 def early_events(
@@ -55,8 +63,13 @@ def early_events(
     """The observation window of a raw log, cleaned.
 
     It equals windowing the clean log, but cuts first so that only observed rows are shuffled. Dates may be parsed
-    before repeats are dropped here, because a valid date has only one spelling.
+    before repeats are dropped here, because a valid date has only one spelling. With ``as_of``, the scan itself skips
+    later signups.
     """
-    window = observation_window(with_parsed_dates(usable_events(raw, labelled=labelled)), spec, as_of)
+    usable, from_text = usable_events(raw, labelled=labelled), dict(raw.dtypes)[SIGNUP] == "string"
+    if as_of and from_text:
+        # Valid dates sort as their texts do.
+        usable = usable.where(F.col(SIGNUP) <= (as_of - timedelta(spec.window_days)).isoformat())
+    window = observation_window(with_parsed_dates(usable), spec, as_of, from_text=from_text)
     columns = [USER, EVENT_DATE, SIGNUP, DAY, EVENT_NAME, COUNTRY, REVENUE] + ([LABEL] if labelled else [])
     return with_filled_revenue(drop_repeats(window, columns))

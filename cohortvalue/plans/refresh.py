@@ -1,126 +1,179 @@
-"""Incremental jobs that merge a growing event log into stored tables one delivery at a time.
+"""Incremental jobs that merge a growing event log into stored tables, which end every run equal to a full build.
 
 A delivery is a calendar month of ``received_at``. Copies of an event share that time, so each delivery can be
 deduplicated on its own, and nothing has to be remembered about single events. The log may be the whole history or
-just the latest deliveries, as long as it holds each of its months in full.
+just the latest deliveries, as long as it holds each of its months in full. A month whose distinct rows have changed
+in any way replaces its earlier delivery.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from datetime import date
-from typing import NamedTuple
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortvalue.columns import COUNTRY, EVENT_DATE, EVENT_NAME, LABEL, PREDICTION, RECEIVED_AT, REVENUE, SIGNUP, USER
-from cohortvalue.models.bundle import Bundle
-from cohortvalue.operators.cleaning import clean_events
-from cohortvalue.plans.scoring import COHORT_TABLE, USER_TABLE, write_cohort_predictions
+from cohortvalue.columns import (
+    COHORT_PREDICTION,
+    COUNTRY,
+    EVENT_DATE,
+    EVENT_NAME,
+    LABEL,
+    PREDICTION,
+    RECEIVED_AT,
+    REVENUE,
+    SIGNUP,
+    USER,
+)
+from cohortvalue.models.bundle import Bundle, newest_version
+from cohortvalue.operators.cohorts import cohort_forecast
+from cohortvalue.plans.scoring import COHORT_TABLE, USER_TABLE
 from cohortvalue.settings import DEFAULT_SPEC, FeatureSpec
 from cohortvalue.sources import files
 from cohortvalue.sources.batches import KeyedTable
-from cohortvalue.sources.tables import InputError, read_event_log
+from cohortvalue.sources.tables import InputError, read_event_log, replace_table, small_table
 from cohortvalue.sources.workspace import stage_table
-from cohortvalue.streaming.activity import ActivityLedger
+from cohortvalue.streaming.activity import ActivityLedger, Changes
+from cohortvalue.streaming.arrivals import DIGEST, identified_events
 
 FEATURE_TABLE = "user_features"
 
 _MONTH = "delivery_month"
-_DONE = "done"
+_RECEIPT = "receipt.json"
 
 logger = logging.getLogger(__name__)
 
 
-class Delivery(NamedTuple):
-    """A month's raw rows, numbered in the order in which months were merged."""
+@dataclass
+class Receipt:
+    """What a store holds: its number of batches, the feature spec and model version behind them, and for each month
+    a fingerprint of the files that were read and one of the distinct rows in them."""
 
-    number: int
-    month: date
-    size: int
-
-    @property
-    def receipt(self) -> str:
-        return f"{self.number}_{self.month}_{self.size}"
+    spec: str
+    batches: int = 0
+    version: str | None = None
+    files: dict[str, str] = field(default_factory=dict)
+    rows: dict[str, str] = field(default_factory=dict)
+    serial: int = 0
 
     @classmethod
-    def from_receipt(cls, name: str) -> Delivery:
-        number, month, size = name.split("_")
-        return cls(int(number), date.fromisoformat(month), int(size))
+    def newest(cls, spark: SparkSession, store: str, spec: FeatureSpec) -> Receipt:
+        name = next(files.finished_folders(spark, f"{store}/receipts", _RECEIPT), None)
+        if name is None:
+            return cls(repr(spec))
+        receipt = cls(**json.loads(files.read_text(spark, f"{store}/receipts/{name}/{_RECEIPT}")))
+        if receipt.spec != repr(spec):
+            raise InputError(f"{store} was built for other features, {receipt.spec}; refresh into a new store")
+        return receipt
+
+    def file(self, spark: SparkSession, store: str) -> None:
+        self.serial += 1
+        files.write_text(spark, f"{store}/receipts/{self.serial:012d}/{_RECEIPT}", json.dumps(asdict(self)))
 
 
 def refresh_features(
     spark: SparkSession, log_path: str, store: str, *, labelled: bool = True, spec: FeatureSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Bring the feature table under ``store`` up to date with the log and return it. It equals a full build."""
-    ledger = ActivityLedger(spark, f"{store}/activity", labelled=labelled, spec=spec)
-    features = KeyedTable(spark, f"{store}/{FEATURE_TABLE}", [USER])
+    """Bring the feature table under ``store`` up to date with the log and return it."""
+    features = KeyedTable(spark, f"{store}/{FEATURE_TABLE}", [USER, SIGNUP])
 
-    def merge(events: DataFrame, delivery: int) -> None:
-        features.write(ledger.add(events, delivery), delivery)
+    def publish(changes: Changes, batch: int) -> None:
+        features.replace(changes.touched, changes.features, batch)
 
-    raw = read_event_log(spark, log_path, labelled=labelled, needs=[RECEIVED_AT])
-    apply_deliveries(raw, store, merge, labelled=labelled)
+    _apply_deliveries(spark, log_path, store, publish, labelled=labelled, spec=spec)
     return features.read()
 
 
 def refresh_predictions(spark: SparkSession, model_path: str, log_path: str, store: str) -> DataFrame:
-    """Score the users that each new delivery changes or matures, update both tables, and return the user table."""
-    model = Bundle.load(spark, model_path).model
-    ledger = ActivityLedger(spark, f"{store}/activity", labelled=False, spec=model.settings.spec)
-    predictions = KeyedTable(spark, f"{store}/{USER_TABLE}", [USER])
-
-    def merge(events: DataFrame, delivery: int) -> None:
-        scored = model.transform(ledger.add(events, delivery))
-        predictions.write(scored.select(USER, COUNTRY, SIGNUP, PREDICTION), delivery)
-        write_cohort_predictions(predictions.read(), f"{store}/{COHORT_TABLE}")
-
-    raw = read_event_log(spark, log_path, labelled=False, needs=[RECEIVED_AT])
-    apply_deliveries(raw, store, merge, labelled=False)
-    return predictions.read()
-
-
-def apply_deliveries(raw: DataFrame, store: str, merge: Callable[[DataFrame, int], None], *, labelled: bool) -> None:
-    """Hand the clean events of every unfinished delivery to ``merge`` with its number, and file a receipt for it.
+    """Score the users that each delivery changes or matures, update their cohorts, and return the user table.
 
-    Only the files that can hold such a delivery are read in full, and only once however many are waiting.
+    If the bundle has a newer version than the one that scored the stored users, all of them are scored again from
+    their stored summaries, so the tables never mix two models.
     """
-    spark, receipts = raw.sparkSession, f"{store}/receipts"
-    month, written_at = F.trunc(RECEIVED_AT, "month"), F.unix_micros(F.col("_metadata.file_modification_time"))
-    found = raw.groupBy(month.alias(_MONTH)).agg(F.count("*").alias("size"), F.min(written_at).alias("since")).collect()
-    finished = [Delivery.from_receipt(name) for name in files.finished_folders(spark, receipts, _DONE)]
-    pending = pending_deliveries({row[_MONTH]: row.size for row in found}, finished)
-    if not pending:
-        return
+    version = newest_version(spark, model_path)
+    model = Bundle.load(spark, model_path, version).model
+    predictions = KeyedTable(spark, f"{store}/{USER_TABLE}", [USER, SIGNUP])
+    means = KeyedTable(spark, f"{store}/cohort_means", [SIGNUP])
+
+    def publish(changes: Changes, batch: int) -> None:
+        scored = model.transform(changes.features).select(USER, COUNTRY, SIGNUP, PREDICTION)
+        predictions.replace(changes.touched, scored, batch)
+        cohorts = [row.asDict() for row in predictions.entries(batch=batch).select(SIGNUP).distinct().collect()]
+        members = predictions.read().where(F.col(SIGNUP).isin([cohort[SIGNUP] for cohort in cohorts]))
+        forecast = cohort_forecast(members).select(SIGNUP, COHORT_PREDICTION)
+        means.replace(small_table(spark, cohorts, f"{SIGNUP} date"), forecast, batch)
+        replace_table(means.read(), f"{store}/{COHORT_TABLE}")
+
+    _apply_deliveries(spark, log_path, store, publish, labelled=False, spec=model.settings.spec, version=version)
+    return predictions.read()
 
-    months = [delivery.month for delivery in pending]
-    since = min(row.since for row in found if row[_MONTH] in months)
-    rows = raw.where((written_at >= since) & month.isin(months)).withColumn(_MONTH, month)
-    columns = [USER, EVENT_DATE, SIGNUP, EVENT_NAME, COUNTRY, REVENUE, _MONTH] + ([LABEL] if labelled else [])
-    events = stage_table(clean_events(rows, labelled=labelled, columns=columns), "deliveries", [_MONTH])
-    for delivery in pending:
-        merge(events.where(F.col(_MONTH) == delivery.month), delivery.number)
-        files.write_text(spark, f"{receipts}/{delivery.receipt}/{_DONE}", "")
-        logger.info("Merged %s", delivery)
 
+def _apply_deliveries(
+    spark: SparkSession,
+    log_path: str,
+    store: str,
+    publish: Callable[[Changes, int], None],
+    *,
+    labelled: bool,
+    spec: FeatureSpec,
+    version: str | None = None,
+) -> None:
+    """Merge each new or changed month as a batch of its own, and file a receipt when ``publish`` has finished it."""
+    raw = read_event_log(spark, log_path, labelled=labelled, needs=[RECEIVED_AT])
+    ledger = ActivityLedger(spark, f"{store}/activity", labelled=labelled, spec=spec)
+    receipt = Receipt.newest(spark, store, spec)
+    moved = {month: mark for month, mark in _file_fingerprints(raw).items() if mark != receipt.files.get(month)}
 
-def pending_deliveries(sizes: Mapping[date, int], finished: Sequence[Delivery]) -> list[Delivery]:
-    """What is left to merge, given the number of rows in each month of the log.
+    def is_behind() -> bool:
+        return receipt.version != version or ledger.table.holds(receipt.batches)
 
-    A month not seen before is a new delivery, even if later months came first. The month merged last may still be
-    filling, and is merged again in its own place if it has grown. Any other change cannot be undone and fails.
-    """
-    if None in sizes:
-        raise InputError(f"{sizes[None]} rows have no {RECEIVED_AT} and so belong to no delivery")
-    merged = {delivery.month: delivery for delivery in sorted(finished)}
-    pending = []
-    for month, size in sizes.items():
-        earlier = merged.get(month)
-        if earlier and size != earlier.size:
-            if earlier.number != len(merged) - 1 or size < earlier.size:
-                raise InputError(f"The delivery of {month:%Y-%m} was merged with {earlier.size} rows but has {size}")
-            pending.append(earlier._replace(size=size))
-    new_months = sorted(sizes.keys() - merged.keys())
-    return pending + [Delivery(number, month, sizes[month]) for number, month in enumerate(new_months, len(merged))]
+    def merge(events: DataFrame, month: str | None) -> None:
+        publish(ledger.add(events, receipt.batches, month, everyone=receipt.version != version), receipt.batches)
+        receipt.batches, receipt.version = receipt.batches + 1, version
+        logger.info("Merged %s into %s", month or "no new events", store)
+
+    if not moved and not is_behind():
+        return
+    events, contents = _distinct_events(raw, list(moved), labelled=labelled)
+    for month in sorted(moved):
+        if contents.get(month, "") != receipt.rows.get(month):
+            merge(events.where(F.col(_MONTH) == month), month)
+        receipt.files[month], receipt.rows[month] = moved[month], contents.get(month, "")
+        receipt.file(spark, store)
+    if is_behind():
+        merge(events.where(F.lit(False)), None)
+        receipt.file(spark, store)
+
+
+def _with_month(raw: DataFrame) -> DataFrame:
+    return raw.withColumn(_MONTH, F.trunc(RECEIVED_AT, "month").cast("string"))
+
+
+def _fingerprints(rows: DataFrame, *columns: str) -> dict[str, str]:
+    """By month, a fingerprint of distinct rows that does not depend on their order."""
+    return dict(rows.groupBy(_MONTH).agg(F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64(*columns)))).collect())
+
+
+def _file_fingerprints(raw: DataFrame) -> dict[str, str]:
+    """Which files hold each month, from a scan of one column. A month in the same files needs no closer look."""
+    identity = F.xxhash64(*(f"_metadata.file_{name}" for name in ("path", "size", "modification_time")))
+    places = _with_month(raw.select(RECEIVED_AT, identity.alias("file"))).groupBy(_MONTH, "file").count()
+    found = _fingerprints(places, "file", "count")
+    if None in found:
+        raise InputError(f"Some rows have no {RECEIVED_AT} and so belong to no delivery")
+    return found
+
+
+def _distinct_events(raw: DataFrame, months: list[str], *, labelled: bool) -> tuple[DataFrame, dict[str, str]]:
+    """The clean events of some months, read once through a filter that reaches the scan, and their fingerprints."""
+    wanted = F.lit(False)
+    for month in months:
+        start = F.lit(month).cast("timestamp_ntz")
+        wanted |= (F.col(RECEIVED_AT) >= start) & (F.col(RECEIVED_AT) < start + F.expr("INTERVAL 1 MONTH"))
+    columns = [DIGEST, USER, EVENT_DATE, SIGNUP, EVENT_NAME, COUNTRY, REVENUE, _MONTH] + ([LABEL] if labelled else [])
+    events = _with_month(identified_events(raw.where(wanted), labelled=labelled)).select(*columns)
+    staged = stage_table(events.distinct(), "deliveries", [_MONTH])
+    return staged, _fingerprints(staged, DIGEST)

@@ -7,25 +7,32 @@ costs as much as the batch, not as the table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import json
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortvalue.sources import files
-from cohortvalue.sources.tables import SUCCESS_MARKER, replace_table
+from cohortvalue.sources.tables import SUCCESS_MARKER, replace_table, small_table
 
 BATCH = "_batch"
 COMPACT_EVERY = 16
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
+_NOTE = "_note.json"
+_PART = "part"
+_WITHDRAWN = "_withdrawn"
 
 
 class BatchTable:
     """The rows of all batches. With a ``fold``, they are condensed into a snapshot every ``compact_every`` batches.
 
-    Folders that a snapshot has superseded are left for readers that are still running; ``obsolete_folders`` lists
-    them for a retention job.
+    With ``part_by``, a column of numbers or dates, each folder is divided by it, and a writer can read single parts.
+
+    Folders that a snapshot supersedes stay until the next one, for readers that are still running. The table then
+    removes those that it made itself; ``obsolete_folders`` lists what earlier runs left, for the store's expiry rule.
     """
 
     def __init__(
@@ -34,43 +41,69 @@ class BatchTable:
         path: str,
         fold: Callable[[DataFrame], DataFrame] | None = None,
         compact_every: int = COMPACT_EVERY,
+        part_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.fold = fold
         self.compact_every = compact_every
-        self._schema = None
+        self.part_by = part_by
+        self._schema: StructType | None = None
+        self._made = files.OwnFolders(spark)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch. Numbers must not fall; repeating the last one replaces it."""
-        current = self._current_folders()
-        newest = int(current[0].split("-")[0]) if current else -1
-        if batch < newest:
-            raise ValueError(f"{self.path} already holds batch {newest}, which is later than batch {batch}")
-        if self.fold and batch > newest and len(current) > self.compact_every:
-            self._write_folder(self.fold(self.entries()), newest, _SNAPSHOT)
-        self._write_folder(rows.withColumn(BATCH, F.lit(batch).cast("long")), batch, _CHANGES)
-
-    def entries(self) -> DataFrame:
-        """The stored rows, each with the number of its batch in ``_batch``."""
-        current = self._current_folders()
-        if not current:
+        """Store a batch. Numbers rise by one; repeating the last one replaces it."""
+        if self.holds(batch + 1):
+            raise ValueError(f"{self.path} already holds batch {batch + 1}, which is later than batch {batch}")
+        rows = rows.withColumn(BATCH, F.lit(batch).cast("long"))
+        self._schema = rows.schema
+        if self.fold and len(self._current_folders()) > self.compact_every and not self.holds(batch):
+            self._made.remove(self.obsolete_folders())
+            self._write_folder(self.fold(self.entries()), self._folder(batch - 1, _SNAPSHOT))
+        self._write_folder(rows, self._folder(batch))
+
+    def holds(self, batch: int) -> bool:
+        return files.exists(self.spark, f"{self._folder(batch)}/{SUCCESS_MARKER}")
+
+    def entries(self, parts: Collection[object] | None = None, batch: int | None = None) -> DataFrame:
+        """The stored rows, each with the number of its batch in ``_batch``: all, or those of some parts or a batch."""
+        folders = [self._folder(batch)] if batch is not None else [f"{self.path}/{n}" for n in self._current_folders()]
+        if not folders:
             raise FileNotFoundError(f"{self.path} holds no finished batch")
+        if parts is not None:
+            wanted = (f"{folder}/{_PART}={part}" for folder in folders for part in parts)
+            folders = [folder for folder in wanted if files.exists(self.spark, folder)]
+        if not folders:
+            return small_table(self.spark, [], self._schema)
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(f"{self.path}/{name}" for name in current))
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
         """The table's current content."""
         return (self.fold(self.entries()) if self.fold else self.entries()).drop(BATCH)
 
+    def write_note(self, batch: int, note: dict) -> None:
+        """Keep a few figures with a batch that was just written, so that the next need not work them out again."""
+        files.write_text(self.spark, f"{self._folder(batch)}/{_NOTE}", json.dumps(note))
+
+    def note_before(self, batch: int) -> dict:
+        """The note of the batch before; empty for the first."""
+        return json.loads(files.read_text(self.spark, f"{self._folder(batch - 1)}/{_NOTE}")) if batch else {}
+
     def obsolete_folders(self) -> list[str]:
         """Paths that the table no longer reads."""
         current = self._current_folders()
         return [f"{self.path}/{name}" for name in self._finished_folders() if name < current[-1]]
 
-    def _write_folder(self, rows: DataFrame, batch: int, kind: str) -> None:
-        replace_table(rows, f"{self.path}/{batch:012d}-{kind}")
-        self._schema = rows.schema
+    def _folder(self, batch: int, kind: str = _CHANGES) -> str:
+        return f"{self.path}/{batch:012d}-{kind}"
+
+    def _write_folder(self, rows: DataFrame, folder: str) -> None:
+        self._made.make(folder)
+        if self.part_by:
+            replace_table(rows.withColumn(_PART, F.col(self.part_by)).hint("rebalance", _PART), folder, [_PART])
+        else:
+            replace_table(rows, folder)
 
     def _finished_folders(self) -> Iterator[str]:
         return files.finished_folders(self.spark, self.path, SUCCESS_MARKER)
@@ -86,12 +119,24 @@ class BatchTable:
 
 
 class KeyedTable(BatchTable):
-    """A table with one row per key. Writing a batch, which must hold each key once, upserts its rows."""
+    """A table with one row per key. Writing a batch, which must hold each key once, upserts its rows.
+
+    A filter of ``read()`` on key columns reaches the scan, so only the matching keys are resolved.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY) -> None:
         super().__init__(spark, path, self._newest_rows, compact_every)
         self.keys = list(keys)
 
+    def replace(self, keys: DataFrame, rows: DataFrame, batch: int) -> None:
+        """Write a batch that gives these distinct keys the rows that there are for them, and withdraws the others."""
+        present = keys.join(rows.withColumn(_WITHDRAWN, F.lit(False)), self.keys, "left")
+        self.write(present.select(*rows.columns, F.col(_WITHDRAWN).isNull().alias(_WITHDRAWN)), batch)
+
+    def read(self) -> DataFrame:
+        return super().read().drop(_WITHDRAWN)
+
     def _newest_rows(self, entries: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
-        return entries.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        newest = entries.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return newest.where(~F.col(_WITHDRAWN)) if _WITHDRAWN in entries.columns else newest

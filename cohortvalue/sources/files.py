@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -32,6 +33,11 @@ def finished_folders(spark: SparkSession, parent: str, marker: str) -> Iterator[
         yield status.getPath().getParent().getName()
 
 
+def new_version(parent: str) -> str:
+    """A path under ``parent`` that sorts after those made before it."""
+    return f"{parent}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with the scheme and authority that Spark takes it to have, for readers other than Spark's."""
     file_system, location = _resolve(spark, path)
@@ -80,6 +86,26 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+class OwnFolders:
+    """Makes folders, and can remove those and no others."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self._made: set[str] = set()
+
+    def make(self, path: str) -> None:
+        """Create a folder. One that exists already stays somebody else's."""
+        if not exists(self.spark, path):
+            make_folder(self.spark, path)
+            self._made.add(path)
+
+    def remove(self, paths: Iterable[str]) -> None:
+        for path in self._made.intersection(paths):
+            file_system, location = _resolve(self.spark, path)
+            file_system.delete(location, True)
+            self._made.remove(path)
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     file_system, location = _resolve(spark, source)
     if not file_system.rename(location, _resolve(spark, destination)[1]):

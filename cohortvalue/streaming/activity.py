@@ -2,24 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortvalue.columns import EVENT_DATE, SIGNUP, USER
-from cohortvalue.operators.features import activity_aggregates, features_from_activity, merging_aggregates
-from cohortvalue.operators.lookup import fits_broadcast
-from cohortvalue.operators.window import in_window, is_mature, with_day
+from cohortvalue.columns import COUNTRY, EVENT_DATE, LABEL, SIGNUP, USER
+from cohortvalue.operators.features import features_from_activity, merging_aggregates, partial_summaries
+from cohortvalue.operators.lookup import BROADCAST_BYTES, row_bytes
+from cohortvalue.operators.window import in_window, with_day
 from cohortvalue.settings import DEFAULT_SPEC, FeatureSpec
 from cohortvalue.sources.batches import BATCH, COMPACT_EVERY, BatchTable
 
+BUCKETS = 16
+
 _LATEST = "latest_event_date"
+_SOURCE = "source"
+_BUCKET = "bucket"
+
+
+@dataclass(frozen=True)
+class Changes:
+    """The current features of the users that a batch touched, and every signup date that those users have had."""
+
+    features: DataFrame
+    touched: DataFrame
 
 
 class ActivityLedger:
     """Stored activity summaries per batch, user and signup date, whether or not the user is mature yet.
 
-    Events outside any window matter only in that they move the log's latest day, so each batch reduces them to
-    a single row without a user.
+    Summaries are parted into buckets of users, so a batch reads only the buckets of the users that it touches, and
+    looks for newly mature ones by a date filter that reaches the scan. The number of buckets is fixed by the first
+    batch. How far the log reaches is kept in the batches' notes. Events outside any window matter only for that, so
+    each batch reduces them to a single row without a user.
     """
 
     def __init__(
@@ -30,26 +49,75 @@ class ActivityLedger:
         labelled: bool,
         spec: FeatureSpec = DEFAULT_SPEC,
         compact_every: int = COMPACT_EVERY,
+        buckets: int = BUCKETS,
     ) -> None:
         self.labelled = labelled
         self.spec = spec
-        self.table = BatchTable(spark, path, self._condense, compact_every)
-
-    def add(self, events: DataFrame, batch: int) -> DataFrame:
-        """Record clean events not seen before, and return the features of the users they change or make mature."""
-        keys = [F.when(in_window(self.spec), F.col(name)).alias(name) for name in (USER, SIGNUP)]
-        aggregates = activity_aggregates(self.spec, labelled=self.labelled)
-        self.table.write(with_day(events).groupBy(*keys).agg(F.max(EVENT_DATE).alias(_LATEST), *aggregates), batch)
-
-        entries, is_new = self.table.entries(), F.col(BATCH) == batch
-        earlier, latest = entries.agg(F.max(F.when(~is_new, F.col(_LATEST))), F.max(_LATEST)).first()
-        mature = entries.where(is_mature(latest, self.spec))
-        if earlier is not None:
-            # A small batch's users are broadcast, so that the other users' summaries are never shuffled.
-            due = mature.where(is_new | ~is_mature(earlier, self.spec)).select(USER)
-            mature = mature.join(F.broadcast(due) if fits_broadcast(due) else due, USER, "left_semi")
-        return features_from_activity(mature.groupBy(USER).agg(*merging_aggregates(self.spec)), self.spec)
+        self.buckets = buckets
+        self.table = BatchTable(spark, path, self._condense, compact_every, part_by=_BUCKET)
+        self._sources: Mapping[str, dict] = {}
+
+    def add(self, events: DataFrame, batch: int, source: str | None = None, *, everyone: bool = False) -> Changes:
+        """Record clean events, and return the users that they change or whose maturity changes, or ``everyone``.
+
+        Events without a ``source`` have to be new. Those with one replace all that it delivered before.
+        """
+        note = {"buckets": self.buckets, "sources": {}} | self.table.note_before(batch)
+        self._sources, name = note["sources"], source or ""
+        self.table.write(self._summaries(events, name, note["buckets"]), batch)
+        added = self.table.entries(batch=batch)
+        reached = added.agg(F.max(_LATEST).cast("string")).first()[0] or ""
+        kept = self._sources.get(name) if source is None else None
+        state = {"since": kept["since"], "latest": max(kept["latest"], reached)} if kept else None
+        sources = {**self._sources, name: state or {"since": batch, "latest": reached}}
+        self.table.write_note(batch, note | {"sources": sources})
+
+        mature = self._is_mature(added, sources)
+        if everyone or not self._sources:
+            summaries = self.table.entries()
+        else:
+            due = [added]
+            if source in self._sources:
+                due.append(self.table.entries().where(F.col(_SOURCE) == source))
+            if _reach(sources) != _reach(self._sources):
+                earlier = self._is_mature(added, self._sources)
+                due.append(self.table.entries().where((mature & ~earlier) | (earlier & ~mature)))
+            summaries = self._summaries_of(reduce(DataFrame.union, due).select(USER, _BUCKET).dropna())
+        current = summaries.where(mature & _in_force(sources)).groupBy(USER).agg(*merging_aggregates(self.spec))
+        touched = summaries.select(USER, F.col(SIGNUP).cast("date")).dropna().distinct()
+        return Changes(features_from_activity(current, self.spec), touched)
+
+    def _summaries(self, events: DataFrame, source: str, buckets: int) -> DataFrame:
+        keys = [name for name in (USER, SIGNUP, COUNTRY, LABEL) if name in events.columns]
+        observed = with_day(events).withColumns({name: F.when(in_window(self.spec), F.col(name)) for name in keys})
+        latest = F.max(EVENT_DATE).alias(_LATEST)
+        summaries = partial_summaries(observed, self.spec, labelled=self.labelled, extra=[latest]).drop(COUNTRY, LABEL)
+        return summaries.withColumns({_SOURCE: F.lit(source), _BUCKET: F.pmod(F.xxhash64(USER), F.lit(buckets))})
+
+    def _summaries_of(self, users: DataFrame) -> DataFrame:
+        """All summaries of some users. If they are few they are broadcast, so that no other summary is shuffled."""
+        sizes = dict(users.groupBy(_BUCKET).agg(F.sum(row_bytes(users))).collect())
+        wanted = F.broadcast(users) if sum(sizes.values()) <= BROADCAST_BYTES else users
+        return self.table.entries(parts=sizes).join(wanted, USER, "left_semi")
+
+    def _is_mature(self, entries: DataFrame, sources: Mapping[str, dict]) -> Column:
+        if not _reach(sources):
+            return F.lit(False)
+        last_signup = datetime.fromisoformat(_reach(sources)) - timedelta(self.spec.window_days)
+        return F.col(SIGNUP) <= F.lit(last_signup.isoformat()).cast(entries.schema[SIGNUP].dataType)
 
     def _condense(self, entries: DataFrame) -> DataFrame:
         latest, batch = F.max(_LATEST).alias(_LATEST), F.max(BATCH).alias(BATCH)
-        return entries.groupBy(USER, SIGNUP).agg(latest, *merging_aggregates(self.spec), batch)
+        valid = entries.where(_in_force(self._sources)).groupBy(USER, SIGNUP, _SOURCE, _BUCKET)
+        return valid.agg(latest, *merging_aggregates(self.spec), batch)
+
+
+def _reach(sources: Mapping[str, dict]) -> str:
+    """The latest event date of all sources, as text; empty if there is none."""
+    return max((state["latest"] for state in sources.values()), default="")
+
+
+def _in_force(sources: Mapping[str, dict]) -> Column:
+    """Whether a summary has not been replaced by a later delivery of its source."""
+    first_batches = F.map_from_arrays(F.lit(list(sources)), F.lit([state["since"] for state in sources.values()]))
+    return F.col(BATCH) >= first_batches[F.col(_SOURCE)]

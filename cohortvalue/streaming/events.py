@@ -20,20 +20,13 @@ from cohortvalue.streaming.arrivals import DIGEST, first_arrivals, identified_ev
 from cohortvalue.streaming.job import StreamJob
 
 
-class EventJob(StreamJob):
-    """A job on raw, unlabelled events. ``remember`` bounds its state as in ``first_arrivals``."""
+class CleanLog(StreamJob):
+    """Appends every event, once, to a clean and typed log. ``remember`` bounds its state as in ``first_arrivals``."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, spec: FeatureSpec = DEFAULT_SPEC, remember: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, remember: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.spec = spec
         self.remember = remember
 
-
-class CleanLog(EventJob):
-    """Appends every event, once, to a clean and typed log."""
-
     def writers(self, rows: DataFrame) -> Mapping[str, DataStreamWriter]:
         events = first_arrivals(identified_events(rows), remember=self.remember).drop(DIGEST)
         return {"events": events.writeStream.format("parquet").option("path", f"{self.folder}/events")}
@@ -42,19 +35,26 @@ class CleanLog(EventJob):
         return self.spark.read.parquet(f"{self.folder}/events")
 
 
-class LiveFeatures(EventJob):
-    """Upserts the scoring features of the users that each batch changes or makes mature."""
+class LiveFeatures(StreamJob):
+    """Upserts the scoring features of the users that each batch changes or makes mature.
 
-    @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/user_features", [USER])
+    ``remember`` bounds its state as in ``first_arrivals``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, spec: FeatureSpec = DEFAULT_SPEC, remember: str | None = None
+    ) -> None:
+        super().__init__(spark, folder)
+        self.spec = spec
+        self.remember = remember
+        self.table = KeyedTable(spark, f"{folder}/user_features", [USER])
 
     def writers(self, rows: DataFrame) -> Mapping[str, DataStreamWriter]:
         ledger = ActivityLedger(self.spark, f"{self.folder}/activity", labelled=False, spec=self.spec)
         events = identified_events(rows).select(DIGEST, USER, EVENT_DATE, SIGNUP, EVENT_NAME, COUNTRY, REVENUE)
 
         def merge(new_events: DataFrame, batch: int) -> None:
-            self.table.write(ledger.add(new_events, batch), batch)
+            self.table.write(ledger.add(new_events, batch).features, batch)
 
         return {"features": first_arrivals(events, remember=self.remember).writeStream.foreachBatch(merge)}
 
@@ -62,16 +62,17 @@ class LiveFeatures(EventJob):
         return self.table.read()
 
 
-class DailyEventRevenue(EventJob):
+class DailyEventRevenue(StreamJob):
     """Upserts events, distinct users and revenue per event day and name.
 
     Streams cannot count distinct values, so every event also announces its user for that day and name. Both
-    kinds of fact pass ``first_arrivals``, after which plain sums are exact.
+    kinds of fact pass ``first_arrivals``, after which plain sums are exact. A late event may bring a user back at any
+    time, so no fact is ever forgotten.
     """
 
-    @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/daily_revenue", [EVENT_DATE, EVENT_NAME])
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.table = KeyedTable(spark, f"{folder}/daily_revenue", [EVENT_DATE, EVENT_NAME])
 
     def writers(self, rows: DataFrame) -> Mapping[str, DataStreamWriter]:
         cell = self.table.keys
@@ -80,7 +81,7 @@ class DailyEventRevenue(EventJob):
         facts = events.select(*cell, REVENUE, F.posexplode(F.array(F.col(DIGEST), visit)).alias("kind", DIGEST))
         is_event = F.col("kind") == 0
         totals = (
-            first_arrivals(facts, remember=self.remember)
+            first_arrivals(facts)
             .groupBy(*cell)
             .agg(
                 F.count_if(is_event).alias("event_count"),
@@ -94,16 +95,18 @@ class DailyEventRevenue(EventJob):
         return self.table.read()
 
 
-class LiveRetention(EventJob):
+class LiveRetention(StreamJob):
     """Upserts each cohort's size and active users per day; the grid shows the cohorts that are mature.
 
     An event in a window states that its user belongs to a cohort and was active on a day. Any event states that
-    the log has reached its date, which is kept in a row without a cohort. Each fact is counted when it is new.
+    the log has reached its date, which is kept in a row without a cohort. Each fact is counted when it is new,
+    and never forgotten, as its user would then count twice.
     """
 
-    @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/cohort_counts", [SIGNUP])
+    def __init__(self, spark: SparkSession, folder: str, spec: FeatureSpec = DEFAULT_SPEC) -> None:
+        super().__init__(spark, folder)
+        self.spec = spec
+        self.table = KeyedTable(spark, f"{folder}/cohort_counts", [SIGNUP])
 
     def writers(self, rows: DataFrame) -> Mapping[str, DataStreamWriter]:
         events = clean_events_with_repeats(rows, labelled=False)
@@ -116,7 +119,7 @@ class LiveRetention(EventJob):
         stated = F.when(in_window(self.spec), in_cohort).otherwise(F.array(fact(EVENT_DATE)))
         facts = with_day(events).select(F.inline(stated))
         counts = (
-            first_arrivals(facts, names, self.remember)
+            first_arrivals(facts, names)
             .groupBy(SIGNUP)
             .agg(
                 F.count_if(F.col(USER).isNotNull() & F.col(DAY).isNull()).alias(COHORT_SIZE),

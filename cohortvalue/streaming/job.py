@@ -22,21 +22,24 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+BATCH_BYTES = 64 * 2**30
+
 # By default Spark ignores a file that is a week older than the newest one, such as a delayed delivery moved in.
 _ANY_AGE = "36500d"
 _start_lock = Lock()
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, as a stream."""
+def read_inbox(spark: SparkSession, inbox: str, schema: StructType, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that arrive anywhere under a folder, oldest first, at most ``batch_bytes`` to a micro-batch."""
     reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge=_ANY_AGE)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(inbox)
 
 
 class StreamJob(ABC):
     """Keeps tables under ``folder`` current from a stream. Started again on the same folder, it resumes."""
 
-    defaults: Mapping[str, str] = STATE_DEFAULTS
+    # Whether the result depends on rows coming in order of time.
+    needs_order = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -52,7 +55,7 @@ class StreamJob(ABC):
 
     def start(self, rows: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
-        writers, defaults = self.writers(rows), dict(self.defaults)
+        writers, defaults = self.writers(rows), dict(STATE_DEFAULTS)
         if on_one_machine(self.spark):
             # Each partition keeps a state store, and streams are not coalesced at run time.
             defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)

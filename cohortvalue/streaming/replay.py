@@ -5,17 +5,20 @@ The rows pass unchanged through the job's own inbox, so the job can carry on fro
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortvalue.columns import USER
+from cohortvalue.functions.numeric import array_literal
+from cohortvalue.operators.ordering import with_range_index
 from cohortvalue.sources import files
 from cohortvalue.sources.tables import replace_table
-from cohortvalue.streaming.job import StreamJob, read_inbox, running
+from cohortvalue.streaming.job import BATCH_BYTES, StreamJob, read_inbox, running
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
 # Small enough for a delivery to be read by many tasks, even if one task wrote it.
 ROWS_PER_FILE = 250_000
 
@@ -27,40 +30,54 @@ def replay(
     table: DataFrame,
     job: StreamJob,
     arrival: str | None = None,
-    deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Feed a whole table to a job as several micro-batches and return the job's result. Run again, it resumes.
+    """Feed a whole table to a job in micro-batches of about ``batch_bytes`` or less. Run again, it resumes.
 
-    Deliveries follow the timestamp column ``arrival`` if one is named, and otherwise divide the users.
-    ``prepare`` is applied to the stream before the job sees it.
+    Deliveries follow the timestamp column ``arrival`` if one is named, and otherwise divide the users. One that a
+    busy user or moment makes too large takes several batches, unless the job needs them in order. ``prepare`` is
+    applied to the stream before the job sees it. Returns the job's result.
     """
     spark, waiting, inbox = job.spark, f"{job.folder}/backfill", f"{job.folder}/inbox"
     if not files.exists(spark, f"{waiting}/{_READY}"):
-        _write_deliveries(table, waiting, arrival, deliveries)
+        _write_deliveries(table, waiting, arrival, max(MIN_DELIVERIES, math.ceil(_file_bytes(table) / batch_bytes)))
     files.make_folder(spark, inbox)
-    stream = read_inbox(spark, inbox, table.schema)
+    stream = read_inbox(spark, inbox, table.schema, None if job.needs_order else batch_bytes)
     with running(job.start(prepare(stream) if prepare else stream)) as queries:
-        for index in range(deliveries):
-            if files.exists(spark, f"{waiting}/{_DELIVERY}={index}"):
-                files.move(spark, f"{waiting}/{_DELIVERY}={index}", f"{inbox}/backfill-{index}")
+        for number in [*_waiting_deliveries(table, waiting), None]:
+            if number is not None:
+                files.move(spark, f"{waiting}/{_DELIVERY}={number}", f"{inbox}/backfill-{number}")
             for query in queries:
                 query.processAllAvailable()
     return job.result()
 
 
+def _file_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size in its files; 0 for a table that has none."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) if table.inputFiles() else 0
+
+
+def _waiting_deliveries(table: DataFrame, folder: str) -> list[int]:
+    names = files.names_in(table.sparkSession, folder)
+    return sorted(int(name.removeprefix(f"{_DELIVERY}=")) for name in names if name.startswith(_DELIVERY))
+
+
 def _write_deliveries(table: DataFrame, folder: str, arrival: str | None, deliveries: int) -> None:
     """Lay the table out as a folder per delivery, in one pass. An empty table makes one empty delivery."""
-    number = _by_time(table, arrival, deliveries) if arrival else F.pmod(F.xxhash64(USER), F.lit(deliveries))
-    replace_table(table.withColumn(_DELIVERY, number), folder, [_DELIVERY], maxRecordsPerFile=ROWS_PER_FILE)
-    if not any(name.startswith(_DELIVERY) for name in files.names_in(table.sparkSession, folder)):
+    if arrival:
+        numbered = _by_time(table, arrival, deliveries)
+    else:
+        numbered = table.withColumn(_DELIVERY, F.pmod(F.xxhash64(USER), F.lit(deliveries)))
+    replace_table(numbered, folder, [_DELIVERY], maxRecordsPerFile=ROWS_PER_FILE)
+    if not _waiting_deliveries(table, folder):
         table.write.parquet(f"{folder}/{_DELIVERY}=0")
     files.write_text(table.sparkSession, f"{folder}/{_READY}", "")
 
 
-def _by_time(table: DataFrame, arrival: str, deliveries: int) -> Column:
-    """Numbers consecutive periods with about equally many rows."""
-    time = F.col(arrival)
-    shares = [index / deliveries for index in range(deliveries)]
-    starts = table.agg(F.percentile_approx(time, shares, 100).cast("array<string>")).first()[0] or []
-    return sum((F.when(time >= F.lit(start).cast("timestamp_ntz"), 1).otherwise(0) for start in starts[1:]), F.lit(0))
+def _by_time(table: DataFrame, arrival: str, deliveries: int) -> DataFrame:
+    """Number consecutive periods with about equally many rows."""
+    quantiles = F.percentile_approx(arrival, [index / deliveries for index in range(1, deliveries)], 30 * deliveries)
+    starts = table.agg(quantiles.cast("array<string>")).first()[0] or []
+    cuts = array_literal(starts, "string").cast("array<timestamp_ntz>")
+    return with_range_index(table, [F.col(arrival)], [cuts], len(starts), _DELIVERY)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +16,7 @@ from cohortvalue.models.bundle import Bundle
 from cohortvalue.operators.cohorts import cohort_forecast
 from cohortvalue.operators.labels import current_labels
 from cohortvalue.sources.batches import BatchTable, KeyedTable
-from cohortvalue.sources.tables import require_columns, stored_schema
+from cohortvalue.sources.tables import require_columns
 from cohortvalue.streaming.job import StreamJob
 
 _FILE = "_file"
@@ -42,9 +44,16 @@ class LiveScoring(StreamJob):
         features = self.model.settings.stored_features
         complete = F.size(F.array_compact(F.array(*features))) == len(features)
         suspects = users.groupBy(_FILE).agg(F.bool_or(complete).alias("complete")).where(~F.col("complete"))
-        for suspect in suspects.toLocalIterator():
-            path = unquote(suspect[_FILE])
-            require_columns(stored_schema(self.spark, path).names, features, path)
+
+        @F.arrow_udf("array<string>")
+        def stored_columns(uris: pa.Array) -> pa.Array:
+            places = (FileSystem.from_uri(uri.replace("s3a://", "s3://", 1)) for uri in uris.to_pylist())
+            names = [pq.read_schema(path, filesystem=store).names for store, path in places]
+            return pa.array(names, pa.list_(pa.string()))
+
+        footers = suspects.select(_FILE, stored_columns(_FILE).alias("columns"))
+        if lacking := footers.where(F.size(F.array_except(F.lit(list(features)), "columns")) > 0).first():
+            require_columns(lacking["columns"], features, lacking[_FILE])
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,73 +12,84 @@ from pyspark.sql.streaming import DataStreamWriter
 from cohortvalue.columns import DAY, EARLY_REVENUE, EVENT_NAME, RECEIVED_AT, REVENUE, SIGNUP, USER
 from cohortvalue.functions.activity import active_days, day_bit
 from cohortvalue.operators.window import in_window, with_day
+from cohortvalue.session import run_together
 from cohortvalue.settings import DEFAULT_SPEC, FeatureSpec
-from cohortvalue.streaming.arrivals import DIGEST, drop_nearby_copies, first_arrivals, identified_events
-from cohortvalue.streaming.job import STATE_DEFAULTS, StreamJob
+from cohortvalue.sources.batches import BATCH, BatchTable
+from cohortvalue.streaming.arrivals import DIGEST, first_arrivals, identified_events
+from cohortvalue.streaming.job import StreamJob
 
-_HOURS_PER_DAY = 24
-_NOON = 12
+_COUNT = "event_count"
+_MASK = "mask"
+_CLOSED = "last_closed_signup"
 
 
 class ClosedWindows(StreamJob):
-    """Appends a window when the feed passes the midnight that ends it, and sets aside events received afterwards.
+    """Appends a window when the feed passes the midnight that ends it, and sets aside the events that miss it.
 
-    The feed must come in order of ``received_at``, give or take ``disorder_days`` calendar days. A window's state
-    is dropped when it closes, and an event's digest when the day on which it was received is over.
+    Every distinct event of days 0 to 14 ends in its window or in the side table. It counts if it was received before
+    that midnight and its window has not been appended yet, in whatever order it is delivered. ``grace_days`` holds
+    windows back for a feed that runs behind in places. ``remember`` bounds the state as in ``first_arrivals``.
     """
 
-    # A user's events merge inside each task before the shuffle, however many there are.
-    defaults = STATE_DEFAULTS | {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    needs_order = True
 
     def __init__(
-        self, spark: SparkSession, folder: str, spec: FeatureSpec = DEFAULT_SPEC, disorder_days: int = 0
+        self,
+        spark: SparkSession,
+        folder: str,
+        spec: FeatureSpec = DEFAULT_SPEC,
+        grace_days: int = 0,
+        remember: str | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.spec = spec
-        self.disorder_days = disorder_days
+        self.grace_days = grace_days
+        self.remember = remember
+        self.windows = BatchTable(spark, f"{folder}/windows")
+        self.set_aside = BatchTable(spark, f"{folder}/late_events")
+        self.open = BatchTable(spark, f"{folder}/open_windows", self._still_open)
+        self._closed_before = ""
 
     def writers(self, rows: DataFrame) -> Mapping[str, DataStreamWriter]:
         observed = with_day(identified_events(rows)).where(in_window(self.spec))
-        days_left = self.spec.window_days - F.datediff(RECEIVED_AT, SIGNUP)
-        tables = {
-            "windows": self._windows(observed, days_left),
-            "late_events": first_arrivals(observed.where(days_left <= 0)).drop(DIGEST),
-        }
-        return {
-            name: table.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-            for name, table in tables.items()
-        }
-
-    def _windows(self, observed: DataFrame, days_left: Column) -> DataFrame:
-        """Every on-time event opens a session that lasts until its window closes, so they all merge into one.
-
-        A late event's session would end before it starts: it moves the watermark and nothing else. Events are
-        stamped with noon of the day they were received, which puts the watermark on the midnight before. Windows
-        thus close exactly on time, while events of the current day are never behind it.
-        """
-        noon = F.timestamp_seconds((F.unix_date(F.to_date(RECEIVED_AT)).cast("long") * _HOURS_PER_DAY + _NOON) * 3600)
-        stamped = observed.select(
-            DIGEST,
-            USER,
-            SIGNUP,
-            REVENUE,
-            F.when(F.col(EVENT_NAME).isNotNull(), day_bit(F.col(DAY))).otherwise(0).alias("mask"),
-            noon.alias("stamp"),
-            (days_left * _HOURS_PER_DAY - _NOON).alias("hours_left"),
-        )
-        delay = f"{_NOON + self.disorder_days * _HOURS_PER_DAY} hours"
-        events = drop_nearby_copies(stamped, [DIGEST]).withWatermark("stamp", delay).dropDuplicates([DIGEST, "stamp"])
-        session = F.session_window("stamp", F.make_interval(hours=F.col("hours_left")))
-        windows = events.groupBy(USER, SIGNUP, session).agg(
-            F.count("*").alias("event_count"),
-            active_days(F.bit_or("mask"), 1, self.spec.last_day).alias(self.spec.total_days),
-            F.sum(REVENUE).alias(EARLY_REVENUE),
-        )
-        return windows.drop("session_window")
+        events = first_arrivals(observed, remember=self.remember).drop(DIGEST)
+        return {"windows": events.writeStream.foreachBatch(self._advance)}
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/windows")
+        return self.windows.read()
 
     def late_events(self) -> DataFrame:
-        """The events that were received after their window had closed."""
-        return self.spark.read.parquet(f"{self.folder}/late_events")
+        """The events that were received after their window's end, or delivered after it was appended."""
+        return self.set_aside.read()
+
+    def _advance(self, events: DataFrame, batch: int) -> None:
+        self._closed_before = self.open.note_before(batch).get(_CLOSED, "")
+        counts = (F.datediff(RECEIVED_AT, SIGNUP) < self.spec.window_days) & ~_closed(self._closed_before)
+        mask = F.when(F.col(EVENT_NAME).isNotNull(), day_bit(F.col(DAY))).otherwise(0)
+        try:
+            ending = F.date_sub(F.max(RECEIVED_AT).cast("date"), self.spec.window_days + self.grace_days)
+            closed = max(self._closed_before, events.persist().agg(ending.cast("string")).first()[0] or "")
+            counted = events.where(counts).withColumns({_COUNT: F.lit(1), _MASK: mask, EARLY_REVENUE: F.col(REVENUE)})
+            missed = events.where(~counts.eqNullSafe(True))
+            writes = [partial(self.open.write, _totals(counted), batch), partial(self.set_aside.write, missed, batch)]
+            run_together(self.spark, writes)
+        finally:
+            events.unpersist()
+        self.open.write_note(batch, {_CLOSED: closed})
+
+        ended = _totals(self.open.entries().where(_closed(closed) & ~_closed(self._closed_before)))
+        days = active_days(F.col(_MASK), 1, self.spec.last_day).alias(self.spec.total_days)
+        self.windows.write(ended.select(USER, SIGNUP, _COUNT, days, EARLY_REVENUE), batch)
+
+    def _still_open(self, entries: DataFrame) -> DataFrame:
+        return _totals(entries.where(~_closed(self._closed_before)), F.max(BATCH).alias(BATCH))
+
+
+def _closed(last_signup: str) -> Column:
+    """Whether a row's signup is on or before a day, which is empty while no window has closed."""
+    return F.col(SIGNUP) < F.date_add(F.lit(last_signup).cast("date"), 1) if last_signup else F.lit(False)
+
+
+def _totals(rows: DataFrame, *others: Column) -> DataFrame:
+    sums = [F.sum(_COUNT).alias(_COUNT), F.bit_or(_MASK).alias(_MASK), F.sum(EARLY_REVENUE).alias(EARLY_REVENUE)]
+    return rows.groupBy(USER, SIGNUP).agg(*sums, *others)

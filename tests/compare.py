@@ -1,12 +1,14 @@
 """Comparing results without regard to row order or the last bits of a sum."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("app_events", "scoring_events", "settled_labels", "labelled_users", "ready_users", "model_scores")
 
@@ -55,6 +57,21 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, on leaving, holds the physical plan of everything run meanwhile, writes and checkpoints included."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def newest() -> int:
+        bus.waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    plans, before = [], newest()
+    yield plans
+    executions = map(store.execution, range(before + 1, newest() + 1))
+    plans.extend(execution.get().physicalPlanDescription() for execution in executions if execution.isDefined())
+
+
 def roc_area(scores: pd.Series, pays: pd.Series) -> float:
     """The share of payer and non-payer pairs that the scores order correctly, by trying every pair."""
     gaps = scores[pays].to_numpy()[:, None] - scores[~pays].to_numpy()

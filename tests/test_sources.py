@@ -125,3 +125,13 @@ def test_an_unfinished_batch_is_invisible_and_can_be_redone(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 1)])
     table.write(pairs(spark, c=3), 1)
     assert_same_rows(table.read(), [("a", 1), ("c", 3)])
+
+
+def test_a_table_removes_its_own_superseded_folders_one_snapshot_later(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["key"]).write(pairs(spark, earlier=0), 0)
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=2)
+    for batch in range(1, 6):
+        table.write(pairs(spark, latest=batch), batch)
+    left = sorted(path.name[11:] for path in tmp_path.iterdir())
+    assert left == ["0-changes", "2-snapshot", "3-changes", "4-changes", "4-snapshot", "5-changes"]
+    assert_same_rows(table.read(), [("earlier", 0), ("latest", 5)])

@@ -1,7 +1,7 @@
 """Stopping, crashing and resuming the incremental jobs, with deliveries in awkward orders."""
 
 import os
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 from itertools import filterfalse
 
@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortvalue.operators.cleaning import clean_events
-from cohortvalue.plans.refresh import Delivery, pending_deliveries, refresh_features
-from cohortvalue.queries import live
+from cohortvalue.operators.features import user_features
+from cohortvalue.plans.refresh import refresh_features
+from cohortvalue.queries import inputs, live
 from cohortvalue.session import run_together
+from cohortvalue.settings import FeatureSpec
 from cohortvalue.sources.batches import KeyedTable
 from cohortvalue.sources.schemas import LABEL_REPORTS, LABELLED_EVENTS, UNLABELLED_EVENTS
 from cohortvalue.sources.tables import InputError, small_table
@@ -86,6 +88,39 @@ def test_a_window_closes_exactly_at_its_midnight_and_later_events_are_set_aside(
     assert_same_rows(job.late_events().select("user_id", "revenue"), [(1, 50.0)])
 
 
+@pytest.mark.parametrize(
+    "grace_days, first_window, set_aside", [(0, (1, 1, 1, 0.0), [(1, 7.0)]), (1, (1, 2, 2, 7.0), [])]
+)
+def test_deliveries_swapped_across_midnight_lose_no_event(spark, tmp_path, grace_days, first_window, set_aside):
+    """Both delayed events were received on time. Only user 1's window ends at that midnight."""
+    job = ClosedWindows(spark, str(tmp_path), grace_days=grace_days)
+    job.open.compact_every = 1
+    before, after = datetime(2024, 3, 15, 23, 59, 59), datetime(2024, 3, 16, 0, 0, 1)
+    deliver(job, "overtaking", [event(1, "03-01", "03-02"), event(2, "03-12", "03-16", received_at=after)])
+    delayed = [event(1, "03-01", "03-15", revenue=7.0), event(2, "03-12", "03-15", revenue=50.0)]
+    deliver(job, "delayed", [row | {"received_at": before} for row in delayed * 2])
+    closed = deliver(job, "much later", [event(3, "05-01", "05-01")])
+    assert_same_rows(closed.drop("first_event_date"), [first_window, (2, 2, 2, 50.0)])
+    assert_same_rows(job.late_events().select("user_id", "revenue"), set_aside)
+
+
+@pytest.mark.parametrize("kind", [DailyEventRevenue, LiveRetention])
+def test_jobs_that_count_distinct_users_cannot_be_told_to_forget(spark, tmp_path, kind):
+    with pytest.raises(TypeError, match="remember"):
+        kind(spark, str(tmp_path), remember="1 day")
+
+
+def test_micro_batches_are_bounded_in_bytes_and_still_take_every_row(spark, awkward_dir, tmp_path):
+    reports, size = inputs.settled_labels(spark, awkward_dir), os.path.getsize(f"{awkward_dir}/settled_labels.parquet")
+    replayed = replay(reports, CurrentLabels(spark, f"{tmp_path}/replayed"), "settled_at", batch_bytes=size // 5)
+    assert_matches_sql(replayed, live.MERGE_SETTLED_LABELS_SQL, awkward_dir)
+    assert len(list(tmp_path.glob("replayed/labels/*"))) >= 4
+
+    backlog = read_inbox(spark, f"{tmp_path}/replayed/inbox", LABEL_REPORTS, batch_bytes=1)
+    assert_same_rows(CurrentLabels(spark, f"{tmp_path}/backlog").catch_up(backlog), replayed)
+    assert len(list(tmp_path.glob("backlog/labels/*"))) >= 4
+
+
 def test_bounded_memory_drops_recent_copies_but_no_old_event(spark, tmp_path):
     job, recent = CleanLog(spark, str(tmp_path), remember="1 hour"), event(1, "06-01", "06-01")
     deliver(job, "first", [recent])
@@ -117,7 +152,7 @@ def test_the_ledger_returns_only_changed_and_newly_mature_users(spark, tmp_path)
 
     def add(batch, *rows):
         events = clean_events(small_table(spark, rows, UNLABELLED_EVENTS), labelled=False)
-        return dict(ledger.add(events, batch).select("user_id", "paywall_freq").collect())
+        return dict(ledger.add(events, batch).features.select("user_id", "paywall_freq").collect())
 
     assert add(0, event(9, "01-01", "01-01", event_date="unknown")) == {}
     assert add(1, event(1, "01-01", "01-02"), event(2, "01-01", "01-01"), event(3, "01-10", "01-16")) == {1: 1, 2: 1}
@@ -149,7 +184,43 @@ def test_a_refresh_resumes_takes_late_and_grown_months_and_then_rests(spark, awk
     assert files_of("*") == everything
 
 
-@pytest.mark.parametrize("sizes", [{date(2024, 1, 1): 11}, {date(2024, 2, 1): 19}, {None: 1}])
-def test_a_change_that_a_refresh_cannot_merge_is_not_passed_over(sizes):
-    with pytest.raises(InputError):
-        pending_deliveries(sizes, [Delivery(0, date(2024, 1, 1), 10), Delivery(1, date(2024, 2, 1), 20)])
+def test_a_small_batch_reads_only_the_bucket_of_its_user(spark, tmp_path):
+    ledger = ActivityLedger(spark, str(tmp_path), labelled=False)
+
+    def add(batch, rows):
+        return ledger.add(clean_events(small_table(spark, rows, UNLABELLED_EVENTS), labelled=False), batch).features
+
+    add(0, [*(event(user, "01-01", "01-02") for user in range(200)), event(0, "01-01", "03-01")])
+    # Every other bucket is corrupted on purpose, so that reading it would fail.
+    others = [path for path in tmp_path.rglob("*.parquet") if 7 not in pq.read_table(path)["user_id"].to_pylist()]
+    for path in others:
+        path.write_bytes(b"unreadable")
+    assert len(others) == ledger.buckets - 1
+    assert_same_rows(add(1, [event(7, "01-01", "01-03")]).select("user_id", "paywall_freq"), [(7, 2)])
+
+
+def test_a_refresh_equals_a_full_build_after_repeated_and_corrected_months(spark, tmp_path):
+    log, store = tmp_path / "log", tmp_path / "store"
+
+    def deliver_month(name, *rows):
+        write_rows(log / f"{name}.parquet", rows, LABELLED_EVENTS)
+        refreshed = refresh_features(spark, str(log), str(store))
+        assert_same_rows(refreshed, user_features(spark.read.parquet(str(log)), labelled=True))
+        return dict(refreshed.select("user_id", "two_week_revenue").collect()), len(list(store.glob("activity/*")))
+
+    january = [event(1, "01-01", "01-02", revenue=1.0), event(2, "01-25", "01-26", revenue=2.0)]
+    assert deliver_month("january", *january) == ({1: 1.0}, 1)
+    february = [event(2, "01-25", "02-01", revenue=3.0), event(3, "02-20", "02-20")]
+    assert deliver_month("february", *february) == ({1: 1.0, 2: 5.0}, 2)
+    assert deliver_month("january again", *january[::-1]) == ({1: 1.0, 2: 5.0}, 2)
+
+    corrected = [january[0] | {"revenue": 99.0}, january[1]]
+    write_rows(log / "january again.parquet", corrected, LABELLED_EVENTS)
+    assert deliver_month("january", *corrected) == ({1: 99.0, 2: 5.0}, 3)
+    # Without its latest event, the log no longer reaches far enough for user 2 to be mature.
+    assert deliver_month("february", february[0]) == ({1: 99.0}, 4)
+
+    with pytest.raises(InputError, match="built for other features"):
+        refresh_features(spark, str(log), str(store), spec=FeatureSpec(last_day=20))
+    with pytest.raises(InputError, match="belong to no delivery"):
+        deliver_month("undated", january[0] | {"received_at": None})
