@@ -10,10 +10,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortvalue.plans import experiments, exploration, preparation, refresh, scoring, study, training
+from cohortvalue.plans import experiments, exploration, preparation, refresh, retraining, scoring, study, training
 from cohortvalue.session import build_session
 from cohortvalue.settings import EXPERIMENT, PRODUCTION
-from cohortvalue.sources.tables import InputError
+from cohortvalue.sources.tables import InputError, read_users
 
 PREVIEW_ROWS = 10
 
@@ -54,6 +54,22 @@ def backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return training.metrics_table(spark, scoring.backtest(spark, args.model, args.log, args.labels))
 
 
+def explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write what each feature contributes to a saved model's scores for a feature table."""
+    return scoring.explain(spark, args.model, args.input, args.output)
+
+
+def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train a candidate on settled labels, and publish it if it beats the saved model."""
+    return retraining.retrain_and_promote(spark, args.log, args.labels, args.model, args.output)
+
+
+def walk_forward(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replay quarterly retraining through a labelled feature table."""
+    settings = EXPERIMENT.updated(args.settings)
+    return retraining.walk_forward(read_users(spark, args.users, labelled=True, settings=settings), settings)
+
+
 def experiment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit one model on a labelled feature table and write its test reports."""
     return experiments.run_experiment(spark, args.users, args.output, EXPERIMENT.updated(args.settings))
@@ -96,6 +112,9 @@ COMMANDS = {
     train: ("log", "model", "--settings"),
     score: ("model", "input", "output", "--raw-events", "--carry", "--as-of"),
     backtest: ("model", "log", "labels"),
+    explain: ("model", "input", "output"),
+    retrain: ("model", "log", "labels", "output"),
+    walk_forward: ("users", "--settings"),
     experiment: ("users", "output", "--settings"),
     select_model: ("users", "output", "--settings"),
     refresh_features: ("log", "store", "--unlabelled", "--settings"),

@@ -15,18 +15,21 @@ from cohortvalue.columns import USER
 from cohortvalue.functions.numeric import pearson
 from cohortvalue.models.shapley import base_value, shapley_values, tree_leaves
 from cohortvalue.models.trees import BoostedTrees, output_weights, tree_nodes
-from cohortvalue.models.vectors import feature_array, feature_vector
+from cohortvalue.models.vectors import INPUTS, feature_array, feature_vector
 from cohortvalue.operators.ordering import first_rows
 
 TOP_FEATURES = 20
 IMPORTANCE = "mean_abs_contribution"
 
 
-def attributions(model: BoostedTrees, users: DataFrame, features: Sequence[str]) -> DataFrame:
+def attributions(
+    model: BoostedTrees, users: DataFrame, features: Sequence[str], keys: Sequence[str] = (USER,)
+) -> DataFrame:
     """Every feature's exact Shapley contribution for every user, with no sampling and no shuffle.
 
     A user's contributions and ``base_value`` add up to ``model_output``: log-odds for a classifier, and the
-    unclipped estimate for a regressor.
+    unclipped estimate for a regressor. Rows from ``ValueModel.with_inputs`` are explained as they are scored, while
+    ``feature_value`` stays as it was supplied.
     """
     trees = zip(tree_nodes(users.sparkSession, model), output_weights(model), strict=True)
     leaves = [leaf for nodes, weight in trees for leaf in tree_leaves(nodes, weight)]
@@ -41,11 +44,13 @@ def attributions(model: BoostedTrees, users: DataFrame, features: Sequence[str])
         output = 2 * vector_to_array(model.getRawPredictionCol())[1]
     else:
         output = F.col(model.getPredictionCol())
-    scored = model.transform(users.select(USER, feature_array(features).alias("values"), feature_vector(features)))
-    explained = scored.select(USER, "values", output.alias("model_output"), explain("values").alias("contributions"))
+    filled = F.col(INPUTS) if INPUTS in users.columns else feature_array(features)
+    supplied = feature_array(features, dict.fromkeys(features, "NULL")).alias("values")
+    scored = model.transform(users.select(*keys, supplied, filled.alias(INPUTS), feature_vector(features, filled)))
+    explained = scored.select(*keys, "values", output.alias("model_output"), explain(INPUTS).alias("contributions"))
     place = F.col("place")
     return explained.select("*", F.posexplode("contributions").alias("place", "contribution")).select(
-        USER,
+        *keys,
         F.lit(list(features))[place].alias("feature"),
         F.col("values")[place].alias("feature_value"),
         "contribution",

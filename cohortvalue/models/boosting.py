@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortvalue.columns import CLASS_WEIGHT, IS_PAYER, TARGET
-from cohortvalue.functions.numeric import array_literal
-from cohortvalue.models.trees import BoostedTrees, first_trees, leaf_outputs
+from cohortvalue.models.curves import auc_by_round, rmse_by_round
+from cohortvalue.models.trees import BoostedTrees, first_trees
 from cohortvalue.models.vectors import FEATURES, OUTCOME, WEIGHT, feature_vector, training_set
 from cohortvalue.operators.matrix import TrainingData
-from cohortvalue.operators.ranking import SCORE, ranking_from_tallies
 from cohortvalue.operators.splits import TRAIN, VAL
 from cohortvalue.settings import ModelSettings, TreeSettings
 
-# With early stopping, the first fit is this many times the patience long, and each further one this many times longer.
-GROWTH = 4
+CLASSIFIER, REGRESSOR = "classifier", "regressor"
+# With early stopping, the first fit is twice the patience long, and each further one this many times longer.
+GROWTH = 3
 
 
 @dataclass(frozen=True)
@@ -59,8 +57,7 @@ def fit_classifier(data: TrainingData, settings: ModelSettings, estimator: Estim
     estimator = _on_training_set(estimator or GBTClassifier(**_tree_params(trees)))
     if VAL not in splits:
         return FittedStage(estimator.fit(train))
-    measure = partial(auc_by_round, users=data.split(VAL), features=settings.inputs)
-    return _fit_until_stall(estimator, train, trees, measure, higher_is_better=True)
+    return _fit_until_stall(estimator, train, trees, partial(classifier_curve, data, settings), higher_is_better=True)
 
 
 def fit_regressor(data: TrainingData, settings: ModelSettings, estimator: Estimator | None = None) -> FittedStage:
@@ -71,13 +68,34 @@ def fit_regressor(data: TrainingData, settings: ModelSettings, estimator: Estima
     trees = settings.regressor
     splits = splits_needed(trees, estimator)
     data.require(payers=splits)
-    outcome = F.log1p(TARGET) if settings.target.log else F.col(TARGET)
-    train = training_set(data.payers(TRAIN), settings.inputs, outcome, F.lit(1.0), data.sizes[TRAIN].payers)
+    train = training_set(data.payers(TRAIN), settings.inputs, _revenue(settings), F.lit(1.0), data.sizes[TRAIN].payers)
     estimator = _on_training_set(estimator or GBTRegressor(**_tree_params(trees)))
     if VAL not in splits:
         return FittedStage(estimator.fit(train))
-    val = data.payers(VAL).select(feature_vector(settings.inputs), outcome.alias(OUTCOME))
-    return _fit_until_stall(estimator, train, trees, partial(rmse_by_round, rows=val), higher_is_better=False)
+    return _fit_until_stall(estimator, train, trees, partial(regressor_curve, data, settings), higher_is_better=False)
+
+
+def classifier_curve(
+    data: TrainingData, settings: ModelSettings, model: BoostedTrees, skip: int = 0
+) -> Iterable[float | None]:
+    """The unweighted ROC area on validation users after each tree but the first ``skip``."""
+    if not data.sizes[VAL].users:
+        return [None] * (model.getNumTrees - skip)
+    return auc_by_round(model, skip, data.split(VAL), settings.inputs)
+
+
+def regressor_curve(
+    data: TrainingData, settings: ModelSettings, model: BoostedTrees, skip: int = 0
+) -> Iterable[float | None]:
+    """The error on validation payers, in the regressor's own units, after each tree but the first ``skip``."""
+    if not data.sizes[VAL].payers:
+        return [None] * (model.getNumTrees - skip)
+    payers = data.payers(VAL).select(feature_vector(settings.inputs), _revenue(settings).alias(OUTCOME))
+    return rmse_by_round(model, skip, payers)
+
+
+def _revenue(settings: ModelSettings) -> Column:
+    return F.log1p(TARGET) if settings.target.log else F.col(TARGET)
 
 
 def _tree_params(trees: TreeSettings) -> dict:
@@ -101,24 +119,25 @@ def _fit_until_stall(
     estimator: Estimator,
     train: DataFrame,
     trees: TreeSettings,
-    measure: Callable[[BoostedTrees], list[float]],
+    measure: Callable[[BoostedTrees, int], Iterable[float]],
     *,
     higher_is_better: bool,
 ) -> FittedStage:
     """Boost until the validation metric has not improved for ``patience`` trees, and keep the best prefix.
 
     Spark ML neither waits out a bad stretch nor resumes a fit. A seeded fit does begin with the trees of a shorter
-    one, though, so fits of growing length find the same stop as watching a single fit would.
+    one, though, so fits of growing length find the same stop as watching a single fit would, and only the new trees
+    of each are measured.
     """
-    length = trees.patience
+    curve, length, sign = [], min(2 * trees.patience, trees.trees), 1 if higher_is_better else -1
     while True:
-        length = min(length * GROWTH, trees.trees)
         model = estimator.fit(train, {estimator.maxIter: length})
-        curve = measure(model)
-        best = best_round(curve if higher_is_better else [-metric for metric in curve], trees.patience)
-        stop = best + trees.patience
-        if stop <= length or length == trees.trees:
-            return FittedStage(first_trees(train.sparkSession, model, best), tuple(curve[:stop]), best)
+        for metric in measure(model, len(curve)):
+            curve.append(metric)
+            best = best_round([sign * value for value in curve], trees.patience)
+            if len(curve) in (best + trees.patience, trees.trees):
+                return FittedStage(first_trees(train.sparkSession, model, best), tuple(curve), best)
+        length = min(length * GROWTH, trees.trees)
 
 
 def best_round(scores: Sequence[float], patience: int) -> int:
@@ -130,25 +149,3 @@ def best_round(scores: Sequence[float], patience: int) -> int:
         if score > scores[best]:
             best = index
     return best + 1
-
-
-def rmse_by_round(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
-    """The root mean squared error of every prefix of the ensemble, from one pass."""
-    return [math.sqrt(error) for error in model.evaluateEachIteration(rows.withColumn(WEIGHT, F.lit(1.0)), "squared")]
-
-
-def auc_by_round(model: GBTClassificationModel, users: DataFrame, features: Sequence[str]) -> list[float]:
-    """The exact ROC area of every prefix of the ensemble, from one walk through the trees.
-
-    Users who reach the same leaves are counted together before their score is unfolded tree by tree.
-    """
-    routed = model.transform(users.select(feature_vector(features), IS_PAYER), {model.leafCol: "leaves"})
-    alike = routed.groupBy(vector_to_array("leaves").cast("array<int>").alias("leaves"))
-    routes = alike.agg(F.count("*").alias("users"), F.sum(IS_PAYER).alias("payers"))
-    routes = routes.withColumn("route", F.sha2(F.col("leaves").cast("string"), 256))
-    spread = routes.repartition(users.sparkSession.sparkContext.defaultParallelism, "route")
-    steps = spread.select("route", "users", "payers", F.posexplode("leaves").alias("tree", "leaf"))
-    output = array_literal(leaf_outputs(model), "array<double>")[F.col("tree")][F.col("leaf")]
-    scores = steps.withColumn(SCORE, F.sum(output).over(Window.partitionBy("route").orderBy("tree")))
-    tallies = scores.groupBy("tree", SCORE).agg(F.sum("users").alias("users"), F.sum("payers").alias("payers"))
-    return [row.clf_auc for row in sorted(ranking_from_tallies(tallies, ["tree"]).collect())]

@@ -1,22 +1,22 @@
 """Carrying a fitted model from the training job to the scoring jobs.
 
 A bundle is a folder of versions. A version holds the three stages in Spark ML's format, the country prior as
-Parquet, and a manifest with settings and test metrics. The manifest is written last and loading takes the newest
-version that has one, so scoring never sees half a model and an earlier model is never overwritten.
+Parquet, and a manifest with settings, fill values, validation curves and test metrics. The manifest is written last
+and loading takes the newest version that has one, so scoring never sees half a model and none is ever overwritten.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from importlib import import_module
 
 from pyspark.ml import Transformer
 from pyspark.sql import SparkSession
 
+from cohortvalue.models.fills import FillValues
 from cohortvalue.models.hurdle import ValueModel
 from cohortvalue.operators.priors import CountryPrior
 from cohortvalue.session import run_together
@@ -30,16 +30,25 @@ STAGES = ("classifier", "calibrator", "regressor")
 _SPARK_ML = "pyspark.ml."
 
 
+@dataclass(frozen=True)
+class Curve:
+    """A stage's validation metric after each of its trees, and how many users it was measured on."""
+
+    users: int
+    metrics: Sequence[float | None]
+
+
 @dataclass(frozen=True)
 class Bundle:
-    """A fitted model with the split sizes and test metrics of the run that made it."""
+    """A fitted model with the split sizes, test metrics and validation curves of the run that made it."""
 
     model: ValueModel
     metrics: Mapping[str, float | None]
+    curves: Mapping[str, Curve] = field(default_factory=dict)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Add this model to the bundle at ``path`` as its newest version."""
-        folder = f"{path}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        folder = files.new_version(path)
         stages = {name: getattr(self.model, name) for name in STAGES}
         writes = [partial(stage.write().session(spark).save, f"{folder}/{name}") for name, stage in stages.items()]
         if self.model.prior:
@@ -50,24 +59,29 @@ class Bundle:
             "settings": asdict(self.model.settings) | {"features": self.model.settings.stored_features},
             "stages": {name: f"{type(stage).__module__}.{type(stage).__name__}" for name, stage in stages.items()},
             "metrics": dict(self.metrics),
+            "curves": {stage: asdict(curve) for stage, curve in self.curves.items()},
+            "fills": asdict(self.model.fills),
         }
         files.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(manifest, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, version: str | None = None) -> Bundle:
         """Load a version of the bundle at ``path``, by default the newest."""
-        version = version or newest_version(spark, path)
-        if version is None:
-            raise FileNotFoundError(f"{path} holds no saved model")
-        folder = f"{path}/{version}"
-        manifest = json.loads(files.read_text(spark, f"{folder}/{MANIFEST}"))
+        folder, manifest = _open(spark, path, version)
         settings = PRODUCTION.updated(manifest["settings"])
 
         def load_prior() -> CountryPrior | None:
             return settings.country_prior and CountryPrior.from_table(spark.read.parquet(f"{folder}/{PRIOR}"))
 
         stages = [partial(_load_stage, spark, manifest["stages"][name], f"{folder}/{name}") for name in STAGES]
-        return cls(ValueModel(settings, *run_together(spark, [load_prior, *stages])), manifest["metrics"])
+        fills = FillValues(**manifest.get("fills", {}))
+        model = ValueModel(settings, fills, *run_together(spark, [load_prior, *stages]))
+        return cls(model, manifest["metrics"], _curves(manifest))
+
+    @staticmethod
+    def load_curves(spark: SparkSession, path: str, version: str | None = None) -> dict[str, Curve]:
+        """The validation curves by stage, without loading the model."""
+        return _curves(_open(spark, path, version)[1])
 
 
 def newest_version(spark: SparkSession, path: str) -> str | None:
@@ -75,6 +89,17 @@ def newest_version(spark: SparkSession, path: str) -> str | None:
     return next(files.finished_folders(spark, path, MANIFEST), None)
 
 
+def _open(spark: SparkSession, path: str, version: str | None) -> tuple[str, dict]:
+    version = version or newest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"{path} holds no saved model")
+    return f"{path}/{version}", json.loads(files.read_text(spark, f"{path}/{version}/{MANIFEST}"))
+
+
+def _curves(manifest: Mapping) -> dict[str, Curve]:
+    return {stage: Curve(**curve) for stage, curve in manifest.get("curves", {}).items()}
+
+
 def _load_stage(spark: SparkSession, class_name: str, path: str) -> Transformer:
     if not class_name.startswith(_SPARK_ML):
         raise ValueError(f"{path} is not a Spark ML stage: {class_name}")

@@ -14,10 +14,11 @@ from cohortvalue.columns import CONDITIONAL_REVENUE, LABEL, PAYER_PROBABILITY, P
 from cohortvalue.functions.value import conditional_revenue, expected_value
 from cohortvalue.models.boosting import fit_classifier, fit_regressor, splits_needed
 from cohortvalue.models.calibration import fit_calibrator
-from cohortvalue.models.vectors import FEATURES, feature_vector
+from cohortvalue.models.fills import FillValues
+from cohortvalue.models.vectors import FEATURES, INPUTS, feature_vector
 from cohortvalue.operators.matrix import TrainingData, prepare_scoring, prepare_training
 from cohortvalue.operators.priors import CountryPrior
-from cohortvalue.operators.splits import SPLITS, VAL
+from cohortvalue.operators.splits import SPLITS, TRAIN, VAL
 from cohortvalue.session import run_together
 from cohortvalue.settings import PRODUCTION, ModelSettings
 
@@ -58,6 +59,7 @@ class ValueModel(Model):
     def __init__(
         self,
         settings: ModelSettings,
+        fills: FillValues,
         prior: CountryPrior | None,
         classifier: Model,
         calibrator: Transformer,
@@ -65,6 +67,7 @@ class ValueModel(Model):
     ) -> None:
         super().__init__()
         self.settings = settings
+        self.fills = fills
         self.prior = prior
         self.classifier = classifier
         self.calibrator = calibrator
@@ -72,16 +75,26 @@ class ValueModel(Model):
 
     def adjusted(self, calibrator: Transformer | None = None, **changes: object) -> ValueModel:
         """The same trees and prior under another calibrator, or under settings that need no refit, such as the gate."""
-        settings = replace(self.settings, **changes)
-        return ValueModel(settings, self.prior, self.classifier, calibrator or self.calibrator, self.regressor)
+        settings, calibrator = replace(self.settings, **changes), calibrator or self.calibrator
+        return ValueModel(settings, self.fills, self.prior, self.classifier, calibrator, self.regressor)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         users = dataset.drop(RAW_SCORE, PAYER_PROBABILITY, CONDITIONAL_REVENUE, PREDICTION)
-        return self.score_prepared(prepare_scoring(users, self.settings.stored_features, self.prior))
+        return self.score_inputs(self.with_inputs(users))
+
+    def with_inputs(self, users: DataFrame) -> DataFrame:
+        """Check a feature table, and add the country prior and the array of values that the trees will see."""
+        prepared = prepare_scoring(users, self.settings.stored_features, self.prior)
+        return self.fills.with_inputs(prepared, self.settings.inputs)
 
     def score_prepared(self, users: DataFrame) -> DataFrame:
         """Score rows that already hold the country prior, such as those of ``TrainingData``."""
-        raw = with_raw_score(_with_vector(users, self.settings), self.classifier, self.settings)
+        return self.score_inputs(self.fills.with_inputs(users, self.settings.inputs))
+
+    def score_inputs(self, users: DataFrame) -> DataFrame:
+        """Score the rows of ``with_inputs``."""
+        vectors = users.select("*", feature_vector(self.settings.inputs, F.col(INPUTS))).drop(INPUTS)
+        raw = with_raw_score(vectors, self.classifier, self.settings)
         staged = with_conditional_revenue(self.calibrator.transform(raw), self.regressor, self.settings)
         return with_prediction(staged.drop(FEATURES), self.settings.gate)
 
@@ -112,6 +125,8 @@ class ValueEstimator(Estimator):
         classified = splits_needed(settings.classifier, self.classifier)
         regressed = splits_needed(settings.regressor, self.regressor)
         data.require(users=SPLITS, payers=sorted({*classified, *regressed}), others=classified)
+        fills = FillValues.fit(data.split(TRAIN), settings)
+        data = replace(data, rows=fills.completed(data.rows))
 
         def first_stage() -> tuple[Model, Transformer]:
             classifier = fit_classifier(data, settings, self.classifier).model
@@ -121,4 +136,4 @@ class ValueEstimator(Estimator):
             data.rows.sparkSession, [first_stage, partial(fit_regressor, data, settings, self.regressor)]
         )
         prior = data.prior if settings.country_prior else None
-        return ValueModel(settings, prior, classifier, calibrator, second_stage.model)
+        return ValueModel(settings, fills, prior, classifier, calibrator, second_stage.model)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -20,12 +19,11 @@ def output_weights(model: BoostedTrees) -> list[float]:
     return [scale * weight for weight in model.treeWeights]
 
 
-def leaf_outputs(model: BoostedTrees) -> list[list[float]]:
-    """What each leaf adds to the model's output, by tree and by the leaf numbers of ``leafCol``."""
-    trees = re.split(r"^ *Tree \d+.*$", model.toDebugString, flags=re.MULTILINE)[1:]
+def leaf_outputs(spark: SparkSession, model: BoostedTrees) -> list[list[float]]:
+    """What each leaf adds to the model's output, by tree and from left to right, as ``leafCol`` numbers them."""
     return [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        for tree, weight in zip(trees, output_weights(model), strict=True)
+        [weight * node.prediction for _, node in sorted(nodes.items()) if node.leftChild < 0]
+        for nodes, weight in zip(tree_nodes(spark, model), output_weights(model), strict=True)
     ]
 
 
@@ -46,4 +44,6 @@ def first_trees(spark: SparkSession, model: BoostedTrees, count: int) -> Boosted
     full = model._java_obj
     constructor = getattr(spark._jvm, full.getClass().getName())
     shortened = constructor(full.uid(), full.trees()[:count], full.treeWeights()[:count])
-    return model._copyValues(type(model)(shortened))
+    copy = model._copyValues(type(model)(shortened))
+    copy._transfer_params_to_java()
+    return copy

@@ -3,68 +3,45 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortvalue.columns import USER
-from cohortvalue.sources.workspace import materialize, stage_table
+from cohortvalue.sources.workspace import materialize
 
+INPUTS = "_inputs"
 FEATURES = "_features"
 OUTCOME = "_outcome"
 WEIGHT = "_weight"
 
-# Up to this many users, each is a training row. Beyond, no row stands for more than one such part of them.
-SAMPLING_UNITS = 200_000
 MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 1_000_000
+MAX_ROWS_PER_TASK = 500_000
+# Up to this many tasks, more rows make more tasks. Beyond, they make larger ones until those are full.
+SMALL_TASKS = 32
 
-_KEY = "_key"
 
+def feature_array(features: Sequence[str], fills: Mapping[str, str] | None = None) -> Column:
+    """The features as the trees see them. A null or NaN one takes its SQL expression in ``fills``, or else 0."""
+    values = (f"coalesce(nanvl(double(`{name}`), NULL), {(fills or {}).get(name, '0D')})" for name in features)
+    return F.expr(f"array({', '.join(values)})")
 
-def feature_array(features: Sequence[str]) -> Column:
-    """The features as the trees see them. They record activity, so a null or NaN one reads as none: 0."""
-    values = ", ".join(f"nanvl(coalesce(double(`{name}`), 0D), 0D)" for name in features)
-    return F.expr(f"array({values})")
 
-
-def feature_vector(features: Sequence[str]) -> Column:
-    """The features as a Spark ML vector. Stating its length saves the job that would find it out."""
+def feature_vector(features: Sequence[str], values: Column | None = None) -> Column:
+    """The features, or a ready array of them, as a Spark ML vector. Stating its length saves a job to find it out."""
     metadata = {"ml_attr": {"num_attrs": len(features)}}
-    return array_to_vector(feature_array(features)).alias(FEATURES, metadata=metadata)
+    return array_to_vector(feature_array(features) if values is None else values).alias(FEATURES, metadata=metadata)
 
 
-def training_set(
-    users: DataFrame, features: Sequence[str], outcome: Column, weight: Column, size: int, units: int = SAMPLING_UNITS
-) -> DataFrame:
-    """``size`` users as a materialized, weighted training set.
+def training_set(users: DataFrame, features: Sequence[str], outcome: Column, weight: Column, size: int) -> DataFrame:
+    """``size`` users as a materialized training set of one weighted row each.
 
-    Its layout does not depend on how the users were stored, so a seeded fit samples the same rows every time.
+    Spark ML samples rows partition by partition. The layout therefore depends on the users alone, not on how they
+    were stored or on the cluster, and a seeded fit gives the same model anywhere.
     """
-    rows = users.select(F.col(USER).alias(_KEY), *features, outcome.cast("double").alias(OUTCOME), weight.alias(WEIGHT))
-    if size > units:
-        rows = stage_table(_merge_alike(rows, features, size / units), "training-rows")
-        size = rows.count()
-    spread = rows.repartition(_task_count(users, size), _KEY).sortWithinPartitions(_KEY)
+    tasks = max(2, min(SMALL_TASKS, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK))
+    rows = users.select(USER, *features, outcome.cast("double").alias(OUTCOME), weight.alias(WEIGHT))
+    spread = rows.repartition(tasks, USER).sortWithinPartitions(USER)
     return materialize(spread.select(feature_vector(features), OUTCOME, WEIGHT))
-
-
-def _merge_alike(rows: DataFrame, features: Sequence[str], max_users: float) -> DataFrame:
-    """Merge users with equal features and outcome into weighted rows of at most ``max_users`` each.
-
-    Most users do next to nothing, so few distinct rows remain. They give trees the same statistics for a fraction
-    of the work in each of their thousands of passes, and the limit keeps row sampling fine-grained.
-    """
-    alike = rows.groupBy(*features, OUTCOME)
-    merged = alike.agg(F.ceil(F.count("*") / max_users).alias("_parts"), F.sum(WEIGHT).alias(WEIGHT))
-    parts = merged.withColumn("_part", F.explode(F.sequence(F.lit(1), "_parts")))
-    key = F.xxhash64(*features, OUTCOME, "_part")
-    return parts.select(key.alias(_KEY), *features, OUTCOME, (F.col(WEIGHT) / F.col("_parts")).alias(WEIGHT))
-
-
-def _task_count(users: DataFrame, rows: int) -> int:
-    """Use the cluster's cores where each gets enough rows to be worth a task, and more tasks if they get too many."""
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    return max(2, min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)), math.ceil(rows / MAX_ROWS_PER_TASK))

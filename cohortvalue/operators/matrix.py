@@ -39,6 +39,7 @@ class TrainingData:
     rows: DataFrame
     dates: SplitDates
     sizes: Mapping[str, SplitSize]
+    cap: float | None
     prior: CountryPrior | None
 
     def split(self, name: str) -> DataFrame:
@@ -59,18 +60,21 @@ class TrainingData:
             raise InputError(f"Cannot fit the model: {problems} ({starts})")
 
 
-def prepare_training(users: DataFrame, settings: ModelSettings = PRODUCTION) -> TrainingData:
+def prepare_training(
+    users: DataFrame, settings: ModelSettings = PRODUCTION, dates: SplitDates | None = None
+) -> TrainingData:
     """Split a stored feature table, derive the target and fit the prior on its training users.
 
-    Users without a label or a signup date can be neither learnt from nor judged, and are left out.
+    Users without a label or a signup date can be neither learnt from nor judged, and are left out. ``dates``
+    replaces the split by shares of the period.
     """
     require_columns(users.columns, [USER, SIGNUP, COUNTRY, *settings.stored_features, LABEL], "The feature table")
     spark = users.sparkSession
     users = users.where(is_known(F.col(LABEL)) & F.col(SIGNUP).isNotNull())
     find_dates = partial(SplitDates.of, users, settings.split)
-    if settings.target.cap_on_train_only:
-        dates = find_dates()
-        cap = _cap(users.where(dates.holds(TRAIN)), settings)
+    if dates or settings.target.cap_on_train_only:
+        dates = dates or find_dates()
+        cap = _cap(users.where(dates.holds(TRAIN)) if settings.target.cap_on_train_only else users, settings)
     else:
         dates, cap = run_together(spark, [find_dates, partial(_cap, users, settings)])
 
@@ -82,7 +86,7 @@ def prepare_training(users: DataFrame, settings: ModelSettings = PRODUCTION) ->
     sizes |= {row[SPLIT]: SplitSize(row.users, row.payers, row.positive_weight) for row in balance}
     weight = F.when(dates.holds(TRAIN) & payer, sizes[TRAIN].positive_weight).otherwise(1.0)
     rows = rows.withColumn(CLASS_WEIGHT, weight)
-    return TrainingData(prior.transform(rows) if prior else rows, dates, sizes, prior)
+    return TrainingData(prior.transform(rows) if prior else rows, dates, sizes, cap, prior)
 
 
 def _cap(users: DataFrame, settings: ModelSettings) -> float | None:

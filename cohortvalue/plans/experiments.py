@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.columns import CONDITIONAL_REVENUE, EARLY_REVENUE, PAYER_PROBABILITY, PREDICTION, SPLIT, TARGET, USER
 from cohortvalue.models.attribution import attribution_summary, attributions
-from cohortvalue.models.boosting import FittedStage, fit_classifier, fit_regressor
+from cohortvalue.models.boosting import CLASSIFIER, REGRESSOR, FittedStage, fit_classifier, fit_regressor
 from cohortvalue.models.hurdle import ValueEstimator, ValueModel, calibrate
 from cohortvalue.operators.errors import REPORT_METRICS
 from cohortvalue.operators.matrix import TrainingData, prepare_training
@@ -23,7 +23,6 @@ from cohortvalue.settings import CALIBRATION_METHODS, EXPERIMENT, ModelSettings,
 from cohortvalue.sources.tables import read_users, small_table, write_reports, write_table
 from cohortvalue.sources.workspace import materialize
 
-CLASSIFIER, REGRESSOR = "classifier", "regressor"
 COMPARISON_METRICS = (*REPORT_METRICS, *RANKING_METRICS)
 # Feature sets are compared under a stricter gate than the one finally used.
 SCENARIO_GATE = 0.05

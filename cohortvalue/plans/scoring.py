@@ -20,6 +20,8 @@ from cohortvalue.columns import (
     SIGNUP,
     USER,
 )
+from cohortvalue.models.attribution import attributions
+from cohortvalue.models.boosting import CLASSIFIER, REGRESSOR
 from cohortvalue.models.bundle import Bundle
 from cohortvalue.operators.cohorts import cohort_forecast
 from cohortvalue.operators.features import user_features
@@ -84,6 +86,19 @@ def score(
     return Predictions(scores, *run_together(spark, writes))
 
 
+def explain(spark: SparkSession, model_path: str, input_path: str, output_path: str) -> DataFrame:
+    """Write each input row's Shapley contributions to both stages of a saved model, and return them as read back."""
+    model = Bundle.load(spark, model_path).model
+    users = model.with_inputs(read_users(spark, input_path, labelled=False, settings=model.settings))
+
+    def explained(stage: str) -> DataFrame:
+        rows = users.withColumn("stage", F.lit(stage))
+        return attributions(getattr(model, stage), rows, model.settings.inputs, [USER, COUNTRY, "stage"])
+
+    first, second = run_together(spark, [partial(explained, stage) for stage in (CLASSIFIER, REGRESSOR)])
+    return write_table(first.union(second), output_path)
+
+
 def backtest(spark: SparkSession, model_path: str, log_path: str, reports_path: str) -> dict[str, float | None]:
     """Score a log's users and measure the predictions against the uncapped labels that billing has since settled."""
     scored = scored_users(spark, model_path, log_path, raw_events=True).select(USER, PAYER_PROBABILITY, PREDICTION)

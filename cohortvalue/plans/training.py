@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortvalue.columns import PAYER_PROBABILITY, PREDICTION, TARGET, USER
-from cohortvalue.models.bundle import Bundle
-from cohortvalue.models.hurdle import ValueEstimator
+from cohortvalue.models.boosting import CLASSIFIER, REGRESSOR, classifier_curve, regressor_curve
+from cohortvalue.models.bundle import Bundle, Curve
+from cohortvalue.models.gaps import missing_feature_impact
+from cohortvalue.models.hurdle import ValueEstimator, ValueModel
 from cohortvalue.operators.features import user_features
-from cohortvalue.operators.matrix import prepare_training
+from cohortvalue.operators.matrix import TrainingData, prepare_training
 from cohortvalue.operators.scorecards import overall_metrics
-from cohortvalue.operators.splits import SPLITS, TEST
+from cohortvalue.operators.splits import SPLITS, TEST, VAL
+from cohortvalue.session import run_together
 from cohortvalue.settings import PRODUCTION, ModelSettings
 from cohortvalue.sources.tables import read_event_log, small_table
 from cohortvalue.sources.workspace import materialize, stage_table
@@ -22,20 +27,61 @@ logger = logging.getLogger(__name__)
 
 
 def train(spark: SparkSession, log_path: str, model_path: str, settings: ModelSettings = PRODUCTION) -> Bundle:
-    """Build features, fit on the earlier users, test on the newest, and save the model with its test metrics."""
-    raw = read_event_log(spark, log_path, labelled=True)
-    data = prepare_training(stage_table(user_features(raw, labelled=True, spec=settings.spec), "users"), settings)
-    sizes = {f"{split}_users": data.sizes[split].users for split in SPLITS}
-    logger.info("Fitting on %s", sizes)
-
-    model = ValueEstimator(settings).fit_prepared(data)
-    tested = materialize(model.score_prepared(data.split(TEST)).select(USER, TARGET, PAYER_PROBABILITY, PREDICTION))
-    bundle = Bundle(model, sizes | overall_metrics(tested, TARGET))
+    """Build features, fit on the earlier users, test on the newest, and save the model with its figures."""
+    bundle = fit_bundle(_users_of_log(spark, log_path, settings), settings)
     bundle.save(spark, model_path)
     logger.info("Saved the model to %s with %s", model_path, bundle.metrics)
     return bundle
 
 
+def fit_bundle(data: TrainingData, settings: ModelSettings) -> Bundle:
+    """Fit a model, trace both stages tree by tree on validation users, and measure the whole on test users."""
+    logger.info("Fitting on %s", data.sizes)
+    model, val = ValueEstimator(settings).fit_prepared(data), data.sizes[VAL]
+
+    def traced(stage: str, users: int, measure: Callable) -> tuple[str, Curve]:
+        return stage, Curve(users, list(measure(data, settings, getattr(model, stage))))
+
+    data = replace(data, rows=model.fills.completed(data.rows))
+    metrics, *curves = run_together(
+        data.rows.sparkSession,
+        [
+            partial(held_out_metrics, model, data),
+            partial(traced, CLASSIFIER, val.users, classifier_curve),
+            partial(traced, REGRESSOR, val.payers, regressor_curve),
+        ],
+    )
+    return Bundle(model, metrics, dict(curves))
+
+
+def held_out_metrics(model: ValueModel, data: TrainingData) -> dict[str, float | None]:
+    """The size of each split, and how a model, with its own country prior, does on the test users."""
+    tested = materialize(model.transform(data.split(TEST)).select(USER, TARGET, PAYER_PROBABILITY, PREDICTION))
+    return {f"{split}_users": data.sizes[split].users for split in SPLITS} | overall_metrics(tested, TARGET)
+
+
+def measure_missing_features(spark: SparkSession, model_path: str, log_path: str) -> DataFrame:
+    """What a saved model loses without each feature, on the test users of the log that it was trained on."""
+    model = Bundle.load(spark, model_path).model
+    data = _users_of_log(spark, log_path, replace(model.settings, country_prior=None))
+    return missing_feature_impact(model, data.split(TEST))
+
+
+def _users_of_log(spark: SparkSession, log_path: str, settings: ModelSettings) -> TrainingData:
+    raw = read_event_log(spark, log_path, labelled=True)
+    return prepare_training(stage_table(user_features(raw, labelled=True, spec=settings.spec), "users"), settings)
+
+
+def curves_table(spark: SparkSession, curves: Mapping[str, Curve]) -> DataFrame:
+    """A row for each tree of each stage."""
+    rows = (
+        {"stage": stage, "boost_round": at, "trees": len(curve.metrics), "val_users": curve.users, "val_metric": metric}
+        for stage, curve in curves.items()
+        for at, metric in enumerate(curve.metrics, start=1)
+    )
+    return small_table(spark, rows, "stage string, boost_round int, trees int, val_users long, val_metric double")
+
+
 def metrics_table(spark: SparkSession, metrics: Mapping[str, float | None]) -> DataFrame:
     """Named figures as one row: counts as bigint, the rest as double."""
     schema = ", ".join(f"{name} {'long' if isinstance(value, int) else 'double'}" for name, value in metrics.items())

@@ -1,7 +1,7 @@
 """Ready-made reports and jobs over a data folder, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-The folder holds the Parquet tables described in ``inputs``. Whatever a query writes goes to a new folder under
-``spark.checkpoint.dir``; the jobs in ``cohortvalue.plans`` take explicit paths instead.
+The folder holds the Parquet tables described in ``inputs``. Whatever a query writes goes to its ``output``, by
+default the data folder's own place under ``spark.cohortvalue.output.dir``, where a rerun replaces it.
 
 Where SQL can state a result, a DuckDB statement of it stands beside the query. The tests compare the two.
 """

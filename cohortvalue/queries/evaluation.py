@@ -8,29 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortvalue.columns import LABEL, PREDICTION, USER
 from cohortvalue.models import calibration
-from cohortvalue.operators import errors, gates, ranking, scorecards
+from cohortvalue.operators import bootstrap, errors, gates, ranking, scorecards
 from cohortvalue.plans.scoring import write_cohort_predictions, write_user_predictions
 from cohortvalue.queries.common_sql import PREDICTIONS
-from cohortvalue.queries.inputs import PAYER_SCORE, as_predictions, labelled_predictions, model_scores, with_known_label
+from cohortvalue.queries.inputs import (
+    PAYER_SCORE,
+    as_predictions,
+    labelled_predictions,
+    model_scores,
+    output_path,
+    with_known_label,
+)
 from cohortvalue.settings import GATE
-from cohortvalue.sources.workspace import fresh_folder
 
 
 def user_predictions(
-    spark: SparkSession, data_dir: str, gate: float | None = GATE, extra_columns: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    gate: float | None = GATE,
+    extra_columns: Sequence[str] = (),
+    output: str | None = None,
 ) -> DataFrame:
     """Combine stage scores into each user's gated expected value and publish the user table."""
+    output = output or output_path(spark, data_dir, "user_predictions")
     scored = as_predictions(model_scores(spark, data_dir), gate=gate)
-    return write_user_predictions(scored, fresh_folder(spark, "user-predictions"), extra_columns)
+    return write_user_predictions(scored, output, extra_columns)
 
 
 USER_PREDICTIONS_SQL = f"WITH {PREDICTIONS} SELECT user_id, country, first_event_date, predicted_ltv FROM predictions"
 
 
-def cohort_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the mean predicted value of each signup cohort."""
+    output = output or output_path(spark, data_dir, "cohort_predictions")
     scored = as_predictions(model_scores(spark, data_dir))
-    return write_cohort_predictions(scored, fresh_folder(spark, "cohort-predictions"))
+    return write_cohort_predictions(scored, output)
 
 
 COHORT_PREDICTIONS_SQL = f"""
@@ -244,3 +256,8 @@ FROM (SELECT *, (rank() OVER by_score + count(*) OVER by_score) / 2 AS mid_rank,
       FROM labelled WHERE country IS NOT NULL WINDOW by_score AS (PARTITION BY country ORDER BY payer_score))
 GROUP BY country
 """
+
+
+def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error, revenue ratio, ROC area and top capture with 95% intervals, as a few big spenders can move them all."""
+    return bootstrap.metric_intervals(labelled_predictions(spark, data_dir), LABEL)

@@ -7,14 +7,14 @@ from cohortvalue.operators.cleaning import clean_events_with_repeats
 from cohortvalue.operators.window import early_events
 from cohortvalue.plans import preparation
 from cohortvalue.queries.common_sql import APP_EVENTS, PROFILES, USABLE_LABEL, as_date, without_nan
-from cohortvalue.queries.inputs import app_events, table_path
+from cohortvalue.queries.inputs import app_events, output_path, table_path
 from cohortvalue.sources.schemas import LABELLED_EVENTS
-from cohortvalue.sources.workspace import fresh_folder
 
 
-def clean_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_event_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the typed log without repeats, rows lacking a country, or unusable labels."""
-    return preparation.write_clean_log(spark, table_path(data_dir, "app_events"), fresh_folder(spark, "clean-log"))
+    output = output or output_path(spark, data_dir, "clean_log")
+    return preparation.write_clean_log(spark, table_path(data_dir, "app_events"), output)
 
 
 CLEAN_EVENT_LOG_SQL = f"WITH {APP_EVENTS} SELECT * FROM clean"
@@ -32,9 +32,10 @@ FROM window_rows
 """
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rows and users that each cleaning and window rule removes; the removed rows are written with their reason."""
-    return preparation.audit_cleaning(spark, table_path(data_dir, "app_events"), fresh_folder(spark, "removed-events"))
+    output = output or output_path(spark, data_dir, "removed_events")
+    return preparation.audit_cleaning(spark, table_path(data_dir, "app_events"), output)
 
 
 CLEANING_FUNNEL_SQL = f"""

@@ -10,15 +10,16 @@ from cohortvalue.plans.exploration import explore
 from cohortvalue.queries.common_sql import APP_EVENTS, EVENTS, FEATURES, PROFILES, VARIANTS
 from cohortvalue.queries.event_log import observation_window, user_dimension
 from cohortvalue.queries.feature_tables import target_variants
-from cohortvalue.queries.inputs import app_events, labelled_users, table_path
+from cohortvalue.queries.inputs import app_events, labelled_users, output_path, table_path
 from cohortvalue.settings import DEFAULT_SPEC
 from cohortvalue.sources.tables import write_table
-from cohortvalue.sources.workspace import fresh_folder, materialize
+from cohortvalue.sources.workspace import materialize
 
 
-def explore_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def explore_event_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every report on the raw log and the feature table for experiments; return the headline figures."""
-    return explore(spark, table_path(data_dir, "app_events"), fresh_folder(spark, "exploration"))
+    output = output or output_path(spark, data_dir, "exploration")
+    return explore(spark, table_path(data_dir, "app_events"), output)
 
 
 EXPLORE_EVENT_LOG_SQL = f"""
@@ -205,10 +206,11 @@ FROM (SELECT first_year_revenue AS y FROM labelled_users)
 """
 
 
-def early_revenue_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_revenue_correlation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How closely revenue in the first 15 days tracks first-year revenue; the per-user pairs are written."""
+    output = output or output_path(spark, data_dir, "revenue_pairs")
     activity = features.user_activity(observation_window(spark, data_dir), labelled=True)
-    pairs = write_table(features.revenue_pairs(activity), fresh_folder(spark, "revenue-pairs"))
+    pairs = write_table(features.revenue_pairs(activity), output)
     return correlation.pair_correlation(pairs, EARLY_REVENUE, LABEL)
 
 

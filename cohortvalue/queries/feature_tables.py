@@ -33,17 +33,16 @@ from cohortvalue.queries.common_sql import (
     VARIANTS,
     without_nan,
 )
-from cohortvalue.queries.inputs import labelled_users, ready_users, table_path
+from cohortvalue.queries.inputs import labelled_users, output_path, ready_users, table_path
 from cohortvalue.settings import DEFAULT_SPEC, EXPERIMENT, PRODUCTION
 from cohortvalue.sources.tables import write_table
-from cohortvalue.sources.workspace import fresh_folder
 
 SAMPLE_SIZE = 5000
 
 
-def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_training_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the training table: one row per mature user with the features of their first 15 days and four targets."""
-    output = fresh_folder(spark, "training-features")
+    output = output or output_path(spark, data_dir, "training_features")
     return preparation.write_training_features(spark, table_path(data_dir, "app_events"), output)
 
 
@@ -56,19 +55,20 @@ FROM (SELECT *, least(first_year_revenue, quantile_cont(first_year_revenue, 0.99
 """
 
 
-def build_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_scoring_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the same features for the users of the unlabelled log."""
-    output = fresh_folder(spark, "scoring-features")
+    output = output or output_path(spark, data_dir, "scoring_features")
     return preparation.write_scoring_features(spark, table_path(data_dir, "scoring_events"), output)
 
 
 BUILD_SCORING_FEATURES_SQL = f"WITH {SCORING_EVENTS} SELECT * FROM users"
 
 
-def attach_settled_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_settled_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Newer users with the labels that billing settled a year on; the usable ones are written as a training table."""
+    output = output or output_path(spark, data_dir, "settled_training")
     log, reports = table_path(data_dir, "scoring_events"), table_path(data_dir, "settled_labels")
-    users = preparation.write_settled_training_table(spark, log, reports, fresh_folder(spark, "settled-training"))
+    users = preparation.write_settled_training_table(spark, log, reports, output)
     return users.select(USER, SIGNUP, COUNTRY, EARLY_REVENUE, LABEL, USABLE)
 
 
@@ -109,10 +109,11 @@ def target_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 TARGET_VARIANTS_SQL = f"WITH {VARIANTS} SELECT user_id, COLUMNS('^first_year_revenue') FROM variants"
 
 
-def country_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_prior(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the mean capped revenue of training users per country, with the fallback for unseen countries."""
+    output = output or output_path(spark, data_dir, "country_prior")
     prior = prepare_training(labelled_users(spark, data_dir)).prior
-    return write_table(prior.to_table(), fresh_folder(spark, "country-prior"))
+    return write_table(prior.to_table(), output)
 
 
 COUNTRY_PRIOR_SQL = f"""

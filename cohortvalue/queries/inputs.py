@@ -1,4 +1,4 @@
-"""The tables of a data folder.
+"""The tables of a data folder, and where and how the queries on it run.
 
 ``app_events``      the raw, labelled event log
 ``scoring_events``  the raw log of newer users, without labels
@@ -10,6 +10,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +20,31 @@ from cohortvalue.columns import CONDITIONAL_REVENUE, LABEL, PAYER_PROBABILITY
 from cohortvalue.functions.numeric import is_known
 from cohortvalue.functions.value import conditional_revenue
 from cohortvalue.models.hurdle import with_prediction
-from cohortvalue.settings import GATE
-from cohortvalue.sources import schemas
+from cohortvalue.settings import GATE, ModelSettings
+from cohortvalue.sources import files, schemas
 from cohortvalue.sources.tables import read_table, read_users
+from cohortvalue.sources.workspace import output_folder
 
 PAYER_SCORE = "payer_score"
+TREE_LIMIT_VARIABLE = "COHORTVALUE_MAX_TREES"
 
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The lasting place of one of a data folder's outputs: the same in every application."""
+    source = files.qualified(spark, data_dir)
+    return f"{output_folder(spark)}/{hashlib.sha256(source.encode()).hexdigest()[:12]}/{name}"
+
+
+def within_run_limit(settings: ModelSettings) -> ModelSettings:
+    """The settings as they are, unless a trial run limits every ensemble through ``COHORTVALUE_MAX_TREES``."""
+    limit = os.environ.get(TREE_LIMIT_VARIABLE)
+    return settings.with_tree_limit(int(limit)) if limit else settings
+
+
 def app_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "app_events"), schemas.LABELLED_EVENTS)
 

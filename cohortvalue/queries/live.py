@@ -1,6 +1,6 @@
 """Tables that are kept current. Each query feeds a whole stored table through its job and returns the final state.
 
-The job keeps its tables in a new folder. Given the ``folder`` of an interrupted run, it resumes from there.
+The job keeps its tables in a new folder among the lasting outputs. Given the ``folder`` of an earlier run, it resumes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +10,20 @@ from cohortvalue.plans import refresh
 from cohortvalue.queries import inputs
 from cohortvalue.queries.common_sql import APP_EVENTS, CURRENT_LABELS, PREDICTIONS, RETENTION, SCORING_EVENTS
 from cohortvalue.queries.production import saved_model
-from cohortvalue.sources.workspace import fresh_folder
+from cohortvalue.sources.files import new_version
 from cohortvalue.streaming.events import CleanLog, DailyEventRevenue, LiveFeatures, LiveRetention
 from cohortvalue.streaming.replay import replay
 from cohortvalue.streaming.users import CurrentLabels, LiveCohortForecast, LiveScoring
 from cohortvalue.streaming.windows import ClosedWindows
 
 
+def _new_store(spark: SparkSession, data_dir: str, name: str) -> str:
+    return new_version(inputs.output_path(spark, data_dir, f"stores/{name}"))
+
+
 def stream_clean_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest the event feed into a clean, typed log that holds each event once."""
-    job = CleanLog(spark, folder or fresh_folder(spark, "ingest"))
+    job = CleanLog(spark, folder or _new_store(spark, data_dir, "ingest"))
     return replay(inputs.scoring_events(spark, data_dir), job, RECEIVED_AT)
 
 
@@ -28,7 +32,7 @@ STREAM_CLEAN_EVENTS_SQL = f"WITH {SCORING_EVENTS} SELECT * FROM clean"
 
 def stream_user_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the scoring features current from the event feed, ending equal to the batch build."""
-    job = LiveFeatures(spark, folder or fresh_folder(spark, "live-features"))
+    job = LiveFeatures(spark, folder or _new_store(spark, data_dir, "live_features"))
     return replay(inputs.scoring_events(spark, data_dir), job, RECEIVED_AT)
 
 
@@ -37,7 +41,7 @@ STREAM_USER_FEATURES_SQL = f"WITH {SCORING_EVENTS} SELECT * FROM users"
 
 def stream_closed_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Emit each user's early activity once their 15 days are over, and set aside events that arrive afterwards."""
-    job = ClosedWindows(spark, folder or fresh_folder(spark, "closed-windows"))
+    job = ClosedWindows(spark, folder or _new_store(spark, data_dir, "closed_windows"))
     return replay(inputs.scoring_events(spark, data_dir), job, RECEIVED_AT)
 
 
@@ -56,7 +60,7 @@ FROM used WHERE received_at < closes_at AND closes_at <= (SELECT max(received_at
 
 def stream_cohort_retention(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the retention grid of new cohorts current as their events arrive."""
-    job = LiveRetention(spark, folder or fresh_folder(spark, "live-retention"))
+    job = LiveRetention(spark, folder or _new_store(spark, data_dir, "live_retention"))
     return replay(inputs.scoring_events(spark, data_dir), job, RECEIVED_AT)
 
 
@@ -65,7 +69,7 @@ STREAM_COHORT_RETENTION_SQL = f"WITH {SCORING_EVENTS}, {RETENTION} SELECT * FROM
 
 def stream_daily_event_revenue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep events, users and revenue per day and event name current, correcting past days for late events."""
-    job = DailyEventRevenue(spark, folder or fresh_folder(spark, "daily-revenue"))
+    job = DailyEventRevenue(spark, folder or _new_store(spark, data_dir, "daily_revenue"))
     return replay(inputs.scoring_events(spark, data_dir), job, RECEIVED_AT)
 
 
@@ -77,16 +81,17 @@ FROM clean WHERE event_date IS NOT NULL AND event_name IS NOT NULL GROUP BY ALL
 """
 
 
-def stream_score_users(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_score_users(
+    spark: SparkSession, data_dir: str, folder: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Score feature files with the saved model as they arrive, appending to the prediction table."""
-    users = inputs.ready_users(spark, data_dir)
-    job = LiveScoring(spark, folder or fresh_folder(spark, "live-scores"), saved_model(spark, data_dir))
-    return replay(users, job)
+    users, model = inputs.ready_users(spark, data_dir), saved_model(spark, data_dir, model_path)
+    return replay(users, LiveScoring(spark, folder or _new_store(spark, data_dir, "live_scores"), model))
 
 
 def stream_cohort_predictions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each cohort's mean predicted value current as user scores arrive."""
-    job = LiveCohortForecast(spark, folder or fresh_folder(spark, "live-cohorts"))
+    job = LiveCohortForecast(spark, folder or _new_store(spark, data_dir, "live_cohorts"))
     return replay(inputs.model_scores(spark, data_dir), job, prepare=inputs.as_predictions)
 
 
@@ -99,7 +104,7 @@ FROM predictions WHERE first_event_date IS NOT NULL GROUP BY 1
 
 def merge_settled_labels(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep one current label per user from billing reports that come with corrections, copies and delays."""
-    job = CurrentLabels(spark, folder or fresh_folder(spark, "labels"))
+    job = CurrentLabels(spark, folder or _new_store(spark, data_dir, "labels"))
     return replay(inputs.settled_labels(spark, data_dir), job, SETTLED_AT)
 
 
@@ -108,14 +113,16 @@ MERGE_SETTLED_LABELS_SQL = f"WITH {CURRENT_LABELS} SELECT * FROM current_labels"
 
 def refresh_user_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the labelled log into stored training features month by month, ending equal to the full build."""
-    log, store = inputs.table_path(data_dir, "app_events"), folder or fresh_folder(spark, "features")
+    log, store = inputs.table_path(data_dir, "app_events"), folder or _new_store(spark, data_dir, "features")
     return refresh.refresh_features(spark, log, store)
 
 
 REFRESH_USER_FEATURES_SQL = f"WITH {APP_EVENTS} SELECT * FROM users"
 
 
-def refresh_predictions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def refresh_predictions(
+    spark: SparkSession, data_dir: str, folder: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """After each month of events, score only changed or newly mature users and merge them into the predictions."""
-    log, store = inputs.table_path(data_dir, "scoring_events"), folder or fresh_folder(spark, "predictions")
-    return refresh.refresh_predictions(spark, saved_model(spark, data_dir), log, store)
+    log, store = inputs.table_path(data_dir, "scoring_events"), folder or _new_store(spark, data_dir, "predictions")
+    return refresh.refresh_predictions(spark, saved_model(spark, data_dir, model_path), log, store)

@@ -1,6 +1,6 @@
 """Fitting, explaining and comparing models on the stored feature table.
 
-Each query takes optional ``settings``; pass ``PRODUCTION`` or ``EXPERIMENT`` for ensembles of full length.
+Each query takes optional ``settings``. By default its ensembles have their full length, or stop by patience.
 """
 
 from dataclasses import replace
@@ -16,119 +16,125 @@ from cohortvalue.operators.matrix import prepare_training
 from cohortvalue.operators.splits import SPLITS, TEST, VAL
 from cohortvalue.plans import experiments
 from cohortvalue.plans.experiments import Experiment
+from cohortvalue.plans.retraining import walk_forward
 from cohortvalue.plans.study import run_study
-from cohortvalue.queries.inputs import labelled_users, table_path
-from cohortvalue.queries.production import QUICK_PRODUCTION, QUICK_TREES
-from cohortvalue.settings import EXPERIMENT, ModelSettings
-from cohortvalue.sources.workspace import fresh_folder
+from cohortvalue.queries.inputs import labelled_users, output_path, table_path, within_run_limit
+from cohortvalue.settings import EXPERIMENT, PRODUCTION, ModelSettings
+from cohortvalue.sources.files import new_version
 
-QUICK_EXPERIMENT = EXPERIMENT.with_tree_limit(QUICK_TREES)
-# A learning curve has to outlast the patience to show whether the quick ensembles had stalled.
-STOPPABLE_EXPERIMENT = EXPERIMENT.with_tree_limit(QUICK_TREES + EXPERIMENT.classifier.patience)
 
-
-def payer_classifier(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_PRODUCTION) -> DataFrame:
+def payer_classifier(spark: SparkSession, data_dir: str, settings: ModelSettings = PRODUCTION) -> DataFrame:
     """The production classifier alone: every user's own and calibrated probability of paying."""
     data = prepare_training(labelled_users(spark, data_dir), settings)
     data.require(users=SPLITS)
-    classifier = fit_classifier(data, settings).model
+    classifier = fit_classifier(data, within_run_limit(settings)).model
     calibrator = hurdle.calibrate(data, classifier, settings)
     scored = calibrator.transform(hurdle.with_raw_score(data.rows, classifier, settings))
     return scored.select(USER, SPLIT, IS_PAYER, RAW_SCORE, PAYER_PROBABILITY)
 
 
-def revenue_regressor(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_PRODUCTION) -> DataFrame:
+def revenue_regressor(spark: SparkSession, data_dir: str, settings: ModelSettings = PRODUCTION) -> DataFrame:
     """The production regressor alone, fitted on payers: what every user would spend if they paid."""
     data = prepare_training(labelled_users(spark, data_dir), settings)
-    regressor = fit_regressor(data, settings).model
+    regressor = fit_regressor(data, within_run_limit(settings)).model
     scored = hurdle.with_conditional_revenue(data.rows, regressor, settings)
     return scored.select(USER, SPLIT, TARGET, CONDITIONAL_REVENUE)
 
 
-def hurdle_experiment(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
+def hurdle_experiment(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = EXPERIMENT, output: str | None = None
+) -> DataFrame:
     """Fit the final experimental setup and predict the test users; metrics, capture and gain curve are written."""
-    users, output = table_path(data_dir, "labelled_users"), fresh_folder(spark, "experiment")
-    return experiments.run_experiment(spark, users, output, settings)
+    users, output = table_path(data_dir, "labelled_users"), output or output_path(spark, data_dir, "experiment")
+    return experiments.run_experiment(spark, users, output, within_run_limit(settings))
 
 
 def classifier_early_stopping(
-    spark: SparkSession, data_dir: str, settings: ModelSettings = STOPPABLE_EXPERIMENT
+    spark: SparkSession, data_dir: str, settings: ModelSettings = EXPERIMENT, output: str | None = None
 ) -> DataFrame:
-    """The classifier's validation ROC area after each tree; the model as of the best one is saved."""
+    """The classifier's validation ROC area after each tree; the best model is saved as a new version."""
+    settings = within_run_limit(settings)
     stage = fit_classifier(prepare_training(labelled_users(spark, data_dir), settings), settings)
-    stage.model.save(fresh_folder(spark, "classifier"))
+    stage.model.save(new_version(output or output_path(spark, data_dir, "best_classifier")))
     return experiments.learning_curve(spark, stage, "val_auc", settings.classifier.trees)
 
 
 def regressor_early_stopping(
-    spark: SparkSession, data_dir: str, settings: ModelSettings = STOPPABLE_EXPERIMENT
+    spark: SparkSession, data_dir: str, settings: ModelSettings = EXPERIMENT, output: str | None = None
 ) -> DataFrame:
-    """The regressor's error on validation payers after each tree; the model as of the best one is saved."""
+    """The regressor's error on validation payers after each tree; the best model is saved as a new version."""
+    settings = within_run_limit(settings)
     stage = fit_regressor(prepare_training(labelled_users(spark, data_dir), settings), settings)
-    stage.model.save(fresh_folder(spark, "regressor"))
+    stage.model.save(new_version(output or output_path(spark, data_dir, "best_regressor")))
     return experiments.learning_curve(spark, stage, "val_rmse", settings.regressor.trees)
 
 
-def classifier_attributions(
-    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT
-) -> DataFrame:
+def classifier_attributions(spark: SparkSession, data_dir: str, settings: ModelSettings = EXPERIMENT) -> DataFrame:
     """What each feature contributes to every validation user's log-odds of paying."""
     data = prepare_training(labelled_users(spark, data_dir), settings)
-    return attributions(fit_classifier(data, settings).model, data.split(VAL), settings.inputs)
+    return attributions(fit_classifier(data, within_run_limit(settings)).model, data.split(VAL), settings.inputs)
 
 
-def regressor_attributions(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
+def regressor_attributions(spark: SparkSession, data_dir: str, settings: ModelSettings = EXPERIMENT) -> DataFrame:
     """What each feature contributes to every validation payer's estimated revenue, in dollars."""
     data = prepare_training(labelled_users(spark, data_dir), settings)
-    return attributions(fit_regressor(data, settings).model, data.payers(VAL), settings.inputs)
+    return attributions(fit_regressor(data, within_run_limit(settings)).model, data.payers(VAL), settings.inputs)
 
 
 def _attribution_summaries(spark: SparkSession, data_dir: str, settings: ModelSettings) -> dict[str, DataFrame]:
-    uncalibrated = replace(settings, calibration="none")
+    uncalibrated = replace(within_run_limit(settings), calibration="none")
     return Experiment.fit(labelled_users(spark, data_dir), uncalibrated).attribution_summaries()
 
 
-def feature_importance(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: ModelSettings = EXPERIMENT) -> DataFrame:
     """The 20 features that most drive who pays, and the 20 that most drive how much."""
     summaries = _attribution_summaries(spark, data_dir, settings)
     return experiments.stack({stage: top_features(summary) for stage, summary in summaries.items()}, "stage")
 
 
-def feature_effects(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
+def feature_effects(spark: SparkSession, data_dir: str, settings: ModelSettings = EXPERIMENT) -> DataFrame:
     """For both stages and every feature: the range of its contributions, and whether high values raise the output."""
     return experiments.stack(_attribution_summaries(spark, data_dir, settings), "stage")
 
 
-def tune_tree_settings(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
+def tune_tree_settings(spark: SparkSession, data_dir: str, settings: ModelSettings = EXPERIMENT) -> DataFrame:
     """Both stages at depths 4, 5 and 6, judged on validation users."""
-    return experiments.tune_trees(labelled_users(spark, data_dir), settings)
+    return experiments.tune_trees(labelled_users(spark, data_dir), within_run_limit(settings))
 
 
-def scenario_comparison(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
+def scenario_comparison(spark: SparkSession, data_dir: str, settings: ModelSettings = EXPERIMENT) -> DataFrame:
     """Test metrics on three growing feature sets, to see what early revenue and the country prior add."""
-    scenarios = experiments.feature_scenarios(settings)
+    scenarios = experiments.feature_scenarios(within_run_limit(settings))
     return experiments.compare_scenarios(labelled_users(spark, data_dir), scenarios)
 
 
-def target_comparison(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
+def target_comparison(spark: SparkSession, data_dir: str, settings: ModelSettings = EXPERIMENT) -> DataFrame:
     """Test metrics in dollars when the model learns raw, capped or logged capped revenue."""
-    return experiments.compare_targets(labelled_users(spark, data_dir), experiments.target_variants(settings))
+    variants = experiments.target_variants(within_run_limit(settings))
+    return experiments.compare_targets(labelled_users(spark, data_dir), variants)
 
 
-def calibration_comparison(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
+def calibration_comparison(spark: SparkSession, data_dir: str, settings: ModelSettings = EXPERIMENT) -> DataFrame:
     """Test metrics of one fitted model without calibration and with the isotonic and sigmoid ones."""
-    return experiments.compare_calibrations(labelled_users(spark, data_dir), settings)
+    return experiments.compare_calibrations(labelled_users(spark, data_dir), within_run_limit(settings))
 
 
-def fitted_threshold_sweep(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
+def fitted_threshold_sweep(spark: SparkSession, data_dir: str, settings: ModelSettings = EXPERIMENT) -> DataFrame:
     """The coarse and fine series of gates on the test scores of a single fit."""
-    scores = Experiment.fit(labelled_users(spark, data_dir), settings).scores(TEST)
+    scores = Experiment.fit(labelled_users(spark, data_dir), within_run_limit(settings)).scores(TEST)
     swept = sweep_gates(scores, TARGET, (*COARSE_GATES, *FINE_GATES), ("users", "true_total_revenue", *SWEEP_METRICS))
     renamed = swept.withColumnRenamed("users", "test_users")
     return renamed.select("gate", "test_users", "true_total_revenue", "gated_users", *SWEEP_METRICS)
 
 
-def model_selection_study(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_EXPERIMENT) -> DataFrame:
+def model_selection_study(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = EXPERIMENT, output: str | None = None
+) -> DataFrame:
     """Choose features, gate and target, explain both stages and report on the final model, as one long table."""
-    users, output = table_path(data_dir, "labelled_users"), fresh_folder(spark, "study")
-    return run_study(spark, users, output, settings).findings
+    users, output = table_path(data_dir, "labelled_users"), output or output_path(spark, data_dir, "study")
+    return run_study(spark, users, output, within_run_limit(settings)).findings
+
+
+def walk_forward_validation(spark: SparkSession, data_dir: str, settings: ModelSettings = EXPERIMENT) -> DataFrame:
+    """Test metrics for each quarter of a model fitted on earlier signups only, to see whether quality holds up."""
+    return walk_forward(labelled_users(spark, data_dir), within_run_limit(settings))

@@ -1,22 +1,19 @@
-"""Training the production model and scoring with it."""
+"""Training the production model, and everything that uses it once it is saved.
 
-import hashlib
+``model_path`` names the bundle. By default that is the data folder's own, which outlasts the application and is
+trained first if it does not exist yet. A bundle that the caller names has to exist.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortvalue.models.bundle import newest_version
+from cohortvalue.models.bundle import Bundle, newest_version
 from cohortvalue.operators.cohorts import cohort_forecast
-from cohortvalue.plans import scoring
-from cohortvalue.plans.training import metrics_table, train
-from cohortvalue.queries.inputs import table_path
-from cohortvalue.settings import PRODUCTION
+from cohortvalue.plans import retraining, scoring, training
+from cohortvalue.queries.inputs import output_path, table_path, within_run_limit
+from cohortvalue.settings import PRODUCTION, ModelSettings
 from cohortvalue.sources import files
-from cohortvalue.sources.workspace import application_folder, fresh_folder
-
-# Every level of every tree is a Spark job, so ready-made queries fit short ensembles. These already rank well, as
-# Spark gives the first tree full weight. The jobs in ``cohortvalue.plans`` default to the full tree counts.
-QUICK_TREES = 10
-QUICK_PRODUCTION = PRODUCTION.with_tree_limit(QUICK_TREES)
 
 BACKTEST_FIGURES = (
     "scored_users",
@@ -31,50 +28,92 @@ BACKTEST_FIGURES = (
     "clf_prauc",
 )
 
+logger = logging.getLogger(__name__)
+
 
-def _model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where this application keeps the model of a training log. A rewritten log gets a new place."""
-    log = table_path(data_dir, "app_events")
-    identity = hashlib.sha256(f"{log} {files.modified_at(spark, log)}".encode()).hexdigest()
-    return f"{application_folder(spark)}/model-{identity[:16]}"
+def _own_model(spark: SparkSession, data_dir: str) -> str:
+    """Where the model of a folder's training log is kept. A rewritten log gets a new place."""
+    return output_path(spark, data_dir, f"models/{files.modified_at(spark, table_path(data_dir, 'app_events'))}")
 
 
-def train_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_value_model(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = PRODUCTION, model_path: str | None = None
+) -> DataFrame:
     """Train the two-stage model from the raw log and save it; return split sizes and metrics on the newest users."""
-    bundle = train(spark, table_path(data_dir, "app_events"), _model_path(spark, data_dir), QUICK_PRODUCTION)
-    return metrics_table(spark, bundle.metrics)
+    log, model_path = table_path(data_dir, "app_events"), model_path or _own_model(spark, data_dir)
+    return training.metrics_table(spark, training.train(spark, log, model_path, within_run_limit(settings)).metrics)
 
 
-def saved_model(spark: SparkSession, data_dir: str) -> str:
-    """The path of the bundle that ``train_value_model`` saves, which is run first if there is none yet."""
-    path = _model_path(spark, data_dir)
-    if newest_version(spark, path) is None:
+def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> str:
+    """The bundle to use: the named one, or else the data folder's own."""
+    path = model_path or _own_model(spark, data_dir)
+    if model_path is None and newest_version(spark, path) is None:
+        logger.warning("There is no saved model in %s yet, so one is trained first", path)
         train_value_model(spark, data_dir)
     return path
 
 
-def _score(spark: SparkSession, data_dir: str, table: str, *, raw_events: bool) -> scoring.Predictions:
-    model, source, output = saved_model(spark, data_dir), table_path(data_dir, table), fresh_folder(spark, "scores")
+def _score(
+    spark: SparkSession, data_dir: str, table: str, model_path: str | None, output: str, *, raw_events: bool
+) -> scoring.Predictions:
+    model, source = saved_model(spark, data_dir, model_path), table_path(data_dir, table)
     return scoring.score(spark, model, source, output, raw_events=raw_events)
 
 
-def score_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_raw_events(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, output: str | None = None
+) -> DataFrame:
     """Predict new users' first-year value straight from their events, and write the user and cohort tables."""
-    return _score(spark, data_dir, "scoring_events", raw_events=True).scores
+    output = output or output_path(spark, data_dir, "event_scores")
+    return _score(spark, data_dir, "scoring_events", model_path, output, raw_events=True).scores
 
 
-def score_ready_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_ready_features(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, output: str | None = None
+) -> DataFrame:
     """Predict first-year value for every row of a supplied feature table, and write the user and cohort tables."""
-    return _score(spark, data_dir, "ready_users", raw_events=False).scores
+    output = output or output_path(spark, data_dir, "feature_scores")
+    return _score(spark, data_dir, "ready_users", model_path, output, raw_events=False).scores
 
 
-def forecast_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_cohort_value(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, output: str | None = None
+) -> DataFrame:
     """Size and mean predicted value of each new signup cohort, from the user table that the run writes."""
-    return cohort_forecast(_score(spark, data_dir, "scoring_events", raw_events=True).users)
+    output = output or output_path(spark, data_dir, "cohort_forecast")
+    return cohort_forecast(_score(spark, data_dir, "scoring_events", model_path, output, raw_events=True).users)
 
 
-def backtest_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The saved model's errors and payer ranking against what newer users really paid."""
     log, reports = table_path(data_dir, "scoring_events"), table_path(data_dir, "settled_labels")
-    figures = scoring.backtest(spark, saved_model(spark, data_dir), log, reports)
-    return metrics_table(spark, figures).select(*BACKTEST_FIGURES)
+    figures = scoring.backtest(spark, saved_model(spark, data_dir, model_path), log, reports)
+    return training.metrics_table(spark, figures).select(*BACKTEST_FIGURES)
+
+
+def explain_saved_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write what every feature contributes to both stages' outputs for each row of the supplied feature table."""
+    model, users = saved_model(spark, data_dir, model_path), table_path(data_dir, "ready_users")
+    return scoring.explain(spark, model, users, output or output_path(spark, data_dir, "contributions"))
+
+
+def saved_validation_curves(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The classifier's ROC area and the regressor's error on validation users after each tree, from the bundle."""
+    return training.curves_table(spark, Bundle.load_curves(spark, saved_model(spark, data_dir, model_path)))
+
+
+def missing_feature_impact(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """What the saved model loses on its test users when each feature is unknown, and when it is taken for zero."""
+    model = saved_model(spark, data_dir, model_path)
+    return training.measure_missing_features(spark, model, table_path(data_dir, "app_events"))
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Train a candidate on the newer users' settled labels, test it against the saved model and publish the better."""
+    log, reports = table_path(data_dir, "scoring_events"), table_path(data_dir, "settled_labels")
+    model, output = saved_model(spark, data_dir, model_path), output or output_path(spark, data_dir, "retraining")
+    return retraining.retrain_and_promote(spark, log, reports, model, output)

@@ -1,4 +1,4 @@
-"""The shared folder in which jobs keep intermediate results, so that losing an executor loses none of them."""
+"""The shared folder that keeps intermediate results safe from lost executors, and the folder for lasting outputs."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from cohortvalue.sources import files
 from cohortvalue.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_FOLDER_SETTING = "spark.cohortvalue.output.dir"
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _setup_lock = threading.Lock()
@@ -44,19 +45,16 @@ def _local_folder(spark: SparkSession) -> str:
     return folder
 
 
-def application_folder(spark: SparkSession) -> str:
-    """This application's own part of the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/cohortvalue-{spark.sparkContext.applicationId}"
-
-
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+def output_folder(spark: SparkSession) -> str:
+    """Where models and tables outlast the application: ``spark.cohortvalue.output.dir``, or else in the warehouse."""
+    default = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/cohortvalue"
+    return spark.conf.get(OUTPUT_FOLDER_SETTING, default).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder of this application's own making, which is removed when the application ends."""
-    folder = fresh_folder(spark, purpose)
+    application = f"{shared_folder(spark).rstrip('/')}/cohortvalue-{spark.sparkContext.applicationId}"
+    folder = f"{application}/{purpose}-{uuid.uuid4().hex[:12]}"
     files.make_temporary_folder(spark, folder)
     return folder
 

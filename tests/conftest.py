@@ -4,16 +4,19 @@ from pathlib import Path
 import pytest
 
 from cohortvalue.session import build_session
+from cohortvalue.sources.workspace import OUTPUT_FOLDER_SETTING
 from tests.samples import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[4]",
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "4g",
+            "spark.sql.ui.retainedExecutions": "3000",
+            OUTPUT_FOLDER_SETTING: str(tmp_path_factory.mktemp("outputs")),
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

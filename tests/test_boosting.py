@@ -4,17 +4,17 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from cohortvalue.models import boosting, hurdle
+from cohortvalue.models import boosting, curves, hurdle
 from cohortvalue.models.attribution import attribution_summary, attributions, top_features
 from cohortvalue.models.trees import first_trees, output_weights, tree_nodes
-from cohortvalue.models.vectors import FEATURES, OUTCOME, WEIGHT, training_set
+from cohortvalue.models.vectors import training_set
 from cohortvalue.operators.matrix import prepare_training
 from cohortvalue.operators.splits import VAL
 from cohortvalue.queries import inputs
-from cohortvalue.settings import EXPERIMENT, TreeSettings
+from cohortvalue.settings import EXPERIMENT, PRODUCTION, TargetSettings, TreeSettings
 from cohortvalue.sources.tables import InputError
 from tests.compare import roc_area
 from tests.test_shapley import by_definition
@@ -58,6 +58,13 @@ def test_the_auc_curve_equals_scoring_each_prefix(spark, data, classifier):
         assert classifier.curve[size - 1] == pytest.approx(roc_area(users.raw_score, users.is_payer > 0))
 
 
+def test_the_auc_curve_does_not_depend_on_where_its_blocks_begin(data, classifier, monkeypatch):
+    unstopped = replace(SETTINGS, classifier=replace(SETTINGS.classifier, patience=None))
+    monkeypatch.setattr(curves, "TREES_PER_BLOCK", 2)
+    measured = boosting.classifier_curve(data, SETTINGS, boosting.fit_classifier(data, unstopped).model, skip=1)
+    assert tuple(measured) == pytest.approx(classifier.curve[1:])
+
+
 def test_the_error_curve_is_in_dollars_on_validation_payers(data, regressor):
     payers = hurdle.with_conditional_revenue(data.payers(VAL), regressor.model, SETTINGS).toArrow().to_pandas()
     assert regressor.best_metric == min(regressor.curve)
@@ -75,17 +82,17 @@ def test_a_stalled_fit_stops_long_before_the_limit_where_one_long_fit_would(spar
     )
     trees = TreeSettings(trees=500, max_depth=1, learning_rate=0.5, row_sample=1, column_sample=1, patience=1)
     settings = replace(SETTINGS, features=tuple("abcd"), country_prior=None, regressor=trees)
-    curves, measure = [], boosting.rmse_by_round
+    fits, measure = [], boosting.rmse_by_round
 
-    def recording(model, rows):
-        curves.append(measure(model, rows))
-        return curves[-1]
+    def recording(model, skip, rows):
+        fits.append((skip, measure(model, 0, rows)))
+        return measure(model, skip, rows)
 
     monkeypatch.setattr(boosting, "rmse_by_round", recording)
     monkeypatch.setattr(boosting, "GROWTH", 2)
     stage = boosting.fit_regressor(prepare_training(users, settings), settings)
-    shorter, longer = curves
-    assert shorter == pytest.approx(longer[:2])
+    (_, shorter), (skipped, longer) = fits
+    assert shorter == pytest.approx(longer[:2]) and skipped == 2
     assert np.square(stage.curve) == pytest.approx([6.25, 2.25, 1.25, 2.0])
     assert stage.model.getNumTrees == stage.best_round == 3
 
@@ -111,14 +118,32 @@ def test_attributions_add_up_and_match_the_definition(spark, request, data, name
     assert [tuple(row) for row in top_features(attribution_summary(explained), 2).collect()] == ranked
 
 
-def test_merging_alike_users_shrinks_the_training_set_but_not_the_fit(spark):
-    users = spark.range(3000).selectExpr("id AS user_id", "id % 3 AS a", "id % 2 AS b", "id % 3 * (id % 4 DIV 3) AS y")
-    full, merged = (training_set(users, ["a", "b"], F.col("y"), F.lit(2.0), 3000, units) for units in (3000, 50))
-    size, total, heaviest = merged.agg(F.count("*"), F.sum(WEIGHT), F.max(WEIGHT)).first()
-    assert size < 70 and total == pytest.approx(6000) and heaviest <= 6000 / 50
-    trees = GBTRegressor(featuresCol=FEATURES, labelCol=OUTCOME, weightCol=WEIGHT, maxIter=1, maxDepth=3)
-    estimates = [trees.fit(rows).transform(merged).select("prediction").collect() for rows in (full, merged)]
-    np.testing.assert_allclose(*estimates, atol=1e-9)
+def test_a_rare_valuable_segment_is_learnt_among_a_million_users(spark):
+    users = spark.range(1_500_000).selectExpr(
+        "id AS user_id",
+        "date_add(DATE '2024-01-01', int(id % 101)) AS first_event_date",
+        "'US' AS country",
+        "int(id < 60) AS rare",
+        "if(id < 60, 500D, 10D) AS first_year_revenue",
+    )
+    settings = replace(PRODUCTION, features=("rare",), country_prior=None, target=TargetSettings(cap_quantile=None))
+    data = prepare_training(users, settings)
+    model = boosting.fit_regressor(data, settings.with_tree_limit(1)).model
+    scored = hurdle.with_conditional_revenue(data.rows.where("user_id IN (0, 60)"), model, settings)
+    assert data.sizes["train"].payers > 1_000_000
+    assert dict(scored.select("rare", "conditional_revenue").collect()) == pytest.approx({1: 500, 0: 10})
+
+
+def test_the_model_does_not_depend_on_the_size_of_the_cluster(spark, medium_dir, monkeypatch):
+    copies = inputs.labelled_users(spark, medium_dir).withColumn("copy", F.explode(F.lit(list(range(6)))))
+    data = prepare_training(copies.withColumn("user_id", F.expr("user_id * 6 + copy")), SETTINGS)
+
+    def trees_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = boosting.fit_classifier(data, replace(SETTINGS, classifier=TreeSettings(trees=2, max_depth=3))).model
+        return tree_nodes(spark, model)
+
+    assert trees_on(2) == trees_on(64)
 
 
 def test_the_training_set_does_not_depend_on_how_users_are_stored(spark):

@@ -3,14 +3,19 @@
 import json
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import functions as F
 
 from cohortvalue.plans.experiments import run_experiment
+from cohortvalue.plans.retraining import walk_forward
 from cohortvalue.plans.study import run_study
-from cohortvalue.queries import modelling
+from cohortvalue.queries import inputs, modelling
 from cohortvalue.session import run_together
 from cohortvalue.settings import EXPERIMENT, PRODUCTION, TreeSettings
 from tests.compare import roc_area
@@ -142,6 +147,36 @@ def test_the_regressor_alone_beats_the_mean_on_later_payers(results):
     assert ((later.conditional_revenue - later.target) ** 2).mean() < ((train.target.mean() - later.target) ** 2).mean()
 
 
+@pytest.mark.parametrize(
+    "query, output, kind",
+    [
+        (modelling.classifier_early_stopping, "best_classifier", GBTClassificationModel),
+        (modelling.regressor_early_stopping, "best_regressor", GBTRegressionModel),
+    ],
+)
+def test_early_stopping_delivers_the_model_as_of_the_best_tree(spark, medium_dir, results, query, output, kind):
+    (saved,) = Path(inputs.output_path(spark, medium_dir, output)).iterdir()
+    assert kind.load(str(saved)).getNumTrees == results[query].query("is_best").boost_round.item()
+
+
+def test_each_quarter_is_judged_by_a_model_that_knows_nothing_of_it(spark, small_dir):
+    users = pd.read_parquet(f"{small_dir}/labelled_users.parquet")
+    month, label = pd.to_datetime(users.first_event_date).dt.month, users.first_year_revenue
+    folds = modelling.walk_forward_validation(spark, small_dir, TINY).collect()
+    assert [fold.quarter_start.month for fold in folds] == [4, 7, 10]
+    for fold in folds:
+        first = fold.quarter_start.month
+        train, val, test = month < first - 1, month == first - 1, month.between(first, first + 2)
+        assert fold[1:4] == (train.sum(), val.sum(), test.sum())
+        assert fold.cap == pytest.approx(label[train].quantile(0.99))
+        assert fold.true_total_revenue == pytest.approx(label[test].clip(upper=fold.cap).sum())
+
+    # With nobody paying from April on, only the second quarter can be fitted, and it predicts what it did before.
+    silenced = F.expr("if(month(first_event_date) < 4, first_year_revenue, 0)")
+    (fold,) = walk_forward(inputs.labelled_users(spark, small_dir).withColumn(label.name, silenced), TINY).collect()
+    assert (fold.true_total_revenue, fold.pred_total_revenue) == (0, pytest.approx(folds[0].pred_total_revenue))
+
+
 def test_the_study_chooses_by_its_rules_and_reports_on_the_choice(spark, medium_dir, tmp_path):
     result = run_study(spark, f"{medium_dir}/labelled_users.parquet", str(tmp_path), TINY.with_tree_limit(1))
     findings = result.findings.toArrow().to_pandas()

@@ -1,6 +1,8 @@
 """Training once, then every way of scoring with the saved model."""
 
 import json
+import subprocess
+import sys
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -10,6 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from cohortvalue import cli
 from cohortvalue.models.bundle import Bundle
@@ -17,7 +20,7 @@ from cohortvalue.models.hurdle import ValueEstimator
 from cohortvalue.plans import refresh, scoring
 from cohortvalue.queries import feature_tables, inputs, live, production
 from cohortvalue.settings import PRODUCTION, TargetSettings
-from cohortvalue.sources.schemas import LABELLED_EVENTS, user_schema
+from cohortvalue.sources.schemas import LABEL_REPORTS, LABELLED_EVENTS, user_schema
 from cohortvalue.sources.tables import InputError
 from cohortvalue.streaming.job import read_inbox
 from cohortvalue.streaming.users import LiveScoring
@@ -38,7 +41,7 @@ def assert_valid_scores(users, gate=0.007):
 
 @pytest.fixture(scope="module")
 def metrics(spark, medium_dir):
-    return production.train_value_model(spark, medium_dir).first()
+    return production.train_value_model(spark, medium_dir, PRODUCTION.with_tree_limit(10)).first()
 
 
 @pytest.fixture(scope="module")
@@ -125,6 +128,127 @@ def test_refreshed_predictions_equal_scoring_the_whole_log(spark, medium_dir, mo
     assert_same_rows(spark.read.parquet(f"{tmp_path}/{scoring.COHORT_TABLE}"), means)
 
 
+def test_a_refresh_after_retraining_or_a_correction_equals_scoring_the_whole_log(spark, model_path, tmp_path):
+    model, log, store = f"{tmp_path}/model", tmp_path / "log", f"{tmp_path}/store"
+
+    def assert_up_to_date():
+        users = refresh.refresh_predictions(spark, model, str(log), store)
+        whole = scoring.score(spark, model, str(log), f"{tmp_path}/whole", raw_events=True)
+        assert_same_rows(users, whole.users)
+        assert_same_rows(spark.read.parquet(f"{store}/{scoring.COHORT_TABLE}"), whole.cohorts)
+        return dict(users.select("user_id", "predicted_ltv").collect())
+
+    first = Bundle.load(spark, model_path)
+    first.save(spark, model)
+    january = [event(1, "01-01", "01-02", "subscribe", revenue=9.0), event(2, "01-02", "01-02")]
+    write_rows(log / "january.parquet", [*january, event(3, "01-03", "01-03")], LABELLED_EVENTS)
+    write_rows(log / "february.parquet", [event(4, "02-01", "02-01")], LABELLED_EVENTS)
+    assert assert_up_to_date()[1] > 0
+
+    # User 2 moves to another cohort and user 3 goes, which leaves two cohorts empty.
+    write_rows(log / "january.parquet", [january[0], event(2, "01-01", "01-02")], LABELLED_EVENTS)
+    assert set(assert_up_to_date()) == {1, 2}
+
+    Bundle(first.model.adjusted(gate=1.1), {}).save(spark, model)
+    assert assert_up_to_date() == {1: 0, 2: 0}
+
+
+def test_a_subscriber_with_unknown_revenue_still_scores_as_a_likely_payer(spark, medium_dir, model_path):
+    model, users = Bundle.load(spark, model_path).model, inputs.ready_users(spark, medium_dir)
+    paid = users.where("subscribe = 1 AND two_week_revenue > 0")
+
+    def mean_scores(**blanked):
+        scored = model.transform(paid.withColumns({name: F.lit(gap).cast("double") for name, gap in blanked.items()}))
+        return scored.agg(F.avg("payer_probability"), F.avg("predicted_ltv")).first()
+
+    intact = mean_scores()
+    assert mean_scores(two_week_revenue=None) == mean_scores(two_week_revenue=np.nan) == pytest.approx(intact, rel=0.3)
+    assert mean_scores(two_week_revenue=None, subscribe=None)[0] > 0.9
+
+
+def test_the_impact_of_a_missing_feature_is_that_of_scoring_without_it(spark, medium_dir, model_path, metrics):
+    found = {row.feature: row for row in production.missing_feature_impact(spark, medium_dir).collect()}
+    assert set(found) == set(PRODUCTION.stored_features)
+    assert [row.rmse_intact for row in found.values()] == pytest.approx([metrics.rmse] * 36)
+
+    users = stated(feature_tables.BUILD_TRAINING_FEATURES_SQL, medium_dir).sort_values("first_event_date")
+    tested, model = spark.createDataFrame(users[-metrics.test_users :]), Bundle.load(spark, model_path).model
+    for feature in ("two_week_revenue", "free_trial_freq"):
+        for way, value in (("missing", None), ("zero", 0)):
+            altered = tested.withColumns({"affected": F.col(feature) != 0, feature: F.lit(value).cast("double")})
+            scored, row = model.transform(altered).toArrow().to_pandas(), found[feature]
+            error = np.sqrt(((scored.predicted_ltv - scored.first_year_revenue_capped) ** 2).mean())
+            expected = (scored.affected.sum(), error, scored.payer_probability[scored.affected].mean())
+            assert (row.affected_users, row[f"rmse_{way}"], row[f"probability_{way}"]) == pytest.approx(expected)
+    revenue = found["two_week_revenue"]
+    assert revenue.probability_missing > 0.8 * revenue.probability_intact and revenue.rmse_missing < revenue.rmse_zero
+
+
+def test_the_saved_curves_end_at_the_saved_stages_own_figures(spark, medium_dir, model_path, metrics):
+    users = stated(feature_tables.BUILD_TRAINING_FEATURES_SQL, medium_dir).sort_values("first_event_date")
+    val = spark.createDataFrame(users[metrics.train_users : -metrics.test_users])
+    val = Bundle.load(spark, model_path).model.transform(val).toArrow().to_pandas()
+    payers = val[val.first_year_revenue > 0]
+    error = np.sqrt(((payers.conditional_revenue - payers.first_year_revenue_capped) ** 2).mean())
+    area = roc_area(val.raw_score, val.first_year_revenue > 0)
+    curves = production.saved_validation_curves(spark, medium_dir)
+    last = [("classifier", 10, 10, len(val), area), ("regressor", 10, 10, len(payers), error)]
+    assert_same_rows(curves.where("boost_round = trees"), last)
+    assert curves.count() == 20
+
+
+def test_the_saved_models_contributions_add_up_to_its_scores(spark, awkward_dir, model_path, tmp_path):
+    production.explain_saved_model(spark, awkward_dir, model_path, f"{tmp_path}/contributions")
+    rows = pd.read_parquet(tmp_path / "contributions")
+    supplied = inputs.ready_users(spark, awkward_dir)
+    scored = Bundle.load(spark, model_path).model.transform(supplied).toArrow().to_pandas()
+    assert len(rows) == len(scored) * 2 * 37
+    assert rows.feature_value.isna().sum() == 2 * scored[list(PRODUCTION.inputs)].isna().to_numpy().sum() > 0
+
+    groups = rows.drop_duplicates().groupby(["stage", "user_id"])
+    totals, users = groups.contribution.sum() + groups.base_value.first(), scored.groupby("user_id").first()
+    np.testing.assert_allclose(totals, groups.model_output.first(), atol=1e-9)
+    np.testing.assert_allclose(1 / (1 + np.exp(-totals["classifier"])), users.raw_score)
+    np.testing.assert_allclose(totals["regressor"].clip(lower=0), users.conditional_revenue)
+
+
+def test_another_process_scores_with_the_saved_model_and_replaces_both_tables(spark, medium_dir, from_features):
+    output = Path(inputs.output_path(spark, medium_dir, "feature_scores"))
+    earlier, models = set(output.rglob("*.parquet")), set(output.parent.rglob("manifest.json"))
+    script = f"""
+from cohortvalue.queries import production
+from cohortvalue.session import build_session
+production.train_value_model = None
+spark = build_session("local[2]", {{"spark.cohortvalue.output.dir": "{output.parents[1]}"}})
+production.score_ready_features(spark, "{medium_dir}")
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(cli.__file__).parents[1], check=True, timeout=600)
+    assert len(earlier) >= 2 and not any(path.exists() for path in earlier)
+    assert set(output.parent.rglob("manifest.json")) == models
+    users = spark.read.parquet(str(output / scoring.USER_TABLE))
+    assert_same_rows(users, from_features.select(users.columns))
+    means = users.dropna(subset="first_event_date").groupBy("first_event_date").avg("predicted_ltv")
+    assert_same_rows(spark.read.parquet(str(output / scoring.COHORT_TABLE)), means)
+
+
+def test_retraining_publishes_the_better_model_and_a_failed_run_keeps_it(spark, medium_dir, model_path, tmp_path):
+    before = set(Path(model_path).rglob("*"))
+    rows = production.retrain_and_promote(spark, medium_dir, output=str(tmp_path)).collect()
+    current, candidate = rows
+    assert (current.model, candidate.model) == ("current", "candidate") and current[2:6] == candidate[2:6]
+    assert (candidate.published, current.published) == (candidate.rmse < current.rmse, candidate.rmse >= current.rmse)
+    assert sum(current[2:5]) == stated(feature_tables.ATTACH_SETTLED_LABELS_SQL, medium_dir).usable.sum()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/comparison"), rows)
+    assert Bundle.load(spark, f"{tmp_path}/candidate").metrics["rmse"] == candidate.rmse
+    assert set(Path(model_path).rglob("*")) == before
+
+    log, no_labels = f"{medium_dir}/scoring_events.parquet", write_rows(tmp_path / "labels", [], LABEL_REPORTS)
+    with pytest.raises(SystemExit, match="the train split has no users"):
+        cli.main(["retrain", model_path, log, no_labels, str(tmp_path)])
+    winner = f"{tmp_path}/candidate" if candidate.published else model_path
+    assert Bundle.load(spark, f"{tmp_path}/published").curves == Bundle.load_curves(spark, winner)
+
+
 def test_any_spark_estimators_make_a_model_that_scores_the_same_once_loaded(spark, small_dir, tmp_path):
     features = ("two_week_revenue", "paywall_freq")
     settings = replace(PRODUCTION, features=features, target=TargetSettings(log=True), calibration="sigmoid", gate=0.3)

@@ -8,7 +8,7 @@ from importlib import import_module
 import pytest
 
 from cohortvalue import queries
-from tests.compare import assert_matches_sql, physical_plan
+from tests.compare import assert_matches_sql, executed_plans, physical_plan
 
 MODULES = [import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)]
 STATED = {
@@ -30,14 +30,17 @@ def check(spark, name, data_dir):
 
 @pytest.fixture(scope="module")
 def checks(request, spark):
-    """The selected comparisons, started together: on small tables they mostly wait for Spark's scheduler."""
+    """The selected comparisons, started together: on small tables they mostly wait for Spark's scheduler.
+
+    Afterwards, everything that they wrote or checkpointed on the way has to have had a plan that scales, too.
+    """
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["folder"]): pool.submit(check, spark, case["name"], request.getfixturevalue(case["folder"]))
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    cases = {(case["name"], case["folder"]): request.getfixturevalue(case["folder"]) for case in selected}
+    with executed_plans(spark) as plans:
+        yield {case: pool.submit(check, spark, case[0], data_dir) for case, data_dir in cases.items()}
+        pool.shutdown(cancel_futures=True)
+    assert plans and not [plan for plan in plans if UNSCALABLE.search(plan)]
 
 
 @pytest.mark.parametrize("name", STATED)
