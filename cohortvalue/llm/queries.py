@@ -72,25 +72,6 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-UNIGRAM_SCORES_SQL = r"""
-WITH texts AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 10 = 0 AS held_out,
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
-    FROM documents
-), tokens AS (
-    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(text, '[^\x20\x09-\x0D]+'), ' ')) AS token FROM texts
-), counts AS (
-    SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
-), totals AS (
-    SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts
-)
-SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
-    sum(log10((coalesce(c, 0) + 0.1::DOUBLE) / (n + 0.1::DOUBLE * (v + 1)))) AS base_score
-FROM tokens LEFT JOIN counts USING (token), totals
-GROUP BY doc_id, held_out, n
-"""
-
-
 def secret_spans(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Per document: how many secrets the base rules find, a digest of their spans, and the spans of all rules.
 
