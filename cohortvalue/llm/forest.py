@@ -27,25 +27,45 @@ class Forest:
     leaf_sizes: np.ndarray
 
     @classmethod
-    def grow(cls, vectors: np.ndarray, trees: int, leaf_size: int, seed: int) -> Forest:
+    def grow_tree(cls, vectors: np.ndarray, leaf_size: int, seed: Sequence[int]) -> Forest:
         """Halve the vectors by random hyperplanes until at most ``leaf_size`` are left, or only equal ones."""
         random = np.random.default_rng(seed)
-        normals, levels, children, leaves = [], [], [], []
+        normals, levels, children, sizes = [], [], [], []
 
-        def branch(tree: int, members: np.ndarray) -> int:
+        def branch(members: np.ndarray) -> int:
             plane = _hyperplane(members, random) if len(members) > leaf_size else None
             if plane is None:
-                leaves.append((tree, len(members)))
-                return ~(len(leaves) - 1)
+                sizes.append(len(members))
+                return ~(len(sizes) - 1)
             normal, level, above = plane
-            children.append((branch(tree, members[~above]), branch(tree, members[above])))
+            children.append((branch(members[~above]), branch(members[above])))
             normals.append(normal)
             levels.append(level)
             return len(children) - 1
 
-        roots = [branch(tree, vectors) for tree in range(trees)]
+        root = branch(vectors)
         planes = np.reshape(normals, (len(levels), vectors.shape[1])), np.array(levels)
-        return cls(roots, *planes, np.array(children, np.int32).reshape(-1, 2), *np.transpose(leaves))
+        leaves = np.zeros(len(sizes), np.int32), np.array(sizes)
+        return cls([root], *planes, np.array(children, np.int32).reshape(-1, 2), *leaves)
+
+    @classmethod
+    def of(cls, trees: Sequence[Forest]) -> Forest:
+        """Single trees as one forest."""
+        roots, children, planes, leaves = [], [], 0, 0
+        for tree in trees:
+            nodes = np.append(tree.children, tree.roots)
+            nodes += np.where(nodes >= 0, planes, -leaves)
+            roots.append(int(nodes[-1]))
+            children.append(nodes[:-1].reshape(-1, 2))
+            planes, leaves = planes + len(tree.levels), leaves + len(tree.leaf_sizes)
+        return cls(
+            roots,
+            np.concatenate([tree.normals for tree in trees]),
+            np.concatenate([tree.levels for tree in trees]),
+            np.concatenate(children, dtype=np.int32),
+            np.concatenate([tree.leaf_trees + number for number, tree in enumerate(trees)]),
+            np.concatenate([tree.leaf_sizes for tree in trees]),
+        )
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector in each tree."""
@@ -84,6 +104,15 @@ class Forest:
                 break
         return leaves
 
+    def turns_until(self, query: np.ndarray, homes: Sequence[Sequence[int]]) -> list[int]:
+        """How many leaves the query visits until it meets each of some vectors, given by their leaves."""
+        turns, waiting = [], [set(leaves) for leaves in homes]
+        for turn, leaf in enumerate(self.visit(query), start=1):
+            turns += [turn for leaves in waiting if leaf in leaves]
+            if not (waiting := [leaves for leaves in waiting if leaf not in leaves]):
+                break
+        return turns
+
 
 def _hyperplane(members: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, float, np.ndarray] | None:
     """A unit normal, its level and the members above it: of a few random directions, the one with the widest spread.

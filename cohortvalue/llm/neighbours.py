@@ -1,20 +1,21 @@
 """Approximate nearest neighbours by Euclidean distance, from a forest of random-projection trees.
 
-The forest is grown on a bounded sample and broadcast, and every row is stored with its leaves. Each query walks the
-forest once. Blocks of queries then meet blocks of rows, and the rows in a query's leaves are ranked by their exact
+The trees are grown side by side on a bounded sample and broadcast, and every row is stored with its leaves. Each query
+walks the forest once. Blocks of queries then meet blocks of rows, and the rows in a query's leaves are ranked by exact
 distance. Rows are dealt to blocks by id, so neither a crowded leaf nor a much repeated vector overloads a task.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortvalue.llm.arrays import distinct, offsets_of, pack_lists, ranges, unpack_lists
@@ -78,8 +79,7 @@ class ForestIndex:
         width = lengths.width if lengths else 1
         vectors = vectors.where(F.size(VECTOR) == width)
         sample = bounded_sample(vectors, max(settings.sample_values // width, 1), VECTOR_ID, VECTOR).toArrow()
-        grown = Forest.grow(_matrix(sample[VECTOR], width), settings.trees, settings.leaf_size, settings.seed)
-        forest = share(embeddings.sparkSession, grown)
+        forest = _grow(embeddings.sparkSession, _matrix(sample[VECTOR], width), settings)
 
         @F.arrow_udf("array<int>")
         def leaves(values: pa.Array) -> pa.Array:
@@ -124,16 +124,19 @@ class ForestIndex:
 
     def _calibrated_probes(self) -> int:
         """How far into the queue sampled rows have to go to meet the required share of their true neighbours."""
-        forest, settings = self.forest.value, self.settings
+        forest, settings, width = self.forest, self.settings, self._width
+
+        @F.arrow_udf("array<long>")
+        def turns(values: pa.Array, homes: pa.Array) -> pa.Array:
+            found = map(forest.value.turns_until, _matrix(values, width), homes.to_pylist())
+            return pa.array(found, pa.list_(pa.int64()))
+
         trials = stage_table(bounded_sample(self.rows, settings.calibration_rows, VECTOR, VECTOR_ID), "forest-trials")
         true = F.broadcast(self.exact_search(trials).select(QUERY_ID, VECTOR_ID))
-        homes = self.rows.join(true, VECTOR_ID).dropDuplicates([QUERY_ID, VECTOR_ID])
-        homes = dict(homes.groupBy(QUERY_ID).agg(F.collect_list(_LEAVES)).collect())
-        needed = [settings.trees]
-        for trial in trials.where(F.col(VECTOR_ID).isin(list(homes))).collect():
-            turn_of_leaf = np.argsort(list(forest.visit(np.array(trial[VECTOR], float)))) + 1
-            needed.extend(turn_of_leaf[homes[trial[VECTOR_ID]]].min(axis=1))
-        return max(settings.trees, int(np.quantile(needed, settings.target_recall, method="higher")))
+        neighbours = self.rows.join(true, VECTOR_ID).dropDuplicates([QUERY_ID, VECTOR_ID])
+        homes = neighbours.groupBy(F.col(QUERY_ID).alias(VECTOR_ID)).agg(F.collect_list(_LEAVES).alias("homes"))
+        needed = homes.join(F.broadcast(trials), VECTOR_ID).select(F.explode(turns(VECTOR, "homes"))).collect()
+        return max(settings.trees, int(np.quantile(needed or [0], settings.target_recall, method="higher")))
 
     def _nearest(self, queries: DataFrame, k: int) -> DataFrame:
         queries, size, budget = stage_table(queries, "forest-queries"), self.rows.count(), self.settings.block_values
@@ -149,6 +152,18 @@ class ForestIndex:
         return once.select(QUERY_ID, rank.alias("rank"), VECTOR_ID, "score").where(F.col("rank") <= k)
 
 
+def _grow(spark: SparkSession, sample: np.ndarray, settings: ForestSettings) -> Broadcast:
+    shared = share(spark, sample)
+
+    @F.arrow_udf("binary")
+    def grown(numbers: pa.Array) -> pa.Array:
+        seeds = ((settings.seed, number) for number in numbers.to_pylist())
+        return pa.array([pickle.dumps(Forest.grow_tree(shared.value, settings.leaf_size, seed)) for seed in seeds])
+
+    trees = spark.range(settings.trees).select(grown("id")).collect()
+    return share(spark, Forest.of([pickle.loads(tree) for (tree,) in trees]))
+
+
 def _dealt(rows: DataFrame, key: str, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
     """Deal rows to one of their own side's blocks by a key, once for each block of the other side."""
     (own_name, own_blocks), (other_name, other_blocks) = own, other

@@ -25,7 +25,7 @@ def embeddings(spark, rows):
 def test_the_queue_starts_with_the_querys_own_leaves_and_reaches_all():
     vectors = np.random.default_rng(0).standard_normal((500, 6))
     vectors[:200] = vectors[0]
-    forest = Forest.grow(vectors, trees=5, leaf_size=16, seed=0)
+    forest = Forest.of([Forest.grow_tree(vectors, leaf_size=16, seed=[seed]) for seed in range(5)])
     homes, order = forest.leaves_of(vectors), list(forest.visit(vectors[300]))
     assert set(order[:5]) == set(homes[300]) and sorted(order) == list(range(len(forest.leaf_sizes)))
     assert np.bincount(homes.ravel()).tolist() == forest.leaf_sizes.tolist()
@@ -34,7 +34,7 @@ def test_the_queue_starts_with_the_querys_own_leaves_and_reaches_all():
 
 def test_a_forest_from_a_small_sample_finds_most_neighbours_across_many_blocks(spark):
     rng = np.random.default_rng(1)
-    vectors = (rng.standard_normal((40, 12))[rng.integers(40, size=3000)] * 4 + rng.standard_normal((3000, 12)))
+    vectors = rng.standard_normal((40, 12))[rng.integers(40, size=3000)] * 4 + rng.standard_normal((3000, 12))
     vectors = vectors.astype(np.float32).astype(float)
     vectors[::3] = vectors[0]
     table = embeddings(spark, list(enumerate(vectors.tolist())))
