@@ -32,13 +32,16 @@ MAX_TABLES = 256
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 _COMPARED_AT_ONCE = 2**16
+_FEW_PARTS = 6
+_LARGEST_PART = 32
 
 
 @dataclass(frozen=True)
 class SimHashSettings:
     """Shingles of ``shingle_words`` words; fingerprints link at up to ``max_distance`` differing bits.
 
-    A bucket of more than ``part_size`` fingerprints is compared in parts. That changes the plan, never the result.
+    A crowded bucket is compared in parts of ``part_size`` to 32 times as many fingerprints. That changes the plan,
+    never the result.
     """
 
     shingle_words: int = 4
@@ -132,7 +135,10 @@ def spanning_links(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
     masked = prints.select(FINGERPRINT, F.explode(masks).alias("mask"))
     bucket = F.xxhash64("mask", F.col(FINGERPRINT).bitwiseAND(F.col("mask")))
     entries = masked.select(FINGERPRINT, bucket.alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / settings.part_size).alias("parts"))
+    # Each further part copies the bucket once more, so beyond a few of them the parts grow instead, up to a limit.
+    small_parts = F.ceil(F.count("*") / settings.part_size)
+    parts = F.greatest(F.least(small_parts, F.lit(_FEW_PARTS)), F.ceil(small_parts / _LARGEST_PART))
+    sizes = entries.groupBy("bucket").agg(parts.alias("parts"))
     crowded = broadcast_if_small(stage_table(sizes.where(F.col("parts") > 2), "simhash-buckets"))
 
     part = F.pmod(F.xxhash64(FINGERPRINT), "parts")

@@ -76,7 +76,7 @@ def test_exactly_one_row_of_each_component_stays(spark, rows):
     assert set(stayed) <= set(rows)
 
 
-@pytest.mark.parametrize("part_size", [8, DEFAULT.part_size])
+@pytest.mark.parametrize("part_size", [1, 8, DEFAULT.part_size])
 def test_crowded_buckets_lose_no_link_and_invent_none(spark, part_size):
     rng = random.Random(1)
     prints = list({-(2**63) + rng.getrandbits(22) for _ in range(400)})
