@@ -75,6 +75,7 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Per document: how many secrets the base rules find, a digest of their spans, and the spans of all rules.
 
+    A span is a whole match. ``base_values_sha256`` is the same digest with each assignment narrowed to its value.
     With the same ``ledger`` folder, a later run scans only new texts. Without one it starts from an empty ledger.
     """
     found = BlobLedger(spark, ledger or scratch_folder(spark, "ledger")).scan(table(spark, data_dir, "documents"))
@@ -86,11 +87,15 @@ def secret_spans(spark: SparkSession, data_dir: str, ledger: str | None = None)
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
+    def value_of(span: Column) -> Column:
+        return F.struct(span.value_start.alias("start"), F.array_position(F.lit(kinds), span.kind), span.kind, span.end)
+
     return found.select(
         ID,
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
         listed(F.col(SPANS)).alias(SPANS),
+        F.sha2(listed(F.sort_array(F.transform(of_kinds(*kinds), value_of))), 256).alias("base_values_sha256"),
     )
 
 

@@ -11,7 +11,6 @@ import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,15 +24,17 @@ BLOB = "blob"
 SPANS = "spans"
 MARKER = "[REDACTED]"
 
-_SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
-_LEDGER_SCHEMA = f"{BLOB} binary, rules array<string>, findings array<struct<rule: string, start: int, end: int>>"
+_PLACE = "start: int, end: int, value_start: int"
+_SPANS_TYPE = f"array<struct<kind: string, {_PLACE}>>"
+_LEDGER_SCHEMA = f"{BLOB} binary, rules array<string>, findings array<struct<rule: string, {_PLACE}>>"
 
 
 @dataclass(frozen=True)
 class Rule:
     """Finds the leftmost, non-overlapping matches of a Java pattern that cannot match nothing.
 
-    A match whose ``group`` has fewer than ``min_chars`` characters is dropped. A finding spans the whole match.
+    ``group`` is the secret value itself and ends where the match does. If it has fewer than ``min_chars`` characters,
+    the match is dropped. A finding spans the whole match, and says where in it the value starts.
     """
 
     kind: str
@@ -89,8 +90,9 @@ class BlobLedger:
     ) -> DataFrame:
         """Per row of ``versions``: its ``keys``, such as a path and a revision, its ``blob`` and its ``spans``.
 
-        Spans are (``kind``, ``start``, ``end``) in code points, the end exclusive, ordered by start and then as the
-        rules are. A null or empty text has none. Keys may be null or repeated; other columns are not returned.
+        Spans are (``kind``, ``start``, ``end``, ``value_start``) in code points, the end exclusive, ordered by start
+        and then as the rules are. A null or empty text has none. Keys may be null or repeated; other columns are not
+        returned.
         """
         rules = list(dict.fromkeys(rules))
         texts = versions.select(F.struct(*keys).alias("key"), whole_text()).withColumn(BLOB, _address())
@@ -100,20 +102,20 @@ class BlobLedger:
             # Copies of a blob have different paths, so they spread over this join, and only one finds a partner.
             unseen = texts.select(_path_hash().alias("path"), BLOB, TEXT).join(due, ["path", BLOB])
             entries = _ledger_entries(unseen.dropDuplicates(["path", BLOB]), rules)
-            entries.write.parquet(f"{self.path}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+            entries.write.parquet(f"{files.new_version(self.path)}-{uuid.uuid4().hex[:8]}")
         # Both sides are stored tables, so adaptive execution splits a blob that many paths share.
         found = addresses.join(stage_table(self._spans(rules), "blob-spans"), BLOB, "left")
         return found.select("key.*", BLOB, F.coalesce(SPANS, F.array().cast(_SPANS_TYPE)).alias(SPANS))
 
     def redact(self, docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, marker: str = MARKER) -> DataFrame:
-        """All documents, with each run of overlapping or adjoining secrets in ``text`` replaced by ``marker``.
+        """All documents, with each run of overlapping or adjoining secret values in ``text`` replaced by ``marker``.
 
         Every other text, null included, and every other column stays as it is.
         """
         known_id, known_blob, edges = spare_name(), spare_name(), spare_name()
         found = self.scan(docs, rules=rules).where(F.size(SPANS) > 0)
         # As text, the offsets are counted when the table is measured for a broadcast.
-        offsets = F.to_json(F.array(F.sort_array(f"{SPANS}.start"), F.sort_array(f"{SPANS}.end")))
+        offsets = F.to_json(F.array(F.sort_array(f"{SPANS}.value_start"), F.sort_array(f"{SPANS}.end")))
         cuts = found.select(F.col(ID).alias(known_id), F.col(BLOB).alias(known_blob), offsets.alias(edges))
         cuts = broadcast_if_small(stage_table(cuts.repartition(known_id, known_blob).distinct(), "redactions"))
         joined = docs.join(cuts, F.col(ID).eqNullSafe(F.col(known_id)) & (_address() == F.col(known_blob)), "left")
@@ -133,11 +135,12 @@ class BlobLedger:
         """The findings of these rule versions by blob. Two scans that raced count once."""
 
         def ranked(finding: Column) -> Column:
-            return F.struct(finding.start, F.array_position(_versions(rules), finding.rule).alias("rank"), finding.end)
+            rank = F.array_position(_versions(rules), finding.rule)
+            return F.struct(finding.start, rank.alias("rank"), finding.end, finding.value_start)
 
         def named(span: Column) -> Column:
             kind = F.lit([rule.kind for rule in rules])[span.rank.cast("int") - 1]
-            return F.struct(kind.alias("kind"), span.start, span.end)
+            return F.struct(kind.alias("kind"), span.start, span.end, span.value_start)
 
         flagged = self.entries().where(F.size("findings") > 0)
         findings = F.transform(F.flatten(F.collect_list("findings")), ranked)
@@ -183,6 +186,7 @@ def _matches(rule: Rule) -> Column:
             F.lit(rule.version).alias("rule"),
             place.alias("place"),
             F.length(part.whole).alias("length"),
+            F.length(part.tested).alias("value_length"),
             (F.length(part.gap) + F.length(part.whole)).alias("advance"),
             (F.length(part.tested) >= rule.min_chars).alias("passes"),
         )
@@ -195,7 +199,8 @@ def _ledger_entries(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     matches = F.flatten(F.array_compact(F.array(*map(_matches, rules))))
     steps = blobs.select(BLOB, "rules", F.inline_outer(matches)).repartition(BLOB)
     end = F.sum("advance").over(Window.partitionBy(BLOB, "rule").orderBy("place")).cast("int")
-    finding = F.struct("rule", (end - F.col("length")).alias("start"), end.alias("end"))
+    start, value_start = end - F.col("length"), end - F.col("value_length")
+    finding = F.struct("rule", start.alias("start"), end.alias("end"), value_start.alias("value_start"))
     placed = steps.select(BLOB, "rules", F.when(F.col("passes"), finding).alias("finding"))
     return placed.groupBy(BLOB, "rules").agg(F.collect_list("finding").alias("findings"))
 

@@ -14,7 +14,8 @@ from cohortvalue.llm.corpus import ID, TEXT
 from cohortvalue.llm.decontamination import Benchmark
 from cohortvalue.llm.inputs import quality_classifier, table
 from cohortvalue.llm.secret_scan import MARKER, BlobLedger
-from cohortvalue.sources.workspace import scratch_folder, stage_table
+from cohortvalue.sources.tables import write_table
+from cohortvalue.sources.workspace import scratch_folder
 
 LENGTH = "n_chars"
 
@@ -59,9 +60,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
-    docs = table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written under its stage's name and read back for the next.
+
+    Without a ``folder``, the results are kept in the shared folder for as long as the application runs.
+    """
+    docs, folder = table(spark, sf_dir, "documents"), folder or scratch_folder(spark, "pipeline")
     for name, stage in STAGES:
-        docs = stage_table(stage(spark, docs, sf_dir), name)
+        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs

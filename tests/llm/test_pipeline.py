@@ -52,7 +52,7 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, corpus_dir, tmp
     assert [row.doc_id for row in unique] == [*CLEAN, 102, 103, 104]
     assert [row.doc_id for row in unleaked] == [*CLEAN, 103, 104]
     (changed,) = set(redacted) - set(unleaked)
-    assert changed.text == f"{prose(103, 200)} [REDACTED]'" and changed.n_chars == len(changed.text)
+    assert changed.text == f"{prose(103, 200)} password = '[REDACTED]'" and changed.n_chars == len(changed.text)
 
     vocabulary = bpe.load_vocabulary().tokens.to_pylist()
     for doc, encoded in zip(redacted, tokens, strict=True):

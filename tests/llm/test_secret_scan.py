@@ -23,9 +23,9 @@ PLAIN_RULES = [
 ]
 
 
-def plain_spans(text):
+def plain_spans(text, values=False):
     found = [
-        (match.start(), rank, kind, match.end())
+        (match.start(group if values else 0), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -45,7 +45,7 @@ def rows():
 def test_spans_are_those_of_the_plain_rules_and_no_python_runs(spark, rows, tmp_path):
     with executed_plans(spark) as plans:
         found = BlobLedger(spark, str(tmp_path)).scan(documents(spark, rows, clashing=True)).collect()
-    spans = [(row.doc_id, list(map(tuple, row.spans))) for row in found]
+    spans = [(row.doc_id, [span[:3] for span in row.spans]) for row in found]
     assert in_any_order(spans) == in_any_order((key, plain_spans(text)) for key, text in rows)
     assert any("regexp_extract_all" in plan for plan in plans)
     assert not any(re.search("Python|Pandas|InArrow", plan) for plan in plans)
@@ -53,7 +53,7 @@ def test_spans_are_those_of_the_plain_rules_and_no_python_runs(spark, rows, tmp_
 
 def test_redaction_removes_every_span_and_nothing_else(spark, rows, tmp_path):
     def redacted(text):
-        hidden = {at for _, start, end in plain_spans(text) for at in range(start, end)}
+        hidden = {at for _, start, end in plain_spans(text, values=True) for at in range(start, end)}
         return text and "".join("#" * (at - 1 not in hidden) if at in hidden else c for at, c in enumerate(text))
 
     result = BlobLedger(spark, str(tmp_path)).redact(documents(spark, rows, clashing=True), marker="#")
@@ -103,9 +103,9 @@ def test_an_empty_table_stays_empty(spark, tmp_path):
 def test_the_query_counts_and_digests_the_base_spans(spark, medium_dir):
     def described(text):
         spans = plain_spans(text)
-        listed = ",".join(":".join(map(str, span)) for span in spans)
+        listed, values = (",".join(":".join(map(str, span)) for span in plain_spans(text, v)) for v in (False, True))
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_RULES]
-        return *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+        return *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, hashlib.sha256(values.encode()).hexdigest()
 
     docs = pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()
     expected = [(doc["doc_id"], *described(doc["text"])) for doc in docs]
