@@ -9,18 +9,21 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from cohortvalue.llm.arrays import chain_hash, offsets_of, owners, pack_lists, ranges, run_offsets, text_slices
 from cohortvalue.llm.bm25 import Bm25Index
-from cohortvalue.llm.corpus import TEXT, share, whole_text
+from cohortvalue.llm.corpus import TEXT, share, spare_name, whole_text
 from cohortvalue.llm.words import Words
+from cohortvalue.sources.workspace import stage_table
 
 ITEM = "item_id"
 LEAKS = "leaks"
@@ -39,7 +42,8 @@ class LeakSettings:
     if ``min_overlap`` of all its words overlap, or that share, and at least ``min_part_words``, of its question or of
     its answer. An item of fewer than ``gram_words`` words cannot be told from chance and never leaks.
 
-    A benchmark of more than ``index_bytes`` is cut into several indexes, each with its own term statistics.
+    A benchmark of more than ``index_bytes`` is cut into several indexes, each with its own term statistics. They are
+    broadcast one at a time, for a pass over the documents each, and the leaks are joined back by text.
     """
 
     segment_words: int = 64
@@ -68,30 +72,43 @@ class Benchmark:
 
     def find_leaks(self, docs: DataFrame) -> DataFrame:
         """Add ``leaks``: the verified items by id, each with its BM25 score and both overlaps. Clean texts get none."""
-        return docs.withColumn(LEAKS, self._leaks())
+        return self._with_leaks(docs, LEAKS)
 
     def decontaminate(self, docs: DataFrame) -> DataFrame:
         """The documents that leak no item, null and empty texts among them, with their columns unchanged."""
-        return docs.where(F.size(self._leaks()) == 0)
+        leaks = spare_name()
+        return self._with_leaks(docs, leaks).where(F.size(leaks) == 0).drop(leaks)
 
-    def _leaks(self) -> Column:
+    def _with_leaks(self, docs: DataFrame, name: str) -> DataFrame:
         answer = whole_text(self.answer) if self.answer else F.lit(None).cast("string")
         items = self.items.select(ITEM, whole_text(self.question).alias("question"), answer.alias("answer")).distinct()
         size = F.octet_length(F.concat_ws("", "question", "answer")) + _BYTES_PER_ITEM
-        count = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / self.settings.index_bytes)
-        parts = (items.where(F.pmod(F.xxhash64("*"), F.lit(count)) == part) for part in range(count))
-        return F.sort_array(F.concat(*(self._leaks_of(part.toArrow()) for part in parts)))
-
-    def _leaks_of(self, items: pa.Table) -> Column:
-        index = ItemIndex(items.sort_by(ITEM), self.settings)
-        shared = share(self.items.sparkSession, index)
-
-        @F.arrow_udf(from_arrow_type(pa.list_(index.leak_type)))
-        def leaks(texts: pa.Array) -> pa.Array:
-            found = [shared.value.leaks(texts[rows]) for rows in text_slices(texts)]
-            return pa.chunked_array(found, pa.list_(shared.value.leak_type)).combine_chunks()
-
-        return leaks(whole_text())
+        parts = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / self.settings.index_bytes)
+        if parts == 1:
+            return docs.withColumn(name, _leaks(self._index(items)))
+
+        address, known, found, passes = F.sha2(whole_text(), 256), spare_name(), spare_name(), []
+        for part in range(parts):
+            index = self._index(items.where(F.pmod(F.xxhash64("*"), F.lit(parts)) == part))
+            leaks = docs.select(address.alias(known), F.inline(_leaks(index))).dropDuplicates([known, ITEM])
+            passes.append(stage_table(leaks, "leaks"))
+            index.destroy()
+        listed = F.sort_array(F.collect_list(F.struct(ITEM, *_MEASURES))).alias(found)
+        by_text = stage_table(reduce(DataFrame.union, passes).groupBy(known).agg(listed), "leaks")
+        joined = docs.join(by_text, address == F.col(known), "left")
+        return joined.withColumn(name, F.coalesce(found, F.array())).drop(known, found)
+
+    def _index(self, items: DataFrame) -> Broadcast:
+        return share(items.sparkSession, ItemIndex(items.toArrow().sort_by(ITEM), self.settings))
+
+
+def _leaks(index: Broadcast) -> Column:
+    @F.arrow_udf(from_arrow_type(pa.list_(index.value.leak_type)))
+    def leaks(texts: pa.Array) -> pa.Array:
+        found = [index.value.leaks(texts[rows]) for rows in text_slices(texts)]
+        return pa.chunked_array(found, pa.list_(index.value.leak_type)).combine_chunks()
+
+    return leaks(whole_text())
 
 
 class ItemIndex:
