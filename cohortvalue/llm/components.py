@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = _stored(links)
     while not moves or not links.isEmpty():
         moves.append(_stored(_first_neighbours(links)))
-        moved = _follow(_follow(links, NODE, moves[-1]), NEIGHBOUR, moves[-1]).where(F.col(NODE) != F.col(NEIGHBOUR))
+        half_moved = _follow(links, NODE, moves[-1]).distinct()
+        moved = _follow(half_moved, NEIGHBOUR, moves[-1]).where(F.col(NODE) != F.col(NEIGHBOUR))
         ordered = moved.select(F.least(NODE, NEIGHBOUR).alias(NODE), F.greatest(NODE, NEIGHBOUR).alias(NEIGHBOUR))
         links = _stored(ordered.distinct())
     roots = moves.pop()

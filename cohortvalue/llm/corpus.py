@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from cohortvalue.operators.lookup import fits_broadcast
 from cohortvalue.sources import files
-from cohortvalue.sources.workspace import scratch_folder
+from cohortvalue.sources.workspace import scratch_folder, stage_table
 
 ID = "doc_id"
 TEXT = "text"
@@ -53,9 +53,9 @@ def is_drawn(wanted: int, total: int, *keys: str | Column) -> Column:
     return draw(*keys) < min(_DRAWS, _DRAWS * (2 * wanted + 20) // max(total, 1))
 
 
-def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
-    """At most ``limit`` rows, chosen uniformly by their keys and so regardless of how the table is laid out."""
-    return rows.where(is_drawn(limit, rows.count(), *keys)).orderBy(draw(*keys)).limit(limit)
+def bounded_sample(rows: DataFrame, limit: int, *keys: str, total: int | None = None) -> DataFrame:
+    """At most ``limit`` rows, chosen uniformly by their keys, whatever the layout. A known ``total`` saves a count."""
+    return rows.where(is_drawn(limit, total or rows.count(), *keys)).orderBy(draw(*keys)).limit(limit)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -63,6 +63,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def stored_distinct(joined: DataFrame, purpose: str) -> DataFrame:
+    """The distinct rows of a join. Stored first, as an aggregation right on top keeps Spark from splitting hot keys."""
+    return stage_table(stage_table(joined, purpose).distinct(), purpose)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -76,9 +76,10 @@ class ForestIndex:
         """Index a table of (``vec_id``, ``embedding``). Vectors of another than the most common length are left out."""
         vectors = usable_vectors(embeddings)
         lengths = vectors.groupBy(F.size(VECTOR).alias("width")).count().orderBy(F.desc("count"), "width").first()
-        width = lengths.width if lengths else 1
+        width, total = lengths or (1, 0)
         vectors = vectors.where(F.size(VECTOR) == width)
-        sample = bounded_sample(vectors, max(settings.sample_values // width, 1), VECTOR_ID, VECTOR).toArrow()
+        limit = max(settings.sample_values // width, 1)
+        sample = bounded_sample(vectors, limit, VECTOR_ID, VECTOR, total=total).toArrow()
         forest = _grow(embeddings.sparkSession, _matrix(sample[VECTOR], width), settings)
 
         @F.arrow_udf("array<int>")

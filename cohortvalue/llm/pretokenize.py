@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cohortvalue.llm.characters import LETTER, NUMBER, OTHER, WHITE, character_offsets, class_table, code_points
+from cohortvalue.llm.characters import LETTER, OTHER, WHITE, character_offsets, class_table, code_points
 
 # Classes that depend on what follows: white space before something else, and the apostrophe of a contraction.
 LAST_SPACE, LAST_WHITE, APOSTROPHE_OF_ONE, APOSTROPHE_OF_TWO = range(4, 8)

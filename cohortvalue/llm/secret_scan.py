@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortvalue.llm.corpus import ID, TEXT, broadcast_if_small, spare_name, whole_text
+from cohortvalue.llm.corpus import ID, TEXT, broadcast_if_small, spare_name, stored_distinct, whole_text
 from cohortvalue.sources import files
 from cohortvalue.sources.tables import SUCCESS_MARKER, small_table
 from cohortvalue.sources.workspace import stage_table
@@ -117,7 +117,7 @@ class BlobLedger:
         # As text, the offsets are counted when the table is measured for a broadcast.
         offsets = F.to_json(F.array(F.sort_array(f"{SPANS}.value_start"), F.sort_array(f"{SPANS}.end")))
         cuts = found.select(F.col(ID).alias(known_id), F.col(BLOB).alias(known_blob), offsets.alias(edges))
-        cuts = broadcast_if_small(stage_table(cuts.repartition(known_id, known_blob).distinct(), "redactions"))
+        cuts = broadcast_if_small(stored_distinct(cuts, "redactions"))
         joined = docs.join(cuts, F.col(ID).eqNullSafe(F.col(known_id)) & (_address() == F.col(known_blob)), "left")
         redacted = _let(F.from_json(edges, "array<array<int>>"), lambda both: _redacted(both[0], both[1], marker))
         text = F.when(F.col(edges).isNull(), F.col(TEXT)).otherwise(redacted)

@@ -29,7 +29,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortvalue.llm import warc_format
-from cohortvalue.llm.corpus import broadcast_if_small, is_drawn, map_batches, share, shuffle_partitions, whole_text
+from cohortvalue.llm.corpus import (
+    broadcast_if_small,
+    is_drawn,
+    map_batches,
+    share,
+    shuffle_partitions,
+    stored_distinct,
+    whole_text,
+)
 from cohortvalue.sources import files
 from cohortvalue.sources.workspace import stage_table
 
@@ -143,8 +151,15 @@ def read_archive(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTE
     return fetch_records(ranges.agg(F.min("offset").alias("offset"), F.sum("length").alias("length")), folder)
 
 
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all ``.warc.zst`` files in a folder that has no index, such as one that another tool wrote."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
+    name = F.substring_index("path", "/", -1)
+    return fetch_records(listed.select(name.alias("file"), F.lit(0).alias("offset"), "length"), folder)
+
+
 def fetch_records(index: DataFrame, folder: str) -> DataFrame:
-    """The records in the byte ranges (``file``, ``offset``, ``length``) of some rows of an archive's index.
+    """The responses and revisits in the byte ranges (``file``, ``offset``, ``length``) of some rows of an index.
 
     A revisit has a null ``payload``, the size and hexadecimal SHA-1 of the payload that it stands for, and the
     response's page in ``refers_to``. A damaged frame fails its checksum and is an error.
@@ -166,7 +181,7 @@ def _revisits(outline: DataFrame) -> DataFrame:
     last = [F.col("last.page_id").alias("original_id"), F.col("last.url").alias("original_url")]
     originals = stage_table(groups.where(F.col("rows") > 1).select("content", *last), "warc-originals")
     revisits = pages.drop("url").join(originals, "content").where(F.col("page_id") < F.col("original_id"))
-    return stage_table(revisits.repartition("page_id", "content").distinct(), "warc-revisits")
+    return stored_distinct(revisits, "warc-revisits")
 
 
 def _target(page_id: int | None, url: str | None) -> str:
@@ -241,6 +256,8 @@ def _read_ranges(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
                 raise ValueError(f"{name} is shorter than the index says")
             decompressor = warc_format.open_decompressor(file)
             for record in warc_format.decompress_records(decompressor, file.get_stream(offset, length)):
+                if record.fields.get("warc-type") not in (RESPONSE, REVISIT):
+                    continue
                 rows.append(_described(record))
                 size += len(record.block)
                 if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
@@ -253,6 +270,9 @@ def _read_ranges(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
 def _described(record: warc_format.Record) -> tuple:
     fields, (http, payload) = record.fields, record.http_message()
     page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("page-id", "refers-to-page-id"))
-    digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
-    kind, size = fields["warc-type"], int(http["content-length"])
-    return page_id, fields["warc-target-uri"], kind, refers_to, size, digest, payload if kind == RESPONSE else None
+    algorithm, _, stated = fields.get("warc-payload-digest", "").partition(":")
+    digest = base64.b32decode(stated).hex() if algorithm == "sha1" and len(stated) == 32 else None
+    if fields["warc-type"] == RESPONSE:
+        return page_id, fields["warc-target-uri"], RESPONSE, None, len(payload), digest, payload
+    size = int(http["content-length"]) if "content-length" in http else None
+    return page_id, fields["warc-target-uri"], REVISIT, refers_to, size, digest, None

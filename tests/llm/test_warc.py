@@ -82,6 +82,16 @@ def test_one_record_can_be_fetched_alone(archive):
     assert warc.fetch_records(index.where("page_id = 3"), str(folder)).first().payload == JUST_SMALL.encode()
 
 
+def test_files_can_be_read_without_an_index_whoever_wrote_them(spark, archive, tmp_path):
+    folder = str(archive[0])
+    assert in_any_order(warc.read_files(spark, folder)) == in_any_order(warc.read_archive(spark, folder))
+    record = b"WARC/1.0\r\nWARC-Type: %s\r\nWARC-Target-URI: dns:example.net\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    frames = [zstandard.compress(record % kind) for kind in (b"warcinfo", b"response")]
+    (tmp_path / "no dictionary.warc.zst").write_bytes(b"".join(frames))
+    (row,) = warc.read_files(spark, str(tmp_path)).collect()
+    assert tuple(row) == (None, "dns:example.net", "response", None, 2, None, b"hi")
+
+
 def test_an_archive_is_not_written_over(spark, archive):
     with pytest.raises(AnalysisException, match="already exists"):
         warc.write_archive(pages_of(spark, PAGES[:1]), str(archive[0]))
