@@ -3,9 +3,9 @@
 Every record is a Zstandard frame of its own, so it can be fetched alone. A dictionary, built from a sample of the
 records and stored at the head of each file, wins back what compressing them apart would lose.
 
-Tasks write files straight to the folder, under a hidden name until they are complete and then under the digest of
-their content, so a retried task only replaces its own file. Spark commits an index of all records to ``_index``,
-and that index says which files make up the archive.
+Tasks write files straight to the folder, under a hidden name until they are complete. The final name holds a digest of
+the content, so a retried task can replace a file only by an equal one. Spark commits an index of all records to
+``_index``, and that index says which files make up the archive.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -111,8 +111,9 @@ def write_archive(
     """Write a record for each row of (``page_id``, ``url``, ``html``) to a new archive, and return its index.
 
     The payload is the html in UTF-8; null is empty. Of pages with equal payloads that are large enough, the one with
-    the largest id is a response and the others revisit it. A repeated row is written as often as it occurs, a page
-    without an id is always a response, and one without a url gets ``urn:page:<id>``. Other columns are ignored.
+    the largest id is a response and the others revisit it. A repeated row repeats its record, a page without an id
+    is always a response, and one without a url gets ``urn:page:<id>``. Other columns are ignored, and an empty table
+    makes an archive without files.
 
     The pages are read twice, and shuffled only if the list of revisits is too large to broadcast.
     """
@@ -230,7 +231,7 @@ def _write_files(
     compressor = warc_format.record_compressor(dictionary.value, settings.level)
     opening = warc_format.dictionary_frame(dictionary.value)
     pages = map(_Page._make, _rows(batches))
-    for first in pages:
+    for number, first in enumerate(pages):
         draft, content, offset, entries = f"{root}/.{uuid.uuid4().hex}.open", hashlib.sha256(opening), len(opening), []
         with store.open_output_stream(draft, compression=None, buffer_size=_BATCH_BYTES) as file:
             file.write(opening)
@@ -242,7 +243,7 @@ def _write_files(
                 offset += len(frame)
                 if offset >= settings.file_bytes or len(entries) >= settings.file_records:
                     break
-        name = content.hexdigest()[:32] + SUFFIX
+        name = f"{TaskContext.get().partitionId():05d}-{number:03d}-{content.hexdigest()[:16]}{SUFFIX}"
         store.move(draft, f"{root}/{name}")
         yield pa.record_batch([*zip(*entries), [name] * len(entries)], schema=INDEX_SCHEMA)
 

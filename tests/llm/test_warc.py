@@ -112,8 +112,8 @@ def test_the_dictionary_pays_and_damage_is_noticed(spark, tmp_path):
         warc.read_archive(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("rows", [[], [(None, None, None)]])
-def test_next_to_no_pages_make_an_archive(spark, tmp_path, rows):
+@pytest.mark.parametrize("rows", [[], [(None, None, None)], [PAGES[0]] * 4])
+def test_no_pages_null_pages_and_equal_partitions_make_an_archive(spark, tmp_path, rows):
     warc.write_archive(pages_of(spark, rows), str(tmp_path))
     assert warc.read_archive(spark, str(tmp_path)).count() == len(rows)
 
