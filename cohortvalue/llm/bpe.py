@@ -50,7 +50,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = False, dec
     Slices hold whole characters, which single tokens need not, so the offsets are the places at which the ids can
     be cut and decoded. ``packed`` gives the ids as little-endian 32-bit integers in one binary value, as training
     loaders map them. ``decoded`` adds what ``decode`` makes of the result, in the same pass. A null or empty text
-    has no ids. Other columns are not returned.
+    has no ids, a long one is encoded whole, and of equal pairs the leftmost merges first. Repeated rows and null ids
+    stay, other columns are not returned, and an empty table gives no rows.
     """
     shared = share(docs.sparkSession, vocabulary)
 

@@ -49,7 +49,9 @@ class TextClassifier:
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add ``score``, the probability of label 1, and ``predicted``, 1 from ``threshold`` on.
 
-        A score depends on nothing but the text. A null, empty or blank text gets the score of the model's bias.
+        A score depends on nothing but the text. A null, empty or blank text gets the score of the model's bias, and a
+        long one is averaged whole. Repeated rows all stay, columns of those two names are replaced, and an empty table
+        stays empty.
         """
         scored = docs.withColumn(SCORE, self._probability(docs.sparkSession))
         return scored.withColumn(PREDICTED, (F.col(SCORE) >= threshold).cast("int"))

@@ -71,7 +71,11 @@ class Benchmark:
     settings: LeakSettings = DEFAULT
 
     def find_leaks(self, docs: DataFrame) -> DataFrame:
-        """Add ``leaks``: the verified items by id, each with its BM25 score and both overlaps. Clean texts get none."""
+        """Add ``leaks``: the verified items by id, each with its BM25 score and both overlaps.
+
+        Clean, null and empty texts get an empty list, and a long text is searched to its end. Items that tie are all
+        listed. Repeated rows all stay, a column of that name is replaced, and an empty table stays empty.
+        """
         return self._with_leaks(docs, LEAKS)
 
     def decontaminate(self, docs: DataFrame) -> DataFrame:

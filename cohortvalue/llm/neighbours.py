@@ -95,7 +95,7 @@ class ForestIndex:
 
         ``score`` is the exact distance in double precision, and ties go to the smaller id. A query never finds a row
         with its own id, and an unusable one finds nothing. An id that is repeated, on either side, counts once with
-        its smallest distance. Other columns are ignored.
+        its smallest distance. Other columns are ignored, and without queries or rows nothing is found.
         """
         k, forest, probes, width = k or self.settings.neighbours, self.forest, self.probes, self._width
 

@@ -91,8 +91,8 @@ class BlobLedger:
         """Per row of ``versions``: its ``keys``, such as a path and a revision, its ``blob`` and its ``spans``.
 
         Spans are (``kind``, ``start``, ``end``, ``value_start``) in code points, the end exclusive, ordered by start
-        and then as the rules are. A null or empty text has none. Keys may be null or repeated; other columns are not
-        returned.
+        and then as the rules are. A null or empty text has none, and a long one is scanned to its end. Keys may be null
+        or repeated, other columns are not returned, and an empty table gives no rows.
         """
         rules = list(dict.fromkeys(rules))
         texts = versions.select(F.struct(*keys).alias("key"), whole_text()).withColumn(BLOB, _address())

@@ -55,7 +55,8 @@ class ShardTable:
     def place(self, rows: DataFrame, keys: Sequence[str] = (ID,)) -> DataFrame:
         """Add each row's ``slot`` and ``shard`` by one probe of the broadcast table, without a shuffle.
 
-        Equal keys share a shard, and null is a key like any other.
+        Equal keys, and so repeated rows, share a shard, and null is a key like any other. Texts play no part unless
+        they are keys. Columns of those two names are replaced, and an empty table stays empty.
         """
         slot, shard = spare_name(), spare_name()
         table = pa.table({slot: range(len(self.owners)), shard: pa.array(self.owners, pa.int32())})

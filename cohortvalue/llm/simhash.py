@@ -59,8 +59,9 @@ DEFAULT = SimHashSettings()
 def near_duplicates(docs: DataFrame, settings: SimHashSettings = DEFAULT) -> DataFrame:
     """Per input row: ``doc_id``, its ``fingerprint`` and ``component_id``, the smallest id that links lead to.
 
-    A text without words has fingerprint 0 and is linked like any other. Null ids do not count as smallest, so a
-    component of nothing else has a null id. Other columns are not returned.
+    A null text or one without words has fingerprint 0 and is linked like any other, a long one is hashed whole, and a
+    tied bit is 0. Null ids do not count as smallest, so a component of nothing else has a null id. Repeated rows all
+    stay, other columns are not returned, and an empty table gives no rows.
     """
     return _with_components(_fingerprinted(docs, settings), settings).select(ID, FINGERPRINT, COMPONENT)
 
@@ -74,8 +75,8 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = DEFAULT) -
     is_first = F.col(ID).eqNullSafe(F.col(COMPONENT))
     place = F.row_number().over(Window.partitionBy(ROOT).orderBy(known_hash))
     chosen = counted.where(is_first).withColumn(stays, place).where(F.col(stays) == 1).select(ROOT, known_hash, stays)
-    verdicts = counted.join(chosen, [ROOT, known_hash], "left").where(F.col(stays).isNull() | (F.col("count") > 1))
-    exceptions = stage_table(verdicts.select(F.col(ID).alias(known_id), known_hash, stays), "simhash-exceptions")
+    unusual = counted.join(chosen, [ROOT, known_hash], "left").where(F.col(stays).isNull() | (F.col("count") > 1))
+    exceptions = stage_table(unusual.select(F.col(ID).alias(known_id), known_hash, stays), "simhash-exceptions")
 
     is_listed = F.col(ID).eqNullSafe(F.col(known_id)) & (row_hash == F.col(known_hash))
     single = docs.join(broadcast_if_small(exceptions), is_listed, "left_anti")
