@@ -55,7 +55,9 @@ class FillValues:
         """Add the array of a model's inputs with every gap filled. The supplied columns stay as they are."""
         row = array_literal(self.medians, "array<double>")[_combination(self.witnesses, self.usual)]
         fills = {name: f"{_FILLS}[{place}]" for place, name in enumerate(self.features)}
-        return users.withColumn(_FILLS, row).withColumn(INPUTS, feature_array(inputs, fills)).drop(_FILLS)
+        # The generator keeps Catalyst from repeating the lookup for every feature in a later filter.
+        looked_up = users.withColumn(_FILLS, F.explode(F.array(row)))
+        return looked_up.withColumn(INPUTS, feature_array(inputs, fills)).drop(_FILLS)
 
     def completed(self, users: DataFrame) -> DataFrame:
         """The users with the gaps in their features filled, as training takes them."""

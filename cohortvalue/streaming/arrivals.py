@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +25,16 @@ def drop_nearby_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows whose key already occurred in the same Arrow batch.
 
     Streaming ``dropDuplicates`` has no step before its shuffle, so a flood of copies would all reach one task.
+    Only the keys pass through Python.
     """
-    keys = list(keys)
 
-    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first(key: pa.Array) -> pa.Array:
+        numbered = pa.Table.from_struct_array(key).append_column("row", pa.array(np.arange(len(key))))
+        firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("row", "min")])
+        return pa.array(np.bincount(firsts["row_min"], minlength=len(key)) > 0)
 
-    return rows.mapInArrow(first_of_each_key, rows.schema)
+    return rows.where(is_first.asNondeterministic()(F.struct(*keys)))
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str] = (DIGEST,), remember: str | None = None) -> DataFrame:

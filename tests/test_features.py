@@ -146,7 +146,8 @@ def test_a_log_with_text_ids_and_times_of_day_counts_elapsed_days(spark, tmp_pat
     assert (user.paywall_freq, user.day_1, user.day_2) == (3, 0, 1)
 
 
-def test_features_take_two_shuffles_and_no_python(spark, log_path):
+def test_features_shuffle_events_once_then_only_summaries_and_use_no_python(spark, log_path):
     plan = physical_plan(user_features(read_event_log(spark, log_path, labelled=True), labelled=True))
-    assert plan.count("Exchange hashpartitioning") == 2
+    shuffled = [below.splitlines()[1] for below in plan.split("Exchange hashpartitioning")[1:]]
+    assert ["partial_bit_or" in source for source in shuffled] == [True, True, False]
     assert "IsNotNull(country)" in plan and "Python" not in plan and "Join" not in plan
