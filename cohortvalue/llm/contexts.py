@@ -1,7 +1,8 @@
 """The arithmetic of a probabilistic suffix tree, as tasks do it on a block of texts or on a shard of counts.
 
 A token is the 64-bit hash of a word, or the end of a text. A context is the tokens before a position, nearest first;
-an end stands for the start of the text too. Dropping a context's farthest token gives its parent in the tree.
+an end stands for the start of the text too. Dropping a context's farthest token gives its parent in the tree. Once the
+tree is known, a token that is frequent enough to be a context itself goes by that node's number, which is shorter.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ ROOT_KEY = np.uint64(1)
 # Added to the count of every token, and of one more that stands for all unseen ones, in the empty context.
 PSEUDO_COUNT = 0.1
 
+_RARE = np.uint64(2**63)
+
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of at least one text, and their offsets. Words lie between ASCII white space, A to Z in lower case."""
@@ -88,24 +91,22 @@ class ContextTree:
             nodes[at] = found[matched]
         return nodes
 
-    def nodes_of(self, tokens: np.ndarray) -> np.ndarray:
-        """The node of the context that is just this token; -1 for a token too rare to have one."""
-        return self._index.get_indexer(chain_hash(ROOT_KEY, tokens))
-
     def shards_of(self, nodes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Where the counts of a token after a context, and after its suffixes, are kept.
 
         A rare token has one shard. A frequent one is spread by the token before it, and the tree holds its total.
         """
-        salts = np.where(self.nodes_of(tokens) >= 0, self.keys[self._branches[nodes]], ROOT_KEY)
+        salts = np.where(tokens < _RARE, self.keys[self._branches[nodes]], ROOT_KEY)
         return ((chain_hash(salts, tokens) >> np.uint64(32)) % np.uint64(self.shards)).astype(np.int32)
 
     def distinct_pairs(self, nodes: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct pairs of node and token, ordered by token and node, and which of them each pair is."""
-        codes, vocabulary = pd.factorize(tokens, sort=True)
-        pairs, which = np.unique(codes * len(self.keys) + nodes, return_inverse=True)
+        """The distinct pairs of node and renumbered token, in order of token and node, and which each pair is."""
+        codes, hashes = pd.factorize(tokens)
+        own = self._index.get_indexer(chain_hash(ROOT_KEY, hashes))
+        vocabulary, ranks = np.unique(np.where(own >= 0, own.astype(np.uint64), hashes | _RARE), return_inverse=True)
+        pairs, which = np.unique(ranks[codes] * len(self.keys) + nodes, return_inverse=True)
         codes, nodes = np.divmod(pairs, len(self.keys))
-        return nodes.astype(np.int32), vocabulary[codes], which
+        return nodes, vocabulary[codes], which
 
 
 @dataclass
@@ -121,6 +122,32 @@ class Totals:
         return (counts - left_out + PSEUDO_COUNT) / mass
 
 
+@dataclass
+class States:
+    """The contexts that were retained. ``of_node`` is the longest of them that is a suffix of each node."""
+
+    tree: ContextTree
+    totals: Totals
+    of_node: np.ndarray
+
+    def suffixes(self, states: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each level of the tree: which of the given states have not yet fallen back to the root, and to what."""
+        at = np.arange(len(states))
+        for _ in range(self.tree.depths[-1]):
+            at, states = at[states > 0], states[states > 0]
+            yield at, states
+            states = self.of_node[self.tree.parents[states]]
+
+    def probabilities(self, states: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Witten-Bell smoothing of ``Shard.look_up``: the more followers a state has, the more it leaves its suffix."""
+        found, left = np.zeros(len(states)), np.ones(len(states))
+        for (at, suffixes), after in zip(self.suffixes(states), counts[1:], strict=True):
+            share = left[at] / (self.totals.occurrences[suffixes] + self.totals.followers[suffixes])
+            found[at] += share * after[at]
+            left[at] = share * self.totals.followers[suffixes]
+        return found + left * self.totals.base_probabilities(counts[0])
+
+
 class Shard:
     """How often each of a shard's tokens follows each node, in order of token and node."""
 
@@ -145,13 +172,13 @@ class Shard:
             lifted = level - level % size + tree.parents[level % size]
         order = np.argsort(merged := np.concatenate(keys))
         codes, nodes = np.divmod(merged[order], size)
-        return cls(tree, nodes.astype(np.int32), vocabulary[codes], np.concatenate(sums)[order])
+        return cls(tree, nodes, vocabulary[codes], np.concatenate(sums)[order])
 
     def totals(self) -> Totals:
         """This shard's part of the totals. Frequent tokens, which other shards have too, do not follow the root."""
         size = len(self.tree.keys)
         followers = np.bincount(self.nodes, minlength=size)
-        followers[0] -= np.count_nonzero(self.tree.nodes_of(self.tokens[self.nodes == 0]) >= 0)
+        followers[0] -= np.count_nonzero(self.tokens[self.nodes == 0] < _RARE)
         return Totals(np.bincount(self.nodes, self.counts, size).astype(np.int64), followers)
 
     def divergences(self, totals: Totals) -> np.ndarray:
@@ -161,7 +188,7 @@ class Shard:
         from its parent's only by being few therefore gains nothing.
         """
         nodes, tree = self.nodes, self.tree
-        probabilities = totals.base_probabilities(self.token_counts(self.tokens, totals), left_out=1)
+        probabilities = totals.base_probabilities(self._token_counts(self.tokens, totals), left_out=1)
         gains, depths = np.zeros(len(tree.keys)), tree.depths[nodes]
         for depth in range(1, tree.depths[-1] + 1):
             rows = np.flatnonzero(depths == depth)
@@ -172,24 +199,18 @@ class Shard:
             gains += np.bincount(node, count * np.log(probabilities[rows] / shorter), len(gains))
         return gains
 
-    def token_counts(self, tokens: np.ndarray, totals: Totals) -> np.ndarray:
-        """How often each token occurs in the training texts."""
-        own = self.tree.nodes_of(tokens)
-        return np.where(own >= 0, totals.occurrences[own], self._counts_after(0, tokens))
-
-    def probabilities(
-        self, states: np.ndarray, tokens: np.ndarray, base: np.ndarray, totals: Totals, state_of: np.ndarray
-    ) -> np.ndarray:
-        """Witten-Bell smoothing: a state leaves its next shorter state a share that grows with its followers."""
-        found, left = np.zeros(len(tokens)), np.ones(len(tokens))
-        at = np.arange(len(tokens))
-        while len(at := at[states > 0]):
-            states = states[states > 0]
-            share = left[at] / (totals.occurrences[states] + totals.followers[states])
-            found[at] += share * self._counts_after(states, tokens[at])
-            left[at] = share * totals.followers[states]
-            states = state_of[self.tree.parents[states]]
-        return found + left * base
+    def look_up(self, nodes: np.ndarray, tokens: np.ndarray, states: States) -> np.ndarray:
+        """In rows: how often each token occurs at all, then after its state, and then after each shorter state."""
+        counts = np.zeros((1 + self.tree.depths[-1], len(tokens)), np.int64)
+        counts[0] = self._token_counts(tokens, states.totals)
+        for (at, suffixes), after in zip(states.suffixes(nodes), counts[1:], strict=True):
+            after[at] = self._counts_after(suffixes, tokens[at])
+        return counts
+
+    def _token_counts(self, tokens: np.ndarray, totals: Totals) -> np.ndarray:
+        counts, frequent = self._counts_after(0, tokens), tokens < _RARE
+        counts[frequent] = totals.occurrences[tokens[frequent]]
+        return counts
 
     def _counts_after(self, nodes: np.ndarray | int, tokens: np.ndarray) -> np.ndarray:
         if not len(self._keys):

@@ -2,34 +2,34 @@
 
 Only the shape of the tree is broadcast, and the share of positions that a context needs bounds it. The counts of next
 tokens grow with the corpus and stay sharded across the cluster. Work travels between blocks of text and shards as
-packed arrays, combined per block, so neither a text nor a row per token is ever shuffled and no word is a hot key.
+compressed parcels, combined per block, so neither a text nor a row per token is shuffled and no word is a hot key.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortvalue.llm.arrays import pack, pack_lists, run_offsets, text_slices, unpack, unpack_lists
-from cohortvalue.llm.contexts import ROOT_KEY, ContextTree, Shard, Totals, frequent_contexts, tokenize
+from cohortvalue.llm.arrays import offsets_of, owners, run_offsets, text_slices
+from cohortvalue.llm.contexts import ROOT_KEY, ContextTree, Shard, States, Totals, frequent_contexts, tokenize
 from cohortvalue.llm.corpus import ID, TEXT, map_batches, share, shuffle_partitions, whole_text
 from cohortvalue.sources.workspace import stage_table
 
-_COUNTS = "shard int, nodes binary, tokens binary, counts binary"
-_COUNT_TYPES = {"nodes": np.int32, "tokens": np.uint64, "counts": np.int64}
-_REQUESTS = "shard int, block long, nodes binary, tokens binary, layout binary"
-_ANSWERS = "shard int, block long, counts binary, lifts binary, layout binary"
+_COUNTS = "shard int, parcel binary"
+_MESSAGES = f"{_COUNTS}, block long, layout binary"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
+_PARCEL_BYTES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -56,12 +56,10 @@ DEFAULT = SuffixTreeSettings()
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The tree, its totals, the state that each node falls back to, and the sharded counts of next tokens."""
+    """The retained contexts, and the sharded counts of next tokens."""
 
     settings: SuffixTreeSettings
-    tree: ContextTree
-    totals: Totals
-    state_of: np.ndarray
+    states: States
     counts: DataFrame
 
     @classmethod
@@ -80,16 +78,16 @@ class SuffixTreeModel:
         seen = totals.occurrences
         is_frequent = seen >= max(settings.min_count, settings.min_share * seen[0])
         diverges = gains >= np.maximum(settings.min_gain, settings.min_divergence * seen)
-        return cls(settings, tree, totals, tree.nearest(is_frequent & diverges), counts)
+        return cls(settings, States(tree, totals, tree.nearest(is_frequent & diverges)), counts)
 
     @property
     def train_tokens(self) -> int:
-        return int(self.totals.occurrences[0])
+        return int(self.states.totals.occurrences[0])
 
     @property
     def states_by_depth(self) -> list[int]:
         """How many contexts of each length were retained."""
-        return np.bincount(self.tree.depths[np.unique(self.state_of)]).tolist()
+        return np.bincount(self.states.tree.depths[np.unique(self.states.of_node)]).tolist()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -98,17 +96,17 @@ class SuffixTreeModel:
         ``base_score`` that in the empty context alone. ``n_known`` counts the tokens seen in training. A null or
         empty text is one end token. A model of no texts gives every text 0. Other columns are not returned.
         """
-        model = share(docs.sparkSession, (self.tree, self.totals, self.state_of))
+        model = share(docs.sparkSession, self.states)
         # In a fixed order, a retried task cuts the same blocks, whose requests and layouts still fit together.
         texts = docs.select(ID, whole_text()).sortWithinPartitions(ID, TEXT)
-        requests = map_batches(texts, partial(_ask, model=model, settings=self.settings), _REQUESTS)
+        requests = map_batches(texts, partial(_ask, model=model, settings=self.settings), _MESSAGES)
         retained = map_batches(self.counts, partial(_retained_counts, model=model), _COUNTS)
         meeting = retained.unionByName(requests, allowMissingColumns=True)
-        by_shard = meeting.repartitionById(self.tree.shards, F.col("shard")).sortWithinPartitions("block")
-        answers = map_batches(by_shard, partial(_answer, model=model), _ANSWERS)
+        by_shard = meeting.repartitionById(self.states.tree.shards, F.col("shard")).sortWithinPartitions("block")
+        answers = map_batches(by_shard, partial(_answer, model=model), _MESSAGES)
 
         def add_up(block: pa.Table) -> pa.Table:
-            return _add_up(block, model.value[1])
+            return _add_up(block, model.value)
 
         schema = StructType([docs.schema[ID], *StructType.fromDDL(_SCORES)])
         return answers.groupBy("block").applyInArrow(add_up, schema)
@@ -151,24 +149,53 @@ def _candidate_tree(texts: DataFrame, settings: SuffixTreeSettings) -> ContextTr
     return ContextTree(keys, pd.Index(keys).get_indexer(parents).astype(np.int32), depths, shards)
 
 
-def _by_shard(shards: np.ndarray, **columns: np.ndarray) -> tuple[dict[str, pa.Array], np.ndarray]:
-    """One row of packed arrays per shard, and the order into which that puts the elements."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-    offsets = run_offsets(shards[order])
-    packed = {name: pack(values[order], offsets) for name, values in columns.items()}
-    return {"shard": pa.array(shards[order[offsets[:-1]]]), **packed}, order
+def _wrap(columns: Sequence[np.ndarray], offsets: Sequence[int]) -> pa.Array:
+    """A parcel of 64-bit columns between each two offsets. Laid out byte place by byte place, they compress well."""
+    planes = np.ascontiguousarray(np.stack([column.view(np.uint8).reshape(-1, 8).T for column in columns]))
+    compress = zstandard.ZstdCompressor(level=1).compress
+    parcels = [compress(planes[..., start:end].tobytes()) for start, end in zip(offsets, offsets[1:])]
+    return pa.array(parcels, pa.binary())
+
+
+def _unwrap(parcels: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``width`` columns of several parcels, end to end, and the offsets of the parcels."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    parts = [np.frombuffer(decompress(parcel), np.uint8).reshape(width, 8, -1) for parcel in parcels.to_pylist()]
+    planes = np.concatenate([np.empty((width, 8, 0), np.uint8), *parts], axis=2)
+    columns = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[..., 0]
+    return columns, offsets_of(np.array([part.shape[2] for part in parts], np.int64))
+
 
+def _wrap_pairs(offsets: np.ndarray, nodes: np.ndarray, tokens: np.ndarray, *counts: np.ndarray) -> pa.Array:
+    """Tokens rise within a parcel, so it holds the steps between them."""
+    steps, firsts = np.diff(tokens, prepend=np.uint64(0)), offsets[offsets < len(tokens)]
+    steps[firsts] = tokens[firsts]
+    return _wrap([nodes, steps, *counts], offsets)
 
-def _one_row(**columns: np.ndarray) -> dict[str, pa.Array]:
-    return {name: pack(values, np.array([0, len(values)])) for name, values in columns.items()}
 
+def _unwrap_pairs(parcels: pa.Array, width: int) -> tuple[list[np.ndarray], np.ndarray]:
+    (nodes, steps, *counts), offsets = _unwrap(parcels, width)
+    climbed = np.cumsum(np.append(0, steps).view(np.uint64))
+    return [nodes, climbed[1:] - np.repeat(climbed[offsets[:-1]], np.diff(offsets)), *counts], offsets
 
-def _unpacked(rows: pa.RecordBatch, types: Mapping[str, type]) -> list[np.ndarray]:
-    return [unpack(rows[name], dtype)[0] for name, dtype in types.items()]
+
+def _by_shard(tree: ContextTree, *columns: np.ndarray) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """A parcel per shard of nodes, tokens and any counts, and the order into which that puts them."""
+    shards = tree.shards_of(*columns[:2])
+    order = np.argsort(shards.astype(np.min_scalar_type(tree.shards)), kind="stable")
+    offsets = run_offsets(shards[order])
+    parcels = _wrap_pairs(offsets, *(column[order] for column in columns))
+    return {"shard": pa.array(shards[order[offsets[:-1]]]), "parcel": parcels}, order
 
 
-def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+def _shard_row(shard: pa.Array, *columns: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"shard": shard, "parcel": _wrap_pairs(np.array([0, len(columns[0])]), *columns)})
+
+
+def _stored_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    for batch in batches:
+        for row in range(len(batch)):
+            yield batch["shard"].slice(row, 1), _unwrap_pairs(batch["parcel"].slice(row, 1), 3)[0]
 
 
 def _count_blocks(
@@ -177,16 +204,14 @@ def _count_blocks(
     for block in _blocks(batches, settings):
         tokens, _ = tokenize(block[TEXT])
         nodes, tokens, which = tree.value.distinct_pairs(tree.value.longest_contexts(tokens), tokens)
-        rows, _ = _by_shard(tree.value.shards_of(nodes, tokens), nodes=nodes, tokens=tokens, counts=np.bincount(which))
-        yield pa.record_batch(rows)
+        yield pa.record_batch(_by_shard(tree.value, nodes, tokens, np.bincount(which))[0])
 
 
 def _merge_shard(batches: Iterator[pa.RecordBatch], tree: Broadcast) -> Iterator[pa.RecordBatch]:
     if parts := list(batches):
         rows = pa.concat_batches(parts)
-        shard = Shard.merge(tree.value, *_unpacked(rows, _COUNT_TYPES))
-        packed = _one_row(nodes=shard.nodes, tokens=shard.tokens, counts=shard.counts)
-        yield pa.record_batch({"shard": rows["shard"][:1], **packed})
+        shard = Shard.merge(tree.value, *_unwrap_pairs(rows["parcel"], 3)[0])
+        yield _shard_row(rows["shard"][:1], shard.nodes, shard.tokens, shard.counts)
 
 
 def _sum_by_node(
@@ -197,8 +222,8 @@ def _sum_by_node(
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(names), size))
-        for row in _single_rows(batches):
-            figures = measure(Shard(tree.value, *_unpacked(row, _COUNT_TYPES)))
+        for _, columns in _stored_shards(batches):
+            figures = measure(Shard(tree.value, *columns))
             sums += [figures[name] for name in names]
         nodes = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([nodes, *sums[:, nodes]], names=["node", *names])
@@ -209,70 +234,71 @@ def _sum_by_node(
 
 
 def _retained_counts(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    *_, state_of = model.value
-    for row in _single_rows(batches):
-        nodes, tokens, counts = _unpacked(row, _COUNT_TYPES)
-        kept = state_of[nodes] == nodes
-        packed = _one_row(nodes=nodes[kept], tokens=tokens[kept], counts=counts[kept])
-        yield pa.record_batch({"shard": row["shard"], **packed})
+    for shard, (nodes, tokens, counts) in _stored_shards(batches):
+        kept = model.value.of_node[nodes] == nodes
+        yield _shard_row(shard, nodes[kept], tokens[kept], counts[kept])
 
 
 def _ask(batches: Iterator[pa.RecordBatch], model: Broadcast, settings: SuffixTreeSettings) -> Iterator[pa.RecordBatch]:
     """Ask each shard for a block's distinct pairs of state and token.
 
-    The layout says which pair each token of each text is. It rides along with one of the requests.
+    The layout holds the block's ids, and the texts in which each pair occurs. It rides along with one request.
     """
-    tree, _, state_of = model.value
-    partition = TaskContext.get().partitionId()
+    tree, partition = model.value.tree, TaskContext.get().partitionId()
     for number, block in enumerate(_blocks(batches, settings)):
         tokens, offsets = tokenize(block[TEXT])
-        states, tokens, which = tree.distinct_pairs(state_of[tree.longest_contexts(tokens)], tokens)
-        rows, order = _by_shard(tree.shards_of(states, tokens), nodes=states, tokens=tokens)
-        places = np.empty(len(order), np.int32)
+        states, tokens, which = tree.distinct_pairs(model.value.of_node[tree.longest_contexts(tokens)], tokens)
+        rows, order = _by_shard(tree, states, tokens)
+        places = np.empty_like(order)
         places[order] = np.arange(len(order))
         layouts = [None] * len(rows["shard"])
-        layout = pa.record_batch({ID: block[ID], "pairs": pack_lists(places[which], offsets)})
-        layouts[hash((partition, number)) % len(layouts)] = _serialized(layout)
-        requests = pa.record_batch({**rows, "layout": pa.array(layouts, pa.binary())})
-        yield requests.add_column(1, "block", pa.repeat(partition << 32 | number, len(layouts)))
-
-
-def _serialized(rows: pa.RecordBatch) -> bytes:
+        layouts[hash((partition, number)) % len(layouts)] = _layout(block[ID], places[which], owners(offsets))
+        name = pa.repeat(partition << 32 | number, len(layouts))
+        yield pa.record_batch({**rows, "block": name, "layout": pa.array(layouts, pa.binary())})
+
+
+def _layout(ids: pa.Array, pairs: np.ndarray, texts: np.ndarray) -> bytes:
+    """In order of pair, an occurrence needs only its text, or the step from the one before, and a bit to say which."""
+    pairs, texts = np.divmod(np.sort(pairs * len(ids) + texts), len(ids))
+    is_new = np.diff(pairs, prepend=-1)
+    steps = np.where(is_new, texts, np.diff(texts, prepend=0))
+    content = pa.record_batch(
+        {"ids": pa.ListArray.from_arrays([0, len(ids)], ids), "steps": _wrap([2 * steps + is_new], [0, len(steps)])}
+    )
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
-        stream.write_batch(rows)
+    with pa.ipc.new_stream(sink, content.schema) as stream:
+        stream.write_batch(content)
     return sink.getvalue().to_pybytes()
 
 
-def _answer(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Stream a shard's requests past its counts, which come first, as the row without a block.
+def _read_layout(layout: pa.Buffer) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    content = pa.ipc.open_stream(layout).read_next_batch()
+    steps, is_new = np.divmod(_unwrap(content["steps"], 1)[0][0], 2)
+    pairs, climbed = np.cumsum(is_new) - 1, np.cumsum(steps)
+    return content["ids"].flatten(), pairs, climbed - (climbed - steps)[is_new == 1][pairs]
 
-    An answer is the token's count, and by how much its state lifts its log10 probability over the empty context's.
-    """
-    tree, totals, state_of = model.value
+
+def _answer(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Stream a shard's requests past its counts, which come first, as the row without a block."""
     shard = None
     for batch in batches:
         first_request = batch["block"].null_count
-        shard = shard or Shard(tree, *_unpacked(batch[:first_request], _COUNT_TYPES))
-        asked = batch[first_request:]
-        (states, offsets), (tokens, _) = unpack(asked["nodes"], np.int32), unpack(asked["tokens"], np.uint64)
-        counts = shard.token_counts(tokens, totals).astype(np.int64)
-        base = totals.base_probabilities(counts)
-        lifts = np.log10(shard.probabilities(states, tokens, base, totals, state_of) / base)
-        answers = {"counts": pack(counts, offsets), "lifts": pack(lifts, offsets), "layout": asked["layout"]}
-        yield pa.record_batch({"shard": asked["shard"], "block": asked["block"], **answers})
-
-
-def _add_up(answers: pa.Table, totals: Totals) -> pa.Table:
-    [answers] = answers.sort_by("shard").combine_chunks().to_batches()
-    layout = pa.ipc.open_stream(answers["layout"].drop_null()[0].as_buffer()).read_next_batch()
-    pairs, offsets = unpack_lists(layout["pairs"])
-    counts, lifts = _unpacked(answers, {"counts": np.int64, "lifts": np.float64})
-
-    def by_text(of_pair: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(of_pair[pairs], offsets[:-1])
-
-    base = by_text(np.log10(totals.base_probabilities(counts)))
-    sizes = {"n_tokens": np.diff(offsets), "n_known": by_text(np.minimum(counts, 1))}
-    return pa.table({ID: layout[ID], **sizes, "base_score": base, "score": base + by_text(lifts)})
+        shard = shard or Shard(model.value.tree, *_unwrap_pairs(batch["parcel"][:first_request], 3)[0])
+        requests = batch[first_request:]
+        for rows in text_slices(requests["parcel"], _PARCEL_BYTES_AT_ONCE):
+            (states, tokens), offsets = _unwrap_pairs(requests["parcel"][rows], 2)
+            answers = _wrap([states, *shard.look_up(states, tokens, model.value)], offsets)
+            yield requests[rows].set_column(1, "parcel", answers)
+
+
+def _add_up(answers: pa.Table, states: States) -> pa.Table:
+    ids, pairs, texts = _read_layout(answers["layout"].drop_null()[0].as_buffer())
+    parcels, by_pair = answers.sort_by("shard")["parcel"].combine_chunks(), []
+    for rows in text_slices(parcels, _PARCEL_BYTES_AT_ONCE):
+        columns, _ = _unwrap(parcels[rows], 2 + states.tree.depths[-1])
+        nodes, counts = columns[0], columns[1:]
+        probabilities = states.totals.base_probabilities(counts[0]), states.probabilities(nodes, counts)
+        by_pair.append(np.vstack([counts[0] > 0, *np.log10(probabilities)]))
+    known, base, score = (np.bincount(texts, values[pairs]) for values in np.hstack(by_pair))
+    sizes = {"n_tokens": np.bincount(texts), "n_known": known.astype(np.int64)}
+    return pa.table({ID: ids, **sizes, "base_score": base, "score": score})
