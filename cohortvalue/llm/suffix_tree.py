@@ -7,9 +7,11 @@ compressed parcels, combined per block, so neither a text nor a row per token is
 
 from __future__ import annotations
 
+import io
+import json
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -17,18 +19,20 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortvalue.llm.arrays import offsets_of, owners, run_offsets, text_slices
 from cohortvalue.llm.contexts import ROOT_KEY, ContextTree, Shard, States, Totals, frequent_contexts, tokenize
 from cohortvalue.llm.corpus import ID, TEXT, map_batches, share, shuffle_partitions, whole_text
+from cohortvalue.sources import files
 from cohortvalue.sources.workspace import stage_table
 
 _COUNTS = "shard int, parcel binary"
 _MESSAGES = f"{_COUNTS}, block long, layout binary"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
+_TREE_FIELDS = ("keys", "parents", "depths", "shards")
 _PARCEL_BYTES_AT_ONCE = 2**20
 
 
@@ -80,6 +84,23 @@ class SuffixTreeModel:
         diverges = gains >= np.maximum(settings.min_gain, settings.min_divergence * seen)
         return cls(settings, States(tree, totals, tree.nearest(is_frequent & diverges)), counts)
 
+    def save(self, path: str) -> None:
+        """Write the counts of the retained contexts to a new folder, and then the tree, which completes the model."""
+        spark, states, content = self.counts.sparkSession, self.states, io.BytesIO()
+        self._retained(share(spark, states)).write.parquet(f"{path}/counts")
+        arrays = vars(states.totals) | {name: getattr(states.tree, name) for name in _TREE_FIELDS}
+        np.savez_compressed(content, settings=json.dumps(asdict(self.settings)), of_node=states.of_node, **arrays)
+        files.write_bytes(spark, f"{path}/tree.npz", content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SuffixTreeModel:
+        stored = np.load(io.BytesIO(files.read_bytes(spark, f"{path}/tree.npz")))
+        *arrays, shards = (stored[name] for name in _TREE_FIELDS)
+        totals = Totals(stored["occurrences"], stored["followers"])
+        states = States(ContextTree(*arrays, int(shards)), totals, stored["of_node"])
+        counts = spark.read.schema(_COUNTS).parquet(f"{path}/counts")
+        return cls(SuffixTreeSettings(**json.loads(str(stored["settings"]))), states, counts)
+
     @property
     def train_tokens(self) -> int:
         return int(self.states.totals.occurrences[0])
@@ -94,14 +115,14 @@ class SuffixTreeModel:
 
         ``score`` is the log10 probability of the text, each token taken in the longest state that precedes it, and
         ``base_score`` that in the empty context alone. ``n_known`` counts the tokens seen in training. A null or
-        empty text is one end token. A model of no texts gives every text 0. Other columns are not returned.
+        empty text is one end token, a long one is scored whole, and a model of no texts gives every text 0. Repeated
+        rows and null ids stay, other columns are not returned, and an empty table gives no rows.
         """
         model = share(docs.sparkSession, self.states)
         # In a fixed order, a retried task cuts the same blocks, whose requests and layouts still fit together.
         texts = docs.select(ID, whole_text()).sortWithinPartitions(ID, TEXT)
         requests = map_batches(texts, partial(_ask, model=model, settings=self.settings), _MESSAGES)
-        retained = map_batches(self.counts, partial(_retained_counts, model=model), _COUNTS)
-        meeting = retained.unionByName(requests, allowMissingColumns=True)
+        meeting = self._retained(model).unionByName(requests, allowMissingColumns=True)
         by_shard = meeting.repartitionById(self.states.tree.shards, F.col("shard")).sortWithinPartitions("block")
         answers = map_batches(by_shard, partial(_answer, model=model), _MESSAGES)
 
@@ -111,6 +132,9 @@ class SuffixTreeModel:
         schema = StructType([docs.schema[ID], *StructType.fromDDL(_SCORES)])
         return answers.groupBy("block").applyInArrow(add_up, schema)
 
+    def _retained(self, model: Broadcast) -> DataFrame:
+        return map_batches(self.counts, partial(_retained_counts, model=model), _COUNTS)
+
 
 def _blocks(batches: Iterator[pa.RecordBatch], settings: SuffixTreeSettings) -> Iterator[pa.RecordBatch]:
     """A partition's rows in blocks of about ``block_bytes``, however small the batches are."""
