@@ -21,7 +21,9 @@ from cohortvalue.sources.workspace import scratch_folder, stage_table
 
 ID = "doc_id"
 TEXT = "text"
+BATCH_BYTES = 4 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
 _DRAWS = 2**62
@@ -74,7 +76,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of this package. The caller answers for its size."""
-    ship_package(spark)
+    prepare_tasks(spark)
     return spark.sparkContext.broadcast(value)
 
 
@@ -84,11 +86,22 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ready a session for tasks that use this package.
+
+    Spark sizes Arrow batches for narrow rows. Texts are worked on in slices anyway, so unless the session has a limit
+    of its own it gets a small one, which spares an executor several copies of a large batch.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let tasks import this package, once per application. A package that came in an archive is there already."""
     context = spark.sparkContext
     with _shipping_lock:

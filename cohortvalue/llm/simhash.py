@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.llm.arrays import budgeted, offsets_of, owners, ranges, text_slices, unpack_lists
 from cohortvalue.llm.components import NEIGHBOUR, NODE, ROOT, connected_components, unite
-from cohortvalue.llm.corpus import ID, TEXT, broadcast_if_small, map_batches, ship_package, spare_name, whole_text
+from cohortvalue.llm.corpus import ID, TEXT, broadcast_if_small, map_batches, prepare_tasks, spare_name, whole_text
 from cohortvalue.llm.words import Words
 from cohortvalue.sources.workspace import stage_table
 
@@ -153,7 +153,7 @@ def spanning_links(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
 
 
 def _fingerprinted(docs: DataFrame, settings: SimHashSettings, *carried: Column) -> DataFrame:
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:
