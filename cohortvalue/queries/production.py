@@ -5,6 +5,7 @@ trained first if it does not exist yet. A bundle that the caller names has to ex
 """
 
 import logging
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,11 +30,12 @@ BACKTEST_FIGURES = (
 )
 
 logger = logging.getLogger(__name__)
+_first_training = threading.Lock()
 
 
 def _own_model(spark: SparkSession, data_dir: str) -> str:
     """Where the model of a folder's training log is kept. A rewritten log gets a new place."""
-    return output_path(spark, data_dir, f"models/{files.modified_at(spark, table_path(data_dir, 'app_events'))}")
+    return output_path(spark, data_dir, f"models/{files.revision(spark, table_path(data_dir, 'app_events'))}")
 
 
 def train_value_model(
@@ -47,9 +49,10 @@ def train_value_model(
 def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> str:
     """The bundle to use: the named one, or else the data folder's own."""
     path = model_path or _own_model(spark, data_dir)
-    if model_path is None and newest_version(spark, path) is None:
-        logger.warning("There is no saved model in %s yet, so one is trained first", path)
-        train_value_model(spark, data_dir)
+    with _first_training:
+        if model_path is None and newest_version(spark, path) is None:
+            logger.warning("There is no saved model in %s yet, so one is trained first", path)
+            train_value_model(spark, data_dir)
     return path
 
 

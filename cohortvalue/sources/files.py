@@ -112,9 +112,10 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not move {source} to {destination}")
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds since the epoch."""
+def revision(spark: SparkSession, path: str) -> str:
+    """A name that changes when a file or folder is rewritten: its time of change and its size."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"{path} does not exist")
-    return file_system.getFileStatus(location).getModificationTime()
+    changed_at = file_system.getFileStatus(location).getModificationTime()
+    return f"{changed_at}-{file_system.getContentSummary(location).getLength()}"
