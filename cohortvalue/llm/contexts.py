@@ -39,20 +39,42 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), offsets_of(np.concatenate(sizes))
 
 
-def frequent_contexts(tokens: np.ndarray, max_depth: int, min_count: float) -> Iterator[pa.RecordBatch]:
-    """The empty context, and those that occur at least ``min_count`` times, with their parent, depth and count."""
+def frequent_contexts(tokens: np.ndarray, max_depth: int, min_count: float, one_in: int) -> Iterator[pa.RecordBatch]:
+    """The empty context, and those that occur at least ``min_count`` times, with their parent, depth and count.
+
+    Rows of depth -1 are a sample, by hash, of one in so many of the pairs of such a context and a next token.
+    """
+
+    def rows(depth: int, keys: np.ndarray, parents: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        columns = {"key": keys, "parent": parents, "depth": np.full(len(keys), depth), "count": counts}
+        return pa.record_batch({name: values.view(np.int64) for name, values in columns.items()})
+
+    def sampled(pairs: np.ndarray) -> pa.RecordBatch:
+        drawn, counts = np.unique(pairs[pairs <= (2**64 - 1) // one_in], return_counts=True)
+        return rows(-1, drawn, drawn, counts)
+
     at, keys = np.arange(len(tokens)), np.full(len(tokens), ROOT_KEY)
-    yield pa.record_batch({"key": [int(ROOT_KEY)], "parent": [int(ROOT_KEY)], "depth": [0], "count": [len(tokens)]})
+    yield rows(0, keys[:1], keys[:1], np.array([len(tokens)]))
+    yield sampled(chain_hash(keys, tokens))
     for depth in range(1, max_depth + 1):
         farthest = tokens.take(at - depth, mode="wrap")
         codes, longer = pd.factorize(chain_hash(keys, farthest))
         parents, counts = np.empty_like(longer), np.bincount(codes)
         parents[codes] = keys
         kept = counts >= min_count
-        columns = {"key": longer, "parent": parents, "depth": np.full(len(longer), depth), "count": counts}
-        yield pa.record_batch({name: values[kept].view(np.int64) for name, values in columns.items()})
-        going_on = kept[codes] & (farthest != END)
-        at, keys = at[going_on], longer[codes[going_on]]
+        yield rows(depth, longer[kept], parents[kept], counts[kept])
+        frequent = np.flatnonzero(kept[codes])
+        at, keys, going_on = at[frequent], longer[codes[frequent]], farthest[frequent] != END
+        yield sampled(chain_hash(keys, tokens[at]))
+        at, keys = at[going_on], keys[going_on]
+
+
+def added_up(nodes: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The same counts with each pair of node and token once."""
+    codes, vocabulary = pd.factorize(tokens)
+    which, pairs = pd.factorize(nodes * len(vocabulary) + codes)
+    nodes, codes = np.divmod(pairs, len(vocabulary))
+    return [nodes, vocabulary[codes], np.bincount(which, counts).astype(np.int64)]
 
 
 @dataclass

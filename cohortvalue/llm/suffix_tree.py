@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortvalue.llm.arrays import offsets_of, owners, run_offsets, text_slices
-from cohortvalue.llm.contexts import ROOT_KEY, ContextTree, Shard, States, Totals, frequent_contexts, tokenize
+from cohortvalue.llm.contexts import ROOT_KEY, ContextTree, Shard, States, Totals, added_up, frequent_contexts, tokenize
 from cohortvalue.llm.corpus import ID, TEXT, map_batches, share, shuffle_partitions, whole_text
 from cohortvalue.sources import files
 from cohortvalue.sources.workspace import stage_table
@@ -33,7 +33,8 @@ _COUNTS = "shard int, parcel binary"
 _MESSAGES = f"{_COUNTS}, block long, layout binary"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 _TREE_FIELDS = ("keys", "parents", "depths", "shards")
-_PARCEL_BYTES_AT_ONCE = 2**20
+_PARCEL_BYTES_AT_ONCE = 2**19
+_SAMPLED_PER_SHARD = 100
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,8 @@ class SuffixTreeSettings:
     ``min_count`` of them, and if its next-token distribution diverges from its parent's by ``min_divergence`` nats,
     and by ``min_gain`` over all its occurrences. The tree has at most ``2 * max_depth / min_share`` nodes.
 
-    ``block_bytes`` of text and the counts of ``shard_tokens`` tokens are what a task holds at once. They change the
-    plan, never the result.
+    ``block_bytes`` of text, or ``shard_pairs`` distinct pairs of context and token, are what a task holds at once. They
+    change the plan, never the result. Every block writes to every shard, so raise both as far as memory allows.
     """
 
     max_depth: int = 4
@@ -52,7 +53,7 @@ class SuffixTreeSettings:
     min_divergence: float = 0.01
     min_gain: float = 3.0
     block_bytes: int = 8 * 2**20
-    shard_tokens: int = 1_500_000
+    shard_pairs: int = 750_000
 
 
 DEFAULT = SuffixTreeSettings()
@@ -74,7 +75,8 @@ class SuffixTreeModel:
         shared = share(docs.sparkSession, tree)
         partial_counts = map_batches(texts, partial(_count_blocks, tree=shared, settings=settings), _COUNTS)
         by_shard = partial_counts.repartitionById(tree.shards, F.col("shard"))
-        counts = stage_table(map_batches(by_shard, partial(_merge_shard, tree=shared), _COUNTS), "next-tokens")
+        merge = partial(_merge_shard, tree=shared, settings=settings)
+        counts = stage_table(map_batches(by_shard, merge, _COUNTS), "next-tokens")
 
         totals = Totals(**_sum_by_node(counts, shared, lambda shard: vars(shard.totals()), "occurrences followers"))
         totals.followers[0] += np.count_nonzero(tree.depths == 1)
@@ -126,11 +128,11 @@ class SuffixTreeModel:
         by_shard = meeting.repartitionById(self.states.tree.shards, F.col("shard")).sortWithinPartitions("block")
         answers = map_batches(by_shard, partial(_answer, model=model), _MESSAGES)
 
-        def add_up(block: pa.Table) -> pa.Table:
-            return _add_up(block, model.value)
+        def score_block(block: pa.Table) -> pa.Table:
+            return _score_block(block, model.value)
 
         schema = StructType([docs.schema[ID], *StructType.fromDDL(_SCORES)])
-        return answers.groupBy("block").applyInArrow(add_up, schema)
+        return answers.groupBy("block").applyInArrow(score_block, schema)
 
     def _retained(self, model: Broadcast) -> DataFrame:
         return map_batches(self.counts, partial(_retained_counts, model=model), _COUNTS)
@@ -153,23 +155,25 @@ def _candidate_tree(texts: DataFrame, settings: SuffixTreeSettings) -> ContextTr
     """A tree that holds every context with the required share, found without counting the rare ones.
 
     A block reports the contexts that have half that share in it. What goes unreported of any context is then less
-    than half the share overall, so a frequent context has reports that add up to the other half.
+    than half the share overall, so a frequent context has reports that add up to the other half. The same pass
+    estimates how many distinct counts there will be, which sets the number of shards.
     """
-    half = settings.min_share / 2
+    half, one_in = settings.min_share / 2, math.ceil(settings.shard_pairs / _SAMPLED_PER_SHARD)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, settings):
             tokens, _ = tokenize(block[TEXT])
-            yield from frequent_contexts(tokens, settings.max_depth, half * len(tokens))
+            yield from frequent_contexts(tokens, settings.max_depth, half * len(tokens), one_in)
 
     reports = map_batches(texts, report, "key long, parent long, depth long, count long")
     contexts = stage_table(reports.groupBy("key", "parent", "depth").agg(F.sum("count").alias("count")), "contexts")
-    tokens = contexts.where(F.col("depth") == 0).agg(F.sum("count")).first()[0] or 0
-    found = contexts.where((F.col("depth") > 0) & (F.col("count") >= half * tokens)).toArrow()
+    depth, count = F.col("depth"), F.col("count")
+    tokens, sampled = contexts.agg(F.zeroifnull(F.sum(F.when(depth == 0, count))), F.count_if(depth < 0)).first()
+    found = contexts.where((depth > 0) & (count >= half * tokens)).toArrow()
     found = found.sort_by([("depth", "ascending"), ("count", "descending"), ("key", "ascending")])
     keys, parents = (np.append(ROOT_KEY, found[name].to_numpy().view(np.uint64)) for name in ("key", "parent"))
     depths = np.append(0, found["depth"].to_numpy()).astype(np.int16)
-    shards = max(shuffle_partitions(texts.sparkSession), math.ceil(tokens / settings.shard_tokens))
+    shards = max(shuffle_partitions(texts.sparkSession), math.ceil(sampled * one_in / settings.shard_pairs))
     return ContextTree(keys, pd.Index(keys).get_indexer(parents).astype(np.int32), depths, shards)
 
 
@@ -231,11 +235,20 @@ def _count_blocks(
         yield pa.record_batch(_by_shard(tree.value, nodes, tokens, np.bincount(which))[0])
 
 
-def _merge_shard(batches: Iterator[pa.RecordBatch], tree: Broadcast) -> Iterator[pa.RecordBatch]:
-    if parts := list(batches):
-        rows = pa.concat_batches(parts)
-        shard = Shard.merge(tree.value, *_unwrap_pairs(rows["parcel"], 3)[0])
-        yield _shard_row(rows["shard"][:1], shard.nodes, shard.tokens, shard.counts)
+def _merge_shard(
+    batches: Iterator[pa.RecordBatch], tree: Broadcast, settings: SuffixTreeSettings
+) -> Iterator[pa.RecordBatch]:
+    """Counts are added up as they come, so a task holds its shard's distinct pairs however many blocks report them."""
+    held = []
+    for batch in batches:
+        number = batch["shard"][:1]
+        for rows in text_slices(batch["parcel"], _PARCEL_BYTES_AT_ONCE):
+            held.append(_unwrap_pairs(batch["parcel"][rows], 3)[0])
+            if sum(len(nodes) for nodes, *_ in held[1:]) > settings.shard_pairs // 2:
+                held = [added_up(*map(np.concatenate, zip(*held)))]
+    if held:
+        shard = Shard.merge(tree.value, *map(np.concatenate, zip(*held)))
+        yield _shard_row(number, shard.nodes, shard.tokens, shard.counts)
 
 
 def _sum_by_node(
@@ -315,7 +328,7 @@ def _answer(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.
             yield requests[rows].set_column(1, "parcel", answers)
 
 
-def _add_up(answers: pa.Table, states: States) -> pa.Table:
+def _score_block(answers: pa.Table, states: States) -> pa.Table:
     ids, pairs, texts = _read_layout(answers["layout"].drop_null()[0].as_buffer())
     parcels, by_pair = answers.sort_by("shard")["parcel"].combine_chunks(), []
     for rows in text_slices(parcels, _PARCEL_BYTES_AT_ONCE):

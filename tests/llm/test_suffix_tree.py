@@ -5,10 +5,12 @@ import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from cohortvalue.llm import queries
+from cohortvalue.llm.contexts import added_up
 from cohortvalue.llm.suffix_tree import DEFAULT, SuffixTreeModel
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_DOCS, documents, prose
@@ -79,8 +81,10 @@ def corpus():
 
 @pytest.fixture(scope="module")
 def model(spark, corpus):
-    settings = replace(DEFAULT, min_share=0.004, block_bytes=3000, shard_tokens=900)
-    return SuffixTreeModel.fit(documents(spark, corpus), settings)
+    settings = replace(DEFAULT, min_share=0.004, block_bytes=3000, shard_pairs=300)
+    in_small_batches = spark.newSession()
+    in_small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    return SuffixTreeModel.fit(documents(in_small_batches, corpus), settings)
 
 
 def test_many_blocks_and_shards_give_the_scores_of_the_plain_tree(spark, corpus, model):
@@ -92,6 +96,11 @@ def test_many_blocks_and_shards_give_the_scores_of_the_plain_tree(spark, corpus,
     assert_same_rows(model.score(documents(spark, scored, clashing=True)), expected)
 
 
+def test_counts_add_up_by_pair():
+    found = added_up(np.array([2, 0, 2, 2]), np.array([2**63, 2**63, 5, 2**63], np.uint64), np.array([1, 2, 3, 4]))
+    assert sorted(zip(*found)) == [(0, 2**63, 2), (2, 5, 3), (2, 2**63, 5)]
+
+
 def test_a_long_context_is_kept_where_it_tells_more(spark, model):
     rows = model.score(documents(spark, [(1, "red and then apple"), (2, "red and then pear")])).orderBy("doc_id")
     fitting, unfitting = rows.collect()
