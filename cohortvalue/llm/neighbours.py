@@ -2,7 +2,7 @@
 
 The trees are grown side by side on a bounded sample and broadcast, and every row is stored with its leaves. Each query
 walks the forest once. Blocks of queries then meet blocks of rows, and the rows in a query's leaves are ranked by exact
-distance. Rows are dealt to blocks by id, so neither a crowded leaf nor a much repeated vector overloads a task.
+distance. Rows are dealt to blocks by their place in storage, so no crowded leaf or repeated row overloads a task.
 """
 
 from __future__ import annotations
@@ -145,8 +145,8 @@ class ForestIndex:
         spread = min(shuffle_partitions(queries.sparkSession) // query_blocks, size // _MIN_BLOCK_ROWS)
         row_blocks = max(math.ceil(size * (self._width + self.settings.trees) / budget), spread, 1)
         tile = ["query_block", "row_block"]
-        asking = _dealt(queries, QUERY_ID, *zip(tile, (query_blocks, row_blocks)))
-        stored = _dealt(self.rows, VECTOR_ID, *zip(tile[::-1], (row_blocks, query_blocks)))
+        asking = _dealt(queries, *zip(tile, (query_blocks, row_blocks)))
+        stored = _dealt(self.rows, *zip(tile[::-1], (row_blocks, query_blocks)))
         found = asking.groupBy(*tile).cogroup(stored.groupBy(*tile)).applyInArrow(_reranker(self._width, k), _FOUND)
         once = found.groupBy(QUERY_ID, VECTOR_ID).agg(F.min("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy(QUERY_ID).orderBy("score", VECTOR_ID))
@@ -165,10 +165,10 @@ def _grow(spark: SparkSession, sample: np.ndarray, settings: ForestSettings) ->
     return share(spark, Forest.of([pickle.loads(tree) for (tree,) in trees]))
 
 
-def _dealt(rows: DataFrame, key: str, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-    """Deal rows to one of their own side's blocks by a key, once for each block of the other side."""
+def _dealt(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
+    """Deal stored rows to one of their own side's blocks, once for each block of the other side."""
     (own_name, own_blocks), (other_name, other_blocks) = own, other
-    block = F.pmod(F.xxhash64(key), F.lit(own_blocks)).cast("int")
+    block = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.lit(own_blocks)).cast("int")
     others = F.sequence(F.lit(0), F.lit(other_blocks - 1))
     return rows.select("*", block.alias(own_name), F.explode(others).alias(other_name))
 

@@ -99,9 +99,7 @@ class BlobLedger:
         addresses = stage_table(texts.drop(TEXT), "blob-addresses")
         due = stage_table(self._due(addresses, rules), "due-blobs")
         if not due.isEmpty():
-            # Copies of a blob have different paths, so they spread over this join, and only one finds a partner.
-            unseen = texts.select(_path_hash().alias("path"), BLOB, TEXT).join(due, ["path", BLOB])
-            entries = _ledger_entries(unseen.dropDuplicates(["path", BLOB]), rules)
+            entries = _ledger_entries(_with_texts(due, texts), rules)
             entries.write.parquet(f"{files.new_version(self.path)}-{uuid.uuid4().hex[:8]}")
         # Both sides are stored tables, so adaptive execution splits a blob that many paths share.
         found = addresses.join(stage_table(self._spans(rules), "blob-spans"), BLOB, "left")
@@ -157,6 +155,16 @@ def _path_hash() -> Column:
     return F.xxhash64("key")
 
 
+def _with_texts(due: DataFrame, texts: DataFrame) -> DataFrame:
+    """One text for each due blob. Copies spread over the shuffle by their paths, and repeated rows collapse before it.
+
+    When few enough blobs are due to be broadcast, Spark moves the semi join down to the scan and shuffles only those.
+    """
+    place = ["path", BLOB]
+    once = texts.select(_path_hash().alias("path"), BLOB, TEXT).groupBy(place).agg(F.first(TEXT).alias(TEXT))
+    return once.join(due, place, "left_semi").join(due, place)
+
+
 def _versions(rules: Sequence[Rule]) -> Column:
     return F.lit([rule.version for rule in rules]).cast("array<string>")
 

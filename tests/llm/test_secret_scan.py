@@ -83,6 +83,13 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert (sum(found.values(), []), scanned) == (["access"], 3 * 3 + 3)
 
 
+def test_a_small_scan_drops_known_texts_before_it_shuffles_any(spark, tmp_path):
+    with executed_plans(spark) as plans:
+        BlobLedger(spark, str(tmp_path)).scan(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text"))
+    (scanning,) = (plan.partition("\n\n")[0] for plan in plans if "regexp_extract_all" in plan)
+    assert "BroadcastHashJoin LeftSemi" in scanning.rpartition("Aggregate")[2]
+
+
 def test_credentials_of_known_forms_are_found_too(spark, tmp_path):
     made_up = {
         "private_key": "-----BEGIN TEST PRIVATE KEY-----\nTk9UIEEgS0VZ\n-----END TEST PRIVATE KEY-----",
