@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortvalue.llm.corpus import ID, TEXT, broadcast_if_small, spare_name, stored_distinct, whole_text
+from cohortvalue.llm.salting import salted_join
 from cohortvalue.sources import files
 from cohortvalue.sources.tables import SUCCESS_MARKER, small_table
 from cohortvalue.sources.workspace import stage_table
@@ -101,8 +102,7 @@ class BlobLedger:
         if not due.isEmpty():
             entries = _ledger_entries(_with_texts(due, texts), rules)
             entries.write.parquet(f"{files.new_version(self.path)}-{uuid.uuid4().hex[:8]}")
-        # Both sides are stored tables, so adaptive execution splits a blob that many paths share.
-        found = addresses.join(stage_table(self._spans(rules), "blob-spans"), BLOB, "left")
+        found = salted_join(addresses, stage_table(self._spans(rules), "blob-spans"), BLOB)
         return found.select("key.*", BLOB, F.coalesce(SPANS, F.array().cast(_SPANS_TYPE)).alias(SPANS))
 
     def redact(self, docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, marker: str = MARKER) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cohortvalue.llm.arrays import budgeted, offsets_of, owners, ranges, text_slices, unpack_lists
 from cohortvalue.llm.components import NEIGHBOUR, NODE, ROOT, connected_components, unite
 from cohortvalue.llm.corpus import ID, TEXT, broadcast_if_small, map_batches, prepare_tasks, spare_name, whole_text
+from cohortvalue.llm.salting import salted_join
 from cohortvalue.llm.words import Words
 from cohortvalue.sources.workspace import stage_table
 
@@ -168,7 +169,7 @@ def _fingerprinted(docs: DataFrame, settings: SimHashSettings, *carried: Column)
 def _with_components(rows: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Add each row's component, as one of its fingerprints and as its smallest id.
 
-    Only fingerprints that occur twice or have a link are joined back. Adaptive execution splits the hot ones.
+    Only fingerprints that occur twice or have a link are joined back. Large groups are salted in both joins.
     """
     tallies = rows.groupBy(FINGERPRINT).agg(F.min(ID).alias(COMPONENT), F.count("*").alias("rows"))
     prints = stage_table(tallies, "distinct-fingerprints")
@@ -176,7 +177,7 @@ def _with_components(rows: DataFrame, settings: SimHashSettings) -> DataFrame:
     shared = prints.join(roots, FINGERPRINT, "left").where(F.col(ROOT).isNotNull() | (F.col("rows") > 1))
     members = stage_table(shared.select(FINGERPRINT, COMPONENT, F.coalesce(ROOT, FINGERPRINT).alias(ROOT)), "members")
     smallest = stage_table(members.groupBy(ROOT).agg(F.min(COMPONENT).alias(COMPONENT)), "smallest-ids")
-    joined = rows.join(members.drop(COMPONENT).join(smallest, ROOT), FINGERPRINT, "left")
+    joined = salted_join(rows, salted_join(members.select(FINGERPRINT, ROOT), smallest, ROOT, "inner"), FINGERPRINT)
     return joined.withColumns({ROOT: F.coalesce(ROOT, FINGERPRINT), COMPONENT: F.coalesce(COMPONENT, ID)})
 
 

@@ -38,6 +38,7 @@ from cohortvalue.llm.corpus import (
     stored_distinct,
     whole_text,
 )
+from cohortvalue.llm.salting import salted_join
 from cohortvalue.sources import files
 from cohortvalue.sources.workspace import stage_table
 
@@ -176,13 +177,13 @@ def _uri(spark: SparkSession, folder: str) -> str:
 
 
 def _revisits(outline: DataFrame) -> DataFrame:
-    """The pages that repeat a payload, with their response. Adaptive execution splits a hot payload in the join."""
+    """The pages that repeat a payload, with their response. A much repeated payload is salted in the join."""
     pages = outline.where(F.col("content").isNotNull()).select("page_id", "url", "content")
     groups = pages.groupBy("content").agg(F.max(F.struct("page_id", "url")).alias("last"), F.count("*").alias("rows"))
     last = [F.col("last.page_id").alias("original_id"), F.col("last.url").alias("original_url")]
     originals = stage_table(groups.where(F.col("rows") > 1).select("content", *last), "warc-originals")
-    revisits = pages.drop("url").join(originals, "content").where(F.col("page_id") < F.col("original_id"))
-    return stored_distinct(revisits, "warc-revisits")
+    repeats = salted_join(pages.select("page_id", "content"), originals, "content", "inner")
+    return stored_distinct(repeats.where(F.col("page_id") < F.col("original_id")), "warc-revisits")
 
 
 def _target(page_id: int | None, url: str | None) -> str:
