@@ -29,19 +29,41 @@ class Hits(NamedTuple):
     scores: np.ndarray
 
 
+class Statistics(NamedTuple):
+    """What BM25 knows of a collection: its entries, their words in all, and how many entries hold each term."""
+
+    entries: int
+    words: int
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, terms: np.ndarray, offsets: np.ndarray) -> Statistics:
+        held = distinct(terms.astype(np.int64) << 32 | owners(offsets)) >> 32
+        return cls(len(offsets) - 1, len(terms), np.bincount(held))
+
+
 class Bm25Index:
     """Scores are relative: an entry scores 1 for a query that has all its terms, so one threshold suits all entries."""
 
-    def __init__(self, terms: np.ndarray, offsets: np.ndarray, block_entries: int = BLOCK_ENTRIES) -> None:
-        """Index entries that are runs of term numbers. Every number from 0 to the largest has to occur."""
+    def __init__(
+        self,
+        terms: np.ndarray,
+        offsets: np.ndarray,
+        block_entries: int = BLOCK_ENTRIES,
+        collection: Statistics | None = None,
+    ) -> None:
+        """Index entries that are runs of term numbers. Every number from 0 to the largest has to occur.
+
+        Entries that are only part of a ``collection`` score as they would in an index of all of it.
+        """
         self.size = size = len(offsets) - 1
         self.blocks = -(-size // block_entries)
         self.keys, frequencies = np.unique(terms.astype(np.int64) * size + owners(offsets), return_counts=True)
         posting_terms, self.entries = np.divmod(self.keys, size)
 
-        holders, lengths = np.bincount(posting_terms), np.diff(offsets)
-        rarity = np.log1p((size - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths / lengths.mean())
+        entries, words, holders = collection or Statistics.of(terms, offsets)
+        rarity = np.log1p((entries - holders + 0.5) / (holders + 0.5))
+        damping = K1 * (1 - B + B * np.diff(offsets) / (words / entries))
         weights = rarity[posting_terms] * frequencies * (K1 + 1) / (frequencies + damping[self.entries])
         self.weights = weights / np.bincount(self.entries, weights)[self.entries]
 

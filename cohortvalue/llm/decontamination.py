@@ -8,8 +8,9 @@ word. Case, punctuation and spacing are ignored. The index is broadcast and the
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from cohortvalue.llm.arrays import chain_hash, offsets_of, owners, pack_lists, ranges, run_offsets, text_slices
-from cohortvalue.llm.bm25 import Bm25Index
-from cohortvalue.llm.corpus import TEXT, share, spare_name, whole_text
+from cohortvalue.llm.bm25 import Bm25Index, Statistics
+from cohortvalue.llm.corpus import TEXT, map_batches, share, spare_name, whole_text
 from cohortvalue.llm.words import Words
 from cohortvalue.sources.workspace import stage_table
 
@@ -30,6 +31,8 @@ LEAKS = "leaks"
 
 _MEASURES = ("bm25", "question_overlap", "answer_overlap")
 _BYTES_PER_ITEM = 32
+_PART = "part"
+_COUNTS_SCHEMA = f"{_PART} long, segments long, words long, terms array<struct<term: binary, holders: long>>"
 
 
 @dataclass(frozen=True)
@@ -42,8 +45,9 @@ class LeakSettings:
     if ``min_overlap`` of all its words overlap, or that share, and at least ``min_part_words``, of its question or of
     its answer. An item of fewer than ``gram_words`` words cannot be told from chance and never leaks.
 
-    A benchmark of more than ``index_bytes`` is cut into several indexes, each with its own term statistics. They are
-    broadcast one at a time, for a pass over the documents each, and the leaks are joined back by text.
+    A benchmark of more than ``index_bytes`` is cut into several indexes. They are broadcast one at a time, for a pass
+    over the documents each, and the leaks are joined back by text. All use the term statistics of the whole
+    benchmark, so the cut changes no score.
     """
 
     segment_words: int = 64
@@ -92,10 +96,9 @@ class Benchmark:
             return docs.withColumn(name, _leaks(self._index(items)))
 
         address, known, found, passes = F.sha2(whole_text(), 256), spare_name(), spare_name(), []
-        for part in range(parts):
-            index = self._index(items.where(F.pmod(F.xxhash64("*"), F.lit(parts)) == part))
-            leaks = docs.select(address.alias(known), F.inline(_leaks(index))).dropDuplicates([known, ITEM])
-            passes.append(stage_table(leaks, "leaks"))
+        for index in self._indexes(items, parts):
+            leaks = docs.select(address.alias(known), F.posexplode(_leaks(index))).dropDuplicates([known, "pos"])
+            passes.append(stage_table(leaks.select(known, "col.*"), "leaks"))
             index.destroy()
         listed = F.sort_array(F.collect_list(F.struct(ITEM, *_MEASURES))).alias(found)
         by_text = stage_table(reduce(DataFrame.union, passes).groupBy(known).agg(listed), "leaks")
@@ -103,7 +106,34 @@ class Benchmark:
         return joined.withColumn(name, F.coalesce(found, F.array())).drop(known, found)
 
     def _index(self, items: DataFrame) -> Broadcast:
-        return share(items.sparkSession, ItemIndex(items.toArrow().sort_by(ITEM), self.settings))
+        return share(items.sparkSession, ItemIndex(self._segments(items), self.settings))
+
+    def _indexes(self, items: DataFrame, parts: int) -> Iterator[Broadcast]:
+        """An index of each part of the items. Terms are counted across the cluster, and a part fetches only its own."""
+        items = stage_table(items.withColumn(_PART, F.pmod(F.xxhash64("*"), F.lit(parts))), "benchmark-items")
+        count = partial(_count_terms, segment_words=self.settings.segment_words)
+        counts = stage_table(map_batches(items, count, _COUNTS_SCHEMA), "benchmark-counts")
+        totals = counts.agg(F.sum("segments"), F.sum("words")).first()
+        terms = counts.select(_PART, F.inline("terms")).groupBy("term")
+        terms = stage_table(terms.agg(F.sum("holders").alias("holders"), F.collect_set(_PART).alias("parts")), "terms")
+        for part in range(parts):
+            segments = self._segments(items.where(F.col(_PART) == part))
+            own = terms.where(F.array_contains("parts", part)).select("term", "holders").toArrow()
+            holders = own["holders"].take(pc.index_in(segments.vocabulary, own["term"].combine_chunks())).to_numpy()
+            yield share(items.sparkSession, ItemIndex(segments, self.settings, Statistics(*totals, holders)))
+
+    def _segments(self, items: DataFrame) -> Segments:
+        return Segments(items.toArrow().sort_by(ITEM), self.settings.segment_words)
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch], segment_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in batch[_PART].unique().to_pylist():
+            segments = Segments(pa.table(batch).filter(pc.field(_PART) == part), segment_words)
+            entries, words, holders = Statistics.of(segments.terms, segments.offsets)
+            terms = pa.StructArray.from_arrays([segments.vocabulary, holders], ["term", "holders"])
+            listed = pack_lists(terms, np.array([0, len(terms)]))
+            yield pa.record_batch({_PART: [part], "segments": [entries], "words": [words], "terms": listed})
 
 
 def _leaks(index: Broadcast) -> Column:
@@ -115,30 +145,37 @@ def _leaks(index: Broadcast) -> Column:
     return leaks(whole_text())
 
 
-class ItemIndex:
-    """The words of some items, (``item_id``, ``question``, ``answer``), and the BM25 index of their segments."""
+class Segments:
+    """The words of some items, (``item_id``, ``question``, ``answer``), as term numbers cut into segments."""
 
-    def __init__(self, items: pa.Table, settings: LeakSettings) -> None:
-        self.settings = settings
+    def __init__(self, items: pa.Table, segment_words: int) -> None:
         self.ids = items[ITEM].combine_chunks()
-        self.leak_type = pa.struct({ITEM: self.ids.type} | dict.fromkeys(_MEASURES, pa.float64()))
         parts = [item[part] or "" for item in items.to_pylist() for part in ("question", "answer")]
         words = Words.folded(pa.array(parts, pa.string()))
         self.vocabulary, self.terms = words.vocabulary()
-        self.offsets = words.offsets[::2]
-        sizes, unanswered = np.diff(self.offsets), items["answer"].is_null().to_numpy()
+        self.item_offsets = words.offsets[::2]
+        sizes, unanswered = np.diff(self.item_offsets), items["answer"].is_null().to_numpy()
         self.question_words = np.where(unanswered, (sizes + 1) // 2, np.diff(words.offsets)[::2])
 
         # The segments of an item are equally long, so that none is a mere scrap.
-        counts = -(-sizes // settings.segment_words)
-        self.segment_items = item = owners(offsets_of(counts))
-        starts = self.offsets[item] + ranges(0, counts) * sizes[item] // counts[item]
-        self.bm25 = Bm25Index(self.terms, np.append(starts, len(self.terms))) if len(self.terms) else None
+        counts = -(-sizes // segment_words)
+        self.items = item = owners(offsets_of(counts))
+        starts = self.item_offsets[item] + ranges(0, counts) * sizes[item] // counts[item]
+        self.offsets = np.append(starts, len(self.terms))
+
+
+class ItemIndex:
+    """The BM25 index of some items' segments, with the statistics of a whole ``benchmark`` if they are part of one."""
+
+    def __init__(self, segments: Segments, settings: LeakSettings, benchmark: Statistics | None = None) -> None:
+        self.segments, self.settings, self.ids = segments, settings, segments.ids
+        self.leak_type = pa.struct({ITEM: self.ids.type} | dict.fromkeys(_MEASURES, pa.float64()))
+        self.bm25 = Bm25Index(segments.terms, segments.offsets, collection=benchmark) if len(segments.terms) else None
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """The list of verified items for each text."""
         words = Words.folded(texts)
-        terms = pc.index_in(words.to_arrow(), self.vocabulary).fill_null(-1).to_numpy()
+        terms = pc.index_in(words.to_arrow(), self.segments.vocabulary).fill_null(-1).to_numpy()
         text_of, items, scores = self._retrieve(terms, words.offsets)
         overlaps, leaked = np.zeros((len(items), 2)), np.zeros(len(items), bool)
         by_text = run_offsets(text_of)
@@ -165,15 +202,15 @@ class ItemIndex:
         passages = (first_passages[text] + within_text).ravel()
         hits = self.bm25.search(passages, np.tile(terms[indexed], 2), self.settings.min_bm25)
 
-        pairs = owners(first_passages)[hits.queries] * len(self.ids) + self.segment_items[hits.entries]
+        pairs = owners(first_passages)[hits.queries] * len(self.ids) + self.segments.items[hits.entries]
         order = np.lexsort((-hits.scores, pairs))
         best = order[run_offsets(pairs[order])[:-1]]
         return *np.divmod(pairs[best], len(self.ids)), np.minimum(hits.scores[best], 1.0)
 
     def _verify(self, item: int, known: np.ndarray) -> tuple[np.ndarray, bool]:
         """The overlap of an item's question and answer with a text's sorted n-grams, and whether that is a leak."""
-        settings, cut = self.settings, self.question_words[item]
-        grams = self._grams(self.terms[self.offsets[item] : self.offsets[item + 1]])
+        settings, segments, cut = self.settings, self.segments, self.segments.question_words[item]
+        grams = self._grams(segments.terms[segments.item_offsets[item] : segments.item_offsets[item + 1]])
         if not len(grams) or not len(known):
             return np.zeros(2), False
         repeated = known.take(np.searchsorted(known, grams), mode="clip") == grams

@@ -12,7 +12,7 @@ import pytest
 from cohortvalue.llm import bm25, queries
 from cohortvalue.llm.arrays import offsets_of
 from cohortvalue.llm.decontamination import DEFAULT, Benchmark
-from tests.compare import physical_plan
+from tests.compare import assert_same_rows, physical_plan
 from tests.llm.samples import CLASHING, ODD_DOCS, documents, in_any_order, prose
 
 ITEMS = [(number, prose(f"question {number}", 24), prose(f"answer {number}", 6)) for number in range(40)]
@@ -82,6 +82,19 @@ def test_planted_items_are_found_wherever_and_however_they_are_written(spark, pl
     assert leaks[103][0].question_overlap == pytest.approx(23 / 24)
 
 
+@pytest.mark.parametrize(
+    "items, index_bytes", [([*ITEMS, (0, *ITEMS[1][1:]), (None, *ITEMS[3][1:])], 6000), ([ITEMS[2], ITEMS[42]], 80)]
+)
+def test_cutting_a_benchmark_into_indexes_changes_no_score(spark, planted, items, index_bytes):
+    docs = documents(spark, [(key, planted[key][0]) for key in (100, 101, 102, 103, 103, 104, 106)])
+    one, several = (
+        benchmark(spark, items, settings).find_leaks(docs).selectExpr("doc_id", "inline(leaks)").collect()
+        for settings in (DEFAULT, replace(DEFAULT, index_bytes=index_bytes))
+    )
+    assert any(leak.bm25 < 0.99 for leak in one)
+    assert_same_rows(several, one)
+
+
 def test_decontamination_keeps_odd_clean_rows_as_they_are(spark):
     kept = benchmark(spark).decontaminate(documents(spark, [*ODD_DOCS, (7, whole(9)), (None, whole(9))], clashing=True))
     assert kept.columns == ["doc_id", "text", *CLASHING]
