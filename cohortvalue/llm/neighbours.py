@@ -7,10 +7,12 @@ distance. Rows are dealt to blocks by their place in storage, so no crowded leaf
 
 from __future__ import annotations
 
+import io
+import json
 import math
 import pickle
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 from cohortvalue.llm.arrays import distinct, offsets_of, pack_lists, ranges, unpack_lists
 from cohortvalue.llm.corpus import bounded_sample, share, shuffle_partitions
 from cohortvalue.llm.forest import Forest
+from cohortvalue.llm.salting import storage_hash
+from cohortvalue.sources import files
 from cohortvalue.sources.workspace import stage_table
 
 VECTOR_ID = "vec_id"
@@ -30,6 +34,7 @@ QUERY_ID = "query_id"
 _LEAVES = "leaves"
 _FOUND = f"{QUERY_ID} long, {VECTOR_ID} long, score double"
 _MIN_BLOCK_ROWS = 4096
+_ROWS_TABLE, _FOREST_FILE = "rows", "forest.npz"
 
 
 @dataclass(frozen=True)
@@ -90,6 +95,21 @@ class ForestIndex:
         index = cls(settings, forest, stage_table(vectors.withColumn(_LEAVES, leaves(VECTOR)), "forest-rows"), 0)
         return replace(index, probes=index._calibrated_probes())
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder, for other applications to search. The forest comes last and completes it."""
+        self.rows.write.parquet(f"{folder}/{_ROWS_TABLE}")
+        content, settings = io.BytesIO(), json.dumps(asdict(self.settings))
+        np.savez(content, settings=settings, probes=self.probes, **asdict(self.forest.value))
+        files.write_bytes(self.rows.sparkSession, f"{folder}/{_FOREST_FILE}", content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ForestIndex:
+        """A saved index, ready to search without growing or calibrating anything."""
+        stored = dict(np.load(io.BytesIO(files.read_bytes(spark, f"{folder}/{_FOREST_FILE}"))))
+        settings, probes = ForestSettings(**json.loads(str(stored.pop("settings")))), int(stored.pop("probes"))
+        forest = Forest(**stored | {"roots": stored["roots"].tolist()})
+        return cls(settings, share(spark, forest), spark.read.parquet(f"{folder}/{_ROWS_TABLE}"), probes)
+
     def search(self, queries: DataFrame, k: int | None = None) -> DataFrame:
         """Each query's ``k`` nearest rows found, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -168,7 +188,7 @@ def _grow(spark: SparkSession, sample: np.ndarray, settings: ForestSettings) ->
 def _dealt(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
     """Deal stored rows to one of their own side's blocks, once for each block of the other side."""
     (own_name, own_blocks), (other_name, other_blocks) = own, other
-    block = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.lit(own_blocks)).cast("int")
+    block = F.pmod(storage_hash(), F.lit(own_blocks)).cast("int")
     others = F.sequence(F.lit(0), F.lit(other_blocks - 1))
     return rows.select("*", block.alias(own_name), F.explode(others).alias(other_name))
 

@@ -67,6 +67,17 @@ def test_without_other_vectors_nothing_is_found(spark, rows):
     assert ForestIndex.build(table).search(table).isEmpty()
 
 
+@pytest.mark.parametrize("size", [400, 0])
+def test_a_saved_index_finds_what_the_built_one_does(spark, tmp_path, size):
+    table = embeddings(spark, list(enumerate(np.random.default_rng(2).standard_normal((size, 8)).tolist())))
+    built, asked = ForestIndex.build(table, replace(DEFAULT, trees=4, leaf_size=8)), table.where("vec_id % 20 = 0")
+    built.save(f"{tmp_path}/index")
+    loaded = ForestIndex.load(spark, f"{tmp_path}/index")
+    found = loaded.search(asked).collect()
+    assert (loaded.settings, loaded.probes, len(found)) == (built.settings, built.probes, size // 2)
+    assert_same_rows(found, built.search(asked))
+
+
 def test_the_query_recalls_the_exact_neighbours(spark, medium_dir):
     exact = run_corpus_sql(queries.EXACT_NEIGHBOURS_SQL, medium_dir).to_pandas()
     found = queries.nearest_neighbours(spark, medium_dir).toArrow().to_pandas()
