@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortvalue.llm.corpus import ID, spare_name
-from cohortvalue.sources.tables import replace_table
 
 SLOTS = 65_537
 # The largest prime below 2**20, which bounds the broadcast.
@@ -65,12 +64,12 @@ class ShardTable:
         return placed.withColumns({SLOT: F.col(slot).cast("int"), SHARD: F.col(shard)}).drop(slot, shard)
 
     def write(self, rows: DataFrame, path: str, keys: Sequence[str] = (ID,)) -> DataFrame:
-        """Write one Parquet folder per shard and return the rows as read back.
+        """Write one Parquet folder per shard and return the rows as read back. An existing path is refused.
 
         The one shuffle is a rebalance, so a large shard is written by many tasks and small ones share a task.
         """
         placed = self.place(rows, keys)
-        replace_table(placed.hint("rebalance", SHARD), path, [SHARD], compression="zstd")
+        placed.hint("rebalance", SHARD).write.parquet(path, partitionBy=SHARD, compression="zstd")
         return rows.sparkSession.read.schema(placed.schema).parquet(path)
 
     def moved_share(self, earlier: ShardTable) -> float:

@@ -5,6 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 import xxhash
+from pyspark.errors import AnalysisException
 
 from cohortvalue.llm import queries, sharding
 from cohortvalue.llm.sharding import SLOTS, ShardTable
@@ -50,6 +51,14 @@ def test_every_row_is_stored_in_the_shard_of_its_slot(spark, tmp_path, rows):
     assert in_any_order(stored.select("doc_id", "text", "slot", "shard")) == in_any_order(expected)
 
 
+def test_earlier_shards_are_not_written_over(spark, tmp_path):
+    table = ShardTable.fill(range(2), 7)
+    stored = table.write(spark.range(10), f"{tmp_path}/shards", ["id"])
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        table.write(spark.range(3), f"{tmp_path}/shards", ["id"])
+    assert stored.count() == 10
+
+
 def test_placing_is_one_broadcast_probe(spark):
     plan = physical_plan(ShardTable.fill(range(5)).place(spark.range(10), ["id"]))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
