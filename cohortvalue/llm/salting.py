@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortvalue.llm.corpus import spare_name
-from cohortvalue.sources.tables import small_table
+from cohortvalue.sources.workspace import stage_table
 
 ROWS_PER_SALT = 500_000
 # Bounds the broadcast list of salted keys. A key that is not among so many holds a negligible share of the rows.
@@ -29,13 +29,12 @@ def salted_join(stored: DataFrame, table: DataFrame, key: str, how: str = "left"
     key_hash, (hot_key, salts, salt) = F.xxhash64(key), (spare_name() for _ in range(3))
     sample = stored.where(F.pmod(storage_hash(), F.lit(ROWS_PER_SALT // _SAMPLED_PER_SALT)) == 0)
     needs = sample.groupBy(key_hash.alias(hot_key)).agg(F.ceil(F.count("*") / _SAMPLED_PER_SALT).alias(salts))
-    busiest = needs.where(F.col(salts) > 1).orderBy(F.desc(salts), hot_key).take(MAX_HOT_KEYS)
-    if not busiest:
+    hot = stage_table(needs.where(F.col(salts) > 1).orderBy(F.desc(salts), hot_key).limit(MAX_HOT_KEYS), "hot-keys")
+    if hot.isEmpty():
         return stored.join(table, key, how)
-    hot = F.broadcast(small_table(stored.sparkSession, (row.asDict() for row in busiest), needs.schema))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(hot, key_hash == F.col(hot_key), "left").fillna(1, [salts]).drop(hot_key)
+        return side.join(F.broadcast(hot), key_hash == F.col(hot_key), "left").fillna(1, [salts]).drop(hot_key)
 
     dealt = with_salts(stored.withColumn(salt, storage_hash())).withColumn(salt, F.pmod(salt, salts))
     copied = with_salts(table).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salts) - 1)))

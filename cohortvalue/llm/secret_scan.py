@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortvalue.llm.corpus import ID, TEXT, broadcast_if_small, spare_name, stored_distinct, whole_text
 from cohortvalue.llm.salting import salted_join
 from cohortvalue.sources import files
-from cohortvalue.sources.tables import SUCCESS_MARKER, small_table
+from cohortvalue.sources.tables import SUCCESS_MARKER
 from cohortvalue.sources.workspace import stage_table
 
 BLOB = "blob"
@@ -83,7 +83,7 @@ class BlobLedger:
         """One row for each blob and scan: the rule versions that the scan applied to it, and their findings."""
         scans = [f"{self.path}/{name}" for name in files.finished_folders(self.spark, self.path, SUCCESS_MARKER)]
         if not scans:
-            return small_table(self.spark, [], _LEDGER_SCHEMA)
+            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{_LEDGER_SCHEMA}>>)) WHERE false")
         return self.spark.read.schema(_LEDGER_SCHEMA).parquet(*scans)
 
     def scan(
