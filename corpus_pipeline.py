@@ -14,7 +14,6 @@ from cohortvalue.llm.corpus import ID, TEXT
 from cohortvalue.llm.decontamination import Benchmark
 from cohortvalue.llm.inputs import quality_classifier, table
 from cohortvalue.llm.secret_scan import MARKER, BlobLedger
-from cohortvalue.sources.tables import write_table
 from cohortvalue.sources.workspace import scratch_folder
 
 LENGTH = "n_chars"
@@ -63,9 +62,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written under its stage's name and read back for the next.
 
-    Without a ``folder``, the results are kept in the shared folder for as long as the application runs.
+    Without a ``folder``, the results are kept in the shared folder for as long as the application runs. A folder that
+    holds the results of an earlier run is refused.
     """
     docs, folder = table(spark, sf_dir, "documents"), folder or scratch_folder(spark, "pipeline")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
