@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortvalue.llm import salting
 from cohortvalue.sources.workspace import stage_table
 
 NODE = "node"
@@ -18,37 +21,49 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The graph is contracted until no link is left (Łącki, Mirrokni and Włodarczyk 2018): each node moves to the
     first, by hash, of itself and its neighbours. Dense groups vanish in a few steps, and a chain shrinks by a
-    constant share in each. A hub's links are combined before the aggregation's shuffle, and the joins read stored
-    tables, whose hot keys adaptive execution splits. Every step is stored in the shared folder.
+    constant share in each. A hub's links are combined before the aggregation's shuffle, which also counts them, and
+    are salted by that count in every join. Every step is stored in the shared folder.
     """
-    moves = []
+    steps: list[_Contraction] = []
     links = _stored(links)
-    while not moves or not links.isEmpty():
-        moves.append(_stored(_first_neighbours(links)))
-        half_moved = _follow(links, NODE, moves[-1]).distinct()
-        moved = _follow(half_moved, NEIGHBOUR, moves[-1]).where(F.col(NODE) != F.col(NEIGHBOUR))
+    while (size := links.count()) or not steps:
+        steps.append(step := _Contraction.of(links, size))
+        moved = step.follow(step.follow(links, NODE).distinct(), NEIGHBOUR).where(F.col(NODE) != F.col(NEIGHBOUR))
         ordered = moved.select(F.least(NODE, NEIGHBOUR).alias(NODE), F.greatest(NODE, NEIGHBOUR).alias(NEIGHBOUR))
         links = _stored(ordered.distinct())
-    roots = moves.pop()
-    for earlier in reversed(moves):
-        roots = _stored(_follow(earlier, ROOT, roots))
+    roots = steps.pop().moves
+    for earlier in reversed(steps):
+        # Many nodes can only have moved to one of their own step's hubs.
+        roots = _stored(_Contraction(roots, earlier.hubs).follow(earlier.moves, ROOT))
     return roots
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    return stage_table(rows, "components")
+class _Contraction(NamedTuple):
+    """The ``root`` that each ``node`` moves to, and the nodes with too many links for one task."""
 
+    moves: DataFrame
+    hubs: salting.HotKeys
 
-def _first_neighbours(links: DataFrame) -> DataFrame:
-    first = F.when(F.xxhash64(NODE) < F.xxhash64(NEIGHBOUR), F.col(NODE)).otherwise(F.col(NEIGHBOUR))
-    ends = links.select(F.explode(F.array(NODE, NEIGHBOUR)).alias("end"), first.alias(ROOT))
-    return ends.groupBy(F.col("end").alias(NODE)).agg(F.min_by(ROOT, F.xxhash64(ROOT)).alias(ROOT))
+    @classmethod
+    def of(cls, links: DataFrame, size: int) -> _Contraction:
+        first = F.when(F.xxhash64(NODE) < F.xxhash64(NEIGHBOUR), F.col(NODE)).otherwise(F.col(NEIGHBOUR))
+        ends = links.select(F.explode(F.array(NODE, NEIGHBOUR)).alias("end"), first.alias(ROOT))
+        by_node, degree = ends.groupBy(F.col("end").alias(NODE)), F.col("degree")
+        nodes = _stored(by_node.agg(F.min_by(ROOT, F.xxhash64(ROOT)).alias(ROOT), F.count("*").alias("degree")))
+        hubs = salting.HotKeys()
+        if size > salting.ROWS_PER_SALT:
+            hubs = salting.HotKeys.of(nodes.where(degree > salting.ROWS_PER_SALT), NODE, degree)
+        return cls(nodes.select(NODE, ROOT), hubs)
 
+    def follow(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace the nodes in a column by where they move, if they do. A hub's rows spread by their other end."""
+        targets = self.moves.select(F.col(NODE).alias(column), F.col(ROOT).alias("target"))
+        joined = self.hubs.join(rows, targets, column, F.xxhash64(*rows.columns))
+        return joined.withColumn(column, F.coalesce("target", column)).select(*rows.columns)
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by where they move, if they do."""
-    joined = rows.join(moves.select(F.col(NODE).alias(column), F.col(ROOT).alias("target")), column, "left")
-    return joined.withColumn(column, F.coalesce("target", column)).select(*rows.columns)
+
+def _stored(rows: DataFrame) -> DataFrame:
+    return stage_table(rows, "components")
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from cohortvalue.llm.arrays import chain_hash, offsets_of, owners, pack_lists, ranges, run_offsets, text_slices
 from cohortvalue.llm.bm25 import Bm25Index, Statistics
-from cohortvalue.llm.corpus import TEXT, map_batches, share, spare_name, whole_text
+from cohortvalue.llm.corpus import ID, TEXT, map_batches, share, spare_name, whole_text
 from cohortvalue.llm.words import Words
 from cohortvalue.sources.workspace import stage_table
 
@@ -46,8 +46,8 @@ class LeakSettings:
     its answer. An item of fewer than ``gram_words`` words cannot be told from chance and never leaks.
 
     A benchmark of more than ``index_bytes`` is cut into several indexes. They are broadcast one at a time, for a pass
-    over the documents each, and the leaks are joined back by text. All use the term statistics of the whole
-    benchmark, so the cut changes no score.
+    over the documents each, and the leaks are joined back by id and text, which spreads the copies of a text over
+    the tasks. All use the term statistics of the whole benchmark, so the cut changes no score.
     """
 
     segment_words: int = 64
@@ -95,14 +95,15 @@ class Benchmark:
         if parts == 1:
             return docs.withColumn(name, _leaks(self._index(items)))
 
-        address, known, found, passes = F.sha2(whole_text(), 256), spare_name(), spare_name(), []
+        address = F.concat_ws(":", F.xxhash64(ID), F.sha2(whole_text(), 256))
+        known, found, passes = spare_name(), spare_name(), []
         for index in self._indexes(items, parts):
             leaks = docs.select(address.alias(known), F.posexplode(_leaks(index))).dropDuplicates([known, "pos"])
             passes.append(stage_table(leaks.select(known, "col.*"), "leaks"))
             index.destroy()
         listed = F.sort_array(F.collect_list(F.struct(ITEM, *_MEASURES))).alias(found)
-        by_text = stage_table(reduce(DataFrame.union, passes).groupBy(known).agg(listed), "leaks")
-        joined = docs.join(by_text, address == F.col(known), "left")
+        by_address = stage_table(reduce(DataFrame.union, passes).groupBy(known).agg(listed), "leaks")
+        joined = docs.join(by_address, address == F.col(known), "left")
         return joined.withColumn(name, F.coalesce(found, F.array())).drop(known, found)
 
     def _index(self, items: DataFrame) -> Broadcast:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,22 +22,40 @@ def storage_hash() -> Column:
     return F.xxhash64("_metadata.file_path", "_metadata.row_index")
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """A stored list of the hashes of hot keys with the number of salts that each needs; None if no key is hot."""
+
+    listed: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, weight: Column) -> HotKeys:
+        """The keys of more than ``ROWS_PER_SALT`` rows, where each given row stands for ``weight`` of them."""
+        needs = rows.groupBy(F.xxhash64(key).alias("key")).agg(F.ceil(F.sum(weight) / ROWS_PER_SALT).alias("salts"))
+        hot = stage_table(needs.where("salts > 1").orderBy(F.desc("salts"), "key").limit(MAX_HOT_KEYS), "hot-keys")
+        return cls(None if hot.isEmpty() else hot)
+
+    def join(self, rows: DataFrame, table: DataFrame, key: str, row_hash: Column, how: str = "left") -> DataFrame:
+        """A left or inner join that deals a hot key's ``rows`` by ``row_hash`` and copies its rows of ``table``."""
+        if self.listed is None:
+            return rows.join(table, key, how)
+        hot_key, salts, salt = (spare_name() for _ in range(3))
+        hot = F.broadcast(self.listed.toDF(hot_key, salts))
+
+        def with_salts(side: DataFrame) -> DataFrame:
+            return side.join(hot, F.xxhash64(key) == F.col(hot_key), "left").fillna(1, [salts]).drop(hot_key)
+
+        dealt = with_salts(rows.withColumn(salt, row_hash)).withColumn(salt, F.pmod(salt, salts))
+        copied = with_salts(table).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salts) - 1)))
+        return dealt.drop(salts).join(copied.drop(salts), [key, salt], how).drop(salt)
+
+
 def salted_join(stored: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """The left or inner join of a stored table with another, with about ``ROWS_PER_SALT`` rows of a key per task.
 
     A thin sample tells how many salts each hot key needs, and only those keys' rows of ``table`` are copied. The
     sample decides the plan, never the result. It works whether or not adaptive execution is on.
     """
-    key_hash, (hot_key, salts, salt) = F.xxhash64(key), (spare_name() for _ in range(3))
-    sample = stored.where(F.pmod(storage_hash(), F.lit(ROWS_PER_SALT // _SAMPLED_PER_SALT)) == 0)
-    needs = sample.groupBy(key_hash.alias(hot_key)).agg(F.ceil(F.count("*") / _SAMPLED_PER_SALT).alias(salts))
-    hot = stage_table(needs.where(F.col(salts) > 1).orderBy(F.desc(salts), hot_key).limit(MAX_HOT_KEYS), "hot-keys")
-    if hot.isEmpty():
-        return stored.join(table, key, how)
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot), key_hash == F.col(hot_key), "left").fillna(1, [salts]).drop(hot_key)
-
-    dealt = with_salts(stored.withColumn(salt, storage_hash())).withColumn(salt, F.pmod(salt, salts))
-    copied = with_salts(table).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salts) - 1)))
-    return dealt.drop(salts).join(copied.drop(salts), [key, salt], how).drop(salt)
+    one_in = F.lit(ROWS_PER_SALT // _SAMPLED_PER_SALT)
+    sample = stored.where(F.pmod(storage_hash(), one_in) == 0)
+    return HotKeys.of(sample, key, one_in).join(stored, table, key, storage_hash(), how)

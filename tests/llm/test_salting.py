@@ -1,13 +1,16 @@
 """Salted joins against plain ones, in a session that neither broadcasts by itself nor adapts its plans."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from cohortvalue.llm import salting, simhash, warc
+from cohortvalue.llm import components, salting, simhash, warc
+from cohortvalue.llm.decontamination import Benchmark, LeakSettings
 from cohortvalue.llm.secret_scan import BlobLedger
 from cohortvalue.sources.workspace import stage_table
 from tests.compare import physical_plan
-from tests.llm.samples import in_any_order
+from tests.llm.samples import in_any_order, prose
 
 ROWS = 6000
 
@@ -64,3 +67,29 @@ def test_salted_copies_of_a_page_all_revisit_the_last(docs, tmp_path):
     warc.write_archive(docs.selectExpr("doc_id AS page_id", "'' AS url", "repeat(text, 40) AS html"), str(tmp_path))
     records = warc.read_archive(docs.sparkSession, str(tmp_path))
     assert dict(records.groupBy("refers_to").count().collect()) == {ROWS - 3: ROWS // 3 - 1, None: 2 * ROWS // 3 + 1}
+
+
+@pytest.mark.parametrize("end, other", [("node", "neighbour"), ("neighbour", "node")])
+def test_links_of_a_hub_follow_it_in_many_tasks(session, end, other):
+    links = stage_table(session.range(ROWS).selectExpr(f"-1L AS {end}", f"id AS {other}"), "links")
+    moved = components._Contraction.of(links, ROWS).follow(links, end)
+    assert [size for _, size in moved.groupBy(end).count().collect()] == [ROWS]
+    assert largest_share(moved) < 1 / 5
+
+
+def test_salted_hubs_keep_their_components(session):
+    spokes = session.range(600).selectExpr("id AS node", "-1 - id % 3 AS neighbour")
+    roots = components.connected_components(spokes.union(spokes).union(session.sql("SELECT 0L, 1L")))
+    groups = sorted(sorted(nodes) for _, nodes in roots.groupBy("root").agg(F.collect_list("node")).collect())
+    assert groups == [[-3, *range(2, 600, 3)], [-2, -1, *(node for node in range(600) if node % 3 < 2)]]
+
+
+def test_copies_of_a_leak_get_the_findings_of_several_indexes_in_many_tasks(docs):
+    texts = [prose(number, 30) for number in range(2)]
+    items = docs.sparkSession.range(1).select(F.posexplode(F.lit(texts)).alias("item_id", "text"))
+    benchmark = Benchmark(items, settings=LeakSettings(index_bytes=len("".join(texts))))
+    found = benchmark.find_leaks(docs.withColumn("text", F.when(F.col("doc_id") % 3 == 0, texts[1])))
+    expected = {key: [] if key % 3 else [1] for key in range(ROWS)}
+    placed = found.select("doc_id", "leaks.item_id", F.spark_partition_id()).collect()
+    assert {key: leaked for key, leaked, _ in placed} == expected
+    assert max(Counter(task for _, _, task in placed).values()) < ROWS / 5
