@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,12 +22,20 @@ COPIES = "copies"
 REMOVED = "removed"
 # What can become of a raw row, in the order in which the rules apply.
 OUTCOMES = ("repeat", "no_country", "bad_label", "bad_date", "immature", "outside_window", "kept")
+# How many rows one task of a profile tells apart in memory.
+ROWS_PER_TASK = 250_000
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Type and missing values of every column, with the table's size and its number of repeated rows. One scan."""
+    """Type and missing values of every column, with the table's size and its number of repeated rows.
+
+    The rows are counted, and their values read once. A larger table makes more tasks, not larger ones: nearly all rows
+    differ, so grouping them before the shuffle would hold a whole input split in memory.
+    """
     plain = cleaning.without_nan(rows)
-    distinct = plain.groupBy(*cleaning.identity_columns(plain, verbatim=())).agg(F.count("*").alias(COPIES))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+    spread = plain.select(*cleaning.identity_columns(plain, verbatim=())).repartition(tasks, *rows.columns)
+    distinct = spread.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
     size = F.zeroifnull(F.sum(COPIES))
     columns = [
         F.struct(
