@@ -12,9 +12,9 @@ from pyspark.ml.regression import GBTRegressor
 from cohortvalue.models import boosting, memory
 from cohortvalue.models.fills import FillValues
 from cohortvalue.operators.matrix import prepare_training
-from cohortvalue.plans.experiments import fit_variants
+from cohortvalue.plans.experiments import fit_variants, tune_trees
 from cohortvalue.session import run_together
-from cohortvalue.settings import PRODUCTION, TargetSettings
+from cohortvalue.settings import PRODUCTION, TargetSettings, TreeSettings
 
 RAW, LOGGED = TargetSettings(cap_quantile=None), TargetSettings(cap_quantile=None, log=True)
 SETTINGS = replace(PRODUCTION.with_tree_limit(1), features=("a",), country_prior=None, target=RAW, calibration="none")
@@ -62,3 +62,13 @@ def test_models_of_several_targets_fit_their_fill_values_once(users, monkeypatch
     fitted = fit_variants(users, {"raw": SETTINGS, "logged": replace(SETTINGS, target=LOGGED)})
     assert fit.call_count == 1
     assert [experiment.model.fills.medians for experiment in fitted.values()] == [[[1.0]]] * 2
+
+
+def test_tuning_builds_one_training_set_per_stage_and_measures_as_separate_fits_do(users, monkeypatch):
+    trees = TreeSettings(trees=1, max_depth=1, patience=1)
+    settings = replace(SETTINGS, classifier=trees, regressor=trees)
+    alone = boosting.fit_regressor(prepare_training(users, settings), settings).best_metric
+    monkeypatch.setattr(boosting, "training_set", build := Mock(wraps=boosting.training_set))
+    trials = tune_trees(users, settings, [{"max_depth": 1}, {"max_depth": 2}]).collect()
+    assert build.call_count == 2
+    assert [trial.val_metric for trial in trials] == pytest.approx([1, 1, alone, 0])
