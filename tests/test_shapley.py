@@ -2,12 +2,14 @@
 
 import math
 from itertools import combinations, count
+from unittest.mock import Mock
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
 
+from cohortvalue.models import shapley
 from cohortvalue.models.shapley import base_value, shapley_values, tree_leaves
 
 WIDTH = 5
@@ -65,3 +67,23 @@ def test_values_match_the_definition(seed, depth):
     expected = [[0.5 * by_definition(nodes, row, feature) for feature in range(WIDTH)] for row in rows]
     np.testing.assert_allclose(shapley_values(leaves, rows), expected, atol=1e-12)
     assert math.isclose(base_value(leaves), 0.5 * expected_output(nodes, rows[0], ()), abs_tol=1e-12)
+
+
+def test_a_condition_that_leaves_share_is_tested_once_and_a_full_cache_changes_no_value(monkeypatch):
+    rng = np.random.default_rng(1)
+    leaves = [leaf for _ in range(20) for leaf in tree_leaves(random_tree(rng, 4), 0.5)]
+    rows = rng.uniform(-1, 3, size=(50, WIDTH))
+    conditions = [condition for leaf in leaves for condition in zip(leaf.features, leaf.low.flat, leaf.high.flat)]
+    monkeypatch.setattr(shapley, "_within", within := Mock(wraps=shapley._within))
+    values = shapley_values(leaves, rows)
+    assert within.call_count == len(set(conditions)) < len(conditions) / 5
+    monkeypatch.setattr(shapley, "KEPT_CONDITIONS", 1)
+    np.testing.assert_array_equal(shapley_values(leaves, rows), values)
+
+
+def test_contributions_add_up_on_the_longest_supported_path():
+    size = shapley.MAX_PATH_FEATURES
+    leaf = shapley.Leaf(3.0, np.arange(size), np.zeros((size, 1)), np.ones((size, 1)), np.full((size, 1), 0.9))
+    rows = np.vstack([np.ones(size), 1 - np.eye(size)])
+    outputs = shapley_values([leaf], rows).sum(axis=1) + base_value([leaf])
+    np.testing.assert_allclose(outputs, [3.0] + [0.0] * size, atol=1e-12)
